@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.casts import DATE_PATTERN, TIME_PATTERN
 from scoremill.functions.text import matches
-from scoremill.functions.times import utc_instant
 
 # Candidate types, narrowest first. Every cell fits "string".
 TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8, "boolean": 16, "date": 32}
@@ -24,27 +23,42 @@ def _bits(*types: str) -> int:
     return sum(TYPE_BITS[name] for name in types)
 
 
-def fitting_types(cell: Column) -> Column:
-    """The types that an untrimmed cell fits; null for a null cell, which says nothing about its column."""
-    number = cell.try_cast("bigint")
-    whole_number = (
-        F.when(number.isNull(), _bits("double"))
-        .when(number.between(-(2**31), 2**31 - 1), _bits("int", "bigint", "double"))
-        .otherwise(_bits("bigint", "double"))
+def _whole_number_types(digits: Column) -> Column:
+    number = digits.try_cast("bigint")
+    fits_int = (F.octet_length(digits) < 10) | ((number < 2**31) & (number >= -(2**31)))
+    fits_bigint = (F.octet_length(digits) < 19) | number.isNotNull()
+    return (
+        F.when(fits_int, _bits("int", "bigint", "double"))
+        .when(fits_bigint, _bits("bigint", "double"))
+        .otherwise(_bits("double"))
     )
+
+
+def _calendar_types(cell: Column) -> Column:
+    is_date = (F.octet_length(cell) == 10) & matches(cell, DATE_PATTERN) & cell.try_cast("date").isNotNull()
+    is_instant = matches(cell, f"{DATE_PATTERN} {TIME_PATTERN}") & cell.try_cast("timestamp_ntz").isNotNull()
+    return F.when(is_date, _bits("date")).when(is_instant, _bits("timestamp")).otherwise(TEXT_ONLY)
+
+
+def fitting_types(cell: Column, whole_number: str = "-?[0-9]+") -> Column:
+    """The types that an untrimmed cell fits; null for a null cell, which says nothing about its column.
+
+    Regular expressions cost more than parsing the file does, so cheap comparisons leave most cells one or none.
+    """
+    cannot_start_a_number = (cell < "-") | (cell >= ":")
+    is_boolean = F.octet_length(cell).isin(4, 5) & matches(cell, "(?i)true|false")
     return (
-        F.when(matches(cell, "-?[0-9]+"), whole_number)
-        .when(matches(cell, r"-?[0-9]+\.[0-9]+"), _bits("double"))
-        .when(matches(cell, f"{DATE_PATTERN} {TIME_PATTERN}") & utc_instant(cell).isNotNull(), _bits("timestamp"))
-        .when(matches(cell, DATE_PATTERN) & cell.try_cast("date").isNotNull(), _bits("date"))
-        .when(matches(cell, "(?i)true|false"), _bits("boolean"))
+        F.when(cannot_start_a_number, F.when(is_boolean, _bits("boolean")).otherwise(TEXT_ONLY))
+        .when(F.substring(cell, 5, 1) == "-", _calendar_types(cell))
+        .when(matches(cell, whole_number), _whole_number_types(cell))
+        .when(matches(cell, rf"(?:{whole_number})\.[0-9]+"), _bits("double"))
         .when(cell.isNotNull(), TEXT_ONLY)
     )
 
 
 def lossless_types(cell: Column) -> Column:
     """Like :func:`fitting_types`, but digits that a number would not keep (leading zeros, long codes) stay text."""
-    return F.when(cell.rlike(r"\A-?(?:0[0-9]+|[0-9]{20,})\z"), TEXT_ONLY).otherwise(fitting_types(cell))
+    return fitting_types(cell, whole_number="-?(?:[1-9][0-9]{0,18}|0)")
 
 
 def narrowest_type(fitting: Column, candidates: Sequence[str]) -> Column:

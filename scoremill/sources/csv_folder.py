@@ -36,6 +36,7 @@ DIALECTS = {
 
 _FIRST_RECORD = r'\A\uFEFF?(?:\r?\n)*+((?:[^"\r\n]++|"[^"]*+")*+)'
 _QUOTED = r'"[^"]*+"'
+_SELF_CONTAINED_LINE = r'\A(?=[\x00-\x20]*+[^\x00-\x20])(?:[^"\r]++|"[^"\r]*+")*+\r?\z'
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class CsvFile:
     path: str
     size: int = 0
     modified_ms: int | None = None
-    digest: str | None = None
+    digest: int | None = None
     dialect: str = "lf"
     header: str = ""
 
@@ -54,6 +55,10 @@ class CsvFile:
         """The header's names by position: trimmed, in lower case, and empty where a name cannot be used."""
         return _header_names(self.header)
 
+    def positions_of(self, names: Sequence[str]) -> list[int | None]:
+        """Where in a record the cell of each name is; None for a name that the header lacks."""
+        return [self.columns.index(name) if name in self.columns else None for name in names]
+
 
 @lru_cache(maxsize=1024)
 def _header_names(header: str) -> tuple[str, ...]:
@@ -76,6 +81,15 @@ def _only(scan: DataFrame, paths: Sequence[str]) -> DataFrame:
     return scan.where(f"_metadata.file_path IN ({literals})")
 
 
+def _header(text: Column) -> Column:
+    first_record = F.regexp_extract(F.substring(text, 1, 2 * MAX_HEADER_CHARS), _FIRST_RECORD, 1)
+    return F.when(F.length(first_record) <= MAX_HEADER_CHARS, first_record).otherwise("").alias("header")
+
+
+def _as_files(findings: DataFrame) -> dict[str, CsvFile]:
+    return {row["path"]: CsvFile(**row.asDict()) for row in findings.collect()}
+
+
 def _dialect(has_lf: Column, has_crlf: Column) -> Column:
     return F.when(~has_crlf, "lf").when(has_lf, "mixed").otherwise("crlf")
 
@@ -100,25 +114,26 @@ class CsvFolder:
         self.path = path
         self.whole_file_bytes = whole_file_bytes
 
-    def paths(self) -> DataFrame:
-        """The ``path`` of every file. It comes from Spark's file index, since a scan leaves empty files out."""
-        listed = sorted(path.replace(":///", ":/", 1) for path in self._whole_files.inputFiles())
-        return small_frame(self.spark, zip(listed), "path string")
+    @cached_property
+    def paths(self) -> list[str]:
+        """All files, as of the first call. They come from Spark's file index, since a scan leaves empty files out."""
+        return sorted(path.replace(":///", ":/", 1) for path in self._whole_files.inputFiles())
 
     def statuses(self) -> DataFrame:
         """``path``, ``size`` and ``modified_ms`` of every file, without reading any."""
-        return self.paths().join(self._whole_files.select(*_file_status()), "path", "left").fillna({"size": 0})
+        listed = small_frame(self.spark, zip(self.paths), "path string")
+        return listed.join(self._whole_files.select(*_file_status()), "path", "left").fillna({"size": 0})
 
     def inspect(self, paths: Sequence[str]) -> list[CsvFile]:
         """Have the executors find the header, the line ends and the digest of one batch of files."""
         if len(paths) > MAX_FILES_PER_BATCH:
             raise ValueError(f"a batch holds at most {MAX_FILES_PER_BATCH} files")
-        if not paths:
-            return []
-        findings = self._inspect_small(paths).unionByName(self._inspect_large(paths), allowMissingColumns=True)
-        header = F.when(F.length("header") <= MAX_HEADER_CHARS, F.col("header")).otherwise("")
-        found = {row["path"]: CsvFile(**row.asDict()) for row in findings.withColumn("header", header).collect()}
-        return [found.get(path, CsvFile(path)) for path in paths]
+        found = {path: CsvFile(path) for path in paths}
+        if paths:
+            found |= _as_files(self._inspect_whole(paths))
+        if large := [path for path, file in found.items() if file.size > self.whole_file_bytes]:
+            found |= _as_files(self._inspect_by_line(large))
+        return list(found.values())
 
     def read(self, files: Sequence[CsvFile]) -> DataFrame:
         """The records of one batch of files: ``_source_file`` and untrimmed text under every name in any header.
@@ -135,12 +150,15 @@ class CsvFolder:
         records = reduce(DataFrame.union, (self._cells(dialect, alike) for dialect, alike in by_dialect.items()))
 
         names = column_names(files)
-        layouts = [
-            (file.path, [file.columns.index(name) if name in file.columns else None for name in names]) for file in files
-        ]
-        positions = small_frame(self.spark, layouts, f"{SOURCE_FILE} string, positions array<int>")
-        cells = [F.get("cells", F.get("positions", index)).alias(name) for index, name in enumerate(names)]
-        return records.join(F.broadcast(positions), SOURCE_FILE).select(*cells, SOURCE_FILE)
+        layouts = [(file.path, file.positions_of(names)) for file in files]
+        if len({file.columns for file in files}) == 1:
+            positions = layouts[0][1]
+        else:
+            per_file = small_frame(self.spark, layouts, f"{SOURCE_FILE} string, positions array<int>")
+            records = records.join(F.broadcast(per_file), SOURCE_FILE)
+            positions = [F.get("positions", index) for index in range(len(names))]
+        cells = [F.get("cells", position).alias(name) for name, position in zip(names, positions, strict=True)]
+        return records.select(*cells, SOURCE_FILE)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", True)
@@ -149,30 +167,37 @@ class CsvFolder:
     def _whole_files(self) -> DataFrame:
         return self._reader().format("binaryFile").load(self.path)
 
-    def _inspect_small(self, paths: Sequence[str]) -> DataFrame:
-        files = _only(self._whole_files, paths).where(F.col("_metadata.file_size") <= self.whole_file_bytes)
+    def _inspect_whole(self, paths: Sequence[str]) -> DataFrame:
+        """All about the small files, and just the status of the large ones."""
+        files = _only(self._whole_files, paths)
+        is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
         text = F.col("content").cast("string")
         unquoted = F.regexp_replace(text, _QUOTED, "_")
         has_crlf = text.contains("\r\n") & unquoted.contains("\r\n")
-        return files.select(
+        small = files.where(is_small).select(
             *_file_status(),
-            F.sha2("content", 256).alias("digest"),
+            F.xxhash64("content").alias("digest"),
             _dialect(unquoted.rlike(r"(?<!\r)\n"), has_crlf).alias("dialect"),
-            F.regexp_extract(text, _FIRST_RECORD, 1).alias("header"),
+            _header(text),
         )
+        return small.unionByName(files.where(~is_small).select(*_file_status()), allowMissingColumns=True)
 
-    def _inspect_large(self, paths: Sequence[str]) -> DataFrame:
-        scan = _only(self._reader().text(self.path, lineSep="\n"), paths)
+    def _inspect_by_line(self, paths: Sequence[str]) -> DataFrame:
         line = F.col("value")
-        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        lines = scan.where(F.col("_metadata.file_size") > self.whole_file_bytes).where(~line.isin("", "\r"))
-        lines = lines.select(*_file_status(), line, position.alias("position"))
         # Reading line by line would cut a record at an open quote or a lone CR, and skip one of only white space.
-        needs_whole_file = ~line.rlike(r'\A(?=[\x00-\x20]*+[^\x00-\x20])(?:[^"\r]++|"[^"\r]*+")*+\r?\z')
+        suspect = line.contains('"') | (line < "!") | (line.contains("\r") & (F.instr(line, "\r") < F.length(line)))
+        unsplittable = suspect & ~line.rlike(_SELF_CONTAINED_LINE)
+        lines = _only(self._reader().text(self.path, lineSep="\n"), paths).where(~line.isin("", "\r"))
+        telling = lines.where((F.col("_metadata.file_block_start") == 0) | unsplittable).select(
+            *_file_status(),
+            line,
+            unsplittable.alias("unsplittable"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        )
         first_line = F.min_by(line, "position")
-        dialect = F.when(~F.bool_or(needs_whole_file), "record_per_line").when(first_line.endswith("\r"), "crlf")
-        return lines.groupBy("path", "size", "modified_ms").agg(
-            dialect.otherwise("lf").alias("dialect"), F.regexp_extract(first_line, _FIRST_RECORD, 1).alias("header")
+        dialect = F.when(~F.bool_or("unsplittable"), "record_per_line").when(first_line.endswith("\r"), "crlf")
+        return telling.groupBy("path", "size", "modified_ms").agg(
+            dialect.otherwise("lf").alias("dialect"), _header(first_line)
         )
 
     def _cells(self, dialect: str, files: Sequence[CsvFile]) -> DataFrame:

@@ -9,23 +9,24 @@ file that needs a wider type changes one note instead of the stored history.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scoremill.frames import small_frame
-from scoremill.functions.inference import lossless_types, narrowest_type_name
+from scoremill.functions.inference import TEXT_ONLY, lossless_types, narrowest_type_name
 from scoremill.functions.text import column_named
 from scoremill.operators.dedup import keep_first
 from scoremill.sources.csv_folder import MAX_FILES_PER_BATCH, SOURCE_FILE, CsvFile, CsvFolder, column_names
 from scoremill.sources.tables import TYPES_NOTE, Commit, Snapshot, Table
 
 LEDGER = "loaded_files"
-LEDGER_SCHEMA = "path string, size bigint, modified_ms bigint, digest string, columns array<string>, version bigint"
+LEDGER_SCHEMA = "path string, size bigint, modified_ms bigint, digest bigint, columns array<string>, version bigint"
 FITTING_TYPES_NOTE = "fitting_types"
 
 
@@ -51,16 +52,37 @@ def file_report(snapshot: Snapshot) -> DataFrame:
     return files.select(SOURCE_FILE, F.zeroifnull("count").alias("row_count"), F.col("loads").cast("int").alias("times_loaded"))
 
 
-def _batches(files: DataFrame, size: int = MAX_FILES_PER_BATCH) -> Iterator[tuple[Row, ...]]:
-    return batched(files.toLocalIterator(), size)
-
-
 def read_all(folder: CsvFolder) -> DataFrame:
     """The records of every file as text, for tables that are reloaded whole and need no ledger."""
-    batches = [folder.read(folder.inspect([row["path"] for row in batch])) for batch in _batches(folder.paths())]
+    batches = [folder.read(folder.inspect(paths)) for paths in batched(folder.paths, MAX_FILES_PER_BATCH)]
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), batches or [folder.read([])])
 
 
+def _new_and_changed(snapshot: Snapshot, folder: CsvFolder) -> tuple[list[str], int]:
+    """The paths that the ledger lacks, and the number of loaded files that no longer hold what was loaded.
+
+    Only files that were written again are read, to compare digests. Large files have none and then count as changed.
+    """
+    status = F.struct("size", "modified_ms")
+    last_loads = keep_first(loaded_files(snapshot), ["path"], [F.desc("version")])
+    files = folder.statuses().join(last_loads.select("path", "digest", status.alias("loaded")), "path", "left")
+    # A part of the folder's listing, which Spark has to hold in order to plan any scan of it.
+    touched = files.where(~status.eqNullSafe(F.col("loaded"))).select("path", "digest", F.isnull("loaded")).collect()
+    digests = {path: digest for path, digest, is_new in touched if not is_new}
+    rewritten = (file for paths in batched(digests, MAX_FILES_PER_BATCH) for file in folder.inspect(paths))
+    changed = sum(file.digest is None or file.digest != digests[file.path] for file in rewritten)
+    return sorted(path for path, _, is_new in touched if is_new), changed
+
+
+def _narrow_types(notes: dict[str, Any], records: DataFrame) -> None:
+    """Keep, per column, the types that these records fit too. Columns known to be text are not read."""
+    fitting = notes.setdefault(FITTING_TYPES_NOTE, {SOURCE_FILE: TEXT_ONLY})
+    names = [name for name in records.columns if fitting.get(name) != TEXT_ONLY]
+    found = records.select(*[F.bit_and(lossless_types(column_named(name))) for name in names]).first() if names else ()
+    fitting |= {name: fitting.get(name, types) & types for name, types in zip(names, found, strict=True) if types is not None}
+    notes[TYPES_NOTE] = {name: narrowest_type_name(types) for name, types in fitting.items()}
+
+
 class CsvLoader:
     """Appends CSV files to one table, which gains a column for every new header name."""
 
@@ -76,33 +98,26 @@ class CsvLoader:
         under a new path is loaded.
         """
         snapshot = self.table.snapshot()
-        waiting, files_changed = folder.paths(), 0
-        if LEDGER in snapshot.parts and not force:
-            waiting = waiting.join(loaded_files(snapshot), "path", "left_anti")
-            files_changed = self._count_changed(snapshot, folder)
-
-        files_loaded = rows_added = 0
-        for batch in _batches(waiting, self.files_per_commit):
+        skips_loaded = LEDGER in snapshot.parts and not force
+        waiting, files_changed = _new_and_changed(snapshot, folder) if skips_loaded else (folder.paths, 0)
+        rows_added = 0
+        for paths in batched(waiting, self.files_per_commit):
             with self.table.commit(snapshot) as commit:
-                rows_added += self.append_files(commit, folder, [row["path"] for row in batch])
-            files_loaded += len(batch)
+                rows_added += self.append_files(commit, folder, paths)
             snapshot = commit.outcome()
         if not snapshot.version:
             snapshot = self.table.create(folder.read([]).schema).snapshot()
-        return LoadReport(files_loaded, files_changed, rows_added, snapshot.stored().count())
+        return LoadReport(len(waiting), files_changed, rows_added, snapshot.stored().count())
 
     def append_files(self, commit: Commit, folder: CsvFolder, paths: Sequence[str]) -> int:
         """Add the records of one batch of files to a commit, put the files on record, and count the records."""
         files = folder.inspect(paths)
-        names = column_names(files) if self.infer_types else []
-        seen = Observation()
-        fitting = F.array(*[F.bit_and(lossless_types(column_named(name))) for name in names])
-        commit.append(folder.read(files).observe(seen, F.count("*").alias("records"), fitting.alias("fitting")))
-        measured = seen.get
+        parsed = Observation()
+        written = commit.append(folder.read(files).observe(parsed, F.count("*").alias("records")))
         if self.infer_types:
-            self._note_types(commit, dict(zip(names, measured["fitting"], strict=True)))
+            _narrow_types(commit.notes, written)
         self.record_files(commit, files)
-        return measured["records"]
+        return parsed.get["records"]
 
     def record_files(self, commit: Commit, files: Sequence[CsvFile]) -> None:
         """Add files to the ledger."""
@@ -110,24 +125,3 @@ class CsvLoader:
             (file.path, file.size, file.modified_ms, file.digest, column_names([file]), commit.version) for file in files
         ]
         commit.append(small_frame(self.table.spark, entries, LEDGER_SCHEMA).coalesce(1), LEDGER)
-
-    @staticmethod
-    def _note_types(commit: Commit, found: dict[str, int | None]) -> None:
-        fitting = commit.notes.setdefault(FITTING_TYPES_NOTE, {})
-        for name, types in found.items():
-            if types is not None:
-                fitting[name] = fitting.get(name, types) & types
-        commit.notes[TYPES_NOTE] = {name: narrowest_type_name(types) for name, types in fitting.items()}
-
-    @staticmethod
-    def _count_changed(snapshot: Snapshot, folder: CsvFolder) -> int:
-        """Compare digests, but only of files that were written again. Large files have none and count as changed."""
-        last_loads = keep_first(loaded_files(snapshot), ["path"], [F.desc("version")])
-        status = F.struct("size", "modified_ms")
-        loaded = last_loads.select("path", "digest", status.alias("loaded_status"))
-        rewritten = folder.statuses().join(loaded, "path").where(status != F.col("loaded_status"))
-        changed = 0
-        for batch in _batches(rewritten.select("path", "digest").hint("rebalance")):
-            files = folder.inspect([row["path"] for row in batch])
-            changed += sum(not file.digest or file.digest != row["digest"] for file, row in zip(files, batch, strict=True))
-        return changed

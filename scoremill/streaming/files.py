@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from scoremill.session import temporary_setting
 from scoremill.sources.csv_folder import MAX_FILES_PER_BATCH, SOURCE_FILE, CsvFolder
 from scoremill.sources.csv_loader import CsvLoader
 from scoremill.sources.tables import Commit, Table
@@ -12,6 +13,7 @@ from scoremill.streaming.sinks import drain
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark's default is to ignore a file that is a week older than the newest, as a copied file may well be.
 _ANY_AGE = "36500d"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def ingest_files(table: Table, watched_folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> None:
@@ -28,4 +30,6 @@ def ingest_files(table: Table, watched_folder: str, files_per_batch: int = MAX_F
         paths = [row["file_path"] for row in batch.collect()]
         CsvLoader(table).append_files(commit, CsvFolder(spark, watched_folder), paths)
 
-    drain(files.select("_metadata.file_path"), table.create(f"{SOURCE_FILE} string"), append)
+    # By default Spark starts one task per file of a micro-batch merely to look up its size.
+    with temporary_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        drain(files.select("_metadata.file_path"), table.create(f"{SOURCE_FILE} string"), append)
