@@ -1,0 +1,6 @@
+"""Makes the shared fixtures available to every test."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.definitions")
+pytest_plugins = ["tests.fixtures"]

@@ -1,0 +1,64 @@
+"""The Spark session and the input folders that tests share."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Iterator
+
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from scoremill.frames import small_frame
+from scoremill.session import build_session
+from scoremill.sources.namespace import Namespace
+from tests.awkward import awkward_tables, write_extracts
+
+# A zone that is not UTC, and not even a whole number of hours from it, shows any dependence on the session's zone.
+SESSION_ZONE = "Asia/Kathmandu"
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
+        "spark.sql.session.timeZone": SESSION_ZONE,
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def frame(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Makes a DataFrame from a schema and tuples."""
+    return lambda schema, *rows: small_frame(spark, rows, schema)
+
+
+@pytest.fixture
+def namespace(spark: SparkSession, tmp_path) -> Namespace:
+    return Namespace(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Realistic extracts, extracts full of edge cases, and extracts without any rows."""
+    return request.getfixturevalue(f"{request.param}_dir")
