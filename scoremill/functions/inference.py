@@ -18,6 +18,9 @@ from scoremill.functions.text import matches
 TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8, "boolean": 16, "date": 32}
 TEXT_ONLY = 0
 
+_PLAIN_NUMBER = "-?(?:[1-9][0-9]{0,18}|0)"
+_CALENDAR_LENGTHS = {"date": len("yyyy-MM-dd"), "timestamp": len("yyyy-MM-dd HH:mm:ss")}
+
 
 def _bits(*types: str) -> int:
     return sum(TYPE_BITS[name] for name in types)
@@ -58,7 +61,22 @@ def fitting_types(cell: Column, whole_number: str = "-?[0-9]+") -> Column:
 
 def lossless_types(cell: Column) -> Column:
     """Like :func:`fitting_types`, but digits that a number would not keep (leading zeros, long codes) stay text."""
-    return fitting_types(cell, whole_number="-?(?:[1-9][0-9]{0,18}|0)")
+    return fitting_types(cell, whole_number=_PLAIN_NUMBER)
+
+
+def plainly_fits(cell: Column, type_name: str) -> Column:
+    """Whether a cell is written in the usual way for a type, which is much cheaper to tell than all its types.
+
+    Such a cell has the type among its :func:`lossless_types`. Others may too, like ``TRUE``.
+    """
+    if type_name == "double":
+        return matches(cell, rf"{_PLAIN_NUMBER}(?:\.[0-9]+)?")
+    if type_name == "boolean":
+        return cell.isin("true", "false")
+    written_back = cell.try_cast("timestamp_ntz" if type_name == "timestamp" else type_name).cast("string")
+    if type_name in _CALENDAR_LENGTHS:
+        written_back = F.when((F.octet_length(cell) == _CALENDAR_LENGTHS[type_name]) & (cell >= "0001"), written_back)
+    return written_back.eqNullSafe(cell)
 
 
 def narrowest_type(fitting: Column, candidates: Sequence[str]) -> Column:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scoremill.functions.text import matches
+
 # Tags that classify a column as personal data.
 EMAIL_TAG = "class.email_address"
 PHONE_TAG = "class.phone_number"
@@ -17,6 +19,10 @@ MASK_LEVELS = ("none", "partial", "full")
 
 HIDDEN = "***"
 
+_EMAIL_SHAPE = r"[^@\s]++@[^@\s.]++\.[^@\s]++"
+_SSN_SHAPE = "[0-9]{3}-[0-9]{2}-[0-9]{4}"
+_PHONE_SHAPE = r"\+(?:[ ()-]*+[0-9]){7,15}"
+
 
 def mask_email(address: Column) -> Column:
     """Keep only the mail host. Text without an @ gives null, so a malformed address reveals nothing."""
@@ -46,3 +52,18 @@ def most_revealing_level(level: Column) -> Column:
 
 # The mask of each tag. Where a column carries several tags, the one listed first decides.
 MASKS: dict[str, Callable[[Column], Column]] = {EMAIL_TAG: mask_email, PHONE_TAG: mask_digits, SSN_TAG: mask_digits}
+
+
+def masked_by_tags(value: Column, tags: Collection[str]) -> Column:
+    """The value under the mask that its tags call for; unchanged if none of them has one."""
+    return next((mask(value) for tag, mask in MASKS.items() if tag in tags), value)
+
+
+def suggested_tag(value: Column) -> Column:
+    """The tag of the kind of personal data that a value looks like, or null."""
+    text = F.trim(value)
+    return (
+        F.when(text.contains("@"), F.when(matches(text, _EMAIL_SHAPE), EMAIL_TAG))
+        .when(matches(text, _SSN_SHAPE), SSN_TAG)
+        .when(matches(text, _PHONE_SHAPE), PHONE_TAG)
+    )

@@ -16,9 +16,9 @@ from scoremill.frames import small_frame
 from scoremill.jobs.app import answer_table
 from scoremill.jobs.bronze import FEEDS, load_bronze
 from scoremill.jobs.gold import build_gold
-from scoremill.jobs.governance import set_up_governance
+from scoremill.jobs.governance import protect_user_dimension, set_up_governance
 from scoremill.jobs.maintenance import row_counts
-from scoremill.jobs.policy import policy_table, update_principal
+from scoremill.jobs.policy import update_principal
 from scoremill.jobs.silver import build_silver, read_bronze
 from scoremill.jobs.views import publish_views
 from scoremill.sources.namespace import Namespace
@@ -41,8 +41,9 @@ Task = Callable[[Namespace, RunSettings], object]
 
 
 def _set_up(namespace: Namespace, _: RunSettings) -> None:
-    policy_table(namespace)
+    """Make sure of the policy and the answer table, and protect the user dimension before it first has rows."""
     answer_table(namespace)
+    protect_user_dimension(namespace)
 
 
 def _govern(namespace: Namespace, settings: RunSettings) -> None:

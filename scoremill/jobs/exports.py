@@ -42,7 +42,10 @@ def type_exports(namespace: Namespace) -> None:
     """Replace the table of typed exports, and that of the records with a bad cell, which keep their original text."""
     records = materialize(exports.typed_attempts(namespace.read(BRONZE_EXPORTS)))
     sound = F.col("bad_columns") == ""
-    tables = {TYPED_EXPORTS: records.where(sound).drop("original", "bad_columns"), QUARANTINED_EXPORTS: records.where(~sound)}
+    tables = {
+        TYPED_EXPORTS: records.where(sound).drop("original", "bad_columns"),
+        QUARANTINED_EXPORTS: records.where(~sound),
+    }
     side_by_side(namespace.spark, lambda name: namespace.table(name).replace(tables[name]), tables)
 
 

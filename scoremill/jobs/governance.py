@@ -1,7 +1,7 @@
 """Set up row filters, tags and masks.
 
-They are stored beside the tables and not inside them, so rebuilding a table never leaves it unprotected, and they can be
-put in place before the table has any rows.
+They are stored beside the tables and not inside them, so rebuilding a table never leaves it unprotected, and they can
+be put in place before the table has any rows.
 """
 
 from __future__ import annotations
@@ -61,7 +61,8 @@ def protect(namespace: Namespace, more: Protections) -> None:
     journal = namespace.journal("protections")
     version, entry = journal.latest()
     current = Protections(**entry)
-    merged = Protections(current.region_filters | more.region_filters, sorted({*current.masked_tags, *more.masked_tags}))
+    masked_tags = sorted({*current.masked_tags, *more.masked_tags})
+    merged = Protections(current.region_filters | more.region_filters, masked_tags)
     if merged != current:
         journal.publish(version + 1, vars(merged))
 
@@ -77,17 +78,24 @@ def apply_tag_assignments(namespace: Namespace, assignments: DataFrame) -> None:
         commit.replace(tags.current_tags(commit.base.read().drop("tag_level").unionByName(assignments)))
 
 
-def set_tags(namespace: Namespace, new_tags: Sequence[Tag]) -> None:
-    """Tag objects of this namespace, as assignments that come after all those in the registry."""
-    rows = [(number, namespace.catalog, namespace.schema, *tag) for number, tag in enumerate(new_tags, start=1)]
-    last_id = tag_registry(namespace).read().select(F.coalesce(F.max("assignment_id"), F.lit(0))).scalar()
-    assignments = small_frame(namespace.spark, rows, schemas.TAG_ASSIGNMENTS)
-    apply_tag_assignments(namespace, assignments.withColumn("assignment_id", F.col("assignment_id") + last_id))
-
-
 def namespace_tags(namespace: Namespace) -> DataFrame:
     """The current tags on the objects of this namespace."""
-    return tags.in_schema(namespace.read(TAG_REGISTRY), namespace.catalog, namespace.schema)
+    return tags.in_schema(tag_registry(namespace).read(), namespace.catalog, namespace.schema)
+
+
+def _not_yet_set(namespace: Namespace, wanted: Sequence[Tag]) -> list[Tag]:
+    current = namespace_tags(namespace).select("table_name", "column_name", "tag_name", "tag_value")
+    present = current.where(F.array(*current.columns).isin([F.lit(list(tag)) for tag in wanted])).collect()
+    return [tag for tag in wanted if tag not in present]
+
+
+def set_tags(namespace: Namespace, wanted: Sequence[Tag]) -> None:
+    """Tag objects of this namespace, as assignments that come after all those in the registry."""
+    if missing := _not_yet_set(namespace, wanted):
+        last_id = tag_registry(namespace).read().select(F.zeroifnull(F.max("assignment_id"))).scalar()
+        rows = [(number, namespace.catalog, namespace.schema, *tag) for number, tag in enumerate(missing, start=1)]
+        assignments = small_frame(namespace.spark, rows, schemas.TAG_ASSIGNMENTS)
+        apply_tag_assignments(namespace, assignments.withColumn("assignment_id", F.col("assignment_id") + last_id))
 
 
 def protect_user_dimension(namespace: Namespace) -> None:

@@ -1,18 +1,19 @@
-"""Keep silver attempts and the user-by-domain aggregate current delivery by delivery, instead of rebuilding them.
-
-Both jobs write only the rows that change. A namespace uses either these jobs or the full rebuild for the two tables.
-"""
+"""Keep silver attempts and the user-by-domain aggregate current delivery by delivery, writing only what changes."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import date
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoremill.functions.casts import conform
 from scoremill.functions.ratios import percentage
+from scoremill.operators.joins import within_range_of
+from scoremill.operators.keyed import beside_stored, new_or_preceding
 from scoremill.operators.tallies import COUNTS, roll_up, tally, weighted
 from scoremill.plans.gold import with_domain
 from scoremill.plans.silver import ATTEMPT_PRECEDENCE, ATTEMPT_TYPES, clean_attempts
@@ -24,9 +25,14 @@ MERGED_ATTEMPTS = (
     ", ".join(f"{name} {kind}" for name, kind in ATTEMPT_TYPES.items())
     + ", batch_no int, replaced struct<user_id: bigint, question_id: bigint, is_correct: boolean>"
 )
-AGGREGATE = "user_id bigint, domain string, attempts bigint, graded bigint, correct bigint, accuracy_pct double"
 GROUP = ("user_id", "domain")
-SILVER_VERSION_NOTE = "silver_version"
+VERSIONS_NOTE = "versions_at_last_update"
+
+
+class _Versions(NamedTuple):
+    attempts: int | None = None
+    questions: int | None = None
+    aggregate: int | None = None
 
 
 def deliveries(attempts: DataFrame, cut_offs: Sequence[date]) -> Iterator[tuple[int, DataFrame]]:
@@ -40,11 +46,10 @@ def deliveries(attempts: DataFrame, cut_offs: Sequence[date]) -> Iterator[tuple[
 def merge_attempts(namespace: Namespace, delivery: DataFrame, batch_no: int) -> None:
     """Insert new attempts, and replace a stored one where the delivery has a copy that takes precedence over it."""
     with namespace.table("silver_attempts").create(MERGED_ATTEMPTS).commit() as commit:
-        candidates = commit.base.beside_stored(clean_attempts(delivery), ["attempt_id"])
-        stored = F.col("stored")
-        takes_precedence = F.struct(*ATTEMPT_PRECEDENCE) < F.struct(*[f"stored.{name}" for name in ATTEMPT_PRECEDENCE])
-        replaced = F.when(stored.isNotNull(), F.struct(*[f"stored.{name}" for name in COUNTED_COLUMNS]))
-        winners = candidates.where(stored.isNull() | takes_precedence)
+        nearby = within_range_of(commit.base.read(), conform(delivery, ATTEMPT_TYPES), "attempt_id")
+        candidates = beside_stored(clean_attempts(delivery), nearby, ["attempt_id"])
+        winners = candidates.where(new_or_preceding(ATTEMPT_PRECEDENCE))
+        replaced = F.when(F.isnotnull("stored"), F.struct(*[f"stored.{name}" for name in COUNTED_COLUMNS]))
         changes = winners.select(*ATTEMPT_TYPES, F.lit(batch_no).alias("batch_no"), replaced.alias("replaced"))
         commit.upsert(changes, ["attempt_id"])
 
@@ -57,22 +62,32 @@ def _net_change(merged: DataFrame, questions: DataFrame) -> DataFrame:
     return roll_up(weighted(signed, "sign"), GROUP)
 
 
-def update_aggregate(namespace: Namespace, questions: DataFrame) -> None:
+def _changed_groups(change: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new tallies of the groups that a change touches."""
+    sums = [(F.zeroifnull(name) + F.zeroifnull(f"stored.{name}")).alias(name) for name in COUNTS]
+    groups = beside_stored(change, stored, GROUP).select(*GROUP, *sums)
+    return groups.withColumn("correct", F.when(F.col("graded") > 0, F.col("correct")))
+
+
+def update_aggregate(namespace: Namespace) -> None:
     """Apply to ``agg_domain_accuracy`` the merges that it has not seen, and delete groups left without attempts.
 
-    Attempts keep the domain that they were counted under, so a change of domains in the bank calls for a rebuild.
+    If anything but merges has happened since the last update, such as a new question bank, all groups are recomputed.
+    The table keeps the number of ``graded`` attempts, without which results could not be taken back.
     """
-    silver = namespace.table("silver_attempts").snapshot()
-    aggregate = namespace.table("agg_domain_accuracy").create(AGGREGATE).snapshot()
-    applied = aggregate.notes.get(SILVER_VERSION_NOTE, 0)
-    if applied == silver.version:
-        return
-    groups = aggregate.beside_stored(_net_change(silver.appended_since(applied), questions), GROUP)
-    totals = groups.select(
-        *GROUP, *[(F.zeroifnull(name) + F.zeroifnull(f"stored.{name}")).alias(name) for name in COUNTS]
+    attempts, questions, aggregate = (
+        namespace.table(name).snapshot() for name in ("silver_attempts", "silver_questions", "agg_domain_accuracy")
     )
-    correct = F.when(F.col("graded") > 0, F.col("correct"))
-    rows = totals.withColumns({"correct": correct, "accuracy_pct": percentage(correct, F.col("attempts"))})
+    last = _Versions(*aggregate.notes.get(VERSIONS_NOTE, ()))
+    others_unchanged = (last.questions, last.aggregate) == (questions.version, aggregate.version)
+    if others_unchanged and last.attempts == attempts.version:
+        return
+    accuracy = {"accuracy_pct": percentage(F.col("correct"), F.col("attempts"))}
     with aggregate.table.commit(aggregate) as commit:
-        commit.upsert(rows, GROUP, delete_where=F.col("attempts") == 0)
-        commit.notes[SILVER_VERSION_NOTE] = silver.version
+        if others_unchanged and not attempts.replaced_since(last.attempts):
+            change = _net_change(attempts.appended_since(last.attempts), questions.read())
+            groups = _changed_groups(change, aggregate.read()).withColumns(accuracy)
+            commit.upsert(groups, GROUP, delete_where=F.col("attempts") == 0)
+        else:
+            commit.replace(tally(with_domain(attempts.read(), questions.read()), GROUP).withColumns(accuracy))
+        commit.notes[VERSIONS_NOTE] = _Versions(attempts.version, questions.version, commit.version)

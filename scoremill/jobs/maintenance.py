@@ -10,9 +10,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoremill.frames import empty_frame, small_frame
 from scoremill.operators.layout import clustered
+from scoremill.sources.journal import ANY_VERSION
 from scoremill.sources.namespace import Namespace
-from scoremill.sources.tables import Table
+from scoremill.sources.tables import APPENDED, KEYS_NOTE, Table
 
 CLUSTERING_NOTE = "clustering_columns"
 ROWS_PER_FILE = 8_000_000
@@ -44,8 +46,9 @@ def recluster(table: Table, columns: Sequence[str], rows_per_file: int = ROWS_PE
     with table.commit() as commit:
         rows = commit.base.stored()
         files = max(MIN_FILES, math.ceil(rows.count() / rows_per_file))
-        place_in_table = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        commit.replace(clustered(rows, columns, files, tie_breaker=place_in_table))
+        # Identical rows are told apart by where they lie. A keyed table has none.
+        place = None if KEYS_NOTE in commit.notes else F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        commit.replace(clustered(rows, columns, files, tie_breaker=place))
         commit.notes[CLUSTERING_NOTE] = list(columns)
     return ReclusterReport(
         clustering_before=tuple(commit.base.notes.get(CLUSTERING_NOTE, ())),
@@ -60,9 +63,42 @@ def file_number() -> Column:
     return F.regexp_extract("_metadata.file_name", r"^part-([0-9]+)", 1).cast("int")
 
 
+def file_ranges(table: Table, columns: Sequence[str]) -> DataFrame:
+    """Per file its rows and its first and last values of ``columns``. Ranges that overlap call for reclustering."""
+    key = F.struct(*columns)
+    files = table.read().groupBy("_metadata.file_path", file_number().alias("file_no")).agg(
+        F.count("*").alias("row_count"), F.min(key).alias("first"), F.max(key).alias("last")
+    )
+    bounds = [F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "last") for name in columns]
+    return files.select("file_no", "row_count", *bounds)
+
+
 def row_counts(namespace: Namespace, names: Sequence[str]) -> DataFrame:
     """The ``row_count`` of each named table, counted in one job."""
     counts = (
         namespace.read(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in names
     )
-    return reduce(DataFrame.union, counts)
+    return reduce(DataFrame.union, counts, empty_frame(namespace.spark, "table_name string, row_count bigint"))
+
+
+def inventory(namespace: Namespace) -> DataFrame:
+    """Every table of a namespace with its version, its number of files, its clustering columns and its row count."""
+
+    def described(name: str) -> tuple:
+        snapshot = namespace.table(name).snapshot()
+        return name, snapshot.version, len(snapshot.stored().inputFiles()), snapshot.notes.get(CLUSTERING_NOTE, [])
+
+    names = namespace.table_names()
+    schema = "table_name string, version bigint, files bigint, clustered_by array<string>"
+    tables = small_frame(namespace.spark, map(described, names), schema)
+    return tables.join(row_counts(namespace, names), "table_name").orderBy("table_name")
+
+
+def superseded_folders(table: Table) -> list[str]:
+    """The folders of earlier rebuilds, which an operator may expire once no running query reads them.
+
+    Folders of appended rows are never listed, since a stream or an incremental job may not have seen them yet.
+    """
+    written = table.journal.folder.matching(f"{ANY_VERSION}/[a-z]*")
+    in_use = {folder for part in table.snapshot().parts.values() for folder in part["folders"]}
+    return [f"{table.path}/{folder}" for folder in written if folder not in in_use and not folder.endswith(APPENDED)]

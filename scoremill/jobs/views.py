@@ -15,7 +15,7 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
     "all_attempts": gold.all_attempts,
     "domain_summary": accuracy.domain_summary,
     "region_summary": accuracy.region_summary,
-    "hard_questions": lambda attempts, questions: accuracy.weakest_first(accuracy.question_accuracy(attempts, questions)),
+    "hard_questions": accuracy.hard_questions,
 }
 
 

@@ -63,7 +63,8 @@ def _sums_per_entity(cells: DataFrame, advantage: Column) -> DataFrame:
     chance = 1 / (1 + F.exp(-advantage))
     loss = attempts * (F.greatest(advantage, F.lit(0.0)) + F.log1p(F.exp(-F.abs(advantage)))) - correct * advantage
     terms = {"loss": loss, "surplus": attempts * chance - correct, "curvature": attempts * chance * (1 - chance)}
-    sides = cells.withColumns(terms).select("*", F.posexplode(F.array("user_id", "question_id")).alias("side", "entity_id"))
+    both_ids = F.posexplode(F.array("user_id", "question_id")).alias("side", "entity_id")
+    sides = cells.withColumns(terms).select("*", both_ids)
     return sides.groupBy((F.col("side") == 0).alias("is_user"), "entity_id").agg(
         *[F.sum(name).alias(name) for name in ("attempts", *terms)]
     )

@@ -30,7 +30,7 @@ def _commonest_other_label(domains: DataFrame) -> Column:
 
 
 def _best_domains(vocabulary: DataFrame, labels: DataFrame, domains: DataFrame) -> DataFrame:
-    """The likeliest ``candidate`` for each question, among the domains in which other questions use any of its words."""
+    """The likeliest ``candidate`` for each question, among the domains in which others use any of its words."""
     own = F.col("candidate").eqNullSafe(F.col("domain")).cast("int")
     uses = vocabulary.where(F.col("domain").isNotNull()).groupBy("word", F.col("domain").alias("candidate")).count()
     other_uses = F.col("count") - own
@@ -48,7 +48,7 @@ def _best_domains(vocabulary: DataFrame, labels: DataFrame, domains: DataFrame)
 
 
 def suggest_domains(questions: DataFrame) -> DataFrame:
-    """Each question's ``domain`` (the smallest, if its rows disagree) and the ``suggested_domain`` of all its wordings."""
+    """Each question's ``domain`` (the smallest, if its rows disagree) and the ``suggested_domain`` of its words."""
     worded = questions.where(F.col("question").isNotNull())
     labels = worded.groupBy("question_id").agg(F.min("domain").alias("domain"))
     occurrences = join_lookup(worded.drop("domain"), labels, ["question_id"]).select(
@@ -61,4 +61,5 @@ def suggest_domains(questions: DataFrame) -> DataFrame:
         F.count("*").alias("questions"), F.sum("words").alias("domain_words")
     )
     suggestion = F.coalesce("candidate", _commonest_other_label(domains)).alias("suggested_domain")
-    return labels.join(_best_domains(vocabulary, labels, domains), "question_id", "left").select("question_id", "domain", suggestion)
+    best = _best_domains(vocabulary, labels, domains)
+    return labels.join(best, "question_id", "left").select("question_id", "domain", suggestion)

@@ -33,7 +33,8 @@ def question_history(attempts: DataFrame, questions: DataFrame) -> DataFrame:
 def standings(history: DataFrame) -> DataFrame:
     """Per learner and domain, the number of questions ``seen`` and the ``level``, from 0 for the weakest."""
     strength = (F.zeroifnull(F.sum("correct")) + 1) / (F.sum("graded") + 2)
-    return history.groupBy(*LEARNER, "domain").agg(F.count("*").alias("seen"), F.floor(strength * LEVELS).alias("level"))
+    level = F.floor(strength * LEVELS).alias("level")
+    return history.groupBy(*LEARNER, "domain").agg(F.count("*").alias("seen"), level)
 
 
 def miss_chances(history: DataFrame, learners: DataFrame) -> DataFrame:
@@ -41,11 +42,13 @@ def miss_chances(history: DataFrame, learners: DataFrame) -> DataFrame:
 
     A question that nobody has ever got right is more likely faulty than instructive and is left out.
     """
-    graded = history.where(F.col("graded") > 0).join(learners, [*LEARNER, "domain"])
+    graded = join_lookup(history.where(F.col("graded") > 0), learners, [*LEARNER, "domain"])
     missed_per_mille = F.round(1000 - 1000 * F.col("correct") / F.col("graded"))
     usual_miss_rate = 1 - (F.col("level") + 0.5) / LEVELS
     miss_chance = (F.sum(missed_per_mille) / 1000 + PRIOR_PEERS * usual_miss_rate) / (F.count("*") + PRIOR_PEERS)
-    chances = graded.groupBy(*PEER_GROUP, "question_id").agg(F.count("*").alias("peers"), miss_chance.alias("miss_chance"))
+    chances = graded.groupBy(*PEER_GROUP, "question_id").agg(
+        F.count("*").alias("peers"), miss_chance.alias("miss_chance")
+    )
     return with_keys(chances, history.where(F.col("correct") > 0), ["question_id"])
 
 
@@ -55,7 +58,7 @@ def _stretch(rank: Column) -> Column:
 
 
 def recommend_questions(attempts: DataFrame, questions: DataFrame, per_learner: int = RECOMMENDATIONS) -> DataFrame:
-    """For each learner, up to ``per_learner`` unseen questions of the domains they study, likeliest to be missed first."""
+    """For each learner, up to ``per_learner`` unseen questions of their domains, likeliest to be missed first."""
     history = materialize(question_history(attempts, questions))
     learners = materialize(standings(history))
     chances = materialize(miss_chances(history, learners)).withColumn("ease", -F.col("miss_chance"))

@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.operators.joins import join_lookup
-from scoremill.scratch import materialize_measured
+from scoremill.scratch import materialize, materialize_measured
+from scoremill.session import side_by_side
 
 # A record starts as if this many answers at the overall share had been seen, which is all a new user or question has.
 PRIOR_ANSWERS = 5
 LEAST_CHANCE = 1e-4
 RECORDS = ("learner_record", "domain_record", "question_record")
+# Training rows are counted on a grid of this width in log odds, so the fit iterates over cells and not over attempts.
+GRID_WIDTH = 0.25
 
 
 def _record(name: str) -> Column:
@@ -30,8 +33,10 @@ def _record(name: str) -> Column:
 def _with_records(rows: DataFrame) -> DataFrame:
     per_domain = rows.groupBy("user_id", "domain_key").agg(_record("domain_record"))
     per_learner = per_domain.select("user_id", "domain_record.*").groupBy("user_id").agg(_record("learner_record"))
-    rows = join_lookup(rows, rows.groupBy("question_id").agg(_record("question_record")), ["question_id"])
-    return join_lookup(rows, join_lookup(per_domain, per_learner, ["user_id"]), ["user_id", "domain_key"])
+    per_question = rows.groupBy("question_id").agg(_record("question_record"))
+    records = [per_question, join_lookup(per_domain, per_learner, ["user_id"])]
+    of_questions, of_learners = side_by_side(rows.sparkSession, materialize, records)
+    return join_lookup(join_lookup(rows, of_questions, ["question_id"]), of_learners, ["user_id", "domain_key"])
 
 
 def _log_odds_without_own_row(record: str, overall_share: float) -> Column:
@@ -40,12 +45,12 @@ def _log_odds_without_own_row(record: str, overall_share: float) -> Column:
     return F.log((right + PRIOR_ANSWERS * overall_share) / (wrong + PRIOR_ANSWERS * (1 - overall_share)))
 
 
-def _fitted_chance(rows: DataFrame, features: list[Column]) -> Column:
-    examples = rows.where("trained = 1").select(
-        array_to_vector(F.array(*features)).alias("features"), F.col("right").alias("label")
-    )
-    model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(examples)
-    weighted = (weight * feature for weight, feature in zip(model.coefficients.tolist(), features, strict=True))
+def _fitted_chance(log_odds: DataFrame) -> Column:
+    on_grid = [(F.rint(F.col(name) / GRID_WIDTH) * GRID_WIDTH).alias(name) for name in RECORDS]
+    cells = log_odds.where("trained = 1").groupBy(*on_grid, "right").count()
+    regression = LogisticRegression(labelCol="right", weightCol="count", family="binomial", regParam=1e-3, tol=1e-4)
+    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*RECORDS))))
+    weighted = (weight * F.col(name) for weight, name in zip(model.coefficients.tolist(), RECORDS, strict=True))
     return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
 
 
@@ -64,12 +69,13 @@ def predict_later_attempts(attempts: DataFrame, questions: DataFrame, cut_off: d
         trained.cast("int").alias("trained"),
         (trained & F.col("is_correct")).cast("int").alias("right"),
     )
-    rows, totals = materialize_measured(dated, trained=F.count_if(F.col("trained") == 1), right=F.count_if(F.col("right") == 1))
+    rows, totals = materialize_measured(dated, **{name: F.zeroifnull(F.sum(name)) for name in ("trained", "right")})
 
     overall_share = (totals["right"] + 1) / (totals["trained"] + 2)
     chance = F.lit(overall_share)
     if 0 < totals["right"] < totals["trained"]:
-        rows = _with_records(rows)
-        chance = _fitted_chance(rows, [_log_odds_without_own_row(record, overall_share) for record in RECORDS])
+        log_odds = {name: _log_odds_without_own_row(name, overall_share) for name in RECORDS}
+        rows = _with_records(rows).withColumns(log_odds)
+        chance = _fitted_chance(rows)
     bounded = F.least(F.greatest(chance, F.lit(LEAST_CHANCE)), F.lit(1 - LEAST_CHANCE))
     return rows.where("later").select("attempt_id", "user_id", "question_id", "is_correct", bounded.alias("p_correct"))

@@ -18,9 +18,9 @@ UNTRIED_STRENGTH = 0.5
 
 def _profiles(tallies: DataFrame, domains: list[str]) -> DataFrame:
     strength = (F.col("correct") + 1) / (F.col("attempts") + 2)
-    learners = tallies.groupBy("user_id").agg(
-        F.sum("attempts").alias("attempts"), F.map_from_entries(F.collect_list(F.struct("domain", strength))).alias("tried")
-    )
+    # One entry per domain, so the list is bounded by MAX_DOMAINS however many attempts the learner has.
+    tried = F.map_from_entries(F.collect_list(F.struct("domain", strength))).alias("tried")
+    learners = tallies.groupBy("user_id").agg(F.sum("attempts").alias("attempts"), tried)
     profile = F.transform(F.lit(domains), lambda domain: F.coalesce(F.col("tried")[domain], F.lit(UNTRIED_STRENGTH)))
     return learners.select("user_id", "attempts", array_to_vector(profile).alias("features"))
 

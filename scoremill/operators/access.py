@@ -11,11 +11,12 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.functions.masks import MASKS
+from scoremill.functions.masks import masked_by_tags
 from scoremill.functions.text import column_named
-from scoremill.operators.joins import join_lookup, join_null_safe
+from scoremill.operators.joins import join_lookup, join_null_safe, with_keys
 
 WILDCARD = "ALL"
+MAX_LISTED_REGIONS = 1000
 
 
 def policy_of(policy: DataFrame, viewers: Sequence[str]) -> DataFrame:
@@ -28,11 +29,6 @@ def holds_on_any_row(right: Column) -> Column:
     return F.coalesce(F.bool_or(right), F.lit(False))
 
 
-def sees_personal_data(policy: DataFrame, viewer: str) -> Column:
-    """Whether the viewer may see personal data, as a subquery that Spark evaluates once per query."""
-    return policy_of(policy, [viewer]).select(holds_on_any_row(F.col("pii_access"))).scalar()
-
-
 def scopes_of(value: Column) -> Column:
     """One row for each scope under which a value can be granted: the wildcard and the value itself."""
     return F.explode(F.when(value != WILDCARD, F.array(F.lit(WILDCARD), value)).otherwise(F.array(F.lit(WILDCARD))))
@@ -60,14 +56,6 @@ def rows_per_viewer(rows: DataFrame, policy: DataFrame, **rights: Column) -> Dat
     return join_lookup(scoped, region_grants(policy, **rights), ["scope"]).drop("scope", "all_regions")
 
 
-def rows_for_viewer(rows: DataFrame, policy: DataFrame, viewer: str, region: str = "region") -> DataFrame:
-    """The rows that one viewer may see, with unchanged columns. Without policy rows there are none."""
-    regions = policy_of(policy, [viewer]).select(F.col("allowed_region").alias("_scope"))
-    sees_all = regions.select(holds_on_any_row(F.col("_scope") == WILDCARD)).scalar()
-    scoped = rows.withColumn("_scope", F.when(sees_all, WILDCARD).otherwise(column_named(region)))
-    return join_lookup(scoped, regions.distinct(), ["_scope"], "left_semi").drop("_scope")
-
-
 def rows_matching_rules(rows: DataFrame, rules: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Each row once for every ``viewer`` with a rule that allows all of its ``attributes`` at the same time.
 
@@ -83,11 +71,31 @@ def rows_matching_rules(rows: DataFrame, rules: DataFrame, attributes: Sequence[
     return join_null_safe(rows, allowed, attributes)
 
 
-def mask_tagged(rows: DataFrame, column_tags: Mapping[str, Collection[str]], clear: Column) -> DataFrame:
-    """Mask each column by its tags unless ``clear`` is true. Columns without a tag that has a mask are unchanged."""
-    masked = {}
-    for name, tags in column_tags.items():
-        mask = next((mask for tag, mask in MASKS.items() if tag in tags), None)
-        if mask:
-            masked[name] = F.when(clear, column_named(name)).otherwise(mask(column_named(name)))
-    return rows.withColumns(masked)
+class Rights:
+    """What the policy allows one viewer, looked up once and then applied to any number of tables.
+
+    A bounded list of the viewer's regions is collected, with those that decide the wildcard and the right to personal
+    data first. If that is all of them they become a plain filter, which reaches the scan; otherwise they are joined.
+    """
+
+    def __init__(self, policy: DataFrame, viewer: str, max_listed_regions: int = MAX_LISTED_REGIONS):
+        region = F.col("allowed_region")
+        self._grants = policy_of(policy, [viewer]).groupBy(region).agg(F.bool_or("pii_access").alias("pii_access"))
+        leading = self._grants.orderBy((region == WILDCARD).desc(), F.desc("pii_access")).take(max_listed_regions + 1)
+        self.pii_access = any(grant["pii_access"] for grant in leading)
+        self._regions = [grant["allowed_region"] for grant in leading]
+        self._all_listed = len(leading) <= max_listed_regions
+
+    def visible(self, rows: DataFrame, region: str = "region") -> DataFrame:
+        """The rows of the viewer's regions. A null region needs the wildcard, and no policy row means no rows."""
+        if WILDCARD in self._regions:
+            return rows
+        if self._all_listed:
+            return rows.where(F.col(region).isin(self._regions))
+        return with_keys(rows, self._grants.select(F.col("allowed_region").alias(region)), [region])
+
+    def shown(self, rows: DataFrame, column_tags: Mapping[str, Collection[str]]) -> DataFrame:
+        """The rows with each column masked by its tags, unless the viewer may see personal data."""
+        if self.pii_access:
+            return rows
+        return rows.withColumns({name: masked_by_tags(column_named(name), tags) for name, tags in column_tags.items()})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.operators.joins import join_lookup, with_keys
-from scoremill.scratch import materialize, materialize_measured
+from scoremill.scratch import materialize_measured
 
 # How far a search from given nodes walks edge by edge before it resolves the rest by doubling.
 WALKED_STEPS = 16
@@ -67,7 +67,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Point the greater neighbours of each node at the least node of its neighbourhood."""
     least = edges.groupBy(F.col("source").alias("target")).agg(F.min("target").alias("least"))
     moved = join_lookup(edges, least, ["target"], "left")
-    return moved.select("source", F.coalesce("least", "target").alias("target"), F.col("least").isNotNull().alias("moved"))
+    return moved.select("source", F.coalesce("least", "target").alias("target"), F.isnotnull("least").alias("moved"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

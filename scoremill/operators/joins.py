@@ -18,7 +18,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     hot keys over many tasks. It can do so only if both sides are shuffled for the join itself, which a lookup that was
     just grouped by the same keys is not. Restating the keys hides that partitioning and keeps the join splittable.
     """
-    restated = {key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys}
+    restated = {key: F.greatest(key, key) for key in keys}
     return rows.join(lookup.withColumns(restated), list(keys), how)
 
 
@@ -46,6 +46,17 @@ def narrowed_to(stored: DataFrame, increment: DataFrame, keys: Sequence[str]) ->
     return stored
 
 
+def within_range_of(stored: DataFrame, increment: DataFrame, key: str) -> DataFrame:
+    """At least those stored rows whose key lies between the least and the greatest key of the increment.
+
+    Where keys grow with time, Parquet's minima and maxima then skip old history, however large the increment is.
+    """
+    if estimated_bytes(stored) <= SMALL_INCREMENT_BYTES:
+        return stored
+    least, greatest = increment.select(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+
+
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``known``. A null key occurs nowhere."""
     return join_lookup(rows, known.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)

@@ -1,20 +1,20 @@
-"""UPDATE and delete-then-insert for whole sets of keys, as functions from the old rows to the new ones.
-
-A key may have many rows and all of them are affected. Rows with a null key are never touched.
-"""
+"""UPDATE, delete-then-insert and the matching step of a merge, for whole sets of keys at once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.operators.joins import join_lookup, without_keys
+from scoremill.operators.joins import join_lookup, join_null_safe, narrowed_to, without_keys
 
 
 def update_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Overwrite the columns that ``changes`` (one row per key) brings, with nulls too; unknown keys do nothing."""
+    """Overwrite, on all rows of a key, the columns that its one row in ``changes`` brings, with nulls too.
+
+    Unknown keys do nothing, and rows with a null key are never touched.
+    """
     changed = [name for name in changes.columns if name not in keys]
     paired = join_lookup(rows, changes.select(*keys, F.struct(*changed).alias("_new")), keys, "left")
     new = F.col("_new")
@@ -25,3 +25,14 @@ def update_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Dat
 def replace_keys(rows: DataFrame, replacements: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put ``replacements`` in the place of all rows with their keys; columns that they lack are null."""
     return without_keys(rows, replacements, keys).unionByName(replacements, allowMissingColumns=True)
+
+
+def beside_stored(increment: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The increment with the stored row of the same key as struct ``stored``, which is null for a new key."""
+    candidates = narrowed_to(stored, increment, keys)
+    return join_null_safe(increment, candidates.select(*keys, F.struct("*").alias("stored")), keys, "left")
+
+
+def new_or_preceding(order: Sequence[str]) -> Column:
+    """After :func:`beside_stored`: whether a row has a new key or comes strictly before the stored one, nulls first."""
+    return F.isnull("stored") | (F.struct(*order) < F.struct(*[f"stored.{name}" for name in order]))

@@ -71,7 +71,8 @@ class LookBack:
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         # Spark samples the range bounds, so the ranges are written once and both readers see the same ones.
-        ranged = materialize(rows.repartitionByRange(*self.keys, *self.order).withColumn("_range", F.spark_partition_id()))
+        in_order = rows.repartitionByRange(*self.keys, *self.order)
+        ranged = materialize(in_order.withColumn("_range", F.spark_partition_id()))
         range_keys = [*self.keys, "_range"]
         within = LookBack(range_keys, self.order, self.sums, self.latest)._in_one_window(ranged)
         paired = join_null_safe(within, self._carried_into_ranges(ranged), range_keys)

@@ -36,6 +36,13 @@ def tally(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*counts())
 
 
+def single_tallies(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Each attempt as a tally of its own, to be rolled up together with others in one shuffle."""
+    result = F.col("is_correct")
+    values = [F.lit(1), result.isNotNull(), result.cast("boolean")]
+    return rows.select(*keys, *[value.cast("bigint").alias(name) for name, value in zip(COUNTS, values, strict=True)])
+
+
 def roll_up(tallies: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """One tally per coarser group."""
     return tallies.groupBy(*keys).agg(*summed_counts())

@@ -10,7 +10,7 @@ from scoremill.functions.text import names_where
 from scoremill.functions.times import utc_date
 from scoremill.operators.dedup import keep_first, top_per_key
 from scoremill.operators.joins import join_lookup
-from scoremill.operators.tallies import roll_up, summed_counts, tally, weighted, with_accuracy
+from scoremill.operators.tallies import roll_up, single_tallies, summed_counts, tally, weighted, with_accuracy
 
 # With fewer attempts than this, the accuracy of a question says too little to rank it.
 MIN_QUESTION_ATTEMPTS = 3
@@ -23,14 +23,14 @@ def weakest_first(report: DataFrame) -> DataFrame:
     return report.orderBy(F.asc_nulls_first("accuracy_pct"))
 
 
-def accuracy_by(attempts: DataFrame, *keys: str) -> DataFrame:
+def accuracy_by(tallies: DataFrame, *keys: str) -> DataFrame:
     """Attempts, correct answers, and the percentage correct among attempts with a result, per group."""
-    return with_accuracy(tally(attempts, keys))
+    return with_accuracy(roll_up(tallies, keys))
 
 
 def domain_summary(attempts: DataFrame) -> DataFrame:
     """Accuracy per domain."""
-    return accuracy_by(attempts, "domain")
+    return with_accuracy(tally(attempts, ["domain"]))
 
 
 def weighted_domain_accuracy(user_domain_accuracy: DataFrame) -> DataFrame:
@@ -44,18 +44,23 @@ def region_summary(fact: DataFrame, users: DataFrame) -> DataFrame:
     """Accuracy per region, counting an attempt once for each row of its user."""
     regions = users.groupBy("user_id", "region").agg(F.count("*").alias("user_rows"))
     per_user = weighted(join_lookup(regions, tally(fact, ["user_id"]), ["user_id"]), "user_rows")
-    return with_accuracy(roll_up(per_user, ["region"])).drop("correct")
+    return accuracy_by(per_user, "region").drop("correct")
 
 
-def question_accuracy(attempts: DataFrame, questions: DataFrame, min_attempts: int = MIN_QUESTION_ATTEMPTS) -> DataFrame:
+def question_accuracy(tallies: DataFrame, questions: DataFrame, min_attempts: int = MIN_QUESTION_ATTEMPTS) -> DataFrame:
     """Accuracy per question, domain of the attempt and wording, counting an attempt once for each row of its question.
 
     The text is joined last, so it is never attached to single attempts.
     """
     wordings = questions.groupBy("question_id", "question").agg(F.count("*").alias("question_rows"))
-    tallies = weighted(join_lookup(tally(attempts, ["question_id", "domain"]), wordings, ["question_id"]), "question_rows")
-    ranked = with_accuracy(tallies.where(F.col("attempts") >= min_attempts))
-    return ranked.select("question_id", "domain", "question", "attempts", "accuracy_pct")
+    worded = join_lookup(roll_up(tallies, ["question_id", "domain"]), wordings, ["question_id"])
+    counted = weighted(worded, "question_rows").where(F.col("attempts") >= min_attempts)
+    return with_accuracy(counted).select("question_id", "domain", "question", "attempts", "accuracy_pct")
+
+
+def hard_questions(attempts: DataFrame, questions: DataFrame) -> DataFrame:
+    """:func:`question_accuracy` of single attempts, hardest first."""
+    return weakest_first(question_accuracy(single_tallies(attempts, ["question_id", "domain"]), questions))
 
 
 def hardest_per_domain(question_tallies: DataFrame, questions: DataFrame, places: int = 10) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.operators.access import holds_on_any_row
+from scoremill.operators.joins import with_keys
 from scoremill.operators.sequences import HOT_GROUP_ROWS, LookBack, find_hot_groups
 from scoremill.plans.policy import ADDING_CHANGES, CLEARING_CHANGES
+from scoremill.plans.tags import sensitive_tables
 
 READ_ACTION = "getTable"
 
@@ -23,14 +25,30 @@ def table_reads(audit_log: DataFrame) -> DataFrame:
     )
 
 
+def sensitive_reads(reads: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each read of a table with a column tagged as personal data, once."""
+    names = sensitive_tables(tags).withColumnRenamed("full_name", "full_name_arg")
+    return with_keys(reads, names, ["full_name_arg"]).distinct()
+
+
 def readers_of(audit_log: DataFrame, name_pattern: str) -> DataFrame:
     """Who has read the tables whose full name fits a LIKE pattern, how often and when."""
     reads = table_reads(audit_log).where(F.col("full_name_arg").like(name_pattern)).distinct()
     return reads.groupBy("email", "full_name_arg").agg(
-        F.count("*").alias("read_count"), F.min("event_time").alias("first_read"), F.max("event_time").alias("last_read")
+        F.count("*").alias("read_count"),
+        F.min("event_time").alias("first_read"),
+        F.max("event_time").alias("last_read"),
     )
 
 
+def pii_right_usage(audit_log: DataFrame, policy: DataFrame, tags: DataFrame) -> DataFrame:
+    """For each principal who may see personal data, how often and when they last read any. Unused rights can go."""
+    reads = sensitive_reads(table_reads(audit_log), tags).groupBy(F.col("email").alias("principal"))
+    usage = reads.agg(F.count("*").alias("read_count"), F.max("event_time").alias("last_read"))
+    entitled = policy.where("pii_access AND principal IS NOT NULL").select("principal").distinct()
+    return entitled.join(usage, "principal", "left").fillna({"read_count": 0})
+
+
 def _policy_events(policy: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored policy and each change by their effect: whether they clear, the rows they add, the PII right they set.
 

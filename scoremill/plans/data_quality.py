@@ -12,6 +12,7 @@ from scoremill.functions.text import names_where, normalised
 from scoremill.operators.dedup import keep_first
 from scoremill.operators.joins import join_lookup, join_null_safe
 from scoremill.operators.quality import meets_all
+from scoremill.operators.tallies import COUNTS, single_tallies
 from scoremill.plans.silver import ATTEMPT_KEYS, ATTEMPT_PRECEDENCE, ATTEMPT_TYPES
 
 
@@ -25,17 +26,17 @@ def _marking(rows: DataFrame, keys: list[str], flag: str) -> DataFrame:
     return rows.select(*keys).distinct().withColumn(flag, F.lit(True))
 
 
-def _conflicting_keys(dimension: DataFrame, label: str, key: str) -> DataFrame:
-    differing = names_where({name: _takes_several_values(name) for name in sorted(dimension.columns) if name != key})
-    versions = dimension.groupBy(key).agg(F.count("*").alias("versions"), differing.alias("differing"))
-    return versions.where(F.col("versions") > 1).select(
-        F.lit(label).alias("dimension"), F.col(key).alias("key_id"), "versions", "differing"
-    )
+def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``key_id`` with several rows, the number of those ``versions`` and the columns ``differing`` among them."""
+    differing = names_where({name: _takes_several_values(name) for name in sorted(rows.columns) if name != key})
+    keys = rows.groupBy(F.col(key).alias("key_id")).agg(F.count("*").alias("versions"), differing.alias("differing"))
+    return keys.where(F.col("versions") > 1)
 
 
 def key_conflicts(users: DataFrame, questions: DataFrame, attempts: DataFrame) -> DataFrame:
     """Ids that keep several rows after cleaning, the columns that differ, and the rows that they add to joins."""
-    conflicts = _conflicting_keys(users, "user", "user_id").union(_conflicting_keys(questions, "question", "question_id"))
+    of_users = _repeated_keys(users, "user_id").withColumn("dimension", F.lit("user"))
+    conflicts = of_users.union(_repeated_keys(questions, "question_id").withColumn("dimension", F.lit("question")))
     ids = attempts.select(F.col("user_id").alias("user"), F.col("question_id").alias("question"))
     uses = ids.unpivot([], ["user", "question"], "dimension", "key_id").groupBy("dimension", "key_id").count()
     counted = conflicts.join(uses.withColumnRenamed("count", "attempts"), ["dimension", "key_id"], "left")
@@ -65,16 +66,27 @@ def reconcile_attempts(delivered: DataFrame, users: DataFrame, questions: DataFr
     return report.select("delivered_on", "rows_in", "null_key", superseded.alias("superseded"), *outcomes)
 
 
-def gate_effect(fact: DataFrame, answers: DataFrame) -> DataFrame:
-    """Domain accuracy over all app answers, as the views have it, beside that over those that pass the quality gate."""
-    history = fact.select("domain", "is_correct", F.lit(True).alias("passes"))
-    live = answers.select("domain", (F.col("is_correct") != 0).alias("is_correct"), meets_all().alias("passes"))
-    gated_result = F.when(F.col("passes"), F.col("is_correct"))
-    return history.unionByName(live).groupBy("domain").agg(
-        F.count("*").alias("attempts_all"),
-        percentage(F.count_if("is_correct"), F.count("is_correct")).alias("accuracy_all"),
-        F.count_if("passes").alias("attempts_gated"),
-        percentage(F.count_if(gated_result), F.count(gated_result)).alias("accuracy_gated"),
+def repeat_kinds(delivered: DataFrame) -> DataFrame:
+    """Attempt ids that were delivered more than once, by the columns ``differing`` among their rows.
+
+    Exact copies differ in nothing. They are all that a plain DISTINCT removes; the others need a rule of precedence.
+    """
+    rows = conform(delivered, ATTEMPT_TYPES).dropna(subset=ATTEMPT_KEYS)
+    return _repeated_keys(rows, "attempt_id").groupBy("differing").agg(
+        F.count("*").alias("attempt_ids"), F.sum(F.col("versions") - 1).alias("surplus_rows")
+    )
+
+
+def gate_effect(history: DataFrame, answers: DataFrame) -> DataFrame:
+    """Domain accuracy over history's tallies and all app answers, as in the views, and over only those that pass."""
+    live = single_tallies(answers, ["domain", meets_all().alias("passes")])
+    tallies = live.unionByName(history.select("domain", F.lit(True).alias("passes"), *COUNTS))
+    gated = {name: F.sum(F.when(F.col("passes"), F.col(name))) for name in COUNTS}
+    return tallies.groupBy("domain").agg(
+        F.sum("attempts").alias("attempts_all"),
+        percentage(F.sum("correct"), F.sum("graded")).alias("accuracy_all"),
+        F.zeroifnull(gated["attempts"]).alias("attempts_gated"),
+        percentage(gated["correct"], gated["graded"]).alias("accuracy_gated"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.times import utc_date
@@ -57,11 +57,9 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = HEAVY_KEY
     A frequent-items sketch names at most ``2 / share`` candidates per column and misses no heavy value. A second scan
     counts just those, with all other values in one group, so neither pass shuffles more than a few rows per task.
     """
-    candidates = rows.freqItems(list(columns), share / 2).first()
-    kept = [
-        F.when(F.col(name).isin(values), F.col(name)).alias(name) for name, values in zip(columns, candidates, strict=True)
-    ]
-    counts = rows.select(*kept).unpivot([], list(columns), "key_column", "key_id").groupBy("key_column", "key_id").count()
-    all_rows = F.expr("sum(count) OVER (PARTITION BY key_column)")
-    heavy = counts.withColumn("share", F.col("count") / all_rows).where(F.col("share") >= share)
-    return heavy.where(F.col("key_id").isNotNull()).select("key_column", "key_id", F.col("count").alias("rows_estimate"))
+    candidates = dict(zip(columns, rows.freqItems(list(columns), share / 2).first(), strict=True))
+    kept = rows.select(*[F.when(F.col(name).isin(candidates[name]), F.col(name)).alias(name) for name in columns])
+    counts = kept.unpivot([], list(columns), "key_column", "key_id").groupBy("key_column", "key_id").count()
+    shares = counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("key_column")))
+    heavy = shares.where(F.col("key_id").isNotNull() & (F.col("share") >= share))
+    return heavy.select("key_column", "key_id", F.col("count").alias("rows_estimate"))

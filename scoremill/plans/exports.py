@@ -38,15 +38,13 @@ def typed_attempts(records: DataFrame) -> DataFrame:
 
 
 def fitting_types_per_file(records: DataFrame, ledger: DataFrame) -> DataFrame:
-    """For each loaded file and name in its header, the number of ``filled`` cells and the types ``fitting`` them all."""
+    """For each loaded file and name in its header, the number of ``filled`` cells and the types ``fitting`` them."""
     key = [SOURCE_FILE, "column_name"]
     headers = ledger.select(F.col("path").alias(SOURCE_FILE), F.explode("columns").alias("column_name")).distinct()
 
     def profile(name: str) -> Column:
-        cell = column_named(name)
-        return F.struct(
-            F.lit(name).alias("column_name"), F.count(cell).alias("filled"), F.bit_and(fitting_types(cell)).alias("fitting")
-        )
+        filled, fitting = F.count(column_named(name)), F.bit_and(fitting_types(column_named(name)))
+        return F.struct(F.lit(name).alias("column_name"), filled.alias("filled"), fitting.alias("fitting"))
 
     per_file = records.groupBy(SOURCE_FILE).agg(F.array(*map(profile, records.columns)).alias("profiles"))
     return headers.join(per_file.select(SOURCE_FILE, F.inline("profiles")), key, "left").fillna({"filled": 0})

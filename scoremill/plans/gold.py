@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.operators.joins import join_lookup
-from scoremill.operators.tallies import tally, with_accuracy
+from scoremill.operators.tallies import single_tallies, tally, with_accuracy
 
 # The two sources of attempts: the delivered answer history and the live app.
 HISTORY = "seed"
@@ -56,6 +56,20 @@ def all_attempts(fact: DataFrame, answers: DataFrame) -> DataFrame:
     return shaped(fact, HISTORY, "user_id").unionByName(shaped(live, APP, "principal"))
 
 
+def history_tallies(attempts: DataFrame, questions: DataFrame) -> DataFrame:
+    """Tallies by question and domain that add up to those of the fact, without building it.
+
+    Attempts are tallied before they meet their question, so the join has one row per question however hot that is.
+    """
+    return with_domain(tally(attempts, ["question_id"]), questions)
+
+
+def all_tallies(history: DataFrame, answers: DataFrame) -> DataFrame:
+    """From :func:`history_tallies`: tallies by source, question and domain that add up to those of all attempts."""
+    live = single_tallies(answers, [F.lit(APP).alias("source"), "question_id", "domain"])
+    return live.unionByName(history.withColumn("source", F.lit(HISTORY)))
+
+
 def extended_fact(attempts: DataFrame, answers: DataFrame, questions: DataFrame) -> DataFrame:
     """The fact over both sources. The domain always comes from the question, not from the copy that the app saved."""
     history = attempts.withColumns({"source": F.lit(HISTORY), "attempt_id": F.col("attempt_id").cast("string")})

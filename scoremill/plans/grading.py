@@ -58,6 +58,21 @@ def graded_answers(submissions: DataFrame, bank: DataFrame) -> DataFrame:
     )
 
 
+def answer_feedback(submissions: DataFrame, bank: DataFrame) -> DataFrame:
+    """What a learner is told after each choice: the verdict, the letter of the right answer, and the explanation.
+
+    The texts come from a bank row with the answer that was graded by, and the letter only if that is among its options.
+    """
+    order = [F.asc_nulls_last(name) for name in ("answer", "explanation", "concept", "options_json")]
+    answer = F.col("answer")
+    key = keep_first(bank.where(F.col("question_id").isNotNull()), ["question_id"], order).withColumn(
+        "answer_letter", F.when(is_option(answer, decode_options(F.col("options_json"))), option_letter(answer))
+    )
+    is_correct = (F.col("selected") == answer).eqNullSafe(True).alias("is_correct")
+    told = join_lookup(counted_choices(submissions), key, ["question_id"])
+    return told.select(*ANSWER_KEY, "selected", is_correct, "answer_letter", "explanation", "concept")
+
+
 def session_results(submissions: DataFrame, bank: DataFrame, *by: str) -> DataFrame:
     """``correct`` out of ``total`` answers per session, or per session and further columns such as the domain."""
     graded = grade(counted_choices(submissions), bank)
@@ -66,7 +81,8 @@ def session_results(submissions: DataFrame, bank: DataFrame, *by: str) -> DataFr
 
 def session_scores(submissions: DataFrame, bank: DataFrame) -> DataFrame:
     """The score that the result page shows for each session."""
-    return session_results(submissions, bank).withColumn("score_pct", whole_percentage(F.col("correct"), F.col("total")))
+    score = whole_percentage(F.col("correct"), F.col("total"))
+    return session_results(submissions, bank).withColumn("score_pct", score)
 
 
 def _options(bank: DataFrame) -> DataFrame:

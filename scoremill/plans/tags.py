@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.functions.masks import MASKS
+from scoremill.functions.masks import MASKS, suggested_tag
 from scoremill.operators.dedup import keep_first
 
 TAG_KEY = ("catalog_name", "schema_name", "table_name", "column_name", "tag_name")
@@ -31,21 +32,25 @@ def columns_tagged(tags: DataFrame, tag: str) -> DataFrame:
     return current_tags(on_columns).select(*TAG_KEY, "tag_value").orderBy("table_name", "column_name")
 
 
+def text_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that a mask can apply to."""
+    return [name for name, kind in rows.dtypes if kind == "string"]
+
+
 def masking_tags(
     tags: DataFrame, tables: Mapping[str, DataFrame], tag_names: list[str]
 ) -> dict[str, dict[str, set[str]]]:
-    """For each of the given tables, its text columns that carry any of ``tag_names``, and which.
+    """Those of the given tables with text columns that carry any of ``tag_names``: the columns, and their tags.
 
     The answer shapes a projection and so has to be collected. It has at most one row per text column and tag name.
     """
-    text_columns = {table: [name for name, kind in rows.dtypes if kind == "string"] for table, rows in tables.items()}
     on_text_column = F.lit(False)
-    for table, names in text_columns.items():
-        on_text_column |= (F.col("table_name") == table) & F.col("column_name").isin(names)
+    for table, rows in tables.items():
+        on_text_column |= (F.col("table_name") == table) & F.col("column_name").isin(text_columns(rows))
     relevant = tags.where(on_text_column & F.col("tag_name").isin(tag_names))
-    found = {table: defaultdict(set) for table in tables}
+    found = {}
     for table, column, tag in relevant.select("table_name", "column_name", "tag_name").distinct().collect():
-        found[table][column].add(tag)
+        found.setdefault(table, {}).setdefault(column, set()).add(tag)
     return found
 
 
@@ -53,3 +58,26 @@ def sensitive_tables(tags: DataFrame) -> DataFrame:
     """The ``full_name`` of every table with a column tagged as personal data."""
     personal = tags.where(F.col("tag_name").isin(*MASKS) & F.col("column_name").isNotNull())
     return personal.select(F.concat_ws(".", "catalog_name", "schema_name", "table_name").alias("full_name")).distinct()
+
+
+def personal_data_columns(tables: Mapping[str, DataFrame], tags: DataFrame) -> DataFrame:
+    """Text columns with values that look like personal data, and whether they carry the tag that would mask them.
+
+    A tag-driven policy protects only what has been tagged, so a row with ``is_tagged`` false is a possible leak.
+    """
+    column = ["table_name", "column_name"]
+    cells = reduce(
+        DataFrame.union,
+        (
+            rows.unpivot(F.lit(name).alias("table_name"), text_columns(rows), "column_name", "cell")
+            for name, rows in tables.items()
+            if text_columns(rows)
+        ),
+    )
+    kinds = cells.dropna().withColumn("kind", suggested_tag(F.col("cell"))).groupBy(*column).agg(
+        F.count("*").alias("filled"),
+        F.create_map(*chain(*[(F.lit(tag), F.count_if(F.col("kind") == tag)) for tag in MASKS])).alias("by_tag"),
+    )
+    found = kinds.select(*column, F.explode("by_tag").alias("tag_name", "matching"), "filled").where("matching > 0")
+    tagged = tags.select(*column, "tag_name", F.lit(True).alias("is_tagged")).distinct()
+    return found.join(tagged, [*column, "tag_name"], "left").fillna({"is_tagged": False})

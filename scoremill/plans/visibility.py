@@ -53,14 +53,16 @@ def policy_from_groups(group_members: DataFrame, viewers: Sequence[str] | None =
     group = F.col("group_name")
     region = F.when(group.startswith(REGION_GROUP_PREFIX), F.substr(group, F.lit(len(REGION_GROUP_PREFIX) + 1)))
     return memberships(group_members, viewers).select(
-        F.col("member_name").alias("principal"), (group == PII_GROUP).alias("pii_access"), region.alias("allowed_region")
+        F.col("member_name").alias("principal"),
+        (group == PII_GROUP).alias("pii_access"),
+        region.alias("allowed_region"),
     )
 
 
 def entitlement_matrix(users: DataFrame, entitlements: DataFrame) -> DataFrame:
     """Which users each entitled staff member may see, and how each address appears to them."""
     seen = governed_users(users, entitlements.withColumnRenamed("principal_email", "principal"))
-    return seen.select(F.col("viewer").alias("principal_email"), "user_id", F.col("email").alias("shown_email")).distinct()
+    return seen.selectExpr("viewer AS principal_email", "user_id", "email AS shown_email").distinct()
 
 
 def access_overview(policy: DataFrame, users: DataFrame, fact: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def access_overview(policy: DataFrame, users: DataFrame, fact: DataFrame) -> Dat
     the work does not grow with principals times users.
     """
     per_user = fact.groupBy("user_id").agg(F.count("*").alias("attempts"))
-    scoped = join_lookup(users, per_user, ["user_id"], "left").select(scopes_of(F.col("region")).alias("scope"), "attempts")
+    scoped = join_lookup(users, per_user, ["user_id"], "left").withColumn("scope", scopes_of(F.col("region")))
     totals = scoped.groupBy("scope").agg(F.count("*").alias("user_rows"), F.sum("attempts").alias("attempts"))
     granted = join_lookup(region_grants(policy), totals, ["scope"], "left")
     return granted.groupBy(F.col("viewer").alias("principal"), "pii_access", "all_regions").agg(

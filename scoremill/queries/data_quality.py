@@ -20,10 +20,15 @@ def attempt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.reconcile_attempts(inputs["raw_attempts"], inputs["raw_users"], inputs["raw_questions"])
 
 
+def repeated_attempt_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the copies of repeatedly delivered attempts differ, which shows what each way of deduplicating removes."""
+    return data_quality.repeat_kinds(Inputs(spark, data_dir)["raw_attempts"])
+
+
 def gated_vs_ungated_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domain accuracy with and without the quality gate, which is why the views and the live metric disagree."""
     inputs = Inputs(spark, data_dir)
-    return data_quality.gate_effect(inputs.fact(), inputs["app_attempts"])
+    return data_quality.gate_effect(inputs.history_tallies(), inputs["app_attempts"])
 
 
 def app_domain_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

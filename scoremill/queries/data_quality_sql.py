@@ -14,13 +14,17 @@ from scoremill.queries.layers_sql import (
 from scoremill.queries.quiz_sql import DECODED_BANK_SQL
 
 
+def _differing(columns: list[str]) -> str:
+    names = ", ".join(f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in columns)
+    return f"concat_ws(',', {names})"
+
+
 def _conflicts(dimension: str, rows: str, columns: list[str]) -> str:
-    differing = ", ".join(f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in columns)
     return f"""
     SELECT *, attempts * (versions - 1) AS surplus_rows
     FROM (SELECT '{dimension}' AS dimension, *,
                  (SELECT count(*) FROM ({SILVER_ATTEMPTS_SQL}) WHERE {dimension}_id = key_id) AS attempts
-          FROM (SELECT {dimension}_id AS key_id, count(*) AS versions, concat_ws(',', {differing}) AS differing
+          FROM (SELECT {dimension}_id AS key_id, count(*) AS versions, {_differing(columns)} AS differing
                 FROM ({rows}) GROUP BY ALL HAVING versions > 1))
     """
 
@@ -53,9 +57,20 @@ SELECT delivered_on, count(*) AS rows_in,
 FROM judged GROUP BY ALL
 """
 
+REPEATED_ATTEMPT_KINDS_SQL = f"""
+SELECT differing, count(*) AS attempt_ids, sum(copies - 1)::BIGINT AS surplus_rows
+FROM (SELECT {_differing(["answered_at", "is_correct", "mode", "question_id", "session_id", "user_id"])} AS differing,
+             count(*) AS copies
+      FROM (SELECT * REPLACE (is_correct <> 0 AS is_correct) FROM raw_attempts)
+      WHERE NOT (attempt_id IS NULL OR user_id IS NULL OR question_id IS NULL) GROUP BY attempt_id HAVING copies > 1)
+GROUP BY ALL
+"""
+
 GATED_DOMAIN_ACCURACY_SQL = f"""
 SELECT domain, {ACCURACY_COLUMNS}
-FROM (SELECT domain, is_correct FROM ({FACT_ATTEMPT_SQL}) UNION ALL SELECT domain, is_correct = 1 FROM ({VALID_ANSWERS_SQL}))
+FROM (SELECT domain, is_correct FROM ({FACT_ATTEMPT_SQL})
+      UNION ALL
+      SELECT domain, is_correct = 1 FROM ({VALID_ANSWERS_SQL}))
 GROUP BY ALL
 """
 
@@ -86,7 +101,8 @@ FROM (SELECT question_id, unnest([
           CASE WHEN options IS NULL THEN 'bad_options' END,
           CASE WHEN answer IS NULL THEN 'no_answer' END,
           CASE WHEN options IS NOT NULL AND answer NOT BETWEEN 0 AND len(options) - 1 THEN 'answer_out_of_range' END,
-          CASE WHEN question_id IN (SELECT question_id FROM raw_questions GROUP BY ALL HAVING count(DISTINCT answer) > 1)
+          CASE WHEN question_id IN (SELECT question_id FROM raw_questions
+                                    GROUP BY ALL HAVING count(DISTINCT answer) > 1)
                THEN 'answer_conflict' END]) AS problem
       FROM ({DECODED_BANK_SQL}))
 WHERE problem IS NOT NULL GROUP BY ALL

@@ -11,13 +11,15 @@ from scoremill.frames import empty_frame
 from scoremill.functions.masks import EMAIL_TAG, MASKS
 from scoremill.jobs import governance
 from scoremill.jobs.policy import update_principal
-from scoremill.jobs.views import publish_views
-from scoremill.operators.access import mask_tagged, policy_of, rows_per_viewer, sees_personal_data
+from scoremill.jobs.views import VIEWS, publish_views
+from scoremill.operators.access import Rights, policy_of, rows_per_viewer
 from scoremill.plans import accuracy, gold, silver, tags, visibility
 from scoremill.queries.inputs import ANALYST, COACH, STEWARD, STEWARD_REGION, VIEWERS, Inputs, scratch_namespace
 from scoremill.reader import Reader
 from scoremill.sources.namespace import DEFAULT_CATALOG, DEFAULT_SCHEMA
 
+TABLES_ABOUT_PEOPLE = ("raw_users", "app_attempts", "raw_access_control", "access_policy", "group_members")
+
 
 def _viewers_policy(inputs: Inputs) -> DataFrame:
     return policy_of(inputs["access_policy"], VIEWERS)
@@ -27,6 +29,20 @@ def _extract_tags(inputs: Inputs) -> DataFrame:
     return tags.in_schema(inputs["tag_assignments"], DEFAULT_CATALOG, DEFAULT_SCHEMA)
 
 
+def _analyst_over_published_views(inputs: Inputs) -> Reader:
+    namespace = scratch_namespace(
+        inputs.spark,
+        fact_attempt=inputs.fact(session_details=True),
+        app_attempts=inputs["app_attempts"],
+        dim_user=inputs.users(),
+        dim_question=inputs.questions(),
+        access_policy=inputs["access_policy"],
+    )
+    governance.protect_user_dimension(namespace)
+    publish_views(namespace, list(VIEWS))
+    return Reader(namespace, ANALYST)
+
+
 def governed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension as each viewer reads it: filtered by region, with addresses masked by the policy."""
     inputs = Inputs(spark, data_dir)
@@ -74,7 +90,8 @@ def principal_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
 def attempt_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts with user details as the analyst may see them."""
     inputs = Inputs(spark, data_dir)
-    users = visibility.governed_users(inputs.users(), policy_of(inputs["access_policy"], [ANALYST]))
+    rights = Rights(inputs["access_policy"], ANALYST)
+    users = rights.shown(rights.visible(inputs.users()), {"email": [EMAIL_TAG]})
     return gold.enriched_attempts(inputs.fact(session_details=True), users)
 
 
@@ -109,11 +126,11 @@ def tag_policy_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = tags.masking_tags(_extract_tags(inputs), tables, [EMAIL_TAG])
     shown = [empty_frame(spark, "viewer string, table_name string, column_name string, shown_value string")]
     for viewer in (ANALYST, COACH):
-        clear = sees_personal_data(inputs["access_policy"], viewer)
-        for name in filter(tagged.get, tables):
+        rights = Rights(inputs["access_policy"], viewer)
+        for name, column_tags in tagged.items():
             labels = [F.lit(viewer).alias("viewer"), F.lit(name).alias("table_name")]
-            governed = mask_tagged(tables[name], tagged[name], clear)
-            shown.append(governed.unpivot(labels, list(tagged[name]), "column_name", "shown_value"))
+            governed = rights.shown(tables[name], column_tags)
+            shown.append(governed.unpivot(labels, list(column_tags), "column_name", "shown_value"))
     values = reduce(DataFrame.unionByName, shown)
     return values.groupBy(*values.columns).agg(F.count("*").alias("row_count"))
 
@@ -123,7 +140,13 @@ def multi_pii_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     users = inputs["raw_users"]
     tagged = tags.masking_tags(_extract_tags(inputs), {"raw_users": users}, list(MASKS))
-    return mask_tagged(users, tagged["raw_users"], sees_personal_data(inputs["access_policy"], ANALYST))
+    return Rights(inputs["access_policy"], ANALYST).shown(users, tagged.get("raw_users", {}))
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the tables about people that seem to hold personal data, and whether a tag protects them."""
+    inputs = Inputs(spark, data_dir)
+    return tags.personal_data_columns({name: inputs[name] for name in TABLES_ABOUT_PEOPLE}, _extract_tags(inputs))
 
 
 def governance_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,15 +176,15 @@ def governance_after_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_views_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the analysis views over stored tables, and count through them the attempts of each source."""
-    inputs = Inputs(spark, data_dir)
-    namespace = scratch_namespace(
-        spark,
-        fact_attempt=inputs.fact(session_details=True),
-        app_attempts=inputs["app_attempts"],
-        dim_user=inputs.users(),
-        dim_question=inputs.questions(),
-        access_policy=inputs["access_policy"],
-    )
-    governance.protect_user_dimension(namespace)
-    publish_views(namespace)
-    return Reader(namespace, ANALYST).read("v_all_attempts").groupBy("source").agg(F.count("*").alias("attempts"))
+    attempts = _analyst_over_published_views(Inputs(spark, data_dir)).read("v_all_attempts")
+    return attempts.groupBy("source").agg(F.count("*").alias("attempts"))
+
+
+def governed_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analyst's own SQL over the published views, counting by region and address. It cannot evade the rules."""
+    query = """
+        SELECT :viewer AS viewer, region, email, count(*) AS attempts, count_if(is_correct) AS correct
+        FROM v_attempt_enriched
+        GROUP BY region, email
+    """
+    return _analyst_over_published_views(Inputs(spark, data_dir)).sql(query)

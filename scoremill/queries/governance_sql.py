@@ -84,7 +84,8 @@ WITH belongs AS (SELECT member_name AS viewer, list(group_name) AS names FROM ({
                  WHERE member_name IN {VIEWERS} GROUP BY ALL)
 SELECT viewer, user_id, display_name,
        CASE WHEN list_contains(names, 'pii_readers') THEN email ELSE {_masked("email")} END AS email, region
-FROM ({SILVER_USERS_SQL}) JOIN belongs ON list_contains(names, 'region_ALL') OR list_contains(names, 'region_' || region)
+FROM ({SILVER_USERS_SQL})
+JOIN belongs ON list_contains(names, 'region_ALL') OR list_contains(names, 'region_' || region)
 """
 
 ENTITLEMENT_MATRIX_SQL = f"""
@@ -161,6 +162,28 @@ _SHOWN_BY_TAG = ", ".join(
 
 MULTI_PII_MASKS_SQL = f"SELECT * REPLACE ({_SHOWN_BY_TAG}) FROM raw_users u"
 
+_SCANNED_COLUMNS = _TEXT_COLUMNS | {
+    "access_policy": ["principal", "allowed_region", "mask_level", "job_role", "department"],
+    "group_members": ["group_name", "member_name"],
+}
+_SCANNED_VALUES = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, trim({column}, ' ') AS cell FROM {table}"
+    for table, columns in _SCANNED_COLUMNS.items()
+    for column in columns
+)
+
+PERSONAL_DATA_SCAN_SQL = rf"""
+SELECT table_name, column_name, tag_name, count(*) AS matching, filled,
+       EXISTS (FROM {_SCHEMA_TAGS} t WHERE t.table_name = c.table_name AND t.column_name = c.column_name
+                                       AND t.tag_name = c.tag_name) AS is_tagged
+FROM (SELECT *, count(cell) OVER (PARTITION BY table_name, column_name) AS filled,
+             CASE WHEN regexp_full_match(cell, '[^@\s]+@[^@\s.]+\.[^@\s]+') THEN 'class.email_address'
+                  WHEN regexp_full_match(cell, '\d{{3}}-\d{{2}}-\d{{4}}') THEN 'class.ssn'
+                  WHEN regexp_full_match(cell, '\+([ ()-]*\d){{7,15}}') THEN 'class.phone_number' END AS tag_name
+      FROM ({_SCANNED_VALUES})) c
+WHERE tag_name IS NOT NULL GROUP BY table_name, column_name, tag_name, filled
+"""
+
 GOVERNANCE_SETUP_SQL = f"""
 WITH users AS ({SILVER_USERS_SQL})
 SELECT 'full' AS phase, user_id, display_name, email, region FROM users
@@ -173,3 +196,8 @@ SELECT region, email, count(*) AS user_rows FROM ({GOVERNED_USERS_SQL}) WHERE vi
 """
 
 ANALYSIS_VIEWS_BUILD_SQL = f"SELECT source, count(*) AS attempts FROM ({ALL_ATTEMPTS_SQL}) GROUP BY ALL"
+
+GOVERNED_SQL_REPORT_SQL = f"""
+SELECT '{ANALYST}' AS viewer, region, email, count(*) AS attempts, count(*) FILTER (is_correct) AS correct
+FROM ({ATTEMPT_ENRICHED_SQL}) GROUP BY region, email
+"""

@@ -50,6 +50,14 @@ class Inputs:
         """The fact and the app's answers in one shape."""
         return gold.all_attempts(self.fact(session_details), self["app_attempts"])
 
+    def history_tallies(self) -> DataFrame:
+        """The fact shrunk to tallies by question and domain."""
+        return gold.history_tallies(self.attempts(), self.questions())
+
+    def all_tallies(self) -> DataFrame:
+        """All attempts shrunk to tallies by source, question and domain."""
+        return gold.all_tallies(self.history_tallies(), self["app_attempts"])
+
 
 def scratch_namespace(spark: SparkSession, **tables: DataFrame) -> Namespace:
     """A new namespace in the shared folder that holds the given tables, for queries whose job works on stored ones."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scoremill.jobs import incremental
 from scoremill.jobs.gold import build_extended_fact, build_fact, build_gold
+from scoremill.jobs.maintenance import file_ranges
 from scoremill.jobs.silver import CLEANINGS, build_silver, cleaning_report
 from scoremill.plans import accuracy, gold, silver
 from scoremill.queries.inputs import Inputs, scratch_namespace
@@ -53,6 +54,13 @@ def fact_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
     return namespace.read("fact_attempt")
 
 
+def fact_file_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the attempt fact and list the domains and users that each file spans, which is what reads can skip by."""
+    inputs, namespace = Inputs(spark, data_dir), scratch_namespace(spark)
+    build_fact(namespace, inputs.attempts(session_details=True), inputs.questions())
+    return file_ranges(namespace.table("fact_attempt"), gold.FACT_CLUSTERING)
+
+
 def fact_with_app_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact over history and app answers, both with the domain of the bank, and read it back."""
     inputs, namespace = Inputs(spark, data_dir), scratch_namespace(spark)
@@ -93,6 +101,6 @@ def agg_accuracy_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     states = []
     for batch_no, delivery in incremental.deliveries(inputs["raw_attempts"], BATCH_CUT_OFFS):
         incremental.merge_attempts(namespace, delivery, batch_no)
-        incremental.update_aggregate(namespace, namespace.read("silver_questions"))
+        incremental.update_aggregate(namespace)
         states.append(namespace.read("agg_domain_accuracy").select(F.lit(batch_no).alias("batch_no"), "*"))
     return reduce(DataFrame.union, states).drop("graded")

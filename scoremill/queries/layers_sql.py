@@ -10,7 +10,8 @@ CORRECT = "sum(is_correct::BOOLEAN::INT)::BIGINT"
 ACCURACY = percent(CORRECT, "count(is_correct)")
 ACCURACY_COLUMNS = f"count(*) AS attempts, {CORRECT} AS correct, {ACCURACY} AS accuracy_pct"
 ATTEMPT_ORDER = (
-    "answered_at NULLS FIRST, user_id, question_id, is_correct <> 0 NULLS FIRST, session_id NULLS FIRST, mode NULLS FIRST"
+    "answered_at NULLS FIRST, user_id, question_id, is_correct <> 0 NULLS FIRST, "
+    "session_id NULLS FIRST, mode NULLS FIRST"
 )
 
 SILVER_USERS_SQL = """

@@ -48,3 +48,9 @@ def audit_reads_against_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     table = f"{DEFAULT_CATALOG}.{DEFAULT_SCHEMA}.dim_user"
     return audit.reads_against_policy(inputs["audit_log"], inputs["access_policy"], inputs["policy_changes"], table)
+
+
+def pii_right_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether those who may see personal data ever read it, for the periodic review of rights."""
+    inputs = Inputs(spark, data_dir)
+    return audit.pii_right_usage(inputs["audit_log"], inputs["access_policy"], inputs["tag_assignments"])

@@ -71,9 +71,23 @@ FROM ({TABLE_READS_SQL}) WHERE regexp_matches(full_name_arg, 'dim.user', 's') GR
 AUDIT_READS_AGAINST_POLICY_SQL = f"""
 WITH logged AS (FROM ({TABLE_READS_SQL}) WHERE full_name_arg = 'learn_prod.study.dim_user')
 SELECT event_id, event_time, email, count(moment_id) AS policy_rows,
-       CASE WHEN count(moment_id) = 0 THEN 'none' WHEN bool_or(pii_access) THEN 'clear' ELSE 'masked' END AS access_level
+       CASE WHEN count(moment_id) = 0 THEN 'none' WHEN bool_or(pii_access) THEN 'clear' ELSE 'masked' END
+           AS access_level
 FROM logged
 LEFT JOIN ({_policy_rows_at("SELECT event_id AS moment_id, email AS who, event_time AS until FROM logged")})
     ON moment_id = event_id
 GROUP BY ALL
 """
+
+SENSITIVE_READS_SQL = f"""
+SELECT * FROM ({TABLE_READS_SQL})
+WHERE full_name_arg IN (
+    SELECT concat_ws('.', catalog_name, schema_name, table_name) FROM tag_assignments
+    WHERE column_name IS NOT NULL AND tag_name IN ('class.email_address', 'class.phone_number', 'class.ssn'))
+"""
+
+PII_RIGHT_USAGE_SQL = f"""
+SELECT principal, count(DISTINCT event_id) AS read_count, max(event_time) AS last_read
+FROM access_policy LEFT JOIN ({SENSITIVE_READS_SQL}) ON email = principal
+WHERE pii_access AND principal IS NOT NULL GROUP BY ALL
+"""

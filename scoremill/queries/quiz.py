@@ -31,6 +31,12 @@ def session_question_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     return grading.draw_questions(inputs["app_submissions"], inputs["raw_questions"])
 
 
+def answer_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict, the right letter and the explanation for every choice that counts."""
+    inputs = Inputs(spark, data_dir)
+    return grading.answer_feedback(inputs["app_submissions"], inputs["raw_questions"])
+
+
 def session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every submitted session."""
     inputs = Inputs(spark, data_dir)

@@ -11,13 +11,15 @@ FROM app_submissions
 
 _COUNTED = f"""
 SELECT * FROM ({_SENT})
-QUALIFY row_number() OVER (PARTITION BY session_id, question_id ORDER BY submitted_at NULLS LAST, selected NULLS LAST, principal) = 1
+QUALIFY row_number() OVER (PARTITION BY session_id, question_id
+                           ORDER BY submitted_at NULLS LAST, selected NULLS LAST, principal) = 1
 """
 
 GRADED_CHOICES_SQL = f"""
 SELECT *, coalesce(selected = answer, false)::INT AS is_correct
 FROM ({_COUNTED})
-JOIN (SELECT question_id, min(answer) AS answer, min(domain) AS domain FROM raw_questions GROUP BY ALL) USING (question_id)
+JOIN (SELECT question_id, min(answer) AS answer, min(domain) AS domain FROM raw_questions GROUP BY ALL)
+    USING (question_id)
 """
 
 DECODED_BANK_SQL = """
@@ -45,6 +47,13 @@ FROM (SELECT o.question_id, option_no, is_answer, count(c.session_id) AS picks
       GROUP BY ALL)
 """
 
+ANSWER_FEEDBACK_SQL = f"""
+SELECT session_id, question_id, selected, coalesce(selected = answer, false) AS is_correct,
+       CASE WHEN answer BETWEEN 0 AND len(options) - 1 THEN chr(65 + answer) END AS answer_letter, explanation, concept
+FROM ({_COUNTED}) JOIN ({DECODED_BANK_SQL}) USING (question_id)
+QUALIFY row_number() OVER (PARTITION BY session_id, question_id ORDER BY answer, explanation, concept, options_json) = 1
+"""
+
 SESSION_SCORES_SQL = f"""
 SELECT session_id, sum(is_correct)::BIGINT AS correct, count(*) AS total,
        round_even(100 * sum(is_correct) / count(*), 0)::INT AS score_pct
@@ -52,7 +61,8 @@ FROM ({GRADED_CHOICES_SQL}) GROUP BY ALL
 """
 
 SESSION_DOMAIN_BREAKDOWN_SQL = f"""
-SELECT session_id, domain, sum(is_correct)::BIGINT AS correct, count(*) AS total FROM ({GRADED_CHOICES_SQL}) GROUP BY ALL
+SELECT session_id, domain, sum(is_correct)::BIGINT AS correct, count(*) AS total
+FROM ({GRADED_CHOICES_SQL}) GROUP BY ALL
 """
 
 APP_GRADE_AND_SAVE_SQL = f"""

@@ -12,24 +12,24 @@ from scoremill.queries.inputs import Inputs
 
 def domain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy per domain over the history and all app answers, weakest first."""
-    return accuracy.weakest_first(accuracy.domain_summary(Inputs(spark, data_dir).all_attempts()))
+    return accuracy.weakest_first(accuracy.accuracy_by(Inputs(spark, data_dir).all_tallies(), "domain"))
 
 
 def source_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy in the live app beside that in the answer history."""
-    return accuracy.accuracy_by(Inputs(spark, data_dir).all_attempts(), "source")
+    return accuracy.accuracy_by(Inputs(spark, data_dir).all_tallies(), "source")
 
 
 def hard_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions with at least three attempts, with their text, hardest first."""
     inputs = Inputs(spark, data_dir)
-    return accuracy.weakest_first(accuracy.question_accuracy(inputs.all_attempts(), inputs.questions()))
+    return accuracy.weakest_first(accuracy.question_accuracy(inputs.all_tallies(), inputs.questions()))
 
 
 def questions_below_half(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hard questions that are answered correctly less than half of the time."""
     inputs = Inputs(spark, data_dir)
-    return accuracy.question_accuracy(inputs.all_attempts(), inputs.questions()).where(F.col("accuracy_pct") < 50)
+    return accuracy.question_accuracy(inputs.all_tallies(), inputs.questions()).where(F.col("accuracy_pct") < 50)
 
 
 def weakest_domain_per_actor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,8 @@ JOIN (SELECT lower(trim(principal, ' ')) AS email, count(*) AS app_rows, {percen
 LINKED_ACCOUNTS_SQL = f"""
 WITH RECURSIVE users AS ({SILVER_USERS_SQL}),
 links AS (
-    SELECT DISTINCT a.user_id AS near, b.user_id AS far FROM users a JOIN users b USING (email) WHERE contains(email, '@')
+    SELECT DISTINCT a.user_id AS near, b.user_id AS far
+    FROM users a JOIN users b USING (email) WHERE contains(email, '@')
 ),
 reached(user_id, other) AS (
     SELECT user_id, user_id FROM users

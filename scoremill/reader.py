@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from scoremill.jobs.governance import namespace_tags, protections
 from scoremill.jobs.policy import POLICY_TABLE
 from scoremill.jobs.views import PLANS, published_views
-from scoremill.operators.access import mask_tagged, rows_for_viewer, sees_personal_data
+from scoremill.operators.access import Rights
 from scoremill.plans.tags import masking_tags
 from scoremill.sources.namespace import NAME_PATTERN, Namespace
 
@@ -31,31 +32,45 @@ class Reader:
         self.viewer = session_user(namespace) if viewer is None else viewer
 
     def read(self, name: str) -> DataFrame:
-        """A table or view as the viewer may see it. Views are built on governed tables, so they cannot leak."""
-        view = published_views(self.namespace).get(name)
-        return PLANS[view.plan](*map(self.read, view.inputs)) if view else self._governed_table(name)
+        """A table or view as the viewer may see it."""
+        return self._objects([name])[name]
 
-    def sql(self, query: str, **parameters: Any) -> DataFrame:
-        """Run a SELECT over the namespace's tables and views; ``:name`` markers take their values from ``parameters``.
+    def sql(self, query: str, /, **parameters: Any) -> DataFrame:
+        """Run a SELECT over the namespace's tables and views.
 
-        The objects are bound for this query alone, so readers can share a session without seeing each other's rows.
+        ``:name`` markers take their values from ``parameters``, and ``:viewer`` is the viewer. The objects are bound
+        for this query alone, so readers can share a session without seeing each other's rows.
         """
-        views = published_views(self.namespace)
-        words = sorted(set(NAME_PATTERN.findall(query)))
-        objects = {word: self.read(word) for word in words if word in views or self.namespace.table(word).exists()}
+        spark, values = self.namespace.spark, {"viewer": self.viewer} | parameters
+        words = set(NAME_PATTERN.findall(query.lower()))
+        known = [*self.namespace.table_names(), *published_views(self.namespace)]
+        objects = self._objects([name for name in known if name.lower() in words])
         if not objects:
-            return self.namespace.spark.sql(query, args=parameters)
+            return spark.sql(query, args=values)
         bindings = ", ".join(f"{name} AS (SELECT * FROM {{object_{name}}})" for name in objects)
-        body = query.replace("{", "{{").replace("}", "}}")
+        body = query.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
         frames = {f"object_{name}": rows for name, rows in objects.items()}
-        return self.namespace.spark.sql(f"WITH {bindings} (\n{body}\n)", args=parameters, **frames)
-
-    def _governed_table(self, name: str) -> DataFrame:
-        rows, rules = self.namespace.read(name), protections(self.namespace)
-        if name not in rules.region_filters and not rules.masked_tags:
-            return rows
-        policy = self.namespace.read(POLICY_TABLE)
-        if name in rules.region_filters:
-            rows = rows_for_viewer(rows, policy, self.viewer, rules.region_filters[name])
-        column_tags = masking_tags(namespace_tags(self.namespace), {name: rows}, rules.masked_tags)[name]
-        return mask_tagged(rows, column_tags, sees_personal_data(policy, self.viewer))
+        return spark.sql(f"WITH {bindings} (\n{body}\n)", args=values, **frames)
+
+    def _objects(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Tables and views over one version of each table. Views are built on governed tables, so they cannot leak."""
+        views = published_views(self.namespace)
+
+        def tables_under(name: str) -> set[str]:
+            return set().union(*map(tables_under, views[name].inputs)) if name in views else {name}
+
+        def build(name: str) -> DataFrame:
+            return PLANS[views[name].plan](*map(build, views[name].inputs)) if name in views else tables[name]
+
+        tables = self._governed({name: self.namespace.read(name) for name in set().union(*map(tables_under, names))})
+        return {name: build(name) for name in names}
+
+    def _governed(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        rules = protections(self.namespace)
+        tagged = masking_tags(namespace_tags(self.namespace), tables, rules.masked_tags) if rules.masked_tags else {}
+        filtered = tables.keys() & rules.region_filters.keys()
+        if not filtered and not tagged:
+            return tables
+        rights = Rights(self.namespace.read(POLICY_TABLE), self.viewer)
+        visible = tables | {name: rights.visible(tables[name], rules.region_filters[name]) for name in filtered}
+        return visible | {name: rights.shown(visible[name], column_tags) for name, column_tags in tagged.items()}

@@ -30,11 +30,13 @@ MAX_HEADER_CHARS = 65_536
 DIALECTS = {
     "lf": {"multiLine": True, "lineSep": "\n"},
     "crlf": {"multiLine": True, "lineSep": "\r\n"},
-    "mixed": {"multiLine": True, "lineSep": "\n"},
     "record_per_line": {"multiLine": False},
 }
+# No option reads both line ends and keeps those inside quotes, so such a file is cut into records before it is parsed.
+MIXED_LINE_ENDS = "mixed"
 
 _FIRST_RECORD = r'\A\uFEFF?(?:\r?\n)*+((?:[^"\r\n]++|"[^"]*+")*+)'
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 _QUOTED = r'"[^"]*+"'
 _SELF_CONTAINED_LINE = r'\A(?=[\x00-\x20]*+[^\x00-\x20])(?:[^"\r]++|"[^"\r]*+")*+\r?\z'
 
@@ -91,7 +93,7 @@ def _as_files(findings: DataFrame) -> dict[str, CsvFile]:
 
 
 def _dialect(has_lf: Column, has_crlf: Column) -> Column:
-    return F.when(~has_crlf, "lf").when(has_lf, "mixed").otherwise("crlf")
+    return F.when(~has_crlf, "lf").when(has_lf, MIXED_LINE_ENDS).otherwise("crlf")
 
 
 def _file_status() -> list[Column]:
@@ -113,6 +115,8 @@ class CsvFolder:
         self.spark = spark
         self.path = path
         self.whole_file_bytes = whole_file_bytes
+        # Spark lists the whole folder for every new scan, so all batches of a load share theirs.
+        self._scans: dict[tuple[str, str], DataFrame] = {}
 
     @cached_property
     def paths(self) -> list[str]:
@@ -167,6 +171,16 @@ class CsvFolder:
     def _whole_files(self) -> DataFrame:
         return self._reader().format("binaryFile").load(self.path)
 
+    @cached_property
+    def _lines(self) -> DataFrame:
+        return self._reader().text(self.path, lineSep="\n")
+
+    def _scan(self, dialect: str, schema: str) -> DataFrame:
+        if (dialect, schema) not in self._scans:
+            reader = self._reader().options(header=True, escape='"', **DIALECTS[dialect])
+            self._scans[dialect, schema] = reader.schema(schema).csv(self.path)
+        return self._scans[dialect, schema]
+
     def _inspect_whole(self, paths: Sequence[str]) -> DataFrame:
         """All about the small files, and just the status of the large ones."""
         files = _only(self._whole_files, paths)
@@ -187,7 +201,7 @@ class CsvFolder:
         # Reading line by line would cut a record at an open quote or a lone CR, and skip one of only white space.
         suspect = line.contains('"') | (line < "!") | (line.contains("\r") & (F.instr(line, "\r") < F.length(line)))
         unsplittable = suspect & ~line.rlike(_SELF_CONTAINED_LINE)
-        lines = _only(self._reader().text(self.path, lineSep="\n"), paths).where(~line.isin("", "\r"))
+        lines = _only(self._lines, paths).where(~line.isin("", "\r"))
         telling = lines.where((F.col("_metadata.file_block_start") == 0) | unsplittable).select(
             *_file_status(),
             line,
@@ -201,12 +215,13 @@ class CsvFolder:
         )
 
     def _cells(self, dialect: str, files: Sequence[CsvFile]) -> DataFrame:
+        """The records below the header of each file, with their ``cells`` by position."""
+        paths, source = [file.path for file in files], F.col("_metadata.file_path").alias(SOURCE_FILE)
         names = [f"cell_{index}" for index in range(max(len(file.columns) for file in files))]
-        reader = self._reader().options(header=True, escape='"', **DIALECTS[dialect])
-        scan = reader.schema(", ".join(f"{name} string" for name in names)).csv(self.path)
-        records = _only(scan, [file.path for file in files])
-        cells = [F.col(name) for name in names]
-        if dialect == "mixed":
-            records = records.where(F.concat_ws(",", *cells, cells[0]) != "\r,\r")
-            cells = [F.nullif(F.regexp_replace(cell, r"\r\z", ""), F.lit("")) for cell in cells]
-        return records.select(F.col("_metadata.file_path").alias(SOURCE_FILE), F.array(*cells).alias("cells"))
+        schema = ", ".join(f"{name} string" for name in names)
+        if dialect != MIXED_LINE_ENDS:
+            return _only(self._scan(dialect, schema), paths).select(source, F.array(*names).alias("cells"))
+        texts = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 0)
+        records = _only(self._whole_files, paths).select(source, F.posexplode(texts).alias("record_no", "record"))
+        parsed = records.where("record_no > 0").withColumn("parsed", F.from_csv("record", schema, {"escape": '"'}))
+        return parsed.select(SOURCE_FILE, F.array("parsed.*").alias("cells"))

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scoremill.frames import small_frame
-from scoremill.functions.inference import TEXT_ONLY, lossless_types, narrowest_type_name
-from scoremill.functions.text import column_named
+from scoremill.functions.inference import TEXT_ONLY, narrowest_type_name
 from scoremill.operators.dedup import keep_first
+from scoremill.operators.profiling import fitting_column_types
 from scoremill.sources.csv_folder import MAX_FILES_PER_BATCH, SOURCE_FILE, CsvFile, CsvFolder, column_names
 from scoremill.sources.tables import TYPES_NOTE, Commit, Snapshot, Table
 
@@ -45,11 +45,17 @@ def loaded_files(snapshot: Snapshot) -> DataFrame:
     return snapshot.side_table(LEDGER, LEDGER_SCHEMA)
 
 
-def file_report(snapshot: Snapshot) -> DataFrame:
-    """For each file in the ledger, how many of its rows readers see and how often it was loaded."""
-    loads = loaded_files(snapshot).groupBy(F.col("path").alias(SOURCE_FILE)).agg(F.count("*").alias("loads"))
-    files = loads.join(snapshot.stored().groupBy(SOURCE_FILE).count(), SOURCE_FILE, "left")
-    return files.select(SOURCE_FILE, F.zeroifnull("count").alias("row_count"), F.col("loads").cast("int").alias("times_loaded"))
+def file_report(snapshot: Snapshot, **further_rows: DataFrame) -> DataFrame:
+    """For each file in the ledger, the ``row_count`` that readers see and how many ``times_loaded`` it is on record.
+
+    Each set of ``further_rows``, such as those that one load appended, is counted in a column of its own.
+    """
+    ledger = loaded_files(snapshot).withColumnRenamed("path", SOURCE_FILE)
+    counted = further_rows | {"row_count": snapshot.stored(), "times_loaded": ledger}
+    labelled = (rows.select(SOURCE_FILE, F.lit(name).alias("counted_as")) for name, rows in counted.items())
+    counts = [F.count_if(F.col("counted_as") == name).alias(name) for name in counted]
+    report = reduce(DataFrame.union, labelled).groupBy(SOURCE_FILE).agg(*counts)
+    return report.withColumn("times_loaded", F.col("times_loaded").cast("int"))
 
 
 def read_all(folder: CsvFolder) -> DataFrame:
@@ -74,12 +80,9 @@ def _new_and_changed(snapshot: Snapshot, folder: CsvFolder) -> tuple[list[str],
     return sorted(path for path, _, is_new in touched if is_new), changed
 
 
-def _narrow_types(notes: dict[str, Any], records: DataFrame) -> None:
-    """Keep, per column, the types that these records fit too. Columns known to be text are not read."""
-    fitting = notes.setdefault(FITTING_TYPES_NOTE, {SOURCE_FILE: TEXT_ONLY})
-    names = [name for name in records.columns if fitting.get(name) != TEXT_ONLY]
-    found = records.select(*[F.bit_and(lossless_types(column_named(name))) for name in names]).first() if names else ()
-    fitting |= {name: fitting.get(name, types) & types for name, types in zip(names, found, strict=True) if types is not None}
+def _note_types(notes: dict[str, Any], records: DataFrame) -> None:
+    fitting = fitting_column_types(records, notes.get(FITTING_TYPES_NOTE, {SOURCE_FILE: TEXT_ONLY}))
+    notes[FITTING_TYPES_NOTE] = fitting
     notes[TYPES_NOTE] = {name: narrowest_type_name(types) for name, types in fitting.items()}
 
 
@@ -115,13 +118,14 @@ class CsvLoader:
         parsed = Observation()
         written = commit.append(folder.read(files).observe(parsed, F.count("*").alias("records")))
         if self.infer_types:
-            _narrow_types(commit.notes, written)
+            _note_types(commit.notes, written)
         self.record_files(commit, files)
         return parsed.get["records"]
 
     def record_files(self, commit: Commit, files: Sequence[CsvFile]) -> None:
         """Add files to the ledger."""
         entries = [
-            (file.path, file.size, file.modified_ms, file.digest, column_names([file]), commit.version) for file in files
+            (file.path, file.size, file.modified_ms, file.digest, column_names([file]), commit.version)
+            for file in files
         ]
         commit.append(small_frame(self.table.spark, entries, LEDGER_SCHEMA).coalesce(1), LEDGER)

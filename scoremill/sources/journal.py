@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from scoremill.sources.folders import Folder
+
 ENTRY_FILE = "_entry.json"
 ANY_VERSION = "v[0-9]*"
 
@@ -31,47 +32,32 @@ def version_number(folder: str) -> int:
     return int(folder.partition("/")[0].removeprefix("v"))
 
 
+def new_draft() -> str:
+    """The name of a folder in which to prepare an entry. Spark's readers skip names with a leading underscore."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 class Journal:
-    """The entries under one path of any file system that Spark can reach."""
+    """The entries under one path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.folder = Folder(spark, path)
 
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The newest version and its entry; version 0 and an empty entry before the first."""
-        folders = self._files.globStatus(self._at(ANY_VERSION))
-        if not folders:
+        newest = self.folder.last_matching(ANY_VERSION)
+        if newest is None:
             return 0, {}
-        newest = folders[len(folders) - 1].getPath().getName()
-        with closing(self._files.open(self._at(newest, ENTRY_FILE))) as stream:
-            return version_number(newest), json.loads(stream.readAllBytes())
-
-    def folders_named(self, name: str) -> list[str]:
-        """The subfolders of this name in all versions, oldest first, relative to the journal."""
-        found = self._files.globStatus(self._at(ANY_VERSION, name)) or []
-        return [f"{status.getPath().getParent().getName()}/{name}" for status in found]
-
-    def new_draft(self) -> str:
-        """The name of a folder in which to prepare an entry. Spark's readers skip names with a leading underscore."""
-        return f"_draft-{uuid.uuid4().hex}"
+        return version_number(newest), json.loads(self.folder.read_text(f"{newest}/{ENTRY_FILE}"))
 
     def publish(self, version: int, entry: dict[str, Any], draft: str | None = None) -> None:
         """Make ``entry``, with whatever was written to the ``draft`` folder, the given version."""
-        draft = draft or self.new_draft()
-        with closing(self._files.create(self._at(draft, ENTRY_FILE), False)) as stream:
-            stream.write(json.dumps(entry).encode())
-        target = version_folder(version)
-        renamed = not self._files.exists(self._at(target)) and self._files.rename(self._at(draft), self._at(target))
-        # Renaming onto a folder that appeared in the meantime succeeds too, by moving the draft inside it.
-        if not renamed or self._files.exists(self._at(target, draft)):
-            raise ConcurrentChangeError(f"version {version} of {self.path} was published by another writer")
+        draft = draft or new_draft()
+        self.folder.write_text(f"{draft}/{ENTRY_FILE}", json.dumps(entry))
+        if not self.folder.rename_if_free(draft, version_folder(version)):
+            raise ConcurrentChangeError(f"version {version} of {self.folder.path} was published by another writer")
 
     def update(self, **fields: Any) -> None:
         """Publish the latest entry again with these fields replaced."""
         version, entry = self.latest()
         self.publish(version + 1, entry | fields)
-
-    def _at(self, *names: str):
-        return self._hadoop_path("/".join([self.path, *names]))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.scratch import scratch_folder
+from scoremill.sources.folders import Folder
 from scoremill.sources.journal import Journal
 from scoremill.sources.tables import Table
 
@@ -45,6 +46,11 @@ class Namespace:
         """The table of this name, whether or not it exists yet."""
         return Table(self.spark, f"{self.path}/{_checked(name)}")
 
+    def table_names(self) -> list[str]:
+        """The tables that exist, in alphabetical order."""
+        names = filter(NAME_PATTERN.fullmatch, Folder(self.spark, self.path).matching("*"))
+        return [name for name in names if self.table(name).exists()]
+
     def read(self, name: str) -> DataFrame:
         """All rows of a table, unfiltered and unmasked, as jobs need them. People read through a ``Reader``."""
         return self.table(name).read()

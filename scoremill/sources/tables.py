@@ -1,7 +1,7 @@
 """Parquet tables whose changes are all or nothing.
 
-Plain Parquet folders cannot be replaced while they are read, and cannot take rows together with the record that they
-were taken. Here Spark writes every change to a new folder, and a journal entry lists the folders that make up the table.
+A Parquet folder cannot be replaced while it is read, and cannot take rows together with the record that they were
+taken. So Spark writes every change to a new folder, and a journal entry lists the folders that make up the table.
 
 Besides its rows a table may keep *side tables*, such as the list of files it has loaded, and small *notes*, such as
 the last micro-batch it has seen. Both change in the same commit as the rows, which is what makes jobs safe to repeat.
@@ -21,15 +21,17 @@ from pyspark.sql.types import StructField, StructType
 from scoremill.frames import as_struct, empty_frame
 from scoremill.functions.casts import conform
 from scoremill.operators.dedup import keep_first
-from scoremill.operators.joins import join_null_safe, narrowed_to
+from scoremill.operators.joins import join_null_safe
 from scoremill.scratch import write_measured
-from scoremill.sources.journal import ANY_VERSION, Journal, version_folder, version_number
+from scoremill.sources.journal import ANY_VERSION, Journal, new_draft, version_folder, version_number
 
 ROWS = "rows"
-APPENDED_ROWS = "rows-appended"
+APPENDED = "-appended"
+ALL_APPENDED_ROWS = f"{ANY_VERSION}/{ROWS}{APPENDED}"
 # Notes that change how the rows are read.
 KEYS_NOTE = "keys"
 TYPES_NOTE = "column_types"
+REPLACED_NOTE = "replaced_in_version"
 # A keyed table folds its upserts into one folder once it has this many.
 MAX_UPSERT_FOLDERS = 16
 
@@ -73,14 +75,13 @@ class Snapshot:
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows appended or upserted after ``version``, without reading any others."""
-        folders = self.table.journal.folders_named(APPENDED_ROWS)
+        folders = self.table.journal.folder.matching(ALL_APPENDED_ROWS)
         wanted = [folder for folder in folders if version < version_number(folder) <= self.version]
         return self._scan(ROWS, wanted).drop("_version", "_deleted")
 
-    def beside_stored(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``rows`` with the table's row of the same key as struct ``stored``, which is null for a new key."""
-        stored = narrowed_to(self.read(), rows, keys)
-        return join_null_safe(rows, stored.select(*keys, F.struct("*").alias("stored")), keys, "left")
+    def replaced_since(self, version: int) -> bool:
+        """Whether all rows were replaced after ``version``, so that the appended ones do not tell what has changed."""
+        return self.notes.get(REPLACED_NOTE, 0) > version
 
     def schema(self, part: str = ROWS) -> StructType:
         """The schema of the stored files."""
@@ -116,7 +117,7 @@ class Commit:
         self.version = base.version + 1
         self.notes = copy.deepcopy(base.notes)
         self._parts = copy.deepcopy(base.parts)
-        self._draft = base.table.journal.new_draft()
+        self._draft = new_draft()
 
     def declare(self, schema: str | StructType, part: str = ROWS) -> None:
         """Add the columns that the table or side table does not have yet."""
@@ -125,13 +126,14 @@ class Commit:
 
     def append(self, rows: DataFrame, part: str = ROWS) -> DataFrame:
         """Add rows. They are returned as written, for further use inside this commit."""
-        return self._write(rows, part, f"{part}-appended")
+        return self._write(rows, part, part + APPENDED)
 
     def replace(self, rows: DataFrame, part: str = ROWS) -> DataFrame:
         """Replace all rows and the schema. They are returned as written, for further use inside this commit."""
         self._parts.pop(part, None)
         if part == ROWS:
             self.notes.pop(KEYS_NOTE, None)
+            self.notes[REPLACED_NOTE] = self.version
         return self._write(rows, part, part)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], delete_where: Column | None = None) -> None:
@@ -188,7 +190,7 @@ class Table:
     def read_stream(self, **options: Any) -> DataFrame:
         """All rows ever appended, as a stream under the declared schema. Rewrites of the table are not sent again."""
         reader = self.spark.readStream.schema(self.snapshot().schema()).options(**options)
-        return reader.parquet(f"{self.path}/{ANY_VERSION}/{APPENDED_ROWS}")
+        return reader.parquet(f"{self.path}/{ALL_APPENDED_ROWS}")
 
     @contextmanager
     def commit(self, base: Snapshot | None = None) -> Iterator[Commit]:

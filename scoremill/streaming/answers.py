@@ -11,6 +11,7 @@ from scoremill import schemas
 from scoremill.frames import small_frame
 from scoremill.jobs.app import QUESTION_TABLE, answer_table, append_new_answers
 from scoremill.operators.dedup import keep_first
+from scoremill.operators.keyed import beside_stored, new_or_preceding
 from scoremill.operators.quality import ALL_RULES, ANSWER_RULES, passing, verdicts
 from scoremill.plans.grading import ANSWER_KEY
 from scoremill.sources.namespace import Namespace
@@ -49,11 +50,12 @@ def gate_answers(namespace: Namespace, rules: Mapping[str, str] = ANSWER_RULES)
 
     def append(commit: Commit, batch: DataFrame) -> None:
         judged = Observation()
-        passes = [F.count_if(verdict).alias(name) for name, verdict in verdicts(rules).items()]
-        commit.append(passing(batch.observe(judged, F.count("*").alias("rows"), F.struct(*passes).alias("passes")), rules))
-        totals = judged.get
-        counts = [(commit.version, name, passed, totals["rows"] - passed) for name, passed in totals["passes"].asDict().items()]
-        commit.append(small_frame(namespace.spark, counts, RULE_COUNTS_SCHEMA).coalesce(1), RULE_COUNTS)
+        counts = [
+            F.array(F.count_if(verdict), F.count_if(~verdict)).alias(name) for name, verdict in verdicts(rules).items()
+        ]
+        commit.append(passing(batch.observe(judged, *counts), rules))
+        rows = [(commit.version, name, passed, failed) for name, (passed, failed) in judged.get.items()]
+        commit.append(small_frame(namespace.spark, rows, RULE_COUNTS_SCHEMA).coalesce(1), RULE_COUNTS)
 
     drain(answer_table(namespace).read_stream(), gated_table(namespace), append)
 
@@ -62,7 +64,8 @@ def rule_totals(namespace: Namespace, rules: Mapping[str, str] = ANSWER_RULES) -
     """How many answers have passed and failed each rule so far; zeros before the first answer."""
     increments = gated_table(namespace).snapshot().side_table(RULE_COUNTS, RULE_COUNTS_SCHEMA)
     zeros = small_frame(namespace.spark, [(0, name, 0, 0) for name in (*rules, ALL_RULES)], RULE_COUNTS_SCHEMA)
-    return increments.union(zeros).groupBy("rule_name").agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
+    totals = [F.sum(outcome).alias(outcome) for outcome in ("passed", "failed")]
+    return increments.union(zeros).groupBy("rule_name").agg(*totals)
 
 
 def deduplicate_answers(namespace: Namespace) -> None:
@@ -73,9 +76,8 @@ def deduplicate_answers(namespace: Namespace) -> None:
     """
 
     def upsert(commit: Commit, batch: DataFrame) -> None:
-        candidates = commit.base.beside_stored(keep_first(batch, ANSWER_KEY, ANSWER_PRECEDENCE), ANSWER_KEY)
-        earlier = F.struct(*ANSWER_PRECEDENCE) < F.struct(*[f"stored.{name}" for name in ANSWER_PRECEDENCE])
-        commit.upsert(candidates.where(F.isnull("stored") | earlier).drop("stored"), ANSWER_KEY)
+        candidates = beside_stored(keep_first(batch, ANSWER_KEY, ANSWER_PRECEDENCE), commit.base.read(), ANSWER_KEY)
+        commit.upsert(candidates.where(new_or_preceding(ANSWER_PRECEDENCE)).drop("stored"), ANSWER_KEY)
 
     target = namespace.table(DISTINCT_ANSWERS).create(schemas.APP_ATTEMPTS)
     drain(passing(answer_table(namespace).read_stream()), target, upsert)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from scoremill import schemas
 from scoremill.functions.times import utc_date
 from scoremill.jobs.governance import tag_registry
-from scoremill.operators.joins import narrowed_to, with_keys, without_keys
-from scoremill.plans.audit import table_reads
-from scoremill.plans.tags import sensitive_tables
+from scoremill.operators.joins import narrowed_to, without_keys
+from scoremill.operators.keyed import beside_stored
+from scoremill.plans.audit import sensitive_reads, table_reads
 from scoremill.sources.namespace import Namespace
 from scoremill.sources.tables import Commit
 from scoremill.streaming.sinks import drain
@@ -30,11 +30,10 @@ def count_sensitive_reads(namespace: Namespace) -> None:
     """
 
     def add(commit: Commit, batch: DataFrame) -> None:
-        sensitive = sensitive_tables(tag_registry(namespace).read()).withColumnRenamed("full_name", "full_name_arg")
-        reads = with_keys(batch, sensitive, ["full_name_arg"]).distinct()
+        reads = sensitive_reads(batch, tag_registry(namespace).read())
         counted = narrowed_to(commit.base.side_table(COUNTED_EVENTS, batch.schema), batch, ["event_id"])
         fresh = commit.append(without_keys(reads, counted, ["event_id"]), COUNTED_EVENTS)
-        groups = commit.base.beside_stored(fresh.groupBy(*READ_KEY).count(), READ_KEY)
+        groups = beside_stored(fresh.groupBy(*READ_KEY).count(), commit.base.read(), READ_KEY)
         total = F.col("count") + F.zeroifnull("stored.read_count")
         commit.upsert(groups.select(*READ_KEY, total.alias("read_count")), READ_KEY)
 

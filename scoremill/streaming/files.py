@@ -19,12 +19,14 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 def ingest_files(table: Table, watched_folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> None:
     """Append the records of all files that have arrived since the last run.
 
-    Spark's file source tracks which files are new. Each micro-batch of them is then parsed by the same reader as a batch
-    load, because a CSV stream would force one header on every file. The table keeps the schema as it grows.
+    Spark's file source tracks which files are new. Each micro-batch of them is then parsed by the same reader as a
+    batch load, because a CSV stream would force one header on every file. The table keeps the schema as it grows.
     """
     spark = table.spark
     source = spark.readStream.format("binaryFile").schema(_WHOLE_FILE_SCHEMA)
-    files = source.load(watched_folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    files = source.load(
+        watched_folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
+    )
 
     def append(commit: Commit, batch: DataFrame) -> None:
         paths = [row["file_path"] for row in batch.collect()]

@@ -77,7 +77,7 @@ def run_answer_loop(namespace: Namespace) -> DataFrame:
 def update_hourly_accuracy(namespace: Namespace) -> None:
     """Keep accuracy per UTC hour and domain. A late answer updates its own hour, so there is no watermark."""
     hours = tally(_valid_answers(namespace), [F.window("answered_at", "1 hour"), "domain"])
-    rows = with_accuracy(hours).select(F.col("window.start").alias("hour_start"), "domain", "attempts", "correct", "accuracy_pct")
+    rows = with_accuracy(hours).select(F.col("window.start").alias("hour_start"), "*").drop("window")
     _upsert_changed_groups(rows, namespace.table(HOURLY_ACCURACY), ["hour_start", "domain"])
 
 
@@ -85,8 +85,9 @@ def update_principal_accuracy(namespace: Namespace) -> None:
     """Keep each app user's accuracy per cleaned domain, and when they last answered in it."""
     groups = _valid_answers(namespace).groupBy("principal", normalised("domain").alias("domain"))
     tallies = groups.agg(*counts(), F.max("answered_at").alias("last_answered_at"))
-    rows = with_accuracy(tallies).select("principal", "domain", "attempts", "correct", "accuracy_pct", "last_answered_at")
-    _upsert_changed_groups(rows, namespace.table(PRINCIPAL_ACCURACY), ["principal", "domain"])
+    keys = ["principal", "domain"]
+    rows = with_accuracy(tallies).select(*keys, "attempts", "correct", "accuracy_pct", "last_answered_at")
+    _upsert_changed_groups(rows, namespace.table(PRINCIPAL_ACCURACY), keys)
 
 
 def update_hard_questions(namespace: Namespace) -> None:

@@ -18,7 +18,7 @@ def drain(
     output_mode: str = "append",
     after_batch: Callable[[], object] | None = None,
 ) -> None:
-    """Take everything that is waiting in a stream, then stop. ``write`` adds each micro-batch to a commit on ``target``.
+    """Take all that is waiting in a stream, then stop. ``write`` adds each micro-batch to a commit on ``target``.
 
     Spark repeats a micro-batch that it has not seen finish. The commit notes the batch's id, so a batch that did reach
     the table is skipped the second time; ``after_batch`` runs either way. The stream's checkpoint lies inside the
