@@ -34,7 +34,8 @@ DEPARTMENTS = [None, "", "ALL", "sales", "Sales", "care"]
 DOMAINS = [None, "", " ", "optics", "optics", " Optics ", "ÉTUDES", "études", "law", "Ａ", "\U0001f600"]
 ADDRESSES = [None, "", "@", "nobody", "a@x.test", " A@X.test ", "b@y@z.test", "c@", "Ünal@x.test", "o'neil@x.test"]
 PRINCIPALS = [*VIEWERS, "Analyst@hq.example", "a@x.test", "o'neil@x.test", ""]
-TEXTS = [None, "", " ", "Why?", "a, b", 'say "hi"', "back\\", '\\"', "two\nlines", "cr\r\nlf", "lone\rcr", "#1", "光は波?"]
+BROKEN_LINES = ["two\nlines", "cr\r\nlf", "lone\rcr", "ends\r"]
+TEXTS = [None, "", " ", "Why?", "a, b", 'say "hi"', "back\\", '\\"', "#1", "光は波?", *BROKEN_LINES]
 OPTIONS = [
     *['["a","b","c"]'] * 4,
     ' [ " a " , "\\u00e9\\n", "", "q\\"q" ] ',
@@ -46,11 +47,12 @@ MOMENTS = [
     for shift in (-1, 0)
 ]
 TIMES = [None, datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC), *MOMENTS]
-TABLE_NAMES = ["learn_prod.study.dim_user", "learn_dev.study.dim_user", "learn_prod.study.raw_users", "dim-user_2", None]
+TABLE_NAMES = ["learn_prod.study.dim_user", "learn_dev.study.dim_user", "learn_prod.study.raw_users", "dim-user", None]
 GROUPS = ["pii_readers", "region_ALL", "region_Velmora", "region_", "region_all", *[f"team_{n}" for n in range(12)]]
 
-ID_CELLS = ["1", "2", "3", "4", "5", "6", " 7 ", "+8", "-1", "007", "", " ", "1.0", "x", "２", "2147483648", str(2**63)]
-TIME_CELLS = ["2025-03-01 10:00:00", "2025-03-01T09:00:00Z", "2025-02-30 10:00:00", "2025-03-01 24:00:00", "2025-03-01", ""]
+ID_CELLS = [*"123456", " 7 ", "+8", "-1", "007", "", " ", "1.0", "x", "２", "2147483648", str(2**63)]
+IMPOSSIBLE_TIMES = ["2025-02-30 10:00:00", "2025-03-01 24:00:00"]
+TIME_CELLS = ["2025-03-01 10:00:00", "2025-03-01T09:00:00Z", "2025-03-01", "", *IMPOSSIBLE_TIMES]
 EXPORT_CELLS = {
     "attempt_id": [*ID_CELLS, *map(str, range(1000, 1040))],
     "user_id": ID_CELLS,
@@ -210,11 +212,12 @@ def _governance_tables(chance: random.Random) -> dict[str, Rows]:
         tag_name=["class.email_address", "class.phone_number", "class.ssn", "CLASS.SSN", "owner"],
         tag_value=[None, "", "yes"],
     )
+    readers = [*PRINCIPALS, "new@x.test", None]
     events = _draw(
         chance,
         200,
         event_time=MOMENTS,
-        user_identity=[None, *[{"email": email, "subject_kind": "user"} for email in (*PRINCIPALS, "new@x.test", None)]],
+        user_identity=[None, *[{"email": email, "subject_kind": "user"} for email in readers]],
         action_name=[*["getTable"] * 5, "gettable", "listTables"],
         request_params=[None, *[{"full_name_arg": name, "client": None} for name in TABLE_NAMES + TABLE_NAMES[:1] * 4]],
     )
@@ -239,3 +242,12 @@ def write_extracts(folder: Path, tables: Mapping[str, Rows]) -> str:
         table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(as_struct(schema)))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
+
+
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    """Write texts byte for byte under their names, into a folder that is made if it is absent."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)

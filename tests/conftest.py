@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.frames import small_frame
-from scoremill.session import build_session
+from scoremill.session import build_session, temporary_setting
 from scoremill.sources.namespace import Namespace
-from tests.awkward import awkward_tables, write_extracts
+from tests.awkward import awkward_tables, write_extracts, write_files
+from tests.school import FEEDS
+
+pytest.register_assert_rewrite("tests.definitions")
 
 # A zone that is not UTC, and not even a whole number of hours from it, shows any dependence on the session's zone.
 SESSION_ZONE = "Asia/Kathmandu"
@@ -39,10 +44,22 @@ def frame(spark: SparkSession) -> Callable[..., DataFrame]:
 
 
 @pytest.fixture
-def namespace(spark: SparkSession, tmp_path) -> Namespace:
+def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a setting of the session until the test ends."""
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(temporary_setting(spark, key, value))
+
+
+@pytest.fixture
+def namespace(spark: SparkSession, tmp_path: Path) -> Namespace:
     return Namespace(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def csv_folder(tmp_path: Path) -> str:
+    return write_files(tmp_path / "feeds", FEEDS)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
