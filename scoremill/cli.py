@@ -45,7 +45,7 @@ POLICY_JOBS = {
     "replay": policy.replay_changes,
 }
 # The tables that other systems write to, and jobs only read or amend.
-FED_TABLES = (app.ANSWER_TABLE, answers.SUBMISSION_TABLE, audit.AUDIT_TABLE, policy.POLICY_TABLE)
+FED_TABLES = (app.ANSWER_TABLE, audit.AUDIT_TABLE, policy.POLICY_TABLE)
 
 Options = argparse.Namespace
 Job = Callable[[Namespace, Options], object]
@@ -80,8 +80,16 @@ def _append(namespace: Namespace, options: Options) -> None:
     namespace.table(options.table).append(_rows_like(options.table, namespace, options))
 
 
+def _open_sessions(namespace: Namespace, options: Options) -> DataFrame:
+    return app.open_sessions(namespace, namespace.spark.read.parquet(options.parquet), options.occasion)
+
+
+def _submit(namespace: Namespace, options: Options) -> None:
+    app.submit(namespace, _rows_like(app.SUBMISSION_TABLE, namespace, options))
+
+
 def _grade(namespace: Namespace, options: Options) -> DataFrame:
-    submissions = _rows_like("app_submissions", namespace, options)
+    submissions = _rows_like(app.SUBMISSION_TABLE, namespace, options)
     return app.grade_and_save(namespace, submissions, namespace.read(app.QUESTION_TABLE))
 
 
@@ -141,7 +149,11 @@ def _add_live_jobs(add: AddJob) -> None:
         "reload the app's questions and make sure of its answer table",
         lambda namespace, options: app.load_app_tables(namespace, options.csv_folder),
     ).add_argument("csv_folder")
-    add("grade", "grade a batch of submissions and save the new answers", _grade).add_argument("parquet")
+    command = add("open-sessions", "draw a session of questions for each of some learners", _open_sessions)
+    command.add_argument("parquet", help="rows with a column principal")
+    command.add_argument("occasion", help="any text; the same one gives the same sessions")
+    add("submit", "hand in choices for the stream answer-loop to grade", _submit).add_argument("parquet")
+    add("grade", "grade a batch of submissions at once and save the new answers", _grade).add_argument("parquet")
     command = add("append", "add rows to a table that is fed from outside", _append)
     command.add_argument("table", choices=FED_TABLES)
     command.add_argument("parquet")

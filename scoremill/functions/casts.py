@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from scoremill.functions.text import column_named, matches
 from scoremill.functions.times import utc_instant
 
-DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TIME_PATTERN = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+DATE_PATTERN = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+TIME_PATTERN = r"\d\d:\d\d:\d\d"
 
 # The spellings of a result that an export may use, in any case.
 TRUE_WORDS = ("1", "t", "true", "y", "yes")

@@ -1,4 +1,4 @@
-"""Who sent a request, and the id under which an answer is saved."""
+"""Who sent a request, and the ids of sessions and answers."""
 
 from __future__ import annotations
 
@@ -27,6 +27,11 @@ def request_principal(headers: Column) -> Column:
     return F.coalesce(*map(first_value, IDENTITY_HEADERS), F.lit(ANONYMOUS))
 
 
+def new_session_id(principal: Column, occasion: str) -> Column:
+    """An id that follows from who practises on which occasion, so that opening a session again gives the same one."""
+    return F.concat(F.lit("app-"), F.left(F.sha2(F.to_json(F.array(principal, F.lit(occasion))), 256), F.lit(32)))
+
+
 def answer_id(session_id: Column, question_id: Column) -> Column:
     """An id that follows from what was answered, so that a retried task or save gives the same one."""
     return F.sha2(F.concat_ws(":", question_id.cast("string"), session_id), 256)

@@ -18,18 +18,17 @@ from scoremill.functions.text import matches
 TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8, "boolean": 16, "date": 32}
 TEXT_ONLY = 0
 
-_PLAIN_NUMBER = "-?(?:[1-9][0-9]{0,18}|0)"
-_CALENDAR_LENGTHS = {"date": len("yyyy-MM-dd"), "timestamp": len("yyyy-MM-dd HH:mm:ss")}
-
 
 def _bits(*types: str) -> int:
     return sum(TYPE_BITS[name] for name in types)
 
 
-def _whole_number_types(digits: Column) -> Column:
-    number = digits.try_cast("bigint")
-    fits_int = (F.octet_length(digits) < 10) | ((number < 2**31) & (number >= -(2**31)))
-    fits_bigint = (F.octet_length(digits) < 19) | number.isNotNull()
+def _whole_number_types(digits: Column, zero_padded: bool) -> Column:
+    """The length settles most numbers, so only those near the limit of a type are converted."""
+    length, number = F.octet_length(digits), digits.try_cast("bigint")
+    may_fit_int = F.lit(zero_padded) | (length <= len(str(-(2**31))))
+    fits_int = (length < len(str(2**31))) | (may_fit_int & F.shiftright(number, 31).isin(-1, 0))
+    fits_bigint = (length < len(str(2**63))) | number.isNotNull()
     return (
         F.when(fits_int, _bits("int", "bigint", "double"))
         .when(fits_bigint, _bits("bigint", "double"))
@@ -43,42 +42,24 @@ def _calendar_types(cell: Column) -> Column:
     return F.when(is_date, _bits("date")).when(is_instant, _bits("timestamp")).otherwise(TEXT_ONLY)
 
 
-def fitting_types(cell: Column, whole_number: str = "-?[0-9]+") -> Column:
+def fitting_types(cell: Column, lossless: bool = False) -> Column:
     """The types that an untrimmed cell fits; null for a null cell, which says nothing about its column.
 
-    Regular expressions cost more than parsing the file does, so cheap comparisons leave most cells one or none.
+    With ``lossless``, digits that a number would not keep (leading zeros, long codes) stay text. A cast that fails is
+    very slow and a regular expression is slow, so comparisons choose one pattern and only its matches are cast.
     """
-    cannot_start_a_number = (cell < "-") | (cell >= ":")
+    whole_number = "-?(?:[1-9][0-9]{0,18}+|0)" if lossless else "-?[0-9]++"
+    cannot_start_a_number = (cell >= ":") | (cell < "-")
     is_boolean = F.octet_length(cell).isin(4, 5) & matches(cell, "(?i)true|false")
     return (
         F.when(cannot_start_a_number, F.when(is_boolean, _bits("boolean")).otherwise(TEXT_ONLY))
-        .when(F.substring(cell, 5, 1) == "-", _calendar_types(cell))
-        .when(matches(cell, whole_number), _whole_number_types(cell))
-        .when(matches(cell, rf"(?:{whole_number})\.[0-9]+"), _bits("double"))
+        .when(cell.contains("-") & ~cell.startswith("-"), _calendar_types(cell))
+        .when(matches(cell, whole_number), _whole_number_types(cell, zero_padded=not lossless))
+        .when(matches(cell, rf"{whole_number}\.[0-9]+"), _bits("double"))
         .when(cell.isNotNull(), TEXT_ONLY)
     )
 
 
-def lossless_types(cell: Column) -> Column:
-    """Like :func:`fitting_types`, but digits that a number would not keep (leading zeros, long codes) stay text."""
-    return fitting_types(cell, whole_number=_PLAIN_NUMBER)
-
-
-def plainly_fits(cell: Column, type_name: str) -> Column:
-    """Whether a cell is written in the usual way for a type, which is much cheaper to tell than all its types.
-
-    Such a cell has the type among its :func:`lossless_types`. Others may too, like ``TRUE``.
-    """
-    if type_name == "double":
-        return matches(cell, rf"{_PLAIN_NUMBER}(?:\.[0-9]+)?")
-    if type_name == "boolean":
-        return cell.isin("true", "false")
-    written_back = cell.try_cast("timestamp_ntz" if type_name == "timestamp" else type_name).cast("string")
-    if type_name in _CALENDAR_LENGTHS:
-        written_back = F.when((F.octet_length(cell) == _CALENDAR_LENGTHS[type_name]) & (cell >= "0001"), written_back)
-    return written_back.eqNullSafe(cell)
-
-
 def narrowest_type(fitting: Column, candidates: Sequence[str]) -> Column:
     """The name of the first candidate in a bit set, else "string"."""
     choices = [F.when(fitting.bitwiseAND(TYPE_BITS[name]) != 0, name) for name in candidates]

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.casts import conform
 from scoremill.functions.ratios import percentage
-from scoremill.operators.joins import within_range_of
+from scoremill.operators.joins import narrowed_to, within_range_of
 from scoremill.operators.keyed import beside_stored, new_or_preceding
-from scoremill.operators.tallies import COUNTS, roll_up, tally, weighted
+from scoremill.operators.tallies import COUNTS, roll_up, single_tallies, tally, weighted
 from scoremill.plans.gold import with_domain
 from scoremill.plans.silver import ATTEMPT_PRECEDENCE, ATTEMPT_TYPES, clean_attempts
 from scoremill.sources.namespace import Namespace
@@ -46,7 +46,8 @@ def deliveries(attempts: DataFrame, cut_offs: Sequence[date]) -> Iterator[tuple[
 def merge_attempts(namespace: Namespace, delivery: DataFrame, batch_no: int) -> None:
     """Insert new attempts, and replace a stored one where the delivery has a copy that takes precedence over it."""
     with namespace.table("silver_attempts").create(MERGED_ATTEMPTS).commit() as commit:
-        nearby = within_range_of(commit.base.read(), conform(delivery, ATTEMPT_TYPES), "attempt_id")
+        ids = conform(delivery, {"attempt_id": ATTEMPT_TYPES["attempt_id"]})
+        nearby = narrowed_to(within_range_of(commit.base.read(), ids, "attempt_id"), ids, ["attempt_id"])
         candidates = beside_stored(clean_attempts(delivery), nearby, ["attempt_id"])
         winners = candidates.where(new_or_preceding(ATTEMPT_PRECEDENCE))
         replaced = F.when(F.isnotnull("stored"), F.struct(*[f"stored.{name}" for name in COUNTED_COLUMNS]))
@@ -54,18 +55,14 @@ def merge_attempts(namespace: Namespace, delivery: DataFrame, batch_no: int) ->
         commit.upsert(changes, ["attempt_id"])
 
 
-def _net_change(merged: DataFrame, questions: DataFrame) -> DataFrame:
-    """The tallies of merged attempts minus those of the attempts that they replaced."""
+def _changed_groups(merged: DataFrame, questions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The groups that merged attempts touch: their stored tallies, plus those attempts, minus the ones replaced."""
     added = merged.select(*COUNTED_COLUMNS, F.lit(1).alias("sign"))
-    taken_back = merged.where(F.col("replaced").isNotNull()).select("replaced.*", F.lit(-1).alias("sign"))
-    signed = tally(with_domain(added.unionByName(taken_back), questions), [*GROUP, "sign"])
-    return roll_up(weighted(signed, "sign"), GROUP)
-
-
-def _changed_groups(change: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new tallies of the groups that a change touches."""
+    taken_back = merged.where(F.col("replaced.user_id").isNotNull()).select("replaced.*", F.lit(-1).alias("sign"))
+    signed = added.unionByName(taken_back)
+    change = roll_up(weighted(single_tallies(with_domain(signed, questions), [*GROUP, "sign"]), "sign"), GROUP)
     sums = [(F.zeroifnull(name) + F.zeroifnull(f"stored.{name}")).alias(name) for name in COUNTS]
-    groups = beside_stored(change, stored, GROUP).select(*GROUP, *sums)
+    groups = beside_stored(change, narrowed_to(stored, signed, ["user_id"]), GROUP).select(*GROUP, *sums)
     return groups.withColumn("correct", F.when(F.col("graded") > 0, F.col("correct")))
 
 
@@ -85,9 +82,8 @@ def update_aggregate(namespace: Namespace) -> None:
     accuracy = {"accuracy_pct": percentage(F.col("correct"), F.col("attempts"))}
     with aggregate.table.commit(aggregate) as commit:
         if others_unchanged and not attempts.replaced_since(last.attempts):
-            change = _net_change(attempts.appended_since(last.attempts), questions.read())
-            groups = _changed_groups(change, aggregate.read()).withColumns(accuracy)
-            commit.upsert(groups, GROUP, delete_where=F.col("attempts") == 0)
+            groups = _changed_groups(attempts.appended_since(last.attempts), questions.read(), aggregate.read())
+            commit.upsert(groups.withColumns(accuracy), GROUP, delete_where=F.col("attempts") == 0)
         else:
             commit.replace(tally(with_domain(attempts.read(), questions.read()), GROUP).withColumns(accuracy))
         commit.notes[VERSIONS_NOTE] = _Versions(attempts.version, questions.version, commit.version)

@@ -14,7 +14,7 @@ from scoremill.frames import empty_frame, small_frame
 from scoremill.operators.layout import clustered
 from scoremill.sources.journal import ANY_VERSION
 from scoremill.sources.namespace import Namespace
-from scoremill.sources.tables import APPENDED, KEYS_NOTE, Table
+from scoremill.sources.tables import APPENDED, KEYS_NOTE, ROWS, Table
 
 CLUSTERING_NOTE = "clustering_columns"
 ROWS_PER_FILE = 8_000_000
@@ -41,7 +41,7 @@ def recluster(table: Table, columns: Sequence[str], rows_per_file: int = ROWS_PE
     """Rewrite a table that grew by appends into clustered files of similar size, without changing its rows.
 
     Readers see the old layout until the new one is complete. If rows are appended meanwhile, the rewrite fails rather
-    than lose them.
+    than lose them. The table's side tables are compacted too.
     """
     with table.commit() as commit:
         rows = commit.base.stored()
@@ -50,6 +50,8 @@ def recluster(table: Table, columns: Sequence[str], rows_per_file: int = ROWS_PE
         place = None if KEYS_NOTE in commit.notes else F.xxhash64("_metadata.file_path", "_metadata.row_index")
         commit.replace(clustered(rows, columns, files, tie_breaker=place))
         commit.notes[CLUSTERING_NOTE] = list(columns)
+        for name in commit.base.parts.keys() - {ROWS}:
+            commit.replace(commit.base.side_table(name, commit.base.schema(name)).hint("rebalance"), name)
     return ReclusterReport(
         clustering_before=tuple(commit.base.notes.get(CLUSTERING_NOTE, ())),
         clustering_after=tuple(columns),

@@ -20,7 +20,7 @@ RECOMMENDATIONS = 5
 LEVELS = 4
 # A question starts as if this many peers had missed it at the usual rate of their level.
 PRIOR_PEERS = 4
-LEARNER = ("source", "actor")
+LEARNER = ("actor", "source")
 PEER_GROUP = ("domain", "level")
 
 
@@ -68,6 +68,6 @@ def recommend_questions(attempts: DataFrame, questions: DataFrame, per_learner:
     last_needed = F.col("seen") + per_learner - 1
     wanted = learners.withColumn("stretch", F.explode(F.sequence(F.lit(0), _stretch(last_needed))))
     candidates = join_lookup(wanted, ranked, [*PEER_GROUP, "stretch"]).where(F.col("rank") <= last_needed)
-    unseen = candidates.join(history, [*LEARNER, "question_id"], "left_anti")
+    unseen = candidates.join(history, ["question_id", *LEARNER], "left_anti")
     best = top_per_key(unseen, LEARNER, ["ease", "question_id"], per_learner)
-    return best.select(*LEARNER, "place", "question_id", "domain", "miss_chance", "peers")
+    return best.select("source", "actor", "place", "question_id", "domain", "miss_chance", "peers")

@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoremill.operators.joins import join_lookup
@@ -22,19 +22,22 @@ from scoremill.session import side_by_side
 PRIOR_ANSWERS = 5
 LEAST_CHANCE = 1e-4
 RECORDS = ("learner_record", "domain_record", "question_record")
+COUNTED = ("trained", "right")
 # Training rows are counted on a grid of this width in log odds, so the fit iterates over cells and not over attempts.
 GRID_WIDTH = 0.25
 
 
 def _record(name: str) -> Column:
-    return F.struct(F.sum("trained").alias("trained"), F.sum("right").alias("right")).alias(name)
+    return F.struct(*[F.sum(count).alias(count) for count in COUNTED]).alias(name)
 
 
 def _with_records(rows: DataFrame) -> DataFrame:
-    per_domain = rows.groupBy("user_id", "domain_key").agg(_record("domain_record"))
-    per_learner = per_domain.select("user_id", "domain_record.*").groupBy("user_id").agg(_record("learner_record"))
     per_question = rows.groupBy("question_id").agg(_record("question_record"))
-    records = [per_question, join_lookup(per_domain, per_learner, ["user_id"])]
+    per_domain = rows.groupBy("user_id", "domain_key").agg(_record("domain_record"))
+    # The window holds one row per domain, however many attempts the learner has.
+    learner = Window.partitionBy("user_id")
+    overall = F.struct(*[F.sum(f"domain_record.{name}").over(learner).alias(name) for name in COUNTED])
+    records = [per_question, per_domain.withColumn("learner_record", overall)]
     of_questions, of_learners = side_by_side(rows.sparkSession, materialize, records)
     return join_lookup(join_lookup(rows, of_questions, ["question_id"]), of_learners, ["user_id", "domain_key"])
 
@@ -47,7 +50,7 @@ def _log_odds_without_own_row(record: str, overall_share: float) -> Column:
 
 def _fitted_chance(log_odds: DataFrame) -> Column:
     on_grid = [(F.rint(F.col(name) / GRID_WIDTH) * GRID_WIDTH).alias(name) for name in RECORDS]
-    cells = log_odds.where("trained = 1").groupBy(*on_grid, "right").count()
+    cells = materialize(log_odds.where("trained = 1").groupBy(*on_grid, "right").count())
     regression = LogisticRegression(labelCol="right", weightCol="count", family="binomial", regParam=1e-3, tol=1e-4)
     model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*RECORDS))))
     weighted = (weight * F.col(name) for weight, name in zip(model.coefficients.tolist(), RECORDS, strict=True))
@@ -69,7 +72,7 @@ def predict_later_attempts(attempts: DataFrame, questions: DataFrame, cut_off: d
         trained.cast("int").alias("trained"),
         (trained & F.col("is_correct")).cast("int").alias("right"),
     )
-    rows, totals = materialize_measured(dated, **{name: F.zeroifnull(F.sum(name)) for name in ("trained", "right")})
+    rows, totals = materialize_measured(dated, **{name: F.zeroifnull(F.sum(name)) for name in COUNTED})
 
     overall_share = (totals["right"] + 1) / (totals["trained"] + 2)
     chance = F.lit(overall_share)

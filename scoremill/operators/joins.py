@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The largest estimated size at which the keys of an increment are sent to every executor.
-SMALL_INCREMENT_BYTES = 16 * 2**20
+# A table of at most this estimated size is cheaper to join whole than to narrow first.
+SMALL_TABLE_BYTES = 32 * 2**20
+MAX_BROADCAST_KEYS = 500_000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,11 +38,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 def narrowed_to(stored: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those stored rows whose key occurs in the increment, to be joined with it afterwards.
 
-    A small increment filters a large table during the scan, which spares shuffling all of history on every run. Any
-    other increment leaves the table as it is, and the join that follows does the work.
+    An increment that is counted to be small is broadcast and filters a large table during the scan, which spares
+    shuffling all of history on every run. Any other leaves the table as it is, and the join that follows does the work.
     """
     wanted = increment.select(*keys)
-    if estimated_bytes(stored) > SMALL_INCREMENT_BYTES >= estimated_bytes(wanted):
+    worth_counting = estimated_bytes(stored) > SMALL_TABLE_BYTES >= estimated_bytes(wanted)
+    if worth_counting and wanted.count() <= MAX_BROADCAST_KEYS:
         return join_null_safe(stored, F.broadcast(wanted.distinct()), keys, "left_semi")
     return stored
 
@@ -51,7 +53,7 @@ def within_range_of(stored: DataFrame, increment: DataFrame, key: str) -> DataFr
 
     Where keys grow with time, Parquet's minima and maxima then skip old history, however large the increment is.
     """
-    if estimated_bytes(stored) <= SMALL_INCREMENT_BYTES:
+    if estimated_bytes(stored) <= SMALL_TABLE_BYTES:
         return stored
     least, greatest = increment.select(F.min(key), F.max(key)).first()
     return stored.where(F.col(key).between(F.lit(least), F.lit(greatest)))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.operators.joins import join_lookup, join_null_safe, narrowed_to, without_keys
+from scoremill.operators.joins import join_lookup, join_null_safe, without_keys
 
 
 def update_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,8 +29,7 @@ def replace_keys(rows: DataFrame, replacements: DataFrame, keys: Sequence[str])
 
 def beside_stored(increment: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The increment with the stored row of the same key as struct ``stored``, which is null for a new key."""
-    candidates = narrowed_to(stored, increment, keys)
-    return join_null_safe(increment, candidates.select(*keys, F.struct("*").alias("stored")), keys, "left")
+    return join_null_safe(increment, stored.select(*keys, F.struct("*").alias("stored")), keys, "left")
 
 
 def new_or_preceding(order: Sequence[str]) -> Column:

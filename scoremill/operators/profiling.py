@@ -2,42 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.functions.inference import TEXT_ONLY, lossless_types, narrowest_type_name, plainly_fits
+from scoremill.functions.inference import TEXT_ONLY, fitting_types
 from scoremill.functions.text import column_named
 
-GUESSING_ROWS = 1000
 
+def fitting_column_types(records: DataFrame, known: Mapping[str, int]) -> dict[str, int]:
+    """Per column, the bit set of the ``known`` types that all these records fit too.
 
-def _narrowed(known: Mapping[str, int], records: DataFrame, names: Sequence[str]) -> dict[str, int]:
-    """``known`` without the types that some cell of the named columns does not fit."""
+    A column without any cells tells nothing, and one that is already known to be text is not read.
+    """
+    names = [name for name in records.columns if known.get(name) != TEXT_ONLY]
     if not names:
         return dict(known)
     cells = records.select(F.posexplode(F.array(*map(column_named, names))).alias("position", "cell"))
-    columns = cells.dropna().groupBy("position").agg(F.bit_and(lossless_types(F.col("cell"))))
+    columns = cells.dropna().groupBy("position").agg(F.bit_and(fitting_types(F.col("cell"), lossless=True)))
     found = {names[position]: types for position, types in columns.collect()}
     return dict(known) | {name: known.get(name, types) & types for name, types in found.items()}
-
-
-def _doubtful_columns(records: DataFrame, guesses: Mapping[str, int]) -> list[str]:
-    """The columns in which some cell does not plainly have the guessed type."""
-    typed = {name: narrowest_type_name(guesses[name]) for name in records.columns if guesses.get(name)}
-    checks = {name: F.bool_or(~plainly_fits(column_named(name), kind)) for name, kind in typed.items()}
-    checks |= {name: F.count(column_named(name)) > 0 for name in records.columns if name not in guesses}
-    doubts = records.select(*checks.values()).first() if checks else ()
-    return [name for name, in_doubt in zip(checks, doubts, strict=True) if in_doubt]
-
-
-def fitting_column_types(records: DataFrame, known: Mapping[str, int]) -> dict[str, int]:
-    """Per column, the bit set of the ``known`` types that all these records fit too. Empty columns tell nothing.
-
-    Classifying a cell costs more than parsing it. So the first rows supply a guess, a cheap check holds all rows to it,
-    and only columns that fail the check are classified throughout. Columns already found to be text are not read.
-    """
-    open_columns = [name for name in records.columns if known.get(name) != TEXT_ONLY]
-    guesses = _narrowed(known, records.limit(GUESSING_ROWS), open_columns)
-    return _narrowed(guesses, records, _doubtful_columns(records, guesses))

@@ -40,11 +40,15 @@ def weighted_domain_accuracy(user_domain_accuracy: DataFrame) -> DataFrame:
     )
 
 
+def _with_user_details(tallies: DataFrame, users: DataFrame, *details: str) -> DataFrame:
+    """Tallies per user with some of that user's columns, counting an attempt once for each row of its user."""
+    variants = users.groupBy("user_id", *details).agg(F.count("*").alias("user_rows"))
+    return weighted(join_lookup(variants, tallies, ["user_id"]), "user_rows")
+
+
 def region_summary(fact: DataFrame, users: DataFrame) -> DataFrame:
-    """Accuracy per region, counting an attempt once for each row of its user."""
-    regions = users.groupBy("user_id", "region").agg(F.count("*").alias("user_rows"))
-    per_user = weighted(join_lookup(regions, tally(fact, ["user_id"]), ["user_id"]), "user_rows")
-    return accuracy_by(per_user, "region").drop("correct")
+    """Accuracy per region. Given governed users, their row filter carries over."""
+    return accuracy_by(_with_user_details(tally(fact, ["user_id"]), users, "region"), "region").drop("correct")
 
 
 def question_accuracy(tallies: DataFrame, questions: DataFrame, min_attempts: int = MIN_QUESTION_ATTEMPTS) -> DataFrame:
@@ -75,16 +79,17 @@ def hardest_per_domain(question_tallies: DataFrame, questions: DataFrame, places
 def weakest_domains(attempts: DataFrame) -> DataFrame:
     """For each actor the domain with the lowest unrounded share correct; ties go to the smallest domain."""
     tallies = tally(attempts.dropna(subset=["domain", "is_correct"]), ["source", "actor", "domain"])
-    return with_accuracy(keep_first(tallies, ["source", "actor"], [F.col("correct") / F.col("attempts"), "domain"]))
+    return with_accuracy(keep_first(tallies, ["actor", "source"], [F.col("correct") / F.col("attempts"), "domain"]))
 
 
-def breakdowns(enriched: DataFrame) -> DataFrame:
+def breakdowns(fact: DataFrame, users: DataFrame) -> DataFrame:
     """Accuracy for every subset of the dashboard dimensions; ``grouped_by`` tells a subtotal from a null value.
 
     The cube repeats its input sixteen times, so it is given the finest tallies instead of the attempts.
     """
+    per_user = _with_user_details(tally(fact, ["user_id", "domain", "mode"]), users, "region", "department")
     grouped_by = names_where({name: F.grouping(name) == 0 for name in DASHBOARD_DIMENSIONS}).alias("grouped_by")
-    cube = tally(enriched, DASHBOARD_DIMENSIONS).cube(*DASHBOARD_DIMENSIONS).agg(grouped_by, *summed_counts())
+    cube = roll_up(per_user, DASHBOARD_DIMENSIONS).cube(*DASHBOARD_DIMENSIONS).agg(grouped_by, *summed_counts())
     return with_accuracy(cube).select("grouped_by", *DASHBOARD_DIMENSIONS, "attempts", "correct", "accuracy_pct")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +17,16 @@ from scoremill.operators.access import Rights, policy_of, rows_per_viewer
 from scoremill.plans import accuracy, gold, silver, tags, visibility
 from scoremill.queries.inputs import ANALYST, COACH, STEWARD, STEWARD_REGION, VIEWERS, Inputs, scratch_namespace
 from scoremill.reader import Reader
-from scoremill.sources.namespace import DEFAULT_CATALOG, DEFAULT_SCHEMA
+from scoremill.sources.namespace import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace
 
 TABLES_ABOUT_PEOPLE = ("raw_users", "app_attempts", "raw_access_control", "access_policy", "group_members")
 
 
-def _viewers_policy(inputs: Inputs) -> DataFrame:
-    return policy_of(inputs["access_policy"], VIEWERS)
-
-
 def _extract_tags(inputs: Inputs) -> DataFrame:
     return tags.in_schema(inputs["tag_assignments"], DEFAULT_CATALOG, DEFAULT_SCHEMA)
 
 
-def _analyst_over_published_views(inputs: Inputs) -> Reader:
+def _with_published_views(inputs: Inputs) -> Namespace:
     namespace = scratch_namespace(
         inputs.spark,
         fact_attempt=inputs.fact(session_details=True),
@@ -40,30 +37,30 @@ def _analyst_over_published_views(inputs: Inputs) -> Reader:
     )
     governance.protect_user_dimension(namespace)
     publish_views(namespace, list(VIEWS))
-    return Reader(namespace, ANALYST)
+    return namespace
 
 
-def governed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def governed_users(spark: SparkSession, data_dir: str, *, viewers: Sequence[str] = VIEWERS) -> DataFrame:
     """The user dimension as each viewer reads it: filtered by region, with addresses masked by the policy."""
     inputs = Inputs(spark, data_dir)
-    return visibility.governed_users(inputs.users(), _viewers_policy(inputs))
+    return visibility.governed_users(inputs.users(), policy_of(inputs["access_policy"], viewers))
 
 
-def mask_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def mask_levels(spark: SparkSession, data_dir: str, *, viewers: Sequence[str] = VIEWERS) -> DataFrame:
     """Addresses clear, partly masked or fully masked, by each viewer's mask level."""
     inputs = Inputs(spark, data_dir)
-    shown = visibility.users_by_mask_level(inputs.users(), _viewers_policy(inputs))
+    shown = visibility.users_by_mask_level(inputs.users(), policy_of(inputs["access_policy"], viewers))
     return shown.select("viewer", "user_id", "region", "mask_level", "email")
 
 
-def multi_attribute_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_attribute_filter(spark: SparkSession, data_dir: str, *, viewers: Sequence[str] = VIEWERS) -> DataFrame:
     """The users that each viewer may see under rules that combine role, region and department."""
     inputs = Inputs(spark, data_dir)
-    visible = visibility.users_by_role(inputs.users(), _viewers_policy(inputs))
+    visible = visibility.users_by_role(inputs.users(), policy_of(inputs["access_policy"], viewers))
     return visible.select("viewer", "user_id", "display_name", "region", "department")
 
 
-def group_governed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_governed_users(spark: SparkSession, data_dir: str, *, viewers: Sequence[str] = VIEWERS) -> DataFrame:
     """The user dimension as each viewer reads it when account groups, direct or nested, grant the rights."""
     inputs = Inputs(spark, data_dir)
     shown = visibility.governed_users(inputs.users(), visibility.policy_from_groups(inputs["group_members"], VIEWERS))
@@ -87,24 +84,26 @@ def principal_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
     return visibility.access_overview(inputs["access_policy"], inputs.users(), inputs.fact())
 
 
-def attempt_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attempts with user details as the analyst may see them."""
+def attempt_enriched(spark: SparkSession, data_dir: str, *, viewer: str = ANALYST) -> DataFrame:
+    """Attempts with user details as the viewer may see them."""
     inputs = Inputs(spark, data_dir)
-    rights = Rights(inputs["access_policy"], ANALYST)
+    rights = Rights(inputs["access_policy"], viewer)
     users = rights.shown(rights.visible(inputs.users()), {"email": [EMAIL_TAG]})
     return gold.enriched_attempts(inputs.fact(session_details=True), users)
 
 
-def accuracy_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analyst's dashboard figures for every combination of region, department, domain and mode."""
-    return accuracy.breakdowns(attempt_enriched(spark, data_dir))
+def accuracy_breakdowns(spark: SparkSession, data_dir: str, *, viewer: str = ANALYST) -> DataFrame:
+    """The viewer's dashboard figures for every combination of region, department, domain and mode."""
+    inputs = Inputs(spark, data_dir)
+    users = Rights(inputs["access_policy"], viewer).visible(inputs.users())
+    return accuracy.breakdowns(inputs.fact(session_details=True), users)
 
 
-def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_summary(spark: SparkSession, data_dir: str, *, viewers: Sequence[str] = VIEWERS) -> DataFrame:
     """Accuracy per region for each viewer. Regions are visible whole or not at all, so they are summed only once."""
     inputs = Inputs(spark, data_dir)
     regions = accuracy.region_summary(inputs.fact(), inputs.users())
-    return rows_per_viewer(regions, _viewers_policy(inputs)).select("viewer", *regions.columns)
+    return rows_per_viewer(regions, policy_of(inputs["access_policy"], viewers)).select("viewer", *regions.columns)
 
 
 def tagged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +118,13 @@ def tag_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return namespace.read(governance.TAG_REGISTRY).drop("assignment_id")
 
 
-def tag_policy_masks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that the analyst and the coach see in every column tagged as an address, with their frequency."""
+def tag_policy_masks(spark: SparkSession, data_dir: str, *, viewers: Sequence[str] = (ANALYST, COACH)) -> DataFrame:
+    """The values that each viewer sees in every column tagged as an address, with their frequency."""
     inputs = Inputs(spark, data_dir)
     tables = {name: inputs[name] for name in ("raw_users", "app_attempts", "raw_access_control")}
     tagged = tags.masking_tags(_extract_tags(inputs), tables, [EMAIL_TAG])
     shown = [empty_frame(spark, "viewer string, table_name string, column_name string, shown_value string")]
-    for viewer in (ANALYST, COACH):
+    for viewer in viewers:
         rights = Rights(inputs["access_policy"], viewer)
         for name, column_tags in tagged.items():
             labels = [F.lit(viewer).alias("viewer"), F.lit(name).alias("table_name")]
@@ -135,12 +134,12 @@ def tag_policy_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.groupBy(*values.columns).agg(F.count("*").alias("row_count"))
 
 
-def multi_pii_masks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw user feed as the analyst sees it, with addresses, phone and identity numbers masked by their tags."""
+def multi_pii_masks(spark: SparkSession, data_dir: str, *, viewer: str = ANALYST) -> DataFrame:
+    """The raw user feed as the viewer sees it, with addresses, phone and identity numbers masked by their tags."""
     inputs = Inputs(spark, data_dir)
     users = inputs["raw_users"]
     tagged = tags.masking_tags(_extract_tags(inputs), {"raw_users": users}, list(MASKS))
-    return Rights(inputs["access_policy"], ANALYST).shown(users, tagged.get("raw_users", {}))
+    return Rights(inputs["access_policy"], viewer).shown(users, tagged.get("raw_users", {}))
 
 
 def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,27 +163,27 @@ def governance_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.union(read_in("restricted"))
 
 
-def governance_after_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Protect an empty user dimension, rebuild it, and count what the analyst then sees per region and address."""
+def governance_after_rebuild(spark: SparkSession, data_dir: str, *, viewer: str = ANALYST) -> DataFrame:
+    """Protect an empty user dimension, rebuild it, and count what the viewer then sees per region and address."""
     inputs = Inputs(spark, data_dir)
     namespace, users = scratch_namespace(spark, access_policy=inputs["access_policy"]), inputs.users()
     dimension = namespace.table("dim_user").create(users.schema)
     governance.protect_user_dimension(namespace)
     dimension.replace(users)
-    return Reader(namespace, ANALYST).read("dim_user").groupBy("region", "email").agg(F.count("*").alias("user_rows"))
+    return Reader(namespace, viewer).read("dim_user").groupBy("region", "email").agg(F.count("*").alias("user_rows"))
 
 
-def analysis_views_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def analysis_views_build(spark: SparkSession, data_dir: str, *, viewer: str = ANALYST) -> DataFrame:
     """Publish the analysis views over stored tables, and count through them the attempts of each source."""
-    attempts = _analyst_over_published_views(Inputs(spark, data_dir)).read("v_all_attempts")
+    attempts = Reader(_with_published_views(Inputs(spark, data_dir)), viewer).read("v_all_attempts")
     return attempts.groupBy("source").agg(F.count("*").alias("attempts"))
 
 
-def governed_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analyst's own SQL over the published views, counting by region and address. It cannot evade the rules."""
+def governed_sql_report(spark: SparkSession, data_dir: str, *, viewer: str = ANALYST) -> DataFrame:
+    """The viewer's own SQL over the published views, counting by region and address. It cannot evade the rules."""
     query = """
         SELECT :viewer AS viewer, region, email, count(*) AS attempts, count_if(is_correct) AS correct
         FROM v_attempt_enriched
         GROUP BY region, email
     """
-    return _analyst_over_published_views(Inputs(spark, data_dir)).sql(query)
+    return Reader(_with_published_views(Inputs(spark, data_dir)), viewer).sql(query)

@@ -11,7 +11,7 @@ from scoremill.session import side_by_side
 from scoremill.sources.extracts import read_extract
 from scoremill.sources.namespace import Namespace
 
-# The staff accounts for which the governed queries report. Their rights always come from the data.
+# The staff accounts for which the governed queries report by default. Their rights always come from the data.
 STEWARD = "steward@hq.example"
 ANALYST = "analyst@hq.example"
 COACH = "coach@hq.example"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -16,7 +17,7 @@ from scoremill.plans import accuracy, gold, silver
 from scoremill.queries.inputs import Inputs, scratch_namespace
 
 # The days on which a new monthly batch of the attempt feed begins.
-BATCH_CUT_OFFS = (date(2025, 4, 1), date(2025, 5, 1))
+CUT_OFFS = (date(2025, 4, 1), date(2025, 5, 1))
 
 
 def silver_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,20 +87,20 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.weakest_first(accuracy.weighted_domain_accuracy(namespace.read("agg_domain_accuracy")))
 
 
-def silver_attempts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the silver table month by month; ``batch_no`` tells which batch brought the kept row."""
+def silver_attempts_merge(spark: SparkSession, data_dir: str, *, cut_offs: Sequence[date] = CUT_OFFS) -> DataFrame:
+    """Merge the feed into the silver table batch by batch; ``batch_no`` tells which batch brought the kept row."""
     namespace = scratch_namespace(spark)
-    for batch_no, delivery in incremental.deliveries(Inputs(spark, data_dir)["raw_attempts"], BATCH_CUT_OFFS):
+    for batch_no, delivery in incremental.deliveries(Inputs(spark, data_dir)["raw_attempts"], cut_offs):
         incremental.merge_attempts(namespace, delivery, batch_no)
     return namespace.read("silver_attempts").drop("replaced")
 
 
-def agg_accuracy_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the stored user-by-domain aggregate after each monthly batch, and show its state after each."""
+def agg_accuracy_incremental(spark: SparkSession, data_dir: str, *, cut_offs: Sequence[date] = CUT_OFFS) -> DataFrame:
+    """Update the stored user-by-domain aggregate after each batch, and show its state after each."""
     inputs = Inputs(spark, data_dir)
     namespace = scratch_namespace(spark, silver_questions=inputs.questions())
     states = []
-    for batch_no, delivery in incremental.deliveries(inputs["raw_attempts"], BATCH_CUT_OFFS):
+    for batch_no, delivery in incremental.deliveries(inputs["raw_attempts"], cut_offs):
         incremental.merge_attempts(namespace, delivery, batch_no)
         incremental.update_aggregate(namespace)
         states.append(namespace.read("agg_domain_accuracy").select(F.lit(batch_no).alias("batch_no"), "*"))

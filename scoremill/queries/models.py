@@ -21,10 +21,10 @@ def ability_difficulty_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_ability_and_difficulty(Inputs(spark, data_dir).attempts())
 
 
-def predict_answer_correct(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_answer_correct(spark: SparkSession, data_dir: str, *, cut_off: datetime = TRAINING_CUT_OFF) -> DataFrame:
     """The chance of a correct answer for every attempt after the cut-off, learned from those before it."""
     inputs = Inputs(spark, data_dir)
-    return predict_later_attempts(inputs.attempts(), inputs.questions(), TRAINING_CUT_OFF)
+    return predict_later_attempts(inputs.attempts(), inputs.questions(), cut_off)
 
 
 def learner_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,10 +25,10 @@ def option_pick_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return grading.option_pick_shares(inputs["app_submissions"], inputs["raw_questions"])
 
 
-def session_question_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_question_draw(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
     """Ten random questions, without replacement, for every session."""
     inputs = Inputs(spark, data_dir)
-    return grading.draw_questions(inputs["app_submissions"], inputs["raw_questions"])
+    return grading.draw_questions(inputs["app_submissions"], inputs["raw_questions"], seed=seed)
 
 
 def answer_feedback(spark: SparkSession, data_dir: str) -> DataFrame:

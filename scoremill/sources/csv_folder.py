@@ -25,8 +25,13 @@ MAX_FILES_PER_BATCH = 20_000
 WHOLE_FILE_BYTES = 32 * 2**20
 # A first record longer than this is not a header, and its file is recorded as having no columns.
 MAX_HEADER_CHARS = 65_536
+# Spark would give a task only 32 small files, and each task writes a Parquet file. These are the shares used instead.
+FILES_PER_TASK = 1000
+BYTES_PER_TASK = 64 * 2**20
 
-# Reader options by what a file looks like. Only a file with one record per line can be split among tasks.
+# The parser's default buffer is far larger than most files, and is allocated anew for each.
+CSV_OPTIONS = {"header": True, "escape": '"', "inputBufferSize": 32_768}
+# Further options by what a file looks like. Only a file with one record per line can be split among tasks.
 DIALECTS = {
     "lf": {"multiLine": True, "lineSep": "\n"},
     "crlf": {"multiLine": True, "lineSep": "\r\n"},
@@ -134,7 +139,7 @@ class CsvFolder:
             raise ValueError(f"a batch holds at most {MAX_FILES_PER_BATCH} files")
         found = {path: CsvFile(path) for path in paths}
         if paths:
-            found |= _as_files(self._inspect_whole(paths))
+            found |= _as_files(self._inspect_whole(paths).coalesce(self._tasks(len(paths))))
         if large := [path for path, file in found.items() if file.size > self.whole_file_bytes]:
             found |= _as_files(self._inspect_by_line(large))
         return list(found.values())
@@ -151,7 +156,8 @@ class CsvFolder:
         by_dialect = defaultdict(list)
         for file in files:
             by_dialect[file.dialect].append(file)
-        records = reduce(DataFrame.union, (self._cells(dialect, alike) for dialect, alike in by_dialect.items()))
+        scans = [self._cells(dialect, alike) for dialect, alike in by_dialect.items()]
+        records = reduce(DataFrame.union, scans).coalesce(self._tasks(len(files), sum(file.size for file in files)))
 
         names = column_names(files)
         layouts = [(file.path, file.positions_of(names)) for file in files]
@@ -164,6 +170,9 @@ class CsvFolder:
         cells = [F.get("cells", position).alias(name) for name, position in zip(names, positions, strict=True)]
         return records.select(*cells, SOURCE_FILE)
 
+    def _tasks(self, files: int, size: int = 0) -> int:
+        return max(self.spark.sparkContext.defaultParallelism, files // FILES_PER_TASK, size // BYTES_PER_TASK)
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", True)
 
@@ -177,13 +186,13 @@ class CsvFolder:
 
     def _scan(self, dialect: str, schema: str) -> DataFrame:
         if (dialect, schema) not in self._scans:
-            reader = self._reader().options(header=True, escape='"', **DIALECTS[dialect])
+            reader = self._reader().options(**CSV_OPTIONS, **DIALECTS[dialect])
             self._scans[dialect, schema] = reader.schema(schema).csv(self.path)
         return self._scans[dialect, schema]
 
     def _inspect_whole(self, paths: Sequence[str]) -> DataFrame:
         """All about the small files, and just the status of the large ones."""
-        files = _only(self._whole_files, paths)
+        files = self._whole_files if list(paths) == self.paths else _only(self._whole_files, paths)
         is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
         text = F.col("content").cast("string")
         unquoted = F.regexp_replace(text, _QUOTED, "_")

@@ -17,6 +17,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from scoremill.frames import small_frame
 from scoremill.functions.inference import TEXT_ONLY, narrowest_type_name
@@ -105,16 +106,15 @@ class CsvLoader:
         waiting, files_changed = _new_and_changed(snapshot, folder) if skips_loaded else (folder.paths, 0)
         rows_added = 0
         for paths in batched(waiting, self.files_per_commit):
+            files = folder.inspect(paths)
+            snapshot = self._created(snapshot, files)
             with self.table.commit(snapshot) as commit:
-                rows_added += self.append_files(commit, folder, paths)
+                rows_added += self.append_files(commit, folder, files)
             snapshot = commit.outcome()
-        if not snapshot.version:
-            snapshot = self.table.create(folder.read([]).schema).snapshot()
-        return LoadReport(len(waiting), files_changed, rows_added, snapshot.stored().count())
+        return LoadReport(len(waiting), files_changed, rows_added, self._created(snapshot, []).stored().count())
 
-    def append_files(self, commit: Commit, folder: CsvFolder, paths: Sequence[str]) -> int:
+    def append_files(self, commit: Commit, folder: CsvFolder, files: Sequence[CsvFile]) -> int:
         """Add the records of one batch of files to a commit, put the files on record, and count the records."""
-        files = folder.inspect(paths)
         parsed = Observation()
         written = commit.append(folder.read(files).observe(parsed, F.count("*").alias("records")))
         if self.infer_types:
@@ -129,3 +129,12 @@ class CsvLoader:
             for file in files
         ]
         commit.append(small_frame(self.table.spark, entries, LEDGER_SCHEMA).coalesce(1), LEDGER)
+
+    def _created(self, snapshot: Snapshot, files: Sequence[CsvFile]) -> Snapshot:
+        """The table as it is, or else created without rows and with the columns of the files."""
+        if snapshot.version:
+            return snapshot
+        columns = [StructField(name, StringType()) for name in (*column_names(files), SOURCE_FILE)]
+        with self.table.commit(snapshot) as commit:
+            commit.declare(StructType(columns))
+        return commit.outcome()

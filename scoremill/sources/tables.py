@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 from scoremill.frames import as_struct, empty_frame
 from scoremill.functions.casts import conform
 from scoremill.operators.dedup import keep_first
-from scoremill.operators.joins import join_null_safe
+from scoremill.operators.joins import estimated_bytes, join_null_safe
 from scoremill.scratch import write_measured
 from scoremill.sources.journal import ANY_VERSION, Journal, new_draft, version_folder, version_number
 
@@ -32,8 +32,10 @@ ALL_APPENDED_ROWS = f"{ANY_VERSION}/{ROWS}{APPENDED}"
 KEYS_NOTE = "keys"
 TYPES_NOTE = "column_types"
 REPLACED_NOTE = "replaced_in_version"
-# A keyed table folds its upserts into one folder once it has this many.
+# A keyed table folds its upserts into one folder once it has this many. The older rows are rewritten with them only
+# when the upserts have grown to this share of their size.
 MAX_UPSERT_FOLDERS = 16
+REWRITE_SHARE = 0.25
 
 
 class MissingTableError(LookupError):
@@ -59,10 +61,10 @@ class Snapshot:
         folders = self._part(ROWS)["folders"]
         keys = self.notes.get(KEYS_NOTE)
         if not keys:
-            return self._scan(ROWS, folders)
-        rows = self._scan(ROWS, folders[:1])
+            return self.scan(folders)
+        rows = self.scan(folders[:1])
         if len(folders) > 1:
-            later = self._scan(ROWS, folders[1:])
+            later = self.scan(folders[1:])
             newest = keep_first(later, keys, [F.desc("_version")]) if len(folders) > 2 else later
             rows = join_null_safe(rows, later.select(*keys), keys, "left_anti").unionByName(newest)
         return rows.where(~F.col("_deleted").eqNullSafe(True)).drop("_version", "_deleted")
@@ -71,13 +73,13 @@ class Snapshot:
         """A side table, which is empty under ``schema`` until it is first written."""
         if name not in self.parts:
             return empty_frame(self.table.spark, schema)
-        return self._scan(name, self.parts[name]["folders"])
+        return self.scan(self.parts[name]["folders"], name)
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows appended or upserted after ``version``, without reading any others."""
         folders = self.table.journal.folder.matching(ALL_APPENDED_ROWS)
         wanted = [folder for folder in folders if version < version_number(folder) <= self.version]
-        return self._scan(ROWS, wanted).drop("_version", "_deleted")
+        return self.scan(wanted).drop("_version", "_deleted")
 
     def replaced_since(self, version: int) -> bool:
         """Whether all rows were replaced after ``version``, so that the appended ones do not tell what has changed."""
@@ -87,17 +89,18 @@ class Snapshot:
         """The schema of the stored files."""
         return StructType.fromJson(self._part(part)["schema"])
 
-    def _part(self, name: str) -> dict[str, Any]:
-        if name not in self.parts:
-            raise MissingTableError(f"there is no table at {self.table.path}")
-        return self.parts[name]
-
-    def _scan(self, part: str, folders: Sequence[str]) -> DataFrame:
+    def scan(self, folders: Sequence[str], part: str = ROWS) -> DataFrame:
+        """The files in some of the table's folders."""
         spark, schema = self.table.spark, self.schema(part)
         if not folders:
             return empty_frame(spark, schema)
         return spark.read.schema(schema).parquet(*[f"{self.table.path}/{folder}" for folder in folders])
 
+    def _part(self, name: str) -> dict[str, Any]:
+        if name not in self.parts:
+            raise MissingTableError(f"there is no table at {self.table.path}")
+        return self.parts[name]
+
 
 def _widened(schema: StructType, incoming: StructType) -> StructType:
     """``schema`` plus the columns that only ``incoming`` has. Rows written earlier read them as null."""
@@ -144,8 +147,7 @@ class Commit:
         if self.notes.setdefault(KEYS_NOTE, list(keys)) != list(keys):
             raise ValueError(f"the table is keyed by {self.notes[KEYS_NOTE]}, not by {list(keys)}")
         if len(self._parts.get(ROWS, {}).get("folders", [])) >= MAX_UPSERT_FOLDERS:
-            self._parts[ROWS]["folders"] = []
-            self._write(self.base.stored(), ROWS, ROWS)
+            self._fold_upserts(keys)
         deleted = F.lit(False) if delete_where is None else delete_where
         self.append(rows.withColumns({"_version": F.lit(self.version).cast("bigint"), "_deleted": deleted}))
 
@@ -157,6 +159,16 @@ class Commit:
         """The table as this commit has left it."""
         return Snapshot(self.base.table, self.version, self._entry())
 
+    def _fold_upserts(self, keys: Sequence[str]) -> None:
+        first, *later = self._parts[ROWS]["folders"]
+        upserts = self.base.scan(later)
+        if estimated_bytes(upserts) < REWRITE_SHARE * estimated_bytes(self.base.scan([first])):
+            self._parts[ROWS]["folders"] = [first]
+            self._write(keep_first(upserts, keys, [F.desc("_version")]), ROWS, ROWS)
+        else:
+            self._parts[ROWS]["folders"] = []
+            self._write(self.base.stored(), ROWS, ROWS)
+
     def _entry(self) -> dict[str, Any]:
         return {"parts": self._parts, "notes": self.notes}
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from scoremill import schemas
 from scoremill.frames import small_frame
-from scoremill.jobs.app import QUESTION_TABLE, answer_table, append_new_answers
+from scoremill.jobs.app import QUESTION_TABLE, answer_table, append_new_answers, submission_table
 from scoremill.operators.dedup import keep_first
+from scoremill.operators.joins import narrowed_to
 from scoremill.operators.keyed import beside_stored, new_or_preceding
 from scoremill.operators.quality import ALL_RULES, ANSWER_RULES, passing, verdicts
 from scoremill.plans.grading import ANSWER_KEY
@@ -18,7 +19,6 @@ from scoremill.sources.namespace import Namespace
 from scoremill.sources.tables import Commit, Table
 from scoremill.streaming.sinks import drain
 
-SUBMISSION_TABLE = "app_submissions"
 GATED_ANSWERS = "gated_app_attempts"
 DISTINCT_ANSWERS = "distinct_app_attempts"
 RULE_COUNTS = "rule_counts"
@@ -29,12 +29,11 @@ ANSWER_PRECEDENCE = ("answered_at", "attempt_id")
 
 def grade_submissions(namespace: Namespace) -> None:
     """Grade the submissions that have arrived and save each answer once, however often its session is sent."""
-    submissions = namespace.table(SUBMISSION_TABLE).create(schemas.APP_SUBMISSIONS).read_stream()
 
     def save(commit: Commit, batch: DataFrame) -> None:
         append_new_answers(commit, batch, namespace.read(QUESTION_TABLE))
 
-    drain(submissions, answer_table(namespace), save)
+    drain(submission_table(namespace).read_stream(), answer_table(namespace), save)
 
 
 def gated_table(namespace: Namespace) -> Table:
@@ -76,7 +75,8 @@ def deduplicate_answers(namespace: Namespace) -> None:
     """
 
     def upsert(commit: Commit, batch: DataFrame) -> None:
-        candidates = beside_stored(keep_first(batch, ANSWER_KEY, ANSWER_PRECEDENCE), commit.base.read(), ANSWER_KEY)
+        stored = narrowed_to(commit.base.read(), batch, ANSWER_KEY)
+        candidates = beside_stored(keep_first(batch, ANSWER_KEY, ANSWER_PRECEDENCE), stored, ANSWER_KEY)
         commit.upsert(candidates.where(new_or_preceding(ANSWER_PRECEDENCE)).drop("stored"), ANSWER_KEY)
 
     target = namespace.table(DISTINCT_ANSWERS).create(schemas.APP_ATTEMPTS)

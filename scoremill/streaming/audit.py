@@ -33,7 +33,8 @@ def count_sensitive_reads(namespace: Namespace) -> None:
         reads = sensitive_reads(batch, tag_registry(namespace).read())
         counted = narrowed_to(commit.base.side_table(COUNTED_EVENTS, batch.schema), batch, ["event_id"])
         fresh = commit.append(without_keys(reads, counted, ["event_id"]), COUNTED_EVENTS)
-        groups = beside_stored(fresh.groupBy(*READ_KEY).count(), commit.base.read(), READ_KEY)
+        stored = narrowed_to(commit.base.read(), fresh, READ_KEY)
+        groups = beside_stored(fresh.groupBy(*READ_KEY).count(), stored, READ_KEY)
         total = F.col("count") + F.zeroifnull("stored.read_count")
         commit.upsert(groups.select(*READ_KEY, total.alias("read_count")), READ_KEY)
 

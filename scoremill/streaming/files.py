@@ -29,8 +29,8 @@ def ingest_files(table: Table, watched_folder: str, files_per_batch: int = MAX_F
     )
 
     def append(commit: Commit, batch: DataFrame) -> None:
-        paths = [row["file_path"] for row in batch.collect()]
-        CsvLoader(table).append_files(commit, CsvFolder(spark, watched_folder), paths)
+        folder = CsvFolder(spark, watched_folder)
+        CsvLoader(table).append_files(commit, folder, folder.inspect(sorted(path for (path,) in batch.collect())))
 
     # By default Spark starts one task per file of a micro-batch merely to look up its size.
     with temporary_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):

@@ -51,7 +51,7 @@ TABLE_NAMES = ["learn_prod.study.dim_user", "learn_dev.study.dim_user", "learn_p
 GROUPS = ["pii_readers", "region_ALL", "region_Velmora", "region_", "region_all", *[f"team_{n}" for n in range(12)]]
 
 ID_CELLS = [*"123456", " 7 ", "+8", "-1", "007", "", " ", "1.0", "x", "２", "2147483648", str(2**63)]
-IMPOSSIBLE_TIMES = ["2025-02-30 10:00:00", "2025-03-01 24:00:00"]
+IMPOSSIBLE_TIMES = ["2025-02-30 10:00:00", "2025-03-01 24:00:00", "2025-03-01 10:60:00", "2016-12-31 23:59:60"]
 TIME_CELLS = ["2025-03-01 10:00:00", "2025-03-01T09:00:00Z", "2025-03-01", "", *IMPOSSIBLE_TIMES]
 EXPORT_CELLS = {
     "attempt_id": [*ID_CELLS, *map(str, range(1000, 1040))],

@@ -2,18 +2,18 @@
 
 from datetime import UTC, date, datetime
 
-import pytest
-from pyspark.sql import functions as F
-
 from scoremill.functions import casts, inference
 from scoremill.functions.times import utc_date
-from tests.rows import records, values
+from tests.awkward import IMPOSSIBLE_TIMES
+from tests.rows import records
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
 NARROWEST_TYPES = {
     "0": "int",
     "-2147483648": "int",
+    "2147483647": "int",
     "2147483648": "bigint",
+    "-2147483649": "bigint",
     "-9223372036854775808": "bigint",
     "9223372036854775808": "double",
     "-0.50": "double",
@@ -22,11 +22,12 @@ NARROWEST_TYPES = {
     "true": "boolean",
     "FALSE": "boolean",
 }
-TEXT = ["+1", " 1", "1 ", "1.", ".5", "1e3", "NaN", "２", "yes", "2025-02-29", "0000-01-01", "2025-03-01T12:00:00"]
+NEARLY_TIMES = ["2025-02-29", "0000-01-01", "2025-03-01T12:00:00", *IMPOSSIBLE_TIMES]
+TEXT = ["+1", " 1", "1 ", "1.", ".5", "-", "1-1", "--1", "1e3", "NaN", "２", "yes", *NEARLY_TIMES]
 
 
-def _narrowest(types):
-    return lambda cell: inference.narrowest_type(types(cell), list(inference.TYPE_BITS))
+def _narrowest(lossless):
+    return lambda cell: inference.narrowest_type(inference.fitting_types(cell, lossless), list(inference.TYPE_BITS))
 
 
 def test_ids_are_ascii_digits_within_64_bits(assert_maps):
@@ -40,7 +41,7 @@ def test_flags_have_known_spellings(assert_maps):
 
 def test_instants_are_real_and_in_utc(assert_maps):
     good = dict.fromkeys(["2025-03-01 12:00:00", "2025-03-01T12:00:00", "2025-03-01T12:00:00Z"], NOON)
-    bad = ["2025-02-30 12:00:00", "2025-03-01 24:00:00", "2025-03-01", "2025-03-01 12:00:00+01:00"]
+    bad = [*IMPOSSIBLE_TIMES, "2025-03-01", "2025-03-01 12:00:00+01:00"]
     assert_maps(casts.strict_instant, good | dict.fromkeys(bad))
 
 
@@ -65,18 +66,10 @@ def test_conforming_converts_what_it_can_and_adds_what_is_missing(frame):
 
 
 def test_a_cell_gets_the_narrowest_type_that_fits(assert_maps):
-    assert_maps(_narrowest(inference.fitting_types), NARROWEST_TYPES | dict.fromkeys(TEXT, "string") | {"007": "int"})
+    padded = {"007": "int", "0" * 30 + "7": "int", "0" * 30 + "5000000000": "bigint", "1" * 25: "double"}
+    assert_maps(_narrowest(lossless=False), NARROWEST_TYPES | dict.fromkeys(TEXT, "string") | padded)
 
 
 def test_digits_that_a_number_would_lose_stay_text(assert_maps):
     codes = ["007", "1" * 25, *TEXT]
-    assert_maps(_narrowest(inference.lossless_types), NARROWEST_TYPES | dict.fromkeys(codes, "string"))
-
-
-@pytest.mark.parametrize("type_name", inference.TYPE_BITS)
-def test_the_cheap_check_accepts_no_cell_that_the_full_one_rejects(frame, type_name):
-    cells = frame("cell string", *zip([*NARROWEST_TYPES, *TEXT, "007", "2025-03-01 12:00:00.5"]))
-    accepted = cells.where(inference.plainly_fits(F.col("cell"), type_name))
-    fitting = values(accepted.select(inference.lossless_types(F.col("cell"))))
-    assert fitting
-    assert all(types & inference.TYPE_BITS[type_name] for types in fitting)
+    assert_maps(_narrowest(lossless=True), NARROWEST_TYPES | dict.fromkeys(codes, "string"))

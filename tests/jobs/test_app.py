@@ -29,3 +29,12 @@ def test_each_question_of_a_session_is_saved_once(frame, namespace, csv_folder):
     assert bag(saved.select("session_id", "question_id", "is_correct")) == bag([("s", 20, 1), ("other", 10, 0)])
     assert app.grade_and_save(namespace, submissions, bank).isEmpty()
     assert bag(namespace.read(app.ANSWER_TABLE)) == bag(saved) + bag([answer("saved before", question=10)])
+
+
+def test_a_session_belongs_to_one_learner_and_one_occasion(frame, namespace, csv_folder):
+    app.load_app_tables(namespace, csv_folder)
+    learners = frame("principal string", ("ann",), ("ann",), ("bo",), (None,))
+    monday, again, tuesday = (app.open_sessions(namespace, learners, day) for day in ("monday", "monday", "tuesday"))
+    assert bag(monday.select("principal", "question_id")) == bag([("ann", 10), ("ann", 20), ("bo", 10), ("bo", 20)])
+    assert bag(monday) == bag(again)
+    assert len(bag(monday.union(tuesday).select("session_id"))) == 4

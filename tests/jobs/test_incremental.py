@@ -25,9 +25,9 @@ def deliver(frame, namespace):
     return run
 
 
-@pytest.mark.parametrize("small_bytes", [0, joins.SMALL_INCREMENT_BYTES], ids=["long history", "short history"])
+@pytest.mark.parametrize("small_bytes", [0, joins.SMALL_TABLE_BYTES], ids=["long history", "short history"])
 def test_a_replaced_attempt_leaves_its_group_and_an_emptied_group_goes(deliver, namespace, monkeypatch, small_bytes):
-    monkeypatch.setattr(joins, "SMALL_INCREMENT_BYTES", small_bytes)
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", small_bytes)
     assert deliver(1, *FIRST) == bag([(1, "optics", 1, 1, 100.0), (2, "optics", 1, 0, 0.0)])
     second = [attempt(1, user=3, question=20, result=None, at=4), attempt(2, user=2, question=10, result=1, at=6)]
     expected = bag([(3, None, 1, None, None), (2, "optics", 1, 0, 0.0)])

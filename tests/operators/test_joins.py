@@ -16,7 +16,7 @@ def a_third_on_one_key(spark):
 @pytest.fixture
 def history(spark, monkeypatch):
     """A table that counts as too large to be shuffled without need."""
-    monkeypatch.setattr(joins, "SMALL_INCREMENT_BYTES", 1000)
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 1000)
     return materialize(spark.range(5000))
 
 
@@ -40,8 +40,10 @@ def test_a_small_increment_filters_history_without_shuffling_it(frame, history):
     assert "BroadcastHashJoin" in executed_plan(narrowed)
 
 
-def test_a_large_increment_is_never_broadcast(spark, history):
+def test_a_large_increment_is_never_broadcast_even_if_it_looks_small(spark, history, monkeypatch):
     assert joins.narrowed_to(history, spark.range(4000), ["id"]) is history
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+    assert joins.narrowed_to(history, spark.range(11), ["id"]) is history
 
 
 def test_the_range_of_an_increment_reaches_the_scan(spark, history):

@@ -1,7 +1,7 @@
 from scoremill.functions.inference import narrowest_type_name
-from scoremill.operators.profiling import GUESSING_ROWS, fitting_column_types
+from scoremill.operators.profiling import fitting_column_types
 
-# Per column: its usual cell, the one cell that comes after all the rows that are used for guessing, and the outcome.
+# Per column: its usual cell, the one cell that comes last, and the outcome.
 COLUMNS = {
     "steady": ("1", "2", "int"),
     "widened": ("1", "5000000000", "bigint"),
@@ -18,9 +18,9 @@ def _names(fitting):
     return {column: narrowest_type_name(types) for column, types in fitting.items()}
 
 
-def test_one_late_cell_overrules_the_guess(frame):
+def test_a_single_late_cell_decides_the_type(frame):
     usual, last, types = zip(*COLUMNS.values(), strict=True)
-    rows = frame(", ".join(f"{name} string" for name in COLUMNS), *[usual] * GUESSING_ROWS, last)
+    rows = frame(", ".join(f"{name} string" for name in COLUMNS), *[usual] * 2000, last)
     assert _names(fitting_column_types(rows, {})) == dict(zip(COLUMNS, types, strict=True))
 
 

@@ -34,6 +34,15 @@ def test_every_file_is_read_by_its_own_header_and_line_ends(spark, tmp_path):
     assert bag(_cells(folder, EXPORT_CELLS)) == bag(_by_the_standard_library(files, EXPORT_CELLS))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_long_files_come_back_as_they_were_written(spark, tmp_path, line_end):
+    chance, text = random.Random(0), io.StringIO()
+    records = [chance.choices(EXPORT_CELLS["note"], k=2) for _ in range(100_000)] + [["long\n" * 50_000, "end"]]
+    csv.writer(text, lineterminator=line_end).writerows([["a", "b"], *records])
+    rows = read_all(CsvFolder(spark, write_files(tmp_path, {"long.csv": text.getvalue()})))
+    assert bag(rows.select("a", "b")) == bag((a or None, b or None) for a, b in records)
+
+
 def test_large_files_give_the_same_records(spark, tmp_path):
     files = {
         "plain.csv": '\na,b\n1,"x, ""y"""\n\n2\n3,4,5',

@@ -1,10 +1,12 @@
 import os
 from datetime import UTC, datetime
+from itertools import count
 
 import pytest
 
+from scoremill.jobs.maintenance import recluster
 from scoremill.sources.csv_folder import SOURCE_FILE, CsvFolder
-from scoremill.sources.csv_loader import CsvLoader, LoadReport, file_report
+from scoremill.sources.csv_loader import CsvLoader, LoadReport, file_report, loaded_files
 from tests.awkward import write_files
 from tests.rows import bag, values
 
@@ -28,6 +30,15 @@ def test_only_paths_that_were_never_loaded_are_loaded(table, land):
     assert loader.load(land({"copy of a.csv": "id\n1\n1\n"})) == LoadReport(1, 0, 2, 4)
 
 
+def test_a_compacted_table_still_knows_its_files_and_types(table, land):
+    loader = CsvLoader(table, infer_types=True, files_per_commit=1)
+    loader.load(land({"a.csv": "id\n1\n", "b.csv": "id\n2\n"}))
+    recluster(table, ["id"])
+    assert len(loaded_files(table.snapshot()).inputFiles()) == 1
+    assert loader.load(land({"c.csv": "id\n3\n"})) == LoadReport(1, 0, 1, 3)
+    assert sorted(values(table.read().select("id"))) == [1, 2, 3]
+
+
 def test_a_changed_file_is_reported_and_loaded_only_by_force(table, land, tmp_path):
     loader = CsvLoader(table)
     loader.load(land({"changed.csv": "id\n1\n", "same.csv": "id\n2\n"}))
@@ -50,15 +61,17 @@ def test_later_files_add_columns_and_widen_types(table, land):
 
 @pytest.mark.parametrize("commits_before_the_stop", [0, 1, 2])
 def test_a_stopped_load_shows_nothing_unfinished_and_resumes(table, land, commits_before_the_stop):
+    commits = count()
+
     class StoppingLoader(CsvLoader):
         def record_files(self, commit, files):
-            if commit.version > commits_before_the_stop:
+            if next(commits) == commits_before_the_stop:
                 raise InterruptedError
             super().record_files(commit, files)
 
     with pytest.raises(InterruptedError):
         StoppingLoader(table, files_per_commit=1).load(land({f"{name}.csv": "id\n1\n2\n" for name in "abc"}))
-    assert (table.read().count() if table.exists() else 0) == 2 * commits_before_the_stop
+    assert table.read().count() == 2 * commits_before_the_stop
 
     assert CsvLoader(table).load(land({})).files_loaded == 3 - commits_before_the_stop
     assert bag(file_report(table.snapshot()).select("row_count", "times_loaded")) == bag([(2, 1)] * 3)

@@ -56,7 +56,9 @@ def test_appends_may_add_columns_but_not_change_types(frame, table):
         table.append(frame("id string", ("3",)))
 
 
-def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(frame, table, monkeypatch):
+@pytest.mark.parametrize("rewrite_share", [0, 1000], ids=["rewriting all rows", "folding only upserts"])
+def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(frame, table, monkeypatch, rewrite_share):
+    monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
     monkeypatch.setattr(tables, "MAX_UPSERT_FOLDERS", 3)
     chance, expected = random.Random(0), {}
     for step in range(8):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoremill.functions.text import normalised
-from scoremill.jobs.app import ANSWER_TABLE, QUESTION_TABLE
+from scoremill.jobs.app import ANSWER_TABLE, QUESTION_TABLE, SUBMISSION_TABLE
 from scoremill.jobs.governance import apply_tag_assignments
 from scoremill.operators.dedup import keep_first
 from scoremill.operators.quality import passing
@@ -84,7 +84,7 @@ def test_the_loop_carries_each_submission_into_the_metric_once(stream, namespace
     namespace.table(QUESTION_TABLE).replace(inputs["raw_questions"])
     submissions = inputs["app_submissions"]
     early = F.expr("submitted_at < TIMESTAMP '2025-03-31 00:00:00Z'").eqNullSafe(True)
-    stream(metrics.run_answer_loop, answers.SUBMISSION_TABLE, [submissions.where(early), submissions.where(~early)])
+    stream(metrics.run_answer_loop, SUBMISSION_TABLE, [submissions.where(early), submissions.where(~early)])
 
     graded = grading.graded_answers(submissions, inputs["raw_questions"])
     assert bag(namespace.read(ANSWER_TABLE)) == bag(graded)

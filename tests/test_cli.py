@@ -28,10 +28,11 @@ def run(spark, namespace, csv_folder, capsys):
 
 
 @pytest.fixture
-def parquet(frame, tmp_path):
+def parquet(frame, tmp_path_factory):
     def write(table, *rows):
-        frame(schemas.BY_TABLE[table], *rows).write.parquet(str(tmp_path / table))
-        return tmp_path / table
+        folder = str(tmp_path_factory.mktemp("input") / table)
+        frame(schemas.BY_TABLE[table], *rows).write.parquet(folder)
+        return folder
 
     return write
 
@@ -60,6 +61,12 @@ def test_live_commands(run, parquet, namespace, csv_folder):
     assert "all_rules" in run("stream live-metrics")
     assert bag(namespace.read("live_domain_accuracy")) == bag([("optics", 4, 2, 50.0), ("law", 3, 2, 66.7)])
 
+    assert run(f"open-sessions {parquet('app_attempts', answer('a'))} monday").count("app-") == 2
+    run(f"submit {parquet('app_submissions', submission('untimed', 10, 0, at=None))}")
+    run("stream answer-loop")
+    as_the_bank_spells_it = " Optics"
+    assert (as_the_bank_spells_it, 1, 1, 100.0) in bag(namespace.read("live_domain_accuracy"))
+
 
 def test_governance_commands(run, parquet):
     as_coach = "sql 'SELECT email FROM silver_users WHERE user_id >= :least' --param least=1 --viewer coach"

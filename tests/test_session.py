@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoremill.scratch import SHARED_FOLDER_SETTING, materialize_measured, shared_folder
-from scoremill.session import side_by_side
+from scoremill.session import TUNING_DEFAULTS, side_by_side
+
+
+def test_tuning_gives_way_to_what_the_caller_has_set(spark):
+    overridden = [key for key, value in TUNING_DEFAULTS.items() if spark.conf.get(key) != value]
+    assert overridden == ["spark.sql.session.timeZone"]
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
