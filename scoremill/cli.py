@@ -136,7 +136,7 @@ def _add_export_jobs(add: AddJob) -> None:
     command.add_argument("--force", action="store_true", help="append files again even if they are on record")
     add(
         "stream-exports",
-        "take waiting exports as a stream, in place of load-exports",
+        "take the exports that are waiting as a stream, then stop",
         lambda namespace, options: ingest_files(namespace.table(exports.BRONZE_EXPORTS), options.folder),
     ).add_argument("folder")
     add("export-types", "infer the exports' column types", lambda namespace, _: exports.infer_export_schema(namespace))

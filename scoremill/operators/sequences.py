@@ -61,15 +61,10 @@ class LookBack:
             return self._in_one_window(rows)
         ordinary = join_null_safe(rows, F.broadcast(hot_groups), self.keys, "left_anti")
         hot = join_null_safe(rows, F.broadcast(hot_groups), self.keys, "left_semi")
-        return self._in_one_window(ordinary).unionByName(self._in_ranges(hot))
+        return self._in_one_window(ordinary).unionByName(self.in_ranges(hot))
 
-    def _in_one_window(self, rows: DataFrame) -> DataFrame:
-        earlier = _earlier_rows(self.keys, self.order)
-        sums = {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in self.sums.items()}
-        latest = {name: F.last(value, ignorenulls=True).over(earlier) for name, value in self.latest.items()}
-        return rows.withColumns(sums | latest)
-
-    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`apply`, for rows of which every group is hot."""
         # Spark samples the range bounds, so the ranges are written once and both readers see the same ones.
         in_order = rows.repartitionByRange(*self.keys, *self.order)
         ranged = materialize(in_order.withColumn("_range", F.spark_partition_id()))
@@ -81,6 +76,12 @@ class LookBack:
         latest = {name: F.coalesce(name, carried[name]) for name in self.latest}
         return paired.withColumns(sums | latest).drop("_range", "_carried")
 
+    def _in_one_window(self, rows: DataFrame) -> DataFrame:
+        earlier = _earlier_rows(self.keys, self.order)
+        sums = {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in self.sums.items()}
+        latest = {name: F.last(value, ignorenulls=True).over(earlier) for name, value in self.latest.items()}
+        return rows.withColumns(sums | latest)
+
     def _carried_into_ranges(self, ranged: DataFrame) -> DataFrame:
         position = F.struct(*self.order)
         totals = ranged.groupBy(*self.keys, "_range").agg(

@@ -180,7 +180,7 @@ def analysis_views_build(spark: SparkSession, data_dir: str, *, viewer: str = AN
 
 
 def governed_sql_report(spark: SparkSession, data_dir: str, *, viewer: str = ANALYST) -> DataFrame:
-    """The viewer's own SQL over the published views, counting by region and address. It cannot evade the rules."""
+    """The viewer's own SQL over the published views, counting by visible region and address as it is shown."""
     query = """
         SELECT :viewer AS viewer, region, email, count(*) AS attempts, count_if(is_correct) AS correct
         FROM v_attempt_enriched

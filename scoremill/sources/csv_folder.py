@@ -17,12 +17,15 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.frames import empty_frame, small_frame
+from scoremill.sources.csv_records import records_of_lines, records_of_whole_files
 
 SOURCE_FILE = "_source_file"
 # Only names, sizes and headers of files are ever collected or broadcast, and of at most this many at a time.
 MAX_FILES_PER_BATCH = 20_000
 # Files up to this size are inspected in one piece; larger ones line by line, by as many tasks as they have blocks.
 WHOLE_FILE_BYTES = 32 * 2**20
+# No task parses more than this, even of a file whose records span lines. Sharing such a file takes several shuffles.
+ONE_TASK_BYTES = 2**30
 # A first record longer than this is not a header, and its file is recorded as having no columns.
 MAX_HEADER_CHARS = 65_536
 # Spark would give a task only 32 small files, and each task writes a Parquet file. These are the shares used instead.
@@ -37,11 +40,11 @@ DIALECTS = {
     "crlf": {"multiLine": True, "lineSep": "\r\n"},
     "record_per_line": {"multiLine": False},
 }
-# No option reads both line ends and keeps those inside quotes, so such a file is cut into records before it is parsed.
-MIXED_LINE_ENDS = "mixed"
+# Files of these two kinds are cut into records first, by ``csv_records``.
+MIXED_LINE_ENDS = "mixed_line_ends"
+HUGE_MULTI_LINE = "huge_multi_line"
 
 _FIRST_RECORD = r'\A\uFEFF?(?:\r?\n)*+((?:[^"\r\n]++|"[^"]*+")*+)'
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 _QUOTED = r'"[^"]*+"'
 _SELF_CONTAINED_LINE = r'\A(?=[\x00-\x20]*+[^\x00-\x20])(?:[^"\r]++|"[^"\r]*+")*+\r?\z'
 
@@ -101,9 +104,18 @@ def _dialect(has_lf: Column, has_crlf: Column) -> Column:
     return F.when(~has_crlf, "lf").when(has_lf, MIXED_LINE_ENDS).otherwise("crlf")
 
 
+def _path() -> Column:
+    return F.col("_metadata.file_path").alias("path")
+
+
+def _position() -> Column:
+    """Orders the lines of a file. A retried task reads the same block in the same order."""
+    return F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_no")).alias("position")
+
+
 def _file_status() -> list[Column]:
     return [
-        F.col("_metadata.file_path").alias("path"),
+        _path(),
         F.col("_metadata.file_size").alias("size"),
         F.unix_millis("_metadata.file_modification_time").alias("modified_ms"),
     ]
@@ -116,10 +128,17 @@ class CsvFolder:
     empty lines are skipped. Files must be put in place whole, not written while they are read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        one_task_bytes: int = ONE_TASK_BYTES,
+    ):
         self.spark = spark
         self.path = path
         self.whole_file_bytes = whole_file_bytes
+        self.one_task_bytes = one_task_bytes
         # Spark lists the whole folder for every new scan, so all batches of a load share theirs.
         self._scans: dict[tuple[str, str], DataFrame] = {}
 
@@ -212,25 +231,30 @@ class CsvFolder:
         unsplittable = suspect & ~line.rlike(_SELF_CONTAINED_LINE)
         lines = _only(self._lines, paths).where(~line.isin("", "\r"))
         telling = lines.where((F.col("_metadata.file_block_start") == 0) | unsplittable).select(
-            *_file_status(),
-            line,
-            unsplittable.alias("unsplittable"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+            *_file_status(), _position(), line, unsplittable.alias("unsplittable")
         )
         first_line = F.min_by(line, "position")
-        dialect = F.when(~F.bool_or("unsplittable"), "record_per_line").when(first_line.endswith("\r"), "crlf")
-        return telling.groupBy("path", "size", "modified_ms").agg(
-            dialect.otherwise("lf").alias("dialect"), _header(first_line)
+        dialect = (
+            F.when(~F.bool_or("unsplittable"), "record_per_line")
+            .when(F.col("size") > self.one_task_bytes, HUGE_MULTI_LINE)
+            .when(first_line.endswith("\r"), "crlf")
+            .otherwise("lf")
         )
+        return telling.groupBy("path", "size", "modified_ms").agg(dialect.alias("dialect"), _header(first_line))
 
     def _cells(self, dialect: str, files: Sequence[CsvFile]) -> DataFrame:
         """The records below the header of each file, with their ``cells`` by position."""
-        paths, source = [file.path for file in files], F.col("_metadata.file_path").alias(SOURCE_FILE)
+        paths = [file.path for file in files]
         names = [f"cell_{index}" for index in range(max(len(file.columns) for file in files))]
         schema = ", ".join(f"{name} string" for name in names)
-        if dialect != MIXED_LINE_ENDS:
-            return _only(self._scan(dialect, schema), paths).select(source, F.array(*names).alias("cells"))
-        texts = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 0)
-        records = _only(self._whole_files, paths).select(source, F.posexplode(texts).alias("record_no", "record"))
-        parsed = records.where("record_no > 0").withColumn("parsed", F.from_csv("record", schema, {"escape": '"'}))
-        return parsed.select(SOURCE_FILE, F.array("parsed.*").alias("cells"))
+        if dialect in DIALECTS:
+            parsed = _only(self._scan(dialect, schema), paths).select(_path(), *names)
+        else:
+            cells = F.from_csv("record", schema, {"escape": '"'}).alias("parsed")
+            parsed = self._records(dialect, paths).select("path", cells).select("path", "parsed.*")
+        return parsed.select(F.col("path").alias(SOURCE_FILE), F.array(*names).alias("cells"))
+
+    def _records(self, dialect: str, paths: Sequence[str]) -> DataFrame:
+        if dialect == MIXED_LINE_ENDS:
+            return records_of_whole_files(_only(self._whole_files, paths).select(_path(), "content"))
+        return records_of_lines(_only(self._lines, paths).select(_path(), _position(), F.col("value").alias("line")))

@@ -44,8 +44,10 @@ class Folder:
             stream.write(text.encode())
 
     def rename_if_free(self, subfolder: str, new_name: str) -> bool:
-        """Give a subfolder a name that nobody else has taken, and say whether that worked."""
+        """Rename a subfolder, or answer false if somebody else has taken the new name."""
         renamed = not self.exists(new_name) and self._files.rename(self._at(subfolder), self._at(new_name))
+        if not self.exists(new_name):
+            raise OSError(f"cannot rename {subfolder} in {self.path}")
         # Renaming onto a folder that appeared in the meantime succeeds too, by moving the subfolder inside it.
         return renamed and not self.exists(f"{new_name}/{subfolder}")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,14 @@ from scoremill.functions.casts import conform
 from scoremill.operators.dedup import keep_first
 from scoremill.operators.joins import estimated_bytes, join_null_safe
 from scoremill.scratch import write_measured
-from scoremill.sources.journal import ANY_VERSION, Journal, new_draft, version_folder, version_number
+from scoremill.sources.journal import (
+    ANY_VERSION,
+    ConcurrentChangeError,
+    Journal,
+    new_draft,
+    version_folder,
+    version_number,
+)
 
 ROWS = "rows"
 APPENDED = "-appended"
@@ -220,10 +227,12 @@ class Table:
         return self
 
     def append(self, rows: DataFrame) -> Snapshot:
-        """Add rows, and any columns that are new."""
-        with self.commit() as commit:
-            commit.append(rows)
-        return commit.outcome()
+        """Add rows, and any columns that are new. An append that loses to another writer is simply made again."""
+        while True:
+            with suppress(ConcurrentChangeError):
+                with self.commit() as commit:
+                    commit.append(rows)
+                return commit.outcome()
 
     def replace(self, rows: DataFrame, **notes: Any) -> Snapshot:
         """Replace the whole table. The new rows may be computed from the old ones."""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from scoremill.operators.joins import without_keys
 from scoremill.session import temporary_setting
 from scoremill.sources.csv_folder import MAX_FILES_PER_BATCH, SOURCE_FILE, CsvFolder
-from scoremill.sources.csv_loader import CsvLoader
+from scoremill.sources.csv_loader import CsvLoader, loaded_files
 from scoremill.sources.tables import Commit, Table
 from scoremill.streaming.sinks import drain
 
@@ -20,7 +21,8 @@ def ingest_files(table: Table, watched_folder: str, files_per_batch: int = MAX_F
     """Append the records of all files that have arrived since the last run.
 
     Spark's file source tracks which files are new. Each micro-batch of them is then parsed by the same reader as a
-    batch load, because a CSV stream would force one header on every file. The table keeps the schema as it grows.
+    batch load, because a CSV stream would force one header on every file. The table keeps the schema as it grows,
+    and one record of loaded files for streams and batch loads alike.
     """
     spark = table.spark
     source = spark.readStream.format("binaryFile").schema(_WHOLE_FILE_SCHEMA)
@@ -30,8 +32,9 @@ def ingest_files(table: Table, watched_folder: str, files_per_batch: int = MAX_F
 
     def append(commit: Commit, batch: DataFrame) -> None:
         folder = CsvFolder(spark, watched_folder)
-        CsvLoader(table).append_files(commit, folder, folder.inspect(sorted(path for (path,) in batch.collect())))
+        unloaded = without_keys(batch, loaded_files(commit.base), ["path"]).collect()
+        CsvLoader(table).append_files(commit, folder, folder.inspect(sorted(file["path"] for file in unloaded)))
 
     # By default Spark starts one task per file of a micro-batch merely to look up its size.
     with temporary_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-        drain(files.select("_metadata.file_path"), table.create(f"{SOURCE_FILE} string"), append)
+        drain(files.selectExpr("_metadata.file_path AS path"), table.create(f"{SOURCE_FILE} string"), append)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from scoremill.sources.tables import Commit, Table
 
 LAST_BATCH_NOTE = "last_stream_batch"
+CHECKPOINT_FOLDER = "_stream"
 
 
 def drain(
@@ -24,6 +25,8 @@ def drain(
     the table is skipped the second time; ``after_batch`` runs either way. The stream's checkpoint lies inside the
     table's folder, as neither makes sense without the other. A table can therefore have one stream writing to it.
     """
+    if LAST_BATCH_NOTE in target.snapshot().notes and not target.journal.folder.exists(CHECKPOINT_FOLDER):
+        raise FileNotFoundError(f"{target.path} has streamed rows but no checkpoint that says which")
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         base = target.snapshot()
@@ -37,5 +40,5 @@ def drain(
         if after_batch:
             after_batch()
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{target.path}/_stream")
-    writer.foreachBatch(write_once).trigger(availableNow=True).start().awaitTermination()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_once).trigger(availableNow=True)
+    writer.start(checkpointLocation=f"{target.path}/{CHECKPOINT_FOLDER}").awaitTermination()

@@ -5,6 +5,7 @@ import io
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from scoremill.sources.csv_folder import SOURCE_FILE, CsvFolder
@@ -12,7 +13,8 @@ from scoremill.sources.csv_loader import read_all
 from tests.awkward import EXPORT_CELLS, export_text, write_files
 from tests.rows import bag
 
-LINE_BY_LINE = 0
+AS_IF_LARGE = {"whole_file_bytes": 0}
+AS_IF_HUGE = {"whole_file_bytes": 0, "one_task_bytes": 0}
 
 
 def _by_the_standard_library(files, names):
@@ -27,10 +29,11 @@ def _cells(folder, names):
     return read_all(folder).select(F.substring_index(SOURCE_FILE, "/", -1), *names)
 
 
-def test_every_file_is_read_by_its_own_header_and_line_ends(spark, tmp_path):
+@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["small files", "huge files"])
+def test_every_file_is_read_by_its_own_header_and_line_ends(spark, tmp_path, limits):
     chance = random.Random(0)
     files = {f"{number}.csv": export_text(chance) for number in range(400)}
-    folder = CsvFolder(spark, write_files(tmp_path, files))
+    folder = CsvFolder(spark, write_files(tmp_path, files), **limits)
     assert bag(_cells(folder, EXPORT_CELLS)) == bag(_by_the_standard_library(files, EXPORT_CELLS))
 
 
@@ -52,16 +55,26 @@ def test_large_files_give_the_same_records(spark, tmp_path):
         "quoted_break_crlf.csv": 'a,b\r\n1,"x\ny"\r\n2,3\r\n',
         "blank_cell.csv": "a,b\n \n1,2\n",
     }
-    folder = CsvFolder(spark, write_files(tmp_path, files), LINE_BY_LINE)
+    folder = CsvFolder(spark, write_files(tmp_path, files), **AS_IF_LARGE)
     assert bag(_cells(folder, "ab")) == bag(_by_the_standard_library(files, "ab"))
 
 
-def test_a_large_file_with_one_record_per_line_is_split_among_tasks(spark, tmp_path, setting):
+@pytest.mark.parametrize("note", ["a, b", 'many\n\n"lines"\r\n' * 5])
+def test_a_huge_file_is_shared_among_tasks_even_if_its_records_span_lines(spark, tmp_path, setting, note):
     setting("spark.sql.files.maxPartitionBytes", "4k")
-    text = "id,note\n" + "".join(f'{number},"a, b"\n' for number in range(3000))
-    rows = read_all(CsvFolder(spark, write_files(tmp_path, {"large.csv": text}), LINE_BY_LINE))
-    assert bag(rows.select("id", "note")) == bag((str(number), "a, b") for number in range(3000))
-    assert rows.select(F.spark_partition_id()).distinct().count() > 4
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    records, text = [(str(number), note) for number in range(2000)], io.StringIO()
+    csv.writer(text).writerows([("id", "note"), *records])
+    rows = read_all(CsvFolder(spark, write_files(tmp_path, {"huge.csv": text.getvalue()}), **AS_IF_HUGE))
+    read = rows.select("id", "note", F.spark_partition_id()).collect()
+    assert bag(row[:2] for row in read) == bag(records)
+    assert len({task for *_, task in read}) >= min(4, spark.sparkContext.defaultParallelism)
+
+
+def test_a_stray_quote_in_a_huge_file_is_an_error_and_not_a_silent_shift(spark, tmp_path):
+    folder = CsvFolder(spark, write_files(tmp_path, {"nails.csv": 'id,size\n1,5"\n2,3\n3,6"\n'}), **AS_IF_HUGE)
+    with pytest.raises(PySparkException, match="broken quoting in .*nails.csv"):
+        read_all(folder).collect()
 
 
 @pytest.mark.parametrize("broken", ['a,b\n"never closed,1\n2,3\n', '"a,b\n1,2\n', "a,a, b,\n1,2,3,4\n", "\x00\x01"])

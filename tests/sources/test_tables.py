@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from scoremill.session import side_by_side
 from scoremill.sources import tables
 from scoremill.sources.journal import ConcurrentChangeError
 from scoremill.sources.namespace import Namespace
@@ -47,6 +48,11 @@ def test_of_two_writers_from_one_version_the_second_fails(spark, table):
     assert values(table.read()) == [0]
 
 
+def test_plain_appends_of_many_writers_all_arrive(spark, table):
+    side_by_side(spark, lambda number: table.append(spark.range(number, number + 1, 1, 1)), range(6))
+    assert sorted(values(table.read())) == list(range(6))
+
+
 def test_appends_may_add_columns_but_not_change_types(frame, table):
     first = table.append(frame("id int", (1,)))
     table.append(frame("note string, id int", ("x", 2)))

@@ -1,6 +1,11 @@
 import os
 
+import pytest
+
+from scoremill.sources.csv_folder import CsvFolder
+from scoremill.sources.csv_loader import CsvLoader, LoadReport
 from scoremill.streaming.files import ingest_files
+from scoremill.streaming.sinks import LAST_BATCH_NOTE
 from tests.awkward import write_files
 from tests.rows import bag
 
@@ -16,3 +21,18 @@ def test_each_file_is_ingested_once_by_its_own_header(namespace, tmp_path, run_w
 
     expected = [("1", "drill", None), ("2", None, "a\nb"), ("3", None, None)]
     assert bag(table.read().select("id", "mode", "note")) == bag(expected)
+
+
+def test_streams_and_batch_loads_share_one_record_of_files(spark, namespace, tmp_path):
+    table, landing = namespace.table("bronze"), tmp_path / "landing"
+    CsvLoader(table).load(CsvFolder(spark, write_files(landing, {"a b.csv": "id\n1\n"})))
+    ingest_files(table, str(landing))
+    ingest_files(table, write_files(landing, {"c d.csv": "id\n2\n"}))
+    assert CsvLoader(table).load(CsvFolder(spark, str(landing))) == LoadReport(0, 0, 0, rows_total=2)
+
+
+def test_a_table_without_its_checkpoint_is_refused(frame, namespace, tmp_path):
+    table = namespace.table("restored")
+    table.replace(frame("id string", ("1",)), **{LAST_BATCH_NOTE: 3})
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        ingest_files(table, write_files(tmp_path / "landing", {"a.csv": "id\n2\n"}))
