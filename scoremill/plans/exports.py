@@ -10,7 +10,7 @@ from scoremill.functions.inference import fitting_types, narrowest_type
 from scoremill.functions.text import column_named, names_where
 from scoremill.operators.joins import join_lookup
 from scoremill.plans.silver import ATTEMPT_TYPES
-from scoremill.sources.csv_folder import SOURCE_FILE
+from scoremill.sources.csv_inspection import SOURCE_FILE
 
 CELL_PARSERS = {
     "attempt_id": strict_id,

@@ -7,125 +7,62 @@ file's header says which column a position belongs to.
 
 from __future__ import annotations
 
-import csv
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property, lru_cache, reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.frames import empty_frame, small_frame
+from scoremill.operators.joins import estimated_bytes
+from scoremill.sources import csv_inspection
+from scoremill.sources.csv_inspection import SOURCE_FILE, CsvFile, column_names
 from scoremill.sources.csv_records import records_of_lines, records_of_whole_files
 
-SOURCE_FILE = "_source_file"
 # Only names, sizes and headers of files are ever collected or broadcast, and of at most this many at a time.
 MAX_FILES_PER_BATCH = 20_000
 # Files up to this size are inspected in one piece; larger ones line by line, by as many tasks as they have blocks.
 WHOLE_FILE_BYTES = 32 * 2**20
 # No task parses more than this, even of a file whose records span lines. Sharing such a file takes several shuffles.
 ONE_TASK_BYTES = 2**30
-# A first record longer than this is not a header, and its file is recorded as having no columns.
-MAX_HEADER_CHARS = 65_536
 # Spark would give a task only 32 small files, and each task writes a Parquet file. These are the shares used instead.
 FILES_PER_TASK = 1000
 BYTES_PER_TASK = 64 * 2**20
 
 # The parser's default buffer is far larger than most files, and is allocated anew for each.
-CSV_OPTIONS = {"header": True, "escape": '"', "inputBufferSize": 32_768}
-# Further options by what a file looks like. Only a file with one record per line can be split among tasks.
-DIALECTS = {
-    "lf": {"multiLine": True, "lineSep": "\n"},
-    "crlf": {"multiLine": True, "lineSep": "\r\n"},
-    "record_per_line": {"multiLine": False},
+CSV_OPTIONS = {"escape": '"', "inputBufferSize": "32768"}
+DIALECT_OPTIONS = {
+    csv_inspection.LF: {"multiLine": True, "lineSep": "\n"},
+    csv_inspection.CRLF: {"multiLine": True, "lineSep": "\r\n"},
+    csv_inspection.RECORD_PER_LINE: {"multiLine": False},
 }
-# Files of these two kinds are cut into records first, by ``csv_records``.
-MIXED_LINE_ENDS = "mixed_line_ends"
-HUGE_MULTI_LINE = "huge_multi_line"
-
-_FIRST_RECORD = r'\A\uFEFF?(?:\r?\n)*+((?:[^"\r\n]++|"[^"]*+")*+)'
-_QUOTED = r'"[^"]*+"'
-_SELF_CONTAINED_LINE = r'\A(?=[\x00-\x20]*+[^\x00-\x20])(?:[^"\r]++|"[^"\r]*+")*+\r?\z'
-
-
-@dataclass(frozen=True)
-class CsvFile:
-    """What is known about a file before it is parsed. The defaults describe an empty file."""
-
-    path: str
-    size: int = 0
-    modified_ms: int | None = None
-    digest: int | None = None
-    dialect: str = "lf"
-    header: str = ""
-
-    @property
-    def columns(self) -> tuple[str, ...]:
-        """The header's names by position: trimmed, in lower case, and empty where a name cannot be used."""
-        return _header_names(self.header)
-
-    def positions_of(self, names: Sequence[str]) -> list[int | None]:
-        """Where in a record the cell of each name is; None for a name that the header lacks."""
-        return [self.columns.index(name) if name in self.columns else None for name in names]
-
-
-@lru_cache(maxsize=1024)
-def _header_names(header: str) -> tuple[str, ...]:
-    try:
-        names = [name.strip().lower() for name in next(csv.reader([header]), [])]
-    except csv.Error:
-        return ()
-    return tuple("" if name == SOURCE_FILE else name for name in names)
-
-
-def column_names(files: Sequence[CsvFile]) -> list[str]:
-    """The columns of all files, in order of first appearance."""
-    return list(dict.fromkeys(name for file in files for name in file.columns if name))
 
 
 def _only(scan: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Limit a scan to some files. Spark applies a condition on file metadata before it opens anything."""
     # Paths are percent-encoded, so the apostrophe is the only character that is special inside a literal.
     literals = ", ".join("'" + path.replace("'", r"\'") + "'" for path in paths)
-    return scan.where(f"_metadata.file_path IN ({literals})")
-
-
-def _header(text: Column) -> Column:
-    first_record = F.regexp_extract(F.substring(text, 1, 2 * MAX_HEADER_CHARS), _FIRST_RECORD, 1)
-    return F.when(F.length(first_record) <= MAX_HEADER_CHARS, first_record).otherwise("").alias("header")
-
-
-def _as_files(findings: DataFrame) -> dict[str, CsvFile]:
-    return {row["path"]: CsvFile(**row.asDict()) for row in findings.collect()}
-
-
-def _dialect(has_lf: Column, has_crlf: Column) -> Column:
-    return F.when(~has_crlf, "lf").when(has_lf, MIXED_LINE_ENDS).otherwise("crlf")
-
-
-def _path() -> Column:
-    return F.col("_metadata.file_path").alias("path")
-
-
-def _position() -> Column:
-    """Orders the lines of a file. A retried task reads the same block in the same order."""
-    return F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_no")).alias("position")
+    return scan.where(f"path IN ({literals})")
 
 
 def _file_status() -> list[Column]:
     return [
-        _path(),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_size").alias("size"),
         F.unix_millis("_metadata.file_modification_time").alias("modified_ms"),
     ]
 
 
+def _as_files(findings: DataFrame) -> dict[str, CsvFile]:
+    return {row["path"]: CsvFile(**row.asDict()) for row in findings.collect()}
+
+
 class CsvFolder:
     """The comma-separated UTF-8 files under a path or glob.
 
     Quoted cells may hold commas, line breaks and doubled quotes; a backslash is ordinary. Lines end in LF or CRLF, and
-    empty lines are skipped. Files must be put in place whole, not written while they are read.
+    empty lines are skipped. Files must be uncompressed, and put in place whole rather than written while they are read.
     """
 
     def __init__(
@@ -150,17 +87,17 @@ class CsvFolder:
     def statuses(self) -> DataFrame:
         """``path``, ``size`` and ``modified_ms`` of every file, without reading any."""
         listed = small_frame(self.spark, zip(self.paths), "path string")
-        return listed.join(self._whole_files.select(*_file_status()), "path", "left").fillna({"size": 0})
+        return listed.join(self._whole_files.drop("content"), "path", "left").fillna({"size": 0})
 
     def inspect(self, paths: Sequence[str]) -> list[CsvFile]:
-        """Have the executors find the header, the line ends and the digest of one batch of files."""
+        """Have the executors find the header, the dialect and the digest of one batch of files."""
         if len(paths) > MAX_FILES_PER_BATCH:
             raise ValueError(f"a batch holds at most {MAX_FILES_PER_BATCH} files")
         found = {path: CsvFile(path) for path in paths}
         if paths:
-            found |= _as_files(self._inspect_whole(paths).coalesce(self._tasks(len(paths))))
+            found |= _as_files(self._inspect_small(paths))
         if large := [path for path, file in found.items() if file.size > self.whole_file_bytes]:
-            found |= _as_files(self._inspect_by_line(large))
+            found |= _as_files(csv_inspection.inspect_lines(self._lines(large), self.one_task_bytes))
         return list(found.values())
 
     def read(self, files: Sequence[CsvFile]) -> DataFrame:
@@ -179,82 +116,63 @@ class CsvFolder:
         records = reduce(DataFrame.union, scans).coalesce(self._tasks(len(files), sum(file.size for file in files)))
 
         names = column_names(files)
-        layouts = [(file.path, file.positions_of(names)) for file in files]
         if len({file.columns for file in files}) == 1:
-            positions = layouts[0][1]
+            positions = files[0].positions_of(names)
         else:
-            per_file = small_frame(self.spark, layouts, f"{SOURCE_FILE} string, positions array<int>")
-            records = records.join(F.broadcast(per_file), SOURCE_FILE)
+            layouts = [(file.path, file.positions_of(names)) for file in files]
+            per_file = small_frame(self.spark, layouts, "path string, positions array<int>")
+            records = records.join(F.broadcast(per_file), "path")
             positions = [F.get("positions", index) for index in range(len(names))]
         cells = [F.get("cells", position).alias(name) for name, position in zip(names, positions, strict=True)]
-        return records.select(*cells, SOURCE_FILE)
-
-    def _tasks(self, files: int, size: int = 0) -> int:
-        return max(self.spark.sparkContext.defaultParallelism, files // FILES_PER_TASK, size // BYTES_PER_TASK)
+        return records.select(*cells, F.col("path").alias(SOURCE_FILE))
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", True)
 
     @cached_property
     def _whole_files(self) -> DataFrame:
-        return self._reader().format("binaryFile").load(self.path)
+        return self._reader().format("binaryFile").load(self.path).select(*_file_status(), "content")
 
     @cached_property
-    def _lines(self) -> DataFrame:
-        return self._reader().text(self.path, lineSep="\n")
+    def _all_lines(self) -> DataFrame:
+        lines = self._reader().text(self.path, lineSep="\n")
+        return lines.select(*_file_status(), "_metadata.file_block_start", F.col("value").alias("line"))
 
-    def _scan(self, dialect: str, schema: str) -> DataFrame:
-        if (dialect, schema) not in self._scans:
-            reader = self._reader().options(**CSV_OPTIONS, **DIALECTS[dialect])
-            self._scans[dialect, schema] = reader.schema(schema).csv(self.path)
-        return self._scans[dialect, schema]
+    def _lines(self, paths: Sequence[str]) -> DataFrame:
+        # A retried task reads the same blocks in the same order, so it gives its lines the same positions.
+        position = F.struct("file_block_start", F.monotonically_increasing_id().alias("line_no"))
+        return _only(self._all_lines, paths).withColumn("position", position)
+
+    def _tasks(self, files: int, size: int) -> int:
+        return max(self.spark.sparkContext.defaultParallelism, files // FILES_PER_TASK, size // BYTES_PER_TASK)
 
-    def _inspect_whole(self, paths: Sequence[str]) -> DataFrame:
+    def _inspect_small(self, paths: Sequence[str]) -> DataFrame:
         """All about the small files, and just the status of the large ones."""
         files = self._whole_files if list(paths) == self.paths else _only(self._whole_files, paths)
-        is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
-        text = F.col("content").cast("string")
-        unquoted = F.regexp_replace(text, _QUOTED, "_")
-        has_crlf = text.contains("\r\n") & unquoted.contains("\r\n")
-        small = files.where(is_small).select(
-            *_file_status(),
-            F.xxhash64("content").alias("digest"),
-            _dialect(unquoted.rlike(r"(?<!\r)\n"), has_crlf).alias("dialect"),
-            _header(text),
-        )
-        return small.unionByName(files.where(~is_small).select(*_file_status()), allowMissingColumns=True)
-
-    def _inspect_by_line(self, paths: Sequence[str]) -> DataFrame:
-        line = F.col("value")
-        # Reading line by line would cut a record at an open quote or a lone CR, and skip one of only white space.
-        suspect = line.contains('"') | (line < "!") | (line.contains("\r") & (F.instr(line, "\r") < F.length(line)))
-        unsplittable = suspect & ~line.rlike(_SELF_CONTAINED_LINE)
-        lines = _only(self._lines, paths).where(~line.isin("", "\r"))
-        telling = lines.where((F.col("_metadata.file_block_start") == 0) | unsplittable).select(
-            *_file_status(), _position(), line, unsplittable.alias("unsplittable")
-        )
-        first_line = F.min_by(line, "position")
-        dialect = (
-            F.when(~F.bool_or("unsplittable"), "record_per_line")
-            .when(F.col("size") > self.one_task_bytes, HUGE_MULTI_LINE)
-            .when(first_line.endswith("\r"), "crlf")
-            .otherwise("lf")
-        )
-        return telling.groupBy("path", "size", "modified_ms").agg(dialect.alias("dialect"), _header(first_line))
+        is_small = F.col("size") <= self.whole_file_bytes
+        small, large = csv_inspection.inspect_whole_files(files.where(is_small)), files.where(~is_small).drop("content")
+        likely_size = estimated_bytes(files) * len(paths) // len(self.paths)
+        return small.unionByName(large, allowMissingColumns=True).coalesce(self._tasks(len(paths), likely_size))
 
     def _cells(self, dialect: str, files: Sequence[CsvFile]) -> DataFrame:
-        """The records below the header of each file, with their ``cells`` by position."""
+        """The ``path`` and the ``cells`` by position of the records below the header of each file."""
         paths = [file.path for file in files]
         names = [f"cell_{index}" for index in range(max(len(file.columns) for file in files))]
         schema = ", ".join(f"{name} string" for name in names)
-        if dialect in DIALECTS:
-            parsed = _only(self._scan(dialect, schema), paths).select(_path(), *names)
+        if dialect in DIALECT_OPTIONS:
+            parsed = _only(self._scan(dialect, schema), paths)
         else:
-            cells = F.from_csv("record", schema, {"escape": '"'}).alias("parsed")
+            cells = F.from_csv("record", schema, CSV_OPTIONS).alias("parsed")
             parsed = self._records(dialect, paths).select("path", cells).select("path", "parsed.*")
-        return parsed.select(F.col("path").alias(SOURCE_FILE), F.array(*names).alias("cells"))
+        return parsed.select("path", F.array(*names).alias("cells"))
+
+    def _scan(self, dialect: str, schema: str) -> DataFrame:
+        if (dialect, schema) not in self._scans:
+            reader = self._reader().schema(schema).options(header=True, **CSV_OPTIONS, **DIALECT_OPTIONS[dialect])
+            self._scans[dialect, schema] = reader.csv(self.path).select(*_file_status(), "*")
+        return self._scans[dialect, schema]
 
     def _records(self, dialect: str, paths: Sequence[str]) -> DataFrame:
-        if dialect == MIXED_LINE_ENDS:
-            return records_of_whole_files(_only(self._whole_files, paths).select(_path(), "content"))
-        return records_of_lines(_only(self._lines, paths).select(_path(), _position(), F.col("value").alias("line")))
+        if dialect == csv_inspection.SMALL_IRREGULAR:
+            return records_of_whole_files(_only(self._whole_files, paths))
+        return records_of_lines(self._lines(paths).select("path", "position", "line"))

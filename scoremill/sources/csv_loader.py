@@ -23,7 +23,8 @@ from scoremill.frames import small_frame
 from scoremill.functions.inference import TEXT_ONLY, narrowest_type_name
 from scoremill.operators.dedup import keep_first
 from scoremill.operators.profiling import fitting_column_types
-from scoremill.sources.csv_folder import MAX_FILES_PER_BATCH, SOURCE_FILE, CsvFile, CsvFolder, column_names
+from scoremill.sources.csv_folder import MAX_FILES_PER_BATCH, CsvFolder
+from scoremill.sources.csv_inspection import SOURCE_FILE, CsvFile, column_names
 from scoremill.sources.tables import TYPES_NOTE, Commit, Snapshot, Table
 
 LEDGER = "loaded_files"
@@ -68,7 +69,7 @@ def read_all(folder: CsvFolder) -> DataFrame:
 def _new_and_changed(snapshot: Snapshot, folder: CsvFolder) -> tuple[list[str], int]:
     """The paths that the ledger lacks, and the number of loaded files that no longer hold what was loaded.
 
-    Only files that were written again are read, to compare digests. Large files have none and then count as changed.
+    Only files that were written again are read, to compare digests.
     """
     status = F.struct("size", "modified_ms")
     last_loads = keep_first(loaded_files(snapshot), ["path"], [F.desc("version")])
@@ -77,7 +78,7 @@ def _new_and_changed(snapshot: Snapshot, folder: CsvFolder) -> tuple[list[str],
     touched = files.where(~status.eqNullSafe(F.col("loaded"))).select("path", "digest", F.isnull("loaded")).collect()
     digests = {path: digest for path, digest, is_new in touched if not is_new}
     rewritten = (file for paths in batched(digests, MAX_FILES_PER_BATCH) for file in folder.inspect(paths))
-    changed = sum(file.digest is None or file.digest != digests[file.path] for file in rewritten)
+    changed = sum(file.digest != digests[file.path] for file in rewritten)
     return sorted(path for path, _, is_new in touched if is_new), changed
 
 

@@ -222,7 +222,7 @@ class Table:
         """Create the table without rows if it is absent; leave an existing table as it is."""
         base = self.snapshot()
         if not base.version:
-            with self.commit(base) as commit:
+            with suppress(ConcurrentChangeError), self.commit(base) as commit:
                 commit.declare(schema)
         return self
 

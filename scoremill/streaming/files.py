@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from scoremill.operators.joins import without_keys
 from scoremill.session import temporary_setting
-from scoremill.sources.csv_folder import MAX_FILES_PER_BATCH, SOURCE_FILE, CsvFolder
+from scoremill.sources.csv_folder import MAX_FILES_PER_BATCH, CsvFolder
+from scoremill.sources.csv_inspection import SOURCE_FILE
 from scoremill.sources.csv_loader import CsvLoader, loaded_files
 from scoremill.sources.tables import Commit, Table
 from scoremill.streaming.sinks import drain

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from scoremill.sources.csv_folder import SOURCE_FILE, CsvFolder
+from scoremill.sources.csv_folder import CsvFolder
+from scoremill.sources.csv_inspection import SOURCE_FILE
 from scoremill.sources.csv_loader import read_all
 from tests.awkward import EXPORT_CELLS, export_text, write_files
 from tests.rows import bag
@@ -53,6 +54,9 @@ def test_large_files_give_the_same_records(spark, tmp_path):
         "mixed.csv": "a,b\r\n1,2\n3,4\r\n",
         "quoted_break.csv": 'a,b\n1,"x\r\ny"\n2,"\n"\n',
         "quoted_break_crlf.csv": 'a,b\r\n1,"x\ny"\r\n2,3\r\n',
+        "quoted_break_mixed.csv": 'a,b\r\n1,"x\ny"\n2,3\r\n4,5\n',
+        "only_lf.csv": 'a,b\n1,"x\ny"\n',
+        "only_crlf.csv": 'a,b\r\n1,"x\r\ny"\r\n',
         "blank_cell.csv": "a,b\n \n1,2\n",
     }
     folder = CsvFolder(spark, write_files(tmp_path, files), **AS_IF_LARGE)
@@ -88,3 +92,10 @@ def test_odd_names_of_files_and_columns(spark, tmp_path):
     rows = read_all(CsvFolder(spark, write_files(tmp_path, files)))
     assert rows.columns == ["id", "a.b", "`c`", SOURCE_FILE]
     assert bag(rows.drop(SOURCE_FILE)) == bag([("1", "2", "3")])
+
+
+@pytest.mark.parametrize("limits", [{}, AS_IF_LARGE, AS_IF_HUGE])
+def test_files_outside_the_batch_are_not_opened(spark, tmp_path, limits):
+    files = {"wanted.csv": 'a\n"x\ny"\n', "unreadable.csv.gz": "not compressed at all"}
+    folder = CsvFolder(spark, write_files(tmp_path, files), **limits)
+    assert bag(folder.read(folder.inspect(folder.paths[1:])).select("a")) == bag([("x\ny",)])

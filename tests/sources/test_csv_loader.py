@@ -5,7 +5,8 @@ from itertools import count
 import pytest
 
 from scoremill.jobs.maintenance import recluster
-from scoremill.sources.csv_folder import SOURCE_FILE, CsvFolder
+from scoremill.sources.csv_folder import CsvFolder
+from scoremill.sources.csv_inspection import SOURCE_FILE
 from scoremill.sources.csv_loader import CsvLoader, LoadReport, file_report, loaded_files
 from tests.awkward import write_files
 from tests.rows import bag, values
@@ -19,7 +20,7 @@ def table(namespace):
 @pytest.fixture
 def land(spark, tmp_path):
     """Puts files into a landing folder and opens it anew."""
-    return lambda files: CsvFolder(spark, write_files(tmp_path / "landing", files))
+    return lambda files, **limits: CsvFolder(spark, write_files(tmp_path / "landing", files), **limits)
 
 
 def test_only_paths_that_were_never_loaded_are_loaded(table, land):
@@ -39,10 +40,11 @@ def test_a_compacted_table_still_knows_its_files_and_types(table, land):
     assert sorted(values(table.read().select("id"))) == [1, 2, 3]
 
 
-def test_a_changed_file_is_reported_and_loaded_only_by_force(table, land, tmp_path):
+@pytest.mark.parametrize("limits", [{}, {"whole_file_bytes": 0}], ids=["small files", "large files"])
+def test_a_changed_file_is_reported_and_loaded_only_by_force(table, land, tmp_path, limits):
     loader = CsvLoader(table)
-    loader.load(land({"changed.csv": "id\n1\n", "same.csv": "id\n2\n"}))
-    folder = land({"changed.csv": "id\n3\n", "same.csv": "id\n2\n"})
+    loader.load(land({"changed.csv": "id\n1\n", "same.csv": "id\n2\n"}, **limits))
+    folder = land({"changed.csv": "id\n3\n", "same.csv": "id\n2\n"}, **limits)
     for file in (tmp_path / "landing").iterdir():
         os.utime(file, (0, 0))
     assert loader.load(folder) == LoadReport(0, 1, 0, 2)
