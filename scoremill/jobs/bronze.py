@@ -5,6 +5,7 @@ from __future__ import annotations
 from scoremill.session import side_by_side
 from scoremill.sources.csv_folder import CsvFolder
 from scoremill.sources.csv_loader import CsvLoader, LoadReport
+from scoremill.sources.folders import Folder
 from scoremill.sources.namespace import Namespace
 
 FEEDS = ("users", "questions", "attempts", "access_control")
@@ -12,7 +13,10 @@ FEEDS = ("users", "questions", "attempts", "access_control")
 
 def feed_files(namespace: Namespace, csv_folder: str, feed: str) -> CsvFolder:
     """The files of one feed: ``FEED.csv``, or any number of them in a subfolder ``FEED``."""
-    return CsvFolder(namespace.spark, f"{csv_folder}/{{{feed},{feed}.csv}}")
+    present = list(filter(Folder(namespace.spark, csv_folder).exists, [f"{feed}.csv", feed]))
+    if not present:
+        raise FileNotFoundError(f"{csv_folder} holds neither {feed}.csv nor a folder {feed}")
+    return CsvFolder(namespace.spark, [f"{csv_folder}/{name}" for name in present])
 
 
 def load_bronze(namespace: Namespace, csv_folder: str) -> dict[str, LoadReport]:

@@ -99,7 +99,7 @@ def repair_run(namespace: Namespace, tasks: Mapping[str, Task] = TASKS) -> None:
             states[name]["outcome"] = "failed"
             for later in unfinished[place + 1 :]:
                 states[later]["outcome"] = "skipped"
-            raise TaskFailedError(f"task {name} failed") from error
+            raise TaskFailedError(f"task {name} failed: {error}") from error
         finally:
             journal.update(tasks=states)
 

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from scoremill.functions.casts import conform
 from scoremill.jobs.gold import build_fact_and_aggregate
-from scoremill.jobs.silver import build_silver
+from scoremill.jobs.silver import TYPED_EXPORTS, build_silver, read_bronze
 from scoremill.plans import exports
-from scoremill.plans.silver import ATTEMPT_TYPES
 from scoremill.scratch import materialize
 from scoremill.session import side_by_side
 from scoremill.sources.csv_folder import CsvFolder
@@ -19,7 +17,6 @@ from scoremill.sources.namespace import Namespace
 
 BRONZE_EXPORTS = "bronze_exports"
 INFERRED_EXPORTS = "inferred_exports"
-TYPED_EXPORTS = "typed_exports"
 QUARANTINED_EXPORTS = "quarantined_exports"
 
 
@@ -52,7 +49,5 @@ def type_exports(namespace: Namespace) -> None:
 def mix_in_exports(namespace: Namespace) -> None:
     """Rebuild silver attempts, the fact and the aggregate from the bronze history plus the sound export records."""
     type_exports(namespace)
-    history, questions = (namespace.table(name).snapshot().stored() for name in ("bronze_attempts", "bronze_questions"))
-    attempts = conform(history, ATTEMPT_TYPES).unionByName(conform(namespace.read(TYPED_EXPORTS), ATTEMPT_TYPES))
-    build_silver(namespace, {"attempts": attempts, "questions": questions})
+    build_silver(namespace, read_bronze(namespace, ["attempts", "questions"]))
     build_fact_and_aggregate(namespace)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from scoremill.sources.journal import ANY_VERSION
 from scoremill.sources.namespace import Namespace
 from scoremill.sources.tables import APPENDED, KEYS_NOTE, ROWS, Table
 
+log = logging.getLogger(__name__)
+
 CLUSTERING_NOTE = "clustering_columns"
 ROWS_PER_FILE = 8_000_000
 # Even a small table is cut into a few files, so that a selective read has something to skip.
@@ -52,12 +55,14 @@ def recluster(table: Table, columns: Sequence[str], rows_per_file: int = ROWS_PE
         commit.notes[CLUSTERING_NOTE] = list(columns)
         for name in commit.base.parts.keys() - {ROWS}:
             commit.replace(commit.base.side_table(name, commit.base.schema(name)).hint("rebalance"), name)
-    return ReclusterReport(
+    report = ReclusterReport(
         clustering_before=tuple(commit.base.notes.get(CLUSTERING_NOTE, ())),
         clustering_after=tuple(columns),
         files_before=len(rows.inputFiles()),
         files_after=len(commit.outcome().stored().inputFiles()),
     )
+    log.info("rewrote %s: %s", table.path, report)
+    return report
 
 
 def file_number() -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -14,6 +14,8 @@ from scoremill.plans import silver
 from scoremill.session import side_by_side
 from scoremill.sources.namespace import Namespace
 
+TYPED_EXPORTS = "typed_exports"
+
 
 class Cleaning(NamedTuple):
     """How one feed becomes a silver table, and the keys without which a row is dropped."""
@@ -31,9 +33,16 @@ CLEANINGS = {
 }
 
 
-def read_bronze(namespace: Namespace) -> dict[str, DataFrame]:
-    """The bronze rows of each feed as delivered text, so that silver's types do not depend on inference."""
-    return {feed: namespace.table(f"bronze_{feed}").snapshot().stored() for feed in CLEANINGS}
+def read_bronze(namespace: Namespace, feeds: Iterable[str] = CLEANINGS) -> dict[str, DataFrame]:
+    """The bronze rows of each feed as delivered text, so that silver's types do not depend on inference.
+
+    Once learners' exports have been typed they are part of the attempts, in every later rebuild too.
+    """
+    bronze = {feed: namespace.table(f"bronze_{feed}").snapshot().stored() for feed in feeds}
+    if "attempts" in bronze and namespace.table(TYPED_EXPORTS).exists():
+        sources = [bronze["attempts"], namespace.read(TYPED_EXPORTS)]
+        bronze["attempts"] = reduce(DataFrame.union, (conform(rows, silver.ATTEMPT_TYPES) for rows in sources))
+    return bronze
 
 
 def build_silver(namespace: Namespace, bronze: Mapping[str, DataFrame]) -> None:

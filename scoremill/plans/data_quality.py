@@ -101,9 +101,9 @@ def domain_mismatches(answers: DataFrame, questions: DataFrame) -> DataFrame:
         ["question_id", "cleaned"],
         "left",
     )
-    judged = join_lookup(respelled, _marking(domains, ["question_id"], "known"), ["question_id"], "left")
+    looked_up = join_lookup(respelled, _marking(domains, ["question_id"], "known"), ["question_id"], "left")
     reason = F.when(F.col("listed"), "spelling").when(F.col("known"), "other_domain").otherwise("unknown_question")
-    return judged.select("question_id", "domain", reason.alias("reason"), F.col("count").alias("attempts"))
+    return looked_up.select("question_id", "domain", reason.alias("reason"), F.col("count").alias("attempts"))
 
 
 def bank_problems(bank: DataFrame) -> DataFrame:

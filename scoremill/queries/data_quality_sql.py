@@ -38,7 +38,7 @@ UNION ALL
 ATTEMPT_RECONCILIATION_SQL = f"""
 WITH delivered AS (
     SELECT *, attempt_id IS NULL OR user_id IS NULL OR question_id IS NULL AS lacks_key FROM raw_attempts
-), judged AS (
+), outcomes AS (
     SELECT delivered_on, CASE
         WHEN lacks_key THEN 'null_key'
         WHEN row_number() OVER (PARTITION BY attempt_id, lacks_key ORDER BY {ATTEMPT_ORDER}, delivered_on) > 1
@@ -54,7 +54,7 @@ SELECT delivered_on, count(*) AS rows_in,
        count(*) FILTER (outcome = 'unknown_question') AS unknown_question,
        count(*) FILTER (outcome = 'unknown_user') AS unknown_user,
        count(*) FILTER (outcome = 'accepted') AS accepted
-FROM judged GROUP BY ALL
+FROM outcomes GROUP BY ALL
 """
 
 REPEATED_ATTEMPT_KINDS_SQL = f"""

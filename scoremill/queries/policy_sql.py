@@ -86,6 +86,11 @@ WHERE full_name_arg IN (
     WHERE column_name IS NOT NULL AND tag_name IN ('class.email_address', 'class.phone_number', 'class.ssn'))
 """
 
+DAILY_SENSITIVE_READS_SQL = f"""
+SELECT timezone('UTC', event_time)::DATE AS event_date, email, full_name_arg, count(*) AS read_count
+FROM ({SENSITIVE_READS_SQL}) GROUP BY ALL
+"""
+
 PII_RIGHT_USAGE_SQL = f"""
 SELECT principal, count(DISTINCT event_id) AS read_count, max(event_time) AS last_read
 FROM access_policy LEFT JOIN ({SENSITIVE_READS_SQL}) ON email = principal

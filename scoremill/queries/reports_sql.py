@@ -1,8 +1,9 @@
-"""What the exact queries of ``reports`` return, in plain SQL."""
+"""What the queries of ``reports`` return or estimate, in plain SQL."""
 
 from scoremill.queries.layers_sql import (
     ACCURACY,
     ACCURACY_COLUMNS,
+    AGG_DOMAIN_ACCURACY_SQL,
     ALL_ATTEMPTS_SQL,
     CORRECT,
     FACT_ATTEMPT_SQL,
@@ -101,3 +102,24 @@ reached(user_id, other) AS (
 )
 SELECT user_id, min(other) AS cluster_id, count(DISTINCT other) AS cluster_size FROM reached GROUP BY ALL
 """
+
+APPROX_HEAVY_KEYS_SQL = """
+SELECT key_column, key_id, count(*) AS rows_estimate
+FROM (UNPIVOT raw_attempts ON user_id, question_id INTO NAME key_column VALUE key_id)
+GROUP BY ALL HAVING 100 * rows_estimate >= (SELECT count(*) FROM raw_attempts)
+"""
+
+EXACT_ACTIVE_ACTORS_SQL = f"""
+WITH dated AS (
+    SELECT domain, timezone('UTC', answered_at)::DATE AS answer_date, (source, actor) AS actor
+    FROM ({ALL_ATTEMPTS_SQL}) WHERE answered_at IS NOT NULL
+)
+SELECT *, (SELECT count(DISTINCT actor) FROM dated w
+           WHERE w.domain IS NOT DISTINCT FROM d.domain AND d.answer_date - w.answer_date BETWEEN 0 AND 6) AS actors_7d
+FROM (SELECT domain, answer_date, count(*) AS attempts, count(DISTINCT actor) AS actors_day FROM dated GROUP BY ALL) d
+"""
+
+LEARNER_ACCURACIES_SQL = f"""
+SELECT domain, list(accuracy_pct) AS accuracies
+FROM ({AGG_DOMAIN_ACCURACY_SQL}) WHERE accuracy_pct IS NOT NULL GROUP BY ALL
+"""

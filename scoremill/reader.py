@@ -44,7 +44,7 @@ class Reader:
         spark, values = self.namespace.spark, {"viewer": self.viewer} | parameters
         words = set(NAME_PATTERN.findall(query.lower()))
         known = [*self.namespace.table_names(), *published_views(self.namespace)]
-        objects = self._objects([name for name in known if name.lower() in words])
+        objects = self._objects([name for name in known if name in words])
         if not objects:
             return spark.sql(query, args=values)
         bindings = ", ".join(f"{name} AS (SELECT * FROM {{object_{name}}})" for name in objects)

@@ -20,7 +20,7 @@ from scoremill.sources import csv_inspection
 from scoremill.sources.csv_inspection import SOURCE_FILE, CsvFile, column_names
 from scoremill.sources.csv_records import records_of_lines, records_of_whole_files
 
-# Only names, sizes and headers of files are ever collected or broadcast, and of at most this many at a time.
+# Beyond the listing that any scan needs, only sizes and headers are collected, and of at most this many files at once.
 MAX_FILES_PER_BATCH = 20_000
 # Files up to this size are inspected in one piece; larger ones line by line, by as many tasks as they have blocks.
 WHOLE_FILE_BYTES = 32 * 2**20
@@ -59,7 +59,7 @@ def _as_files(findings: DataFrame) -> dict[str, CsvFile]:
 
 
 class CsvFolder:
-    """The comma-separated UTF-8 files under a path or glob.
+    """The comma-separated UTF-8 files under one or several paths.
 
     Quoted cells may hold commas, line breaks and doubled quotes; a backslash is ordinary. Lines end in LF or CRLF, and
     empty lines are skipped. Files must be uncompressed, and put in place whole rather than written while they are read.
@@ -68,7 +68,7 @@ class CsvFolder:
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        path: str | list[str],
         whole_file_bytes: int = WHOLE_FILE_BYTES,
         one_task_bytes: int = ONE_TASK_BYTES,
     ):

@@ -9,6 +9,7 @@ file that needs a wider type changes one note instead of the stored history.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -27,6 +28,8 @@ from scoremill.sources.csv_folder import MAX_FILES_PER_BATCH, CsvFolder
 from scoremill.sources.csv_inspection import SOURCE_FILE, CsvFile, column_names
 from scoremill.sources.tables import TYPES_NOTE, Commit, Snapshot, Table
 
+log = logging.getLogger(__name__)
+
 LEDGER = "loaded_files"
 LEDGER_SCHEMA = "path string, size bigint, modified_ms bigint, digest bigint, columns array<string>, version bigint"
 FITTING_TYPES_NOTE = "fitting_types"
@@ -121,6 +124,7 @@ class CsvLoader:
         if self.infer_types:
             _note_types(commit.notes, written)
         self.record_files(commit, files)
+        log.info("wrote %d records of %d files for %s", parsed.get["records"], len(files), self.table.path)
         return parsed.get["records"]
 
     def record_files(self, commit: Commit, files: Sequence[CsvFile]) -> None:

@@ -14,12 +14,13 @@ from scoremill.sources.tables import Table
 
 DEFAULT_CATALOG = "learn_prod"
 DEFAULT_SCHEMA = "study"
-NAME_PATTERN = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+# One spelling per object, so that no name can reach a folder without meeting the rules that are filed under it.
+NAME_PATTERN = re.compile(r"[a-z][a-z0-9_]*")
 
 
 def _checked(name: str) -> str:
     if not NAME_PATTERN.fullmatch(name):
-        raise ValueError(f"{name!r} is not a valid name: use a letter followed by letters, digits or underscores")
+        raise ValueError(f"{name!r} is not a valid name: use a-z, followed by a-z, digits or underscores")
     return name
 
 

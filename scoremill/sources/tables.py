@@ -206,10 +206,9 @@ class Table:
         """The rows as they are now."""
         return self.snapshot().read()
 
-    def read_stream(self, **options: Any) -> DataFrame:
+    def read_stream(self) -> DataFrame:
         """All rows ever appended, as a stream under the declared schema. Rewrites of the table are not sent again."""
-        reader = self.spark.readStream.schema(self.snapshot().schema()).options(**options)
-        return reader.parquet(f"{self.path}/{ALL_APPENDED_ROWS}")
+        return self.spark.readStream.schema(self.snapshot().schema()).parquet(f"{self.path}/{ALL_APPENDED_ROWS}")
 
     @contextmanager
     def commit(self, base: Snapshot | None = None) -> Iterator[Commit]:

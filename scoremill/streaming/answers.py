@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation
@@ -19,6 +20,8 @@ from scoremill.sources.namespace import Namespace
 from scoremill.sources.tables import Commit, Table
 from scoremill.streaming.sinks import drain
 
+log = logging.getLogger(__name__)
+
 GATED_ANSWERS = "gated_app_attempts"
 DISTINCT_ANSWERS = "distinct_app_attempts"
 RULE_COUNTS = "rule_counts"
@@ -48,13 +51,14 @@ def gate_answers(namespace: Namespace, rules: Mapping[str, str] = ANSWER_RULES)
     """
 
     def append(commit: Commit, batch: DataFrame) -> None:
-        judged = Observation()
+        outcomes = Observation()
         counts = [
             F.array(F.count_if(verdict), F.count_if(~verdict)).alias(name) for name, verdict in verdicts(rules).items()
         ]
-        commit.append(passing(batch.observe(judged, *counts), rules))
-        rows = [(commit.version, name, passed, failed) for name, (passed, failed) in judged.get.items()]
+        commit.append(passing(batch.observe(outcomes, *counts), rules))
+        rows = [(commit.version, name, passed, failed) for name, (passed, failed) in outcomes.get.items()]
         commit.append(small_frame(namespace.spark, rows, RULE_COUNTS_SCHEMA).coalesce(1), RULE_COUNTS)
+        log.info("new answers that passed and failed each rule: %s", outcomes.get)
 
     drain(answer_table(namespace).read_stream(), gated_table(namespace), append)
 

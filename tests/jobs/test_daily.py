@@ -54,7 +54,7 @@ def test_a_repair_resumes_at_the_failed_task(namespace, csv_folder):
 def test_a_missing_feed_stops_the_run(namespace, tmp_path):
     with pytest.raises(LookupError, match="no run to repair"):
         daily.repair_run(namespace)
-    with pytest.raises(daily.TaskFailedError, match="bronze"):
+    with pytest.raises(daily.TaskFailedError, match="bronze.*users.csv"):
         daily.run_daily(namespace, daily.RunSettings(write_files(tmp_path / "nothing", {}), STEWARD))
 
 

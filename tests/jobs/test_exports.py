@@ -4,6 +4,7 @@ import pytest
 
 from scoremill.jobs import exports
 from scoremill.jobs.bronze import load_bronze
+from scoremill.jobs.silver import build_silver, read_bronze
 from tests.awkward import write_files
 from tests.rows import bag
 
@@ -37,8 +38,12 @@ def test_the_inferred_table_is_empty_and_fits_all_files(namespace):
     assert [name for name, kind in inferred.dtypes if kind != "string"] == ["question_id"]
 
 
-def test_exports_compete_with_the_history_for_each_attempt(namespace, csv_folder):
+def test_exports_compete_with_the_history_for_each_attempt_in_every_rebuild(namespace, csv_folder):
     load_bronze(namespace, csv_folder)
     exports.mix_in_exports(namespace)
     changed = namespace.read("agg_domain_accuracy").where("user_id = 3 OR (user_id = 1 AND domain = 'law')")
     assert bag(changed) == bag([(1, "law", 1, 1, 100.0), (3, "optics", 1, None, None)])
+
+    mixed = bag(namespace.read("silver_attempts"))
+    build_silver(namespace, read_bronze(namespace))
+    assert bag(namespace.read("silver_attempts")) == mixed

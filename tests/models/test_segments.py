@@ -1,19 +1,14 @@
 import numpy as np
 
 from scoremill.models.segments import segment_learners
-from scoremill.queries.layers_sql import FACT_ATTEMPT_SQL
 from scoremill.queries.models import learner_segments
+from scoremill.queries.models_sql import LEARNER_STRENGTHS_SQL
 from tests.definitions import evaluate
 from tests.rows import bag
 
-STRENGTHS = f"""
-SELECT user_id, domain, count(*) AS attempts, (count(*) FILTER (is_correct) + 1) / (count(*) + 2) AS strength
-FROM ({FACT_ATTEMPT_SQL}) WHERE domain IS NOT NULL AND is_correct IS NOT NULL GROUP BY ALL
-"""
-
 
 def test_segments_are_tight_and_learners_are_in_their_nearest(spark, sample_dir):
-    strengths = evaluate(STRENGTHS, sample_dir).to_pandas()
+    strengths = evaluate(LEARNER_STRENGTHS_SQL, sample_dir).to_pandas()
     profiles = strengths.pivot(index="user_id", columns="domain", values="strength").fillna(0.5)
     learners = learner_segments(spark, sample_dir).toArrow().to_pandas().set_index("user_id").sort_index()
     assert learners["attempts"].equals(strengths.groupby("user_id")["attempts"].sum())

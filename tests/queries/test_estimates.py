@@ -1,31 +1,14 @@
 """Estimates stay close to the exact figures, which DuckDB counts."""
 
 from scoremill.queries import reports
-from scoremill.queries.layers_sql import AGG_DOMAIN_ACCURACY_SQL, ALL_ATTEMPTS_SQL
-from tests.definitions import assert_matches_definition, evaluate
+from scoremill.queries.reports_sql import EXACT_ACTIVE_ACTORS_SQL, LEARNER_ACCURACIES_SQL
+from tests.definitions import evaluate
 from tests.rows import records
 
-ACTIVE_ACTORS = f"""
-WITH dated AS (
-    SELECT domain, answered_at::DATE AS answer_date, (source, actor) AS actor
-    FROM ({ALL_ATTEMPTS_SQL}) WHERE answered_at IS NOT NULL
-)
-SELECT *, (SELECT count(DISTINCT actor) FROM dated w
-           WHERE w.domain IS NOT DISTINCT FROM d.domain AND d.answer_date - w.answer_date BETWEEN 0 AND 6) AS actors_7d
-FROM (SELECT domain, answer_date, count(*) AS attempts, count(DISTINCT actor) AS actors_day FROM dated GROUP BY ALL) d
-"""
-ACCURACIES = f"""
-SELECT domain, list(accuracy_pct) AS accuracies FROM ({AGG_DOMAIN_ACCURACY_SQL}) WHERE accuracy_pct NOTNULL GROUP BY ALL
-"""
-HEAVY_KEYS = """
-SELECT key_column, key_id, count(*) AS rows_estimate
-FROM (UNPIVOT raw_attempts ON user_id, question_id INTO NAME key_column VALUE key_id)
-GROUP BY ALL HAVING 100 * rows_estimate >= (SELECT count(*) FROM raw_attempts)
-"""
-
 
 def test_active_actors(spark, data_dir):
-    exact = {(day["domain"], day["answer_date"]): day for day in evaluate(ACTIVE_ACTORS, data_dir).to_pylist()}
+    days = evaluate(EXACT_ACTIVE_ACTORS_SQL, data_dir).to_pylist()
+    exact = {(day["domain"], day["answer_date"]): day for day in days}
     for estimate in records(reports.approx_active_actors(spark, data_dir)):
         day = exact.pop((estimate["domain"], estimate["answer_date"]))
         assert estimate["attempts"] == day["attempts"]
@@ -35,7 +18,7 @@ def test_active_actors(spark, data_dir):
 
 
 def test_accuracy_percentiles(spark, data_dir):
-    exact = {row["domain"]: row["accuracies"] for row in evaluate(ACCURACIES, data_dir).to_pylist()}
+    exact = {row["domain"]: row["accuracies"] for row in evaluate(LEARNER_ACCURACIES_SQL, data_dir).to_pylist()}
     for estimate in records(reports.approx_accuracy_percentiles(spark, data_dir)):
         accuracies = exact.pop(estimate["domain"])
         assert estimate["learners"] == len(accuracies)
@@ -45,7 +28,3 @@ def test_accuracy_percentiles(spark, data_dir):
             assert sum(other < value for other in accuracies) <= rank + slack
             assert sum(other <= value for other in accuracies) >= rank - slack
     assert not exact
-
-
-def test_heavy_keys(spark, data_dir):
-    assert_matches_definition(reports.approx_heavy_keys(spark, data_dir), HEAVY_KEYS, data_dir)

@@ -86,8 +86,8 @@ def test_a_namespace_lists_only_tables_that_were_committed(spark, namespace):
     assert namespace.table_names() == ["kept"]
 
 
-@pytest.mark.parametrize("name", ["", "..", "a/b", "_views", "a b"])
-def test_names_cannot_leave_their_folder(spark, namespace, name):
+@pytest.mark.parametrize("name", ["", "..", "a/b", "_views", "a b", "DIM_USER"])
+def test_a_name_can_mean_only_its_own_folder(spark, namespace, name):
     with pytest.raises(ValueError, match="not a valid name"):
         namespace.table(name)
     with pytest.raises(ValueError, match="not a valid name"):

@@ -11,7 +11,7 @@ from scoremill.operators.quality import passing
 from scoremill.operators.tallies import tally, with_accuracy
 from scoremill.plans import accuracy, gold, grading
 from scoremill.queries.inputs import Inputs
-from scoremill.queries.policy_sql import SENSITIVE_READS_SQL
+from scoremill.queries.policy_sql import DAILY_SENSITIVE_READS_SQL
 from scoremill.streaming import answers, audit, metrics
 from tests.definitions import assert_matches_definition
 from tests.rows import bag
@@ -95,8 +95,4 @@ def test_the_loop_carries_each_submission_into_the_metric_once(stream, namespace
 def test_an_audit_event_counts_once_even_if_its_copy_comes_in_a_later_run(stream, namespace, inputs):
     apply_tag_assignments(namespace, inputs["tag_assignments"])
     stream(audit.count_sensitive_reads, audit.AUDIT_TABLE)
-    daily_reads = f"""
-        SELECT event_time::DATE AS event_date, email, full_name_arg, count(*) AS read_count
-        FROM ({SENSITIVE_READS_SQL}) GROUP BY ALL
-    """
-    assert_matches_definition(namespace.read(audit.SENSITIVE_READS), daily_reads, inputs.data_dir)
+    assert_matches_definition(namespace.read(audit.SENSITIVE_READS), DAILY_SENSITIVE_READS_SQL, inputs.data_dir)

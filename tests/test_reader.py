@@ -56,6 +56,15 @@ def test_tagging_a_column_of_any_table_masks_it(frame, namespace, coach):
     assert bag(coach.read("contacts")) == bag([(1, "***@x.test", "**-1234")])
 
 
+def test_setting_a_tag_again_writes_only_if_its_value_changes(namespace, coach):
+    version = governance.tag_registry(namespace).snapshot().version
+    governance.set_tags(namespace, governance.USER_DIMENSION_TAGS)
+    assert governance.tag_registry(namespace).snapshot().version == version
+    withdrawn = governance.Tag("dim_user", None, governance.CERTIFICATION_TAG, "withdrawn")
+    governance.set_tags(namespace, [withdrawn])
+    assert values(coach.sql("SELECT tag_value FROM tag_registry WHERE tag_level = 'table'")) == ["withdrawn"]
+
+
 def test_a_tag_without_a_mask_cannot_be_put_in_force(namespace):
     with pytest.raises(ValueError, match="owner"):
         governance.protect(namespace, governance.Protections(masked_tags=["owner"]))
