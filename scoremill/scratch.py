@@ -4,11 +4,25 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from scoremill.session import temporary_setting
+from scoremill.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For rows of megabytes. A reader holds a whole row group in memory, so the writer must notice early that one is full.
+BULKY_ROW_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,16 +37,22 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/scoremill/{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/scoremill/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_measured(rows: DataFrame, folder: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def write_measured(
+    rows: DataFrame, folder: str, options: Mapping[str, str] | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Write ``rows`` to a new folder; return them as read back, and aggregates taken during that same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    (rows.observe(observation, *named) if named else rows).write.parquet(folder)
+    (rows.observe(observation, *named) if named else rows).write.options(**options or {}).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get if named else {}
 
 
@@ -44,3 +64,34 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows``. Spark then also knows their true size when it chooses how to join them."""
     return materialize_measured(rows)[0]
+
+
+class Steps:
+    """The stored steps of one computation, as handed out by :func:`temporary_steps`."""
+
+    def __init__(self, folder: str):
+        self._folder = folder
+
+    def store(self, rows: DataFrame, *, bulky: bool = False) -> DataFrame:
+        """Like :func:`materialize`. ``bulky`` suits rows that hold long arrays or binaries."""
+        return self.store_measured(rows, bulky=bulky)[0]
+
+    def store_measured(
+        self, rows: DataFrame, /, *, bulky: bool = False, **measures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :func:`materialize_measured`."""
+        options = BULKY_ROW_OPTIONS if bulky else None
+        return write_measured(rows, f"{self._folder}/{uuid.uuid4().hex}", options, **measures)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Steps]:
+    """Store steps that are removed when the block ends; whatever must outlast it goes through :func:`materialize`.
+
+    Inside the block Spark drops the shuffle files of a step as soon as the step is stored.
+    """
+    with (
+        temporary_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"),
+        Folder(spark, _application_folder(spark)).temporary_subfolder() as folder,
+    ):
+        yield Steps(folder)

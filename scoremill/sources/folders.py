@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,9 +41,23 @@ class Folder:
             return stream.readAllBytes().decode()
 
     def write_text(self, name: str, text: str) -> None:
+        """Write a small text file that does not exist yet."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small file that does not exist yet."""
         with closing(self._files.create(self._at(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder under a fresh name, and remove that one when the block ends."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._at(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._at(name), True)
 
     def rename_if_free(self, subfolder: str, new_name: str) -> bool:
         """Rename a subfolder, or answer false if somebody else has taken the new name."""
