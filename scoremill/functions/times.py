@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
+SECONDS_PER_DAY = 86_400
+
 
 def utc_date(instant: Column) -> Column:
     """The UTC date on which an instant falls."""
@@ -16,3 +18,8 @@ def utc_date(instant: Column) -> Column:
 def utc_instant(text: Column) -> Column:
     """Read a date and time that names no zone as UTC; null if there is no such moment."""
     return F.concat(text, F.lit("Z")).try_cast("timestamp")
+
+
+def utc_day_number(instant: Column) -> Column:
+    """The days from the start of 1970 to the UTC day of an instant."""
+    return F.unix_date(utc_date(instant)).cast("bigint")

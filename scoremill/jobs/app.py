@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from scoremill import schemas
 from scoremill.frames import as_struct
 from scoremill.functions.casts import conform
-from scoremill.functions.identity import new_session_id
 from scoremill.jobs.bronze import feed_files
 from scoremill.jobs.maintenance import row_counts
 from scoremill.operators.joins import narrowed_to, without_keys
-from scoremill.plans.grading import ANSWER_KEY, draw_questions, graded_answers
+from scoremill.plans.grading import ANSWER_KEY, graded_answers
 from scoremill.sources.csv_loader import read_all
 from scoremill.sources.namespace import Namespace
-from scoremill.sources.tables import Commit, Table
+from scoremill.sources.tables import LOOKUP_NOTE, Commit, Table
 
 QUESTION_TABLE = "questions_app"
 SUBMISSION_TABLE = "app_submissions"
@@ -29,7 +28,7 @@ def submission_table(namespace: Namespace) -> Table:
 
 def answer_table(namespace: Namespace) -> Table:
     """The append-only table of saved answers, created empty if it is absent."""
-    return namespace.table(ANSWER_TABLE).create(schemas.APP_ATTEMPTS)
+    return namespace.table(ANSWER_TABLE).create(schemas.APP_ATTEMPTS, **{LOOKUP_NOTE: "session_id"})
 
 
 def load_app_tables(namespace: Namespace, csv_folder: str) -> DataFrame:
@@ -40,22 +39,20 @@ def load_app_tables(namespace: Namespace, csv_folder: str) -> DataFrame:
     return row_counts(namespace, [QUESTION_TABLE, ANSWER_TABLE])
 
 
-def open_sessions(namespace: Namespace, learners: DataFrame, occasion: str) -> DataFrame:
-    """Give every ``principal`` a session for an occasion, such as a day of practice, and draw its questions."""
-    sessions = learners.select("principal").dropna().distinct()
-    sessions = sessions.withColumn("session_id", new_session_id(F.col("principal"), occasion))
-    return sessions.join(draw_questions(sessions, namespace.read(QUESTION_TABLE)), "session_id")
-
-
 def submit(namespace: Namespace, choices: DataFrame) -> None:
     """Hand in choices for the streaming job to grade. Those that bring no time are stamped with the present one."""
     stamped = choices.withColumn("submitted_at", F.coalesce("submitted_at", F.current_timestamp()))
-    submission_table(namespace).append(stamped)
+    append_submissions(namespace, stamped)
+
+
+def append_submissions(namespace: Namespace, submissions: DataFrame) -> None:
+    """Store submissions as they are. Rival choices share a file, so no micro-batch sees a later one of them first."""
+    submission_table(namespace).append(submissions.repartition(*ANSWER_KEY))
 
 
 def append_new_answers(commit: Commit, submissions: DataFrame, bank: DataFrame) -> None:
     """Add to a commit on the answer table the graded answers whose session and question it does not hold yet."""
-    saved = narrowed_to(commit.base.read(), submissions, ANSWER_KEY)
+    saved = narrowed_to(commit.base.read(), submissions, "session_id")
     commit.append(without_keys(graded_answers(submissions, bank), saved, ANSWER_KEY))
 
 

@@ -7,17 +7,17 @@ from datetime import date
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.functions.casts import conform
 from scoremill.functions.ratios import percentage
-from scoremill.operators.joins import narrowed_to, within_range_of
 from scoremill.operators.keyed import beside_stored, new_or_preceding
 from scoremill.operators.tallies import COUNTS, roll_up, single_tallies, tally, weighted
 from scoremill.plans.gold import with_domain
 from scoremill.plans.silver import ATTEMPT_PRECEDENCE, ATTEMPT_TYPES, clean_attempts
 from scoremill.sources.namespace import Namespace
+from scoremill.sources.tables import Snapshot
 
 # What an attempt contributes to the aggregate. A row that replaces another keeps the old values, to take them back.
 COUNTED_COLUMNS = ("user_id", "question_id", "is_correct")
@@ -27,6 +27,10 @@ MERGED_ATTEMPTS = (
 )
 GROUP = ("user_id", "domain")
 VERSIONS_NOTE = "versions_at_last_update"
+# Both tables are partitioned into ranges of two to the power of so many ids. Attempt ids grow with time, so a delivery
+# touches the newest ranges, and a late row one more.
+ATTEMPT_RANGE_BITS = 23
+USER_RANGE_BITS = 18
 
 
 class _Versions(NamedTuple):
@@ -35,6 +39,14 @@ class _Versions(NamedTuple):
     aggregate: int | None = None
 
 
+def _attempt_range() -> Column:
+    return F.shiftright("attempt_id", ATTEMPT_RANGE_BITS)
+
+
+def _user_range() -> Column:
+    return F.shiftright("user_id", USER_RANGE_BITS)
+
+
 def deliveries(attempts: DataFrame, cut_offs: Sequence[date]) -> Iterator[tuple[int, DataFrame]]:
     """Split a backlog at the given days into consecutive batches, numbered from 1, that together hold every row."""
     day = F.col("delivered_on")
@@ -47,22 +59,22 @@ def merge_attempts(namespace: Namespace, delivery: DataFrame, batch_no: int) ->
     """Insert new attempts, and replace a stored one where the delivery has a copy that takes precedence over it."""
     with namespace.table("silver_attempts").create(MERGED_ATTEMPTS).commit() as commit:
         ids = conform(delivery, {"attempt_id": ATTEMPT_TYPES["attempt_id"]})
-        nearby = narrowed_to(within_range_of(commit.base.read(), ids, "attempt_id"), ids, ["attempt_id"])
+        nearby = commit.base.partitions_of(ids.dropna(), _attempt_range())
         candidates = beside_stored(clean_attempts(delivery), nearby, ["attempt_id"])
         winners = candidates.where(new_or_preceding(ATTEMPT_PRECEDENCE))
         replaced = F.when(F.isnotnull("stored"), F.struct(*[f"stored.{name}" for name in COUNTED_COLUMNS]))
         changes = winners.select(*ATTEMPT_TYPES, F.lit(batch_no).alias("batch_no"), replaced.alias("replaced"))
-        commit.upsert(changes, ["attempt_id"])
+        commit.upsert(changes, ["attempt_id"], _attempt_range())
 
 
-def _changed_groups(merged: DataFrame, questions: DataFrame, stored: DataFrame) -> DataFrame:
+def _changed_groups(merged: DataFrame, questions: DataFrame, aggregate: Snapshot) -> DataFrame:
     """The groups that merged attempts touch: their stored tallies, plus those attempts, minus the ones replaced."""
     added = merged.select(*COUNTED_COLUMNS, F.lit(1).alias("sign"))
     taken_back = merged.where(F.col("replaced.user_id").isNotNull()).select("replaced.*", F.lit(-1).alias("sign"))
     signed = added.unionByName(taken_back)
     change = roll_up(weighted(single_tallies(with_domain(signed, questions), [*GROUP, "sign"]), "sign"), GROUP)
     sums = [(F.zeroifnull(name) + F.zeroifnull(f"stored.{name}")).alias(name) for name in COUNTS]
-    groups = beside_stored(change, narrowed_to(stored, signed, ["user_id"]), GROUP).select(*GROUP, *sums)
+    groups = beside_stored(change, aggregate.partitions_of(signed, _user_range()), GROUP).select(*GROUP, *sums)
     return groups.withColumn("correct", F.when(F.col("graded") > 0, F.col("correct")))
 
 
@@ -82,8 +94,9 @@ def update_aggregate(namespace: Namespace) -> None:
     accuracy = {"accuracy_pct": percentage(F.col("correct"), F.col("attempts"))}
     with aggregate.table.commit(aggregate) as commit:
         if others_unchanged and not attempts.replaced_since(last.attempts):
-            groups = _changed_groups(attempts.appended_since(last.attempts), questions.read(), aggregate.read())
-            commit.upsert(groups.withColumns(accuracy), GROUP, delete_where=F.col("attempts") == 0)
+            groups = _changed_groups(attempts.appended_since(last.attempts), questions.read(), aggregate)
         else:
-            commit.replace(tally(with_domain(attempts.read(), questions.read()), GROUP).withColumns(accuracy))
+            groups = tally(with_domain(attempts.read(), questions.read()), GROUP)
+            commit.clear()
+        commit.upsert(groups.withColumns(accuracy), GROUP, _user_range(), delete_where=F.col("attempts") == 0)
         commit.notes[VERSIONS_NOTE] = _Versions(attempts.version, questions.version, commit.version)

@@ -12,15 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.frames import empty_frame, small_frame
+from scoremill.operators.joins import input_bytes
 from scoremill.operators.layout import clustered
 from scoremill.sources.journal import ANY_VERSION
 from scoremill.sources.namespace import Namespace
-from scoremill.sources.tables import APPENDED, KEYS_NOTE, ROWS, Table
+from scoremill.sources.tables import APPENDED, PARTITION, ROWS, Table
 
 log = logging.getLogger(__name__)
 
 CLUSTERING_NOTE = "clustering_columns"
 ROWS_PER_FILE = 8_000_000
+INPUT_BYTES_PER_FILE = 128 * 2**20
 # Even a small table is cut into a few files, so that a selective read has something to skip.
 MIN_FILES = 4
 
@@ -37,7 +39,8 @@ class ReclusterReport:
 
 def replace_clustered(table: Table, rows: DataFrame, columns: Sequence[str]) -> None:
     """Replace a table with files that hold consecutive ranges of ``columns``."""
-    table.replace(clustered(rows, columns), **{CLUSTERING_NOTE: list(columns)})
+    files = max(MIN_FILES, math.ceil(input_bytes(rows) / INPUT_BYTES_PER_FILE))
+    table.replace(clustered(rows, columns, files), **{CLUSTERING_NOTE: list(columns)})
 
 
 def recluster(table: Table, columns: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> ReclusterReport:
@@ -49,8 +52,8 @@ def recluster(table: Table, columns: Sequence[str], rows_per_file: int = ROWS_PE
     with table.commit() as commit:
         rows = commit.base.stored()
         files = max(MIN_FILES, math.ceil(rows.count() / rows_per_file))
-        # Identical rows are told apart by where they lie. A keyed table has none.
-        place = None if KEYS_NOTE in commit.notes else F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        # Identical rows are told apart by where they lie.
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         commit.replace(clustered(rows, columns, files, tie_breaker=place))
         commit.notes[CLUSTERING_NOTE] = list(columns)
         for name in commit.base.parts.keys() - {ROWS}:
@@ -102,10 +105,13 @@ def inventory(namespace: Namespace) -> DataFrame:
 
 
 def superseded_folders(table: Table) -> list[str]:
-    """The folders of earlier rebuilds, which an operator may expire once no running query reads them.
+    """The folders of earlier rebuilds and rewritten partitions, which may be expired once no query reads them.
 
     Folders of appended rows are never listed, since a stream or an incremental job may not have seen them yet.
     """
-    written = table.journal.folder.matching(f"{ANY_VERSION}/[a-z]*")
-    in_use = {folder for part in table.snapshot().parts.values() for folder in part["folders"]}
-    return [f"{table.path}/{folder}" for folder in written if folder not in in_use and not folder.endswith(APPENDED)]
+    partitions = table.journal.folder.matching(f"{ANY_VERSION}/{ROWS}/{PARTITION}=*")
+    written = sorted([*table.journal.folder.matching(f"{ANY_VERSION}/[a-z]*"), *partitions])
+    snapshot = table.snapshot()
+    needed = {folder for part in snapshot.parts for folder in snapshot.folders(part)}
+    needed |= {folder.rpartition("/")[0] for folder in (*partitions, *needed)}
+    return [f"{table.path}/{folder}" for folder in written if folder not in needed and not folder.endswith(APPENDED)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,11 @@ from pyspark.sql import functions as F
 
 # A table of at most this estimated size is cheaper to join whole than to narrow first.
 SMALL_TABLE_BYTES = 32 * 2**20
-MAX_BROADCAST_KEYS = 500_000
+# Up to this many keys of an increment are collected and handed to the scan.
+MAX_LISTED_KEYS = 2000
+# A Bloom filter has at most this many rows of 64 bits, which bounds its broadcast whatever the number of keys.
+FILTER_CELLS = 2**21
+_SHUFFLING_STEP = re.compile(r"^[ :+-]*(Aggregate|Deduplicate|Distinct|Join|Repartition\w*|Window) ", re.MULTILINE)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -18,9 +23,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Spark broadcasts the lookup when it finds it small enough; otherwise adaptive execution splits the partitions of
     hot keys over many tasks. It can do so only if both sides are shuffled for the join itself, which a lookup that was
     just grouped by the same keys is not. Restating the keys hides that partitioning and keeps the join splittable.
+    A lookup that is only scanned keeps its keys, so that filters on them reach its files.
     """
-    restated = {key: F.greatest(key, key) for key in keys}
-    return rows.join(lookup.withColumns(restated), list(keys), how)
+    if _SHUFFLING_STEP.search(lookup._jdf.queryExecution().analyzed().toString()):
+        lookup = lookup.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.join(lookup, list(keys), how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,28 +42,32 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def narrowed_to(stored: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least those stored rows whose key occurs in the increment, to be joined with it afterwards.
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a plan reads. Unlike the estimate of its result, this does not multiply at a join."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
 
-    An increment that is counted to be small is broadcast and filters a large table during the scan, which spares
-    shuffling all of history on every run. Any other leaves the table as it is, and the join that follows does the work.
-    """
-    wanted = increment.select(*keys)
-    worth_counting = estimated_bytes(stored) > SMALL_TABLE_BYTES >= estimated_bytes(wanted)
-    if worth_counting and wanted.count() <= MAX_BROADCAST_KEYS:
-        return join_null_safe(stored, F.broadcast(wanted.distinct()), keys, "left_semi")
-    return stored
+
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key occurs in ``wanted`` and few others, by a Bloom filter that is applied without a shuffle."""
+    cell = F.pmod(F.xxhash64(key), F.lit(FILTER_CELLS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (40, 46, 52)))
+    bloom = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
 
 
-def within_range_of(stored: DataFrame, increment: DataFrame, key: str) -> DataFrame:
-    """At least those stored rows whose key lies between the least and the greatest key of the increment.
+def narrowed_to(stored: DataFrame, increment: DataFrame, key: str) -> DataFrame:
+    """At least those stored rows whose non-null key occurs in the increment, so that history is never shuffled whole.
 
-    Where keys grow with time, Parquet's minima and maxima then skip old history, however large the increment is.
+    A short list of keys reaches the scan, where Parquet's dictionaries and Bloom filters skip whatever lacks them.
     """
     if estimated_bytes(stored) <= SMALL_TABLE_BYTES:
         return stored
-    least, greatest = increment.select(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    listed = [value for (value,) in increment.select(key).distinct().take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return stored.where(F.col(key).isin(listed))
+    return likely_among(stored, increment, key)
 
 
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,8 +25,17 @@ TUNING_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default encoding, this one has minima and maxima by which reads can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams keep a row for every key that they have seen. This store holds them on disk and saves only the changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For each changed setting of a session, its original value and then those of the blocks that have not ended.
+_changed: dict[tuple[int, str], list[str]] = {}
+_changing = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that is tuned for the jobs. That affects speed only: results are the same in any session."""
@@ -38,13 +48,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Change a setting that affects speed only, for the length of a block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Change a setting that affects speed only, for the length of a block. Blocks of several threads may overlap."""
+    with _changing:
+        values = _changed.setdefault((id(spark), key), [spark.conf.get(key)])
+        values.append(str(value))
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _changing:
+            del values[values.index(str(value), 1)]
+            spark.conf.set(key, values[-1])
+            if len(values) == 1:
+                del _changed[id(spark), key]
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Given many paths, Spark would start one task for each merely to look at it."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return temporary_setting(spark, setting, spark.sparkContext.defaultParallelism)
 
 
 def side_by_side[Item, Result](

@@ -41,12 +41,12 @@ class Folder:
             return stream.readAllBytes().decode()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a small text file that does not exist yet."""
+        """Write a small text file."""
         self.write_bytes(name, text.encode())
 
     def write_bytes(self, name: str, content: bytes) -> None:
-        """Write a small file that does not exist yet."""
-        with closing(self._files.create(self._at(name), False)) as stream:
+        """Write a small file."""
+        with closing(self._files.create(self._at(name))) as stream:
             stream.write(content)
 
     @contextmanager

@@ -1,13 +1,15 @@
 """Numbered entries in a shared folder: how tables, rules and run records change all at once or not at all.
 
 An entry is prepared in a hidden draft folder and published by renaming that folder to the next number. This needs what
-Structured Streaming checkpoints need too, a file system that renames atomically. Nothing is overwritten or deleted.
+Structured Streaming checkpoints need too, a file system that renames atomically. Nothing published ever changes.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
+from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,11 +29,6 @@ def version_folder(version: int) -> str:
     return f"v{version:010d}"
 
 
-def version_number(folder: str) -> int:
-    """The version that a path inside a journal belongs to."""
-    return int(folder.partition("/")[0].removeprefix("v"))
-
-
 def new_draft() -> str:
     """The name of a folder in which to prepare an entry. Spark's readers skip names with a leading underscore."""
     return f"_draft-{uuid.uuid4().hex}"
@@ -45,10 +42,12 @@ class Journal:
 
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The newest version and its entry; version 0 and an empty entry before the first."""
-        newest = self.folder.last_matching(ANY_VERSION)
-        if newest is None:
-            return 0, {}
-        return version_number(newest), json.loads(self.folder.read_text(f"{newest}/{ENTRY_FILE}"))
+        # Versions have no gaps, so doubling and bisecting finds the newest without listing the others.
+        beyond = next(2**power for power in count() if not self.folder.exists(version_folder(2**power)))
+        known = beyond // 2
+        later = range(known + 1, beyond)
+        version = known + bisect_left(later, True, key=lambda number: not self.folder.exists(version_folder(number)))
+        return version, json.loads(self.folder.read_text(f"{version_folder(version)}/{ENTRY_FILE}")) if version else {}
 
     def publish(self, version: int, entry: dict[str, Any], draft: str | None = None) -> None:
         """Make ``entry``, with whatever was written to the ``draft`` folder, the given version."""

@@ -10,7 +10,7 @@ the last micro-batch it has seen. Both change in the same commit as the rows, wh
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from typing import Any
 
@@ -20,35 +20,50 @@ from pyspark.sql.types import StructField, StructType
 
 from scoremill.frames import as_struct, empty_frame
 from scoremill.functions.casts import conform
-from scoremill.operators.dedup import keep_first
-from scoremill.operators.joins import estimated_bytes, join_null_safe
+from scoremill.operators.joins import join_null_safe
 from scoremill.scratch import write_measured
-from scoremill.sources.journal import (
-    ANY_VERSION,
-    ConcurrentChangeError,
-    Journal,
-    new_draft,
-    version_folder,
-    version_number,
-)
+from scoremill.session import few_listing_tasks
+from scoremill.sources.journal import ANY_VERSION, ConcurrentChangeError, Journal, new_draft, version_folder
 
 ROWS = "rows"
 APPENDED = "-appended"
 ALL_APPENDED_ROWS = f"{ANY_VERSION}/{ROWS}{APPENDED}"
-# Notes that change how the rows are read.
-KEYS_NOTE = "keys"
+# Notes that change how the rows are read or written.
 TYPES_NOTE = "column_types"
 REPLACED_NOTE = "replaced_in_version"
-# A keyed table folds its upserts into one folder once it has this many. The older rows are rewritten with them only
-# when the upserts have grown to this share of their size.
-MAX_UPSERT_FOLDERS = 16
-REWRITE_SHARE = 0.25
+LOOKUP_NOTE = "lookup_column"
+# Upserts keep a folder for each partition. Partition numbers wrap around, which bounds the journal's entries.
+PARTITION = "_partition"
+MAX_PARTITIONS = 2**14
+MAX_PUBLISH_TRIES = 100
+MAX_BYTES_PER_MICRO_BATCH = 16 * 2**30
 
 
 class MissingTableError(LookupError):
     """The table has not been created."""
 
 
+def _in_partitions(rows: DataFrame, number: Column) -> DataFrame:
+    return rows.withColumn(PARTITION, F.pmod(F.zeroifnull(number), F.lit(MAX_PARTITIONS)).cast("int"))
+
+
+def _partition_folder(number: int | str) -> str:
+    return f"{ROWS}/{PARTITION}={number}"
+
+
+def _expanded(runs: Sequence[list]) -> list[str]:
+    """An entry lists folders as runs of ``[first version, last version, name]``, so appends do not make it longer."""
+    return [f"{version_folder(version)}/{name}" for first, last, name in runs for version in range(first, last + 1)]
+
+
+def _split_runs(runs: Sequence[list], partitions: Collection[int]) -> tuple[list[list], list[list]]:
+    """The runs that may hold rows of some partitions, as rows that were not upserted always may, and the others."""
+    wanted, holding, others = set(map(_partition_folder, partitions)), [], []
+    for run in runs:
+        (holding if run[2] in wanted or PARTITION not in run[2] else others).append(run)
+    return holding, others
+
+
 class Snapshot:
     """A table as of one version. What is read from it stays the same whatever is committed later."""
 
@@ -64,29 +79,22 @@ class Snapshot:
         return conform(rows, dict(rows.dtypes) | self.notes[TYPES_NOTE]) if TYPES_NOTE in self.notes else rows
 
     def stored(self) -> DataFrame:
-        """The rows as they were written; in a keyed table, the newest row of each key."""
-        folders = self._part(ROWS)["folders"]
-        keys = self.notes.get(KEYS_NOTE)
-        if not keys:
-            return self.scan(folders)
-        rows = self.scan(folders[:1])
-        if len(folders) > 1:
-            later = self.scan(folders[1:])
-            newest = keep_first(later, keys, [F.desc("_version")]) if len(folders) > 2 else later
-            rows = join_null_safe(rows, later.select(*keys), keys, "left_anti").unionByName(newest)
-        return rows.where(~F.col("_deleted").eqNullSafe(True)).drop("_version", "_deleted")
+        """The rows as they were written."""
+        return self.scan(self.folders())
+
+    def partitions_of(self, rows: DataFrame, partition: Column) -> DataFrame:
+        """The stored rows that an upsert of ``rows`` would meet. No other partition is listed or opened."""
+        touched = [number for (number,) in _in_partitions(rows, partition).select(PARTITION).distinct().collect()]
+        return self.scan(_expanded(_split_runs(self._part(ROWS)["runs"], touched)[0]))
 
     def side_table(self, name: str, schema: str | StructType) -> DataFrame:
         """A side table, which is empty under ``schema`` until it is first written."""
-        if name not in self.parts:
-            return empty_frame(self.table.spark, schema)
-        return self.scan(self.parts[name]["folders"], name)
+        return self.scan(self.folders(name), name) if name in self.parts else empty_frame(self.table.spark, schema)
 
     def appended_since(self, version: int) -> DataFrame:
-        """The rows appended or upserted after ``version``, without reading any others."""
-        folders = self.table.journal.folder.matching(ALL_APPENDED_ROWS)
-        wanted = [folder for folder in folders if version < version_number(folder) <= self.version]
-        return self.scan(wanted).drop("_version", "_deleted")
+        """The rows appended or upserted after ``version``, without looking at any earlier one."""
+        later = _expanded([[version + 1, self.version, ROWS + APPENDED]])
+        return self.scan(list(filter(self.table.journal.folder.exists, later)))
 
     def replaced_since(self, version: int) -> bool:
         """Whether all rows were replaced after ``version``, so that the appended ones do not tell what has changed."""
@@ -96,12 +104,17 @@ class Snapshot:
         """The schema of the stored files."""
         return StructType.fromJson(self._part(part)["schema"])
 
+    def folders(self, part: str = ROWS) -> list[str]:
+        """The folders that hold the rows, or a side table."""
+        return _expanded(self._part(part)["runs"])
+
     def scan(self, folders: Sequence[str], part: str = ROWS) -> DataFrame:
         """The files in some of the table's folders."""
         spark, schema = self.table.spark, self.schema(part)
         if not folders:
             return empty_frame(spark, schema)
-        return spark.read.schema(schema).parquet(*[f"{self.table.path}/{folder}" for folder in folders])
+        with few_listing_tasks(spark):
+            return spark.read.schema(schema).parquet(*[f"{self.table.path}/{folder}" for folder in folders])
 
     def _part(self, name: str) -> dict[str, Any]:
         if name not in self.parts:
@@ -123,40 +136,62 @@ class Commit:
     """Writes that become visible together. ``base`` is the version that they build on."""
 
     def __init__(self, base: Snapshot):
+        self._draft = new_draft()
+        self._appended: dict[str, StructType] = {}
+        self.rebase(base)
+
+    def rebase(self, base: Snapshot) -> None:
+        """Build on another version. The rows appended so far stay as they were written; all else is given up."""
         self.base = base
         self.version = base.version + 1
         self.notes = copy.deepcopy(base.notes)
         self._parts = copy.deepcopy(base.parts)
-        self._draft = new_draft()
+        for part, schema in self._appended.items():
+            self._add_folder(schema, part, part + APPENDED)
 
     def declare(self, schema: str | StructType, part: str = ROWS) -> None:
         """Add the columns that the table or side table does not have yet."""
-        known = self._parts.setdefault(part, {"schema": StructType().jsonValue(), "folders": []})
+        known = self._parts.setdefault(part, {"schema": StructType().jsonValue(), "runs": []})
         known["schema"] = _widened(StructType.fromJson(known["schema"]), as_struct(schema)).jsonValue()
 
     def append(self, rows: DataFrame, part: str = ROWS) -> DataFrame:
         """Add rows. They are returned as written, for further use inside this commit."""
+        self._appended[part] = rows.schema
         return self._write(rows, part, part + APPENDED)
 
     def replace(self, rows: DataFrame, part: str = ROWS) -> DataFrame:
         """Replace all rows and the schema. They are returned as written, for further use inside this commit."""
+        self.clear(part)
+        return self._write(rows, part, part)
+
+    def clear(self, part: str = ROWS) -> None:
+        """Give up all rows and the schema, for this commit to write others."""
         self._parts.pop(part, None)
         if part == ROWS:
-            self.notes.pop(KEYS_NOTE, None)
             self.notes[REPLACED_NOTE] = self.version
-        return self._write(rows, part, part)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], delete_where: Column | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], partition: Column, delete_where: Column | None = None
+    ) -> None:
         """Insert or replace one row per key, null keys included, and delete the keys that meet ``delete_where``.
 
-        Only these rows are written; readers prefer them to older rows of the same key.
+        ``partition`` is a number such as a row's day or its range of ids, the same expression in every upsert. Only the
+        partitions of ``rows`` are read and written again, so a row that moves must also be deleted where it was. After
+        a rebuild, the first upsert divides the whole table. Columns named with a leading underscore are not stored.
         """
-        if self.notes.setdefault(KEYS_NOTE, list(keys)) != list(keys):
-            raise ValueError(f"the table is keyed by {self.notes[KEYS_NOTE]}, not by {list(keys)}")
-        if len(self._parts.get(ROWS, {}).get("folders", [])) >= MAX_UPSERT_FOLDERS:
-            self._fold_upserts(keys)
-        deleted = F.lit(False) if delete_where is None else delete_where
-        self.append(rows.withColumns({"_version": F.lit(self.version).cast("bigint"), "_deleted": deleted}))
+        flagged = rows.withColumn("_deleted", F.lit(False) if delete_where is None else delete_where.eqNullSafe(True))
+        changes, found = write_measured(
+            _in_partitions(flagged, partition), self._drafted(ROWS + APPENDED), touched=F.collect_set(PARTITION)
+        )
+        columns = [name for name in rows.columns if not name.startswith("_")]
+        self.declare(rows.select(columns).schema)
+        outdated, self._parts[ROWS]["runs"] = _split_runs(self._parts[ROWS]["runs"], found["touched"])
+        stored = self.outcome().scan(_expanded(outdated))
+        kept = join_null_safe(_in_partitions(stored, partition), changes.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(changes.where("NOT _deleted").select(*columns, PARTITION), allowMissingColumns=True)
+        merged.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(self._drafted(ROWS))
+        for folder in self.base.table.journal.folder.matching(f"{self._draft}/{_partition_folder('*')}"):
+            self._parts[ROWS]["runs"].append([self.version, self.version, folder.partition("/")[2]])
 
     def publish(self) -> None:
         """Make everything visible at once, unless another writer has changed the table since ``base``."""
@@ -166,24 +201,25 @@ class Commit:
         """The table as this commit has left it."""
         return Snapshot(self.base.table, self.version, self._entry())
 
-    def _fold_upserts(self, keys: Sequence[str]) -> None:
-        first, *later = self._parts[ROWS]["folders"]
-        upserts = self.base.scan(later)
-        if estimated_bytes(upserts) < REWRITE_SHARE * estimated_bytes(self.base.scan([first])):
-            self._parts[ROWS]["folders"] = [first]
-            self._write(keep_first(upserts, keys, [F.desc("_version")]), ROWS, ROWS)
-        else:
-            self._parts[ROWS]["folders"] = []
-            self._write(self.base.stored(), ROWS, ROWS)
-
     def _entry(self) -> dict[str, Any]:
         return {"parts": self._parts, "notes": self.notes}
 
+    def _drafted(self, folder: str) -> str:
+        return f"{self.base.table.path}/{self._draft}/{folder}"
+
+    def _add_folder(self, schema: StructType, part: str, folder: str) -> None:
+        self.declare(schema, part)
+        runs = self._parts[part]["runs"]
+        if runs and runs[-1][1:] == [self.version - 1, folder]:
+            runs[-1][1] = self.version
+        else:
+            runs.append([self.version, self.version, folder])
+
     def _write(self, rows: DataFrame, part: str, folder: str) -> DataFrame:
-        self.declare(rows.schema, part)
-        written, _ = write_measured(rows, f"{self.base.table.path}/{self._draft}/{folder}")
-        self._parts[part]["folders"].append(f"{version_folder(self.version)}/{folder}")
-        return written
+        self._add_folder(rows.schema, part, folder)
+        lookup = self.notes.get(LOOKUP_NOTE)
+        options = {f"parquet.bloom.filter.enabled#{lookup}": "true"} if lookup else None
+        return write_measured(rows, self._drafted(folder), options)[0]
 
 
 class Table:
@@ -207,8 +243,9 @@ class Table:
         return self.snapshot().read()
 
     def read_stream(self) -> DataFrame:
-        """All rows ever appended, as a stream under the declared schema. Rewrites of the table are not sent again."""
-        return self.spark.readStream.schema(self.snapshot().schema()).parquet(f"{self.path}/{ALL_APPENDED_ROWS}")
+        """All rows ever appended, as a stream in bounded micro-batches. Rewrites of the table are not sent again."""
+        source = self.spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_MICRO_BATCH)
+        return source.schema(self.snapshot().schema()).parquet(f"{self.path}/{ALL_APPENDED_ROWS}")
 
     @contextmanager
     def commit(self, base: Snapshot | None = None) -> Iterator[Commit]:
@@ -217,21 +254,25 @@ class Table:
         yield commit
         commit.publish()
 
-    def create(self, schema: str | StructType) -> Table:
+    def create(self, schema: str | StructType, **notes: Any) -> Table:
         """Create the table without rows if it is absent; leave an existing table as it is."""
         base = self.snapshot()
         if not base.version:
             with suppress(ConcurrentChangeError), self.commit(base) as commit:
                 commit.declare(schema)
+                commit.notes.update(notes)
         return self
 
     def append(self, rows: DataFrame) -> Snapshot:
-        """Add rows, and any columns that are new. An append that loses to another writer is simply made again."""
-        while True:
+        """Add rows, and any columns that are new. If another writer comes first, the same files follow its change."""
+        commit = Commit(self.snapshot())
+        commit.append(rows)
+        for _ in range(MAX_PUBLISH_TRIES):
             with suppress(ConcurrentChangeError):
-                with self.commit() as commit:
-                    commit.append(rows)
+                commit.publish()
                 return commit.outcome()
+            commit.rebase(self.snapshot())
+        raise ConcurrentChangeError(f"other writers kept changing {self.path}")
 
     def replace(self, rows: DataFrame, **notes: Any) -> Snapshot:
         """Replace the whole table. The new rows may be computed from the old ones."""

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 
 from scoremill import schemas
 from scoremill.frames import small_frame
+from scoremill.functions.times import SECONDS_PER_DAY, utc_day_number
 from scoremill.jobs.app import QUESTION_TABLE, answer_table, append_new_answers, submission_table
-from scoremill.operators.dedup import keep_first
-from scoremill.operators.joins import narrowed_to
-from scoremill.operators.keyed import beside_stored, new_or_preceding
 from scoremill.operators.quality import ALL_RULES, ANSWER_RULES, passing, verdicts
 from scoremill.plans.grading import ANSWER_KEY
 from scoremill.sources.namespace import Namespace
@@ -74,14 +72,19 @@ def rule_totals(namespace: Namespace, rules: Mapping[str, str] = ANSWER_RULES) -
 def deduplicate_answers(namespace: Namespace) -> None:
     """Keep the earliest valid answer of each session and question, since a repeated save uses fresh attempt ids.
 
-    A copy may arrive at any later time and may even be the earlier one, so no watermark could bound a state store.
-    The table itself is the state: each micro-batch is compared with it and writes only the rows that win.
+    A copy may arrive at any later time and may even be the earlier one, so the stream's state has no watermark. It
+    holds each answer's best copy and the days of all its copies. The table is partitioned by day, and a micro-batch
+    rewrites only the days on which its answers are or were.
     """
+    day = utc_day_number(F.col("answered_at"))
+    copies = passing(answer_table(namespace).read_stream())
+    best = F.min(F.struct(*ANSWER_PRECEDENCE, F.struct("*").alias("answer")))["answer"]
+    answers = copies.groupBy(*ANSWER_KEY).agg(best.alias("answer"), F.collect_set(day).alias("days"))
 
     def upsert(commit: Commit, batch: DataFrame) -> None:
-        stored = narrowed_to(commit.base.read(), batch, ANSWER_KEY)
-        candidates = beside_stored(keep_first(batch, ANSWER_KEY, ANSWER_PRECEDENCE), stored, ANSWER_KEY)
-        commit.upsert(candidates.where(new_or_preceding(ANSWER_PRECEDENCE)).drop("stored"), ANSWER_KEY)
+        rows = batch.select("answer.*", F.explode("days").alias("_day")).withColumn("_outdated", F.col("_day") != day)
+        on_its_day = F.when(F.col("_outdated"), F.timestamp_seconds(F.col("_day") * SECONDS_PER_DAY))
+        placed = rows.withColumn("answered_at", on_its_day.otherwise(F.col("answered_at")))
+        commit.upsert(placed, ANSWER_KEY, day, delete_where=F.col("_outdated"))
 
-    target = namespace.table(DISTINCT_ANSWERS).create(schemas.APP_ATTEMPTS)
-    drain(passing(answer_table(namespace).read_stream()), target, upsert)
+    drain(answers, namespace.table(DISTINCT_ANSWERS).create(schemas.APP_ATTEMPTS), upsert, "update")

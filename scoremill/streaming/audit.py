@@ -2,42 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoremill import schemas
 from scoremill.functions.times import utc_date
 from scoremill.jobs.governance import tag_registry
-from scoremill.operators.joins import narrowed_to, without_keys
-from scoremill.operators.keyed import beside_stored
 from scoremill.plans.audit import sensitive_reads, table_reads
 from scoremill.sources.namespace import Namespace
-from scoremill.sources.tables import Commit
-from scoremill.streaming.sinks import drain
+from scoremill.streaming.sinks import upsert_changed_groups
 
 AUDIT_TABLE = "audit_log"
 SENSITIVE_READS = "sensitive_table_reads"
-SENSITIVE_READS_SCHEMA = "event_date date, email string, full_name_arg string, read_count bigint"
-COUNTED_EVENTS = "counted_events"
 READ_KEY = ("event_date", "email", "full_name_arg")
 
 
 def count_sensitive_reads(namespace: Namespace) -> None:
     """Add new reads of the tables that are tagged at this time to the counts per day, reader and table.
 
-    An event counts once, however late its copy comes. The counted events are kept as a side table, in the same commit
-    as the counts, rather than in a state store that could never forget them.
+    An event counts once, however late its copy comes: the stream's state holds the ids seen so far and the counts. The
+    table is partitioned by day, and a micro-batch rewrites only the days of its events.
     """
-
-    def add(commit: Commit, batch: DataFrame) -> None:
-        reads = sensitive_reads(batch, tag_registry(namespace).read())
-        counted = narrowed_to(commit.base.side_table(COUNTED_EVENTS, batch.schema), batch, ["event_id"])
-        fresh = commit.append(without_keys(reads, counted, ["event_id"]), COUNTED_EVENTS)
-        stored = narrowed_to(commit.base.read(), fresh, READ_KEY)
-        groups = beside_stored(fresh.groupBy(*READ_KEY).count(), stored, READ_KEY)
-        total = F.col("count") + F.zeroifnull("stored.read_count")
-        commit.upsert(groups.select(*READ_KEY, total.alias("read_count")), READ_KEY)
-
     events = table_reads(namespace.table(AUDIT_TABLE).create(schemas.AUDIT_LOG).read_stream())
     dated = events.withColumn("event_date", utc_date(F.col("event_time"))).select("event_id", *READ_KEY)
-    drain(dated, namespace.table(SENSITIVE_READS).create(SENSITIVE_READS_SCHEMA), add)
+    reads = sensitive_reads(dated, tag_registry(namespace).read())
+    counts = reads.groupBy(*READ_KEY).agg(F.count("*").alias("read_count"))
+    upsert_changed_groups(counts, namespace.table(SENSITIVE_READS), READ_KEY, F.unix_date("event_date"))

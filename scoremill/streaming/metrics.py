@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.functions.text import normalised
+from scoremill.functions.times import utc_day_number
 from scoremill.jobs.app import answer_table
 from scoremill.operators.quality import passing
 from scoremill.operators.tallies import counts, roll_up, tally, with_accuracy
 from scoremill.plans.accuracy import hardest_per_domain
 from scoremill.sources.namespace import Namespace
-from scoremill.sources.tables import Table
 from scoremill.streaming.answers import gate_answers, gated_table, grade_submissions, rule_totals
-from scoremill.streaming.sinks import drain
+from scoremill.streaming.sinks import upsert_changed_groups
 
 DOMAIN_ACCURACY = "live_domain_accuracy"
 HOURLY_ACCURACY = "live_hourly_accuracy"
@@ -24,6 +24,8 @@ HARD_QUESTIONS = "live_hard_questions"
 SOURCE_VERSIONS_NOTE = "source_versions"
 GATED_VERSION_NOTE = "gated_version"
 LIVE_TALLIES = "live_tallies"
+# Tables with a row per user or question do not grow with history. They are partitioned into this many buckets.
+BUCKETS = 16
 
 
 def _refresh_if_stale(namespace: Namespace, name: str, sources: Sequence[str], plan: Callable[..., DataFrame]) -> None:
@@ -35,15 +37,12 @@ def _refresh_if_stale(namespace: Namespace, name: str, sources: Sequence[str], p
         table.replace(plan(*[snapshot.read() for snapshot in snapshots]), **{SOURCE_VERSIONS_NOTE: versions})
 
 
-def _valid_answers(namespace: Namespace) -> DataFrame:
-    return passing(answer_table(namespace).read_stream())
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS))
 
 
-def _upsert_changed_groups(
-    groups: DataFrame, target: Table, keys: Sequence[str], after_batch: Callable[[], object] | None = None
-) -> None:
-    """Run a streaming aggregate whose state is one tally per group, and store the groups that each batch changes."""
-    drain(groups, target.create(groups.schema), lambda commit, batch: commit.upsert(batch, keys), "update", after_batch)
+def _valid_answers(namespace: Namespace) -> DataFrame:
+    return passing(answer_table(namespace).read_stream())
 
 
 def refresh_domain_accuracy(namespace: Namespace) -> None:
@@ -78,7 +77,8 @@ def update_hourly_accuracy(namespace: Namespace) -> None:
     """Keep accuracy per UTC hour and domain. A late answer updates its own hour, so there is no watermark."""
     hours = tally(_valid_answers(namespace), [F.window("answered_at", "1 hour"), "domain"])
     rows = with_accuracy(hours).select(F.col("window.start").alias("hour_start"), "*").drop("window")
-    _upsert_changed_groups(rows, namespace.table(HOURLY_ACCURACY), ["hour_start", "domain"])
+    day = utc_day_number(F.col("hour_start"))
+    upsert_changed_groups(rows, namespace.table(HOURLY_ACCURACY), ["hour_start", "domain"], day)
 
 
 def update_principal_accuracy(namespace: Namespace) -> None:
@@ -87,7 +87,7 @@ def update_principal_accuracy(namespace: Namespace) -> None:
     tallies = groups.agg(*counts(), F.max("answered_at").alias("last_answered_at"))
     keys = ["principal", "domain"]
     rows = with_accuracy(tallies).select(*keys, "attempts", "correct", "accuracy_pct", "last_answered_at")
-    _upsert_changed_groups(rows, namespace.table(PRINCIPAL_ACCURACY), keys)
+    upsert_changed_groups(rows, namespace.table(PRINCIPAL_ACCURACY), keys, _bucket("principal"))
 
 
 def update_hard_questions(namespace: Namespace) -> None:
@@ -105,5 +105,6 @@ def update_hard_questions(namespace: Namespace) -> None:
         _refresh_if_stale(namespace, HARD_QUESTIONS, sources, ranking)
 
     live_tallies = tally(_valid_answers(namespace), ["question_id"])
-    _upsert_changed_groups(live_tallies, namespace.table("live_question_tallies"), ["question_id"], refresh_ranking)
+    target = namespace.table("live_question_tallies")
+    upsert_changed_groups(live_tallies, target, ["question_id"], _bucket("question_id"), refresh_ranking)
     refresh_ranking()

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from scoremill.sources.tables import Commit, Table
 
@@ -42,3 +42,15 @@ def drain(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_once).trigger(availableNow=True)
     writer.start(checkpointLocation=f"{target.path}/{CHECKPOINT_FOLDER}").awaitTermination()
+
+
+def upsert_changed_groups(
+    groups: DataFrame,
+    target: Table,
+    keys: Sequence[str],
+    partition: Column,
+    after_batch: Callable[[], object] | None = None,
+) -> None:
+    """Drain a streaming aggregate whose state is one row per group, and store the groups that each batch changes."""
+    table = target.create(groups.schema)
+    drain(groups, table, lambda commit, batch: commit.upsert(batch, keys, partition), "update", after_batch)

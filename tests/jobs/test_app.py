@@ -1,5 +1,6 @@
 from scoremill import schemas
 from scoremill.jobs import app
+from scoremill.operators.joins import narrowed_to
 from tests.rows import bag
 from tests.school import answer, submission
 
@@ -31,10 +32,11 @@ def test_each_question_of_a_session_is_saved_once(frame, namespace, csv_folder):
     assert bag(namespace.read(app.ANSWER_TABLE)) == bag(saved) + bag([answer("saved before", question=10)])
 
 
-def test_a_session_belongs_to_one_learner_and_one_occasion(frame, namespace, csv_folder):
-    app.load_app_tables(namespace, csv_folder)
-    learners = frame("principal string", ("ann",), ("ann",), ("bo",), (None,))
-    monday, again, tuesday = (app.open_sessions(namespace, learners, day) for day in ("monday", "monday", "tuesday"))
-    assert bag(monday.select("principal", "question_id")) == bag([("ann", 10), ("ann", 20), ("bo", 10), ("bo", 20)])
-    assert bag(monday) == bag(again)
-    assert len(bag(monday.union(tuesday).select("session_id"))) == 4
+def test_a_save_skips_the_history_of_other_sessions(spark, frame, namespace, monkeypatch):
+    monkeypatch.setattr("scoremill.operators.joins.SMALL_TABLE_BYTES", 0)
+    history = spark.range(0, 20_000, 1, 8).selectExpr("md5(string(id)) AS session_id", "10L AS question_id")
+    stored = app.answer_table(namespace).append(history).read()
+    nearby = narrowed_to(stored, history.where("session_id = md5('7')"), "session_id")
+    assert len(nearby.collect()) == 1
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20_000 / 8

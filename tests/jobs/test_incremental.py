@@ -1,10 +1,11 @@
 import pytest
 
 from scoremill import schemas
+from scoremill.jobs import incremental
 from scoremill.jobs.gold import build_fact_and_aggregate
 from scoremill.jobs.incremental import merge_attempts, update_aggregate
 from scoremill.jobs.silver import build_silver
-from scoremill.operators import joins
+from scoremill.sources.tables import Snapshot
 from tests.rows import bag
 from tests.school import attempt
 
@@ -25,9 +26,10 @@ def deliver(frame, namespace):
     return run
 
 
-@pytest.mark.parametrize("small_bytes", [0, joins.SMALL_TABLE_BYTES], ids=["long history", "short history"])
-def test_a_replaced_attempt_leaves_its_group_and_an_emptied_group_goes(deliver, namespace, monkeypatch, small_bytes):
-    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", small_bytes)
+@pytest.mark.parametrize("range_bits", [0, 20], ids=["long history", "short history"])
+def test_a_replaced_attempt_leaves_its_group_and_an_emptied_group_goes(deliver, namespace, monkeypatch, range_bits):
+    monkeypatch.setattr(incremental, "ATTEMPT_RANGE_BITS", range_bits)
+    monkeypatch.setattr(incremental, "USER_RANGE_BITS", range_bits)
     assert deliver(1, *FIRST) == bag([(1, "optics", 1, 1, 100.0), (2, "optics", 1, 0, 0.0)])
     second = [attempt(1, user=3, question=20, result=None, at=4), attempt(2, user=2, question=10, result=1, at=6)]
     expected = bag([(3, None, 1, None, None), (2, "optics", 1, 0, 0.0)])
@@ -53,3 +55,22 @@ def test_the_aggregate_follows_rebuilds_in_between(deliver, frame, namespace):
     assert deliver(3) == bag([(1, "law", 1, 1, 100.0)])
     build_fact_and_aggregate(namespace)
     assert deliver(4, attempt(9, user=1, question=10, result=0)) == bag([(1, "law", 2, 1, 50.0)])
+
+
+def test_a_small_delivery_with_a_late_row_reads_a_small_share_of_history(deliver, frame, namespace, monkeypatch):
+    monkeypatch.setattr(incremental, "ATTEMPT_RANGE_BITS", 6)
+    monkeypatch.setattr(incremental, "USER_RANGE_BITS", 6)
+    deliver(1, *[attempt(number, user=number, question=10, result=1, at=5) for number in range(2000)])
+    read, scan = set(), Snapshot.scan
+
+    def watched_scan(snapshot, folders, *part):
+        read.update((snapshot.table.path, folder) for folder in folders if "=" in folder)
+        return scan(snapshot, folders, *part)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Snapshot, "scan", watched_scan)
+        late_and_new = [attempt(number, user=number, question=10, result=0, at=4) for number in (3, 2000)]
+        merge_attempts(namespace, frame(schemas.RAW_ATTEMPTS, *late_and_new), 2)
+        update_aggregate(namespace)
+    assert len(read) == 4 and len(namespace.table("silver_attempts").snapshot().folders()) == 32
+    assert namespace.read("agg_domain_accuracy").groupBy().sum("attempts", "correct").first() == (2001, 1999)

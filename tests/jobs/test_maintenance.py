@@ -39,14 +39,16 @@ def test_a_keyed_table_can_be_reclustered_and_upserted_again(spark, namespace):
     table = namespace.table("keyed")
     for step in range(3):
         with table.commit() as commit:
-            commit.upsert(spark.range(step, step + 2).withColumn("step", F.lit(step)), ["id"])
+            commit.upsert(spark.range(step, step + 2).withColumn("step", F.lit(step)), ["id"], F.col("id"))
         if step == 1:
             maintenance.recluster(table, ["id"])
     assert bag(table.read()) == bag([(0, 0), (1, 1), (2, 2), (3, 2)])
+    superseded = {folder.removeprefix(f"{table.path}/") for folder in maintenance.superseded_folders(table)}
+    assert "v0000000001/rows/_partition=1" in superseded
+    assert not [folder for folder in superseded if folder.startswith("v0000000004")]
 
 
-def test_the_files_of_the_fact_hold_all_of_it_in_consecutive_ranges(spark, awkward_dir, setting):
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_the_files_of_the_fact_hold_all_of_it_in_consecutive_ranges(spark, awkward_dir):
     files = records(fact_file_ranges(spark, awkward_dir))
     _assert_ranges_follow_each_other(files)
     assert sum(file["row_count"] for file in files) == evaluate(FACT_ATTEMPT_SQL, awkward_dir).num_rows

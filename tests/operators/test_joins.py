@@ -34,23 +34,23 @@ def test_copies_of_a_hot_key_are_dropped_before_the_shuffle(a_third_on_one_key):
     assert "1, Partial" in executed_plan(keep_first(a_third_on_one_key, ["key"], ["id"]))
 
 
-def test_a_small_increment_filters_history_without_shuffling_it(frame, history):
-    narrowed = joins.narrowed_to(history, frame("id bigint", (3,), (3,), (None,), (9999,)), ["id"])
+def test_the_keys_of_a_small_increment_reach_the_scan(frame, history):
+    narrowed = joins.narrowed_to(history, frame("id bigint", (3,), (3,), (None,), (9999,)), "id")
     assert values(narrowed) == [3]
-    assert "BroadcastHashJoin" in executed_plan(narrowed)
+    assert "PushedFilters: [In(id" in executed_plan(narrowed)
 
 
-def test_a_large_increment_is_never_broadcast_even_if_it_looks_small(spark, history, monkeypatch):
-    assert joins.narrowed_to(history, spark.range(4000), ["id"]) is history
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
-    assert joins.narrowed_to(history, spark.range(11), ["id"]) is history
+def test_a_large_increment_filters_history_by_a_broadcast_of_bounded_size(spark, history, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_CELLS", 512)
+    narrowed = joins.narrowed_to(history, spark.range(2500), "id")
+    kept = values(narrowed)
+    assert set(kept) >= set(range(2500)) and len(kept) < 2600
+    assert "BroadcastHashJoin" in executed_plan(narrowed)
 
 
-def test_the_range_of_an_increment_reaches_the_scan(spark, history):
-    nearby = joins.within_range_of(history, spark.range(4990, 6000), "id")
-    assert sorted(values(nearby)) == list(range(4990, 5000))
-    assert "GreaterThanOrEqual(id,4990)" in executed_plan(nearby)
-    assert joins.within_range_of(history, spark.range(0), "id").isEmpty()
+def test_a_filter_on_the_key_reaches_a_lookup_that_is_only_scanned(history):
+    joined = joins.join_lookup(history, history.select("id", F.lit(1).alias("one")), ["id"]).where("id = 1")
+    assert executed_plan(joined).split("== Initial Plan ==")[0].count("EqualTo(id,1)") == 2
 
 
 def test_updates_and_replacements_affect_all_rows_of_a_key(frame):

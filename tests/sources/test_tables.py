@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from scoremill.session import side_by_side
 from scoremill.sources import tables
+from scoremill.sources.folders import Folder
 from scoremill.sources.journal import ConcurrentChangeError
 from scoremill.sources.namespace import Namespace
 from tests.rows import bag, values
@@ -62,18 +63,36 @@ def test_appends_may_add_columns_but_not_change_types(frame, table):
         table.append(frame("id string", ("3",)))
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1000], ids=["rewriting all rows", "folding only upserts"])
-def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(frame, table, monkeypatch, rewrite_share):
-    monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
-    monkeypatch.setattr(tables, "MAX_UPSERT_FOLDERS", 3)
-    chance, expected = random.Random(0), {}
+def test_upserts_and_deletes_behave_like_a_dictionary(frame, table):
+    chance, expected, schema = random.Random(0), {"a": -1, "z": -1}, "key string, value int"
+    table.replace(frame(schema, *expected.items()))
     for step in range(8):
         changes = {key: chance.choice([step, step, None]) for key in chance.sample([None, *"abcde"], 3)}
         with table.commit() as commit:
-            commit.upsert(frame("key string, value int", *changes.items()), ["key"], delete_where=F.isnull("value"))
+            commit.upsert(frame(schema, *changes.items()), ["key"], F.ascii("key") % 3, F.isnull("value"))
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert bag(table.read()) == bag(expected.items())
-        assert len(table.snapshot().parts[tables.ROWS]["folders"]) <= 3
+        assert len(table.snapshot().folders()) <= 3
+
+
+def test_an_append_that_loses_the_race_does_not_write_its_rows_again(spark, table, monkeypatch):
+    stale = table.create("id bigint").snapshot()
+    table.append(spark.range(1))
+    snapshots = iter([stale, table.snapshot()])
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "snapshot", lambda: next(snapshots))
+        table.append(spark.range(1, 2))
+    assert sorted(values(table.read())) == [0, 1]
+    assert not table.journal.folder.matching("_draft-*")
+
+
+def test_many_appends_neither_lengthen_the_entry_nor_get_listed(spark, table, monkeypatch):
+    monkeypatch.delattr(Folder, "matching")
+    monkeypatch.delattr(Folder, "last_matching")
+    for number in range(1, 10):
+        assert table.append(spark.range(number, number + 1, 1, 1)).version == table.snapshot().version == number
+    assert len(table.snapshot().parts[tables.ROWS]["runs"]) == 1
+    assert values(table.snapshot().appended_since(8)) == [9]
 
 
 def test_a_namespace_lists_only_tables_that_were_committed(spark, namespace):

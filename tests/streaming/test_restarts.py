@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from scoremill import schemas
 from scoremill.functions.text import normalised
 from scoremill.jobs.app import ANSWER_TABLE, QUESTION_TABLE, SUBMISSION_TABLE
 from scoremill.jobs.governance import apply_tag_assignments
@@ -13,8 +14,10 @@ from scoremill.plans import accuracy, gold, grading
 from scoremill.queries.inputs import Inputs
 from scoremill.queries.policy_sql import DAILY_SENSITIVE_READS_SQL
 from scoremill.streaming import answers, audit, metrics
+from scoremill.streaming.sinks import LAST_BATCH_NOTE
 from tests.definitions import assert_matches_definition
 from tests.rows import bag
+from tests.school import answer
 
 
 @pytest.fixture
@@ -96,3 +99,23 @@ def test_an_audit_event_counts_once_even_if_its_copy_comes_in_a_later_run(stream
     apply_tag_assignments(namespace, inputs["tag_assignments"])
     stream(audit.count_sensitive_reads, audit.AUDIT_TABLE)
     assert_matches_definition(namespace.read(audit.SENSITIVE_READS), DAILY_SENSITIVE_READS_SQL, inputs.data_dir)
+
+
+def test_a_backlog_drains_completely_in_bounded_micro_batches(namespace, inputs, valid, monkeypatch):
+    monkeypatch.setattr("scoremill.sources.tables.MAX_BYTES_PER_MICRO_BATCH", 1)
+    namespace.table(ANSWER_TABLE).append(inputs["app_attempts"].repartition(3))
+    answers.gate_answers(namespace)
+    assert answers.gated_table(namespace).snapshot().notes[LAST_BATCH_NOTE] == 2
+    assert bag(namespace.read(answers.GATED_ANSWERS)) == bag(valid)
+
+
+def test_a_late_copy_rewrites_only_its_own_days(frame, namespace):
+    history = [answer(f"day {day}", question=day, at=day * 1440) for day in range(20)]
+    earlier_copy = answer("earlier", question=7, at=2 * 1440)
+    for rows in (history, [earlier_copy]):
+        before = namespace.table(answers.DISTINCT_ANSWERS).snapshot()
+        namespace.table(ANSWER_TABLE).append(frame(schemas.APP_ATTEMPTS, *rows))
+        answers.deduplicate_answers(namespace)
+    after = before.table.snapshot()
+    assert bag(after.read()) == bag([*history[:7], earlier_copy, *history[8:]])
+    assert len(set(before.folders()) & set(after.folders())) == 18
