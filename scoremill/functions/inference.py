@@ -17,23 +17,28 @@ from scoremill.functions.text import matches
 # Candidate types, narrowest first. Every cell fits "string".
 TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8, "boolean": 16, "date": 32}
 TEXT_ONLY = 0
+# Every decimal number of this many digits survives as a double.
+DOUBLE_DIGITS = 15
 
 
 def _bits(*types: str) -> int:
     return sum(TYPE_BITS[name] for name in types)
 
 
-def _whole_number_types(digits: Column, zero_padded: bool) -> Column:
+def _whole_number_types(digits: Column, lossless: bool) -> Column:
     """The length settles most numbers, so only those near the limit of a type are converted."""
     length, number = F.octet_length(digits), digits.try_cast("bigint")
-    may_fit_int = F.lit(zero_padded) | (length <= len(str(-(2**31))))
+    may_fit_int = F.lit(not lossless) | (length <= len(str(-(2**31))))
     fits_int = (length < len(str(2**31))) | (may_fit_int & F.shiftright(number, 31).isin(-1, 0))
     fits_bigint = (length < len(str(2**63))) | number.isNotNull()
-    return (
-        F.when(fits_int, _bits("int", "bigint", "double"))
-        .when(fits_bigint, _bits("bigint", "double"))
-        .otherwise(_bits("double"))
-    )
+    fits_double = F.lit(not lossless) | (length <= DOUBLE_DIGITS) | number.between(-(2**53), 2**53)
+    wider = F.when(fits_bigint, _bits("bigint")).otherwise(0) + F.when(fits_double, _bits("double")).otherwise(0)
+    return F.when(fits_int, _bits("int", "bigint", "double")).otherwise(wider)
+
+
+def _fraction_types(number: Column, lossless: bool) -> Column:
+    survives = (F.octet_length(number) <= DOUBLE_DIGITS + 1) | (number.cast("double").cast("string") == number)
+    return F.when(F.lit(not lossless) | survives, _bits("double")).otherwise(TEXT_ONLY)
 
 
 def _calendar_types(cell: Column) -> Column:
@@ -54,8 +59,8 @@ def fitting_types(cell: Column, lossless: bool = False) -> Column:
     return (
         F.when(cannot_start_a_number, F.when(is_boolean, _bits("boolean")).otherwise(TEXT_ONLY))
         .when(cell.contains("-") & ~cell.startswith("-"), _calendar_types(cell))
-        .when(matches(cell, whole_number), _whole_number_types(cell, zero_padded=not lossless))
-        .when(matches(cell, rf"{whole_number}\.[0-9]+"), _bits("double"))
+        .when(matches(cell, whole_number), _whole_number_types(cell, lossless))
+        .when(matches(cell, rf"{whole_number}\.[0-9]+"), _fraction_types(cell, lossless))
         .when(cell.isNotNull(), TEXT_ONLY)
     )
 

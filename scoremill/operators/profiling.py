@@ -1,25 +1,36 @@
-"""Finding the types that every cell of a text column fits without loss."""
+"""Finding the types that every cell of a text column fits without loss, while the cells are written anyway."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scoremill.functions.inference import TEXT_ONLY, fitting_types
 from scoremill.functions.text import column_named
 
 
-def fitting_column_types(records: DataFrame, known: Mapping[str, int]) -> dict[str, int]:
-    """Per column, the bit set of the ``known`` types that all these records fit too.
+class TypeProfile:
+    """Watches ``records`` go by in the first action that is run on them. A column known to be text is not looked at."""
 
-    A column without any cells tells nothing, and one that is already known to be text is not read.
-    """
-    names = [name for name in records.columns if known.get(name) != TEXT_ONLY]
-    if not names:
-        return dict(known)
-    cells = records.select(F.posexplode(F.array(*map(column_named, names))).alias("position", "cell"))
-    columns = cells.dropna().groupBy("position").agg(F.bit_and(fitting_types(F.col("cell"), lossless=True)))
-    found = {names[position]: types for position, types in columns.collect()}
-    return dict(known) | {name: known.get(name, types) & types for name, types in found.items()}
+    def __init__(self, records: DataFrame, known: Mapping[str, int]):
+        self._known = known
+        self._names = [name for name in records.columns if known.get(name) != TEXT_ONLY]
+        self._observation = Observation()
+        # A name with a blank at its end cannot be that of a CSV column, since those are trimmed.
+        cells = F.array(*map(column_named, self._names)).cast("array<string>")
+        judged = records.withColumn("fits ", F.transform(cells, lambda cell: fitting_types(cell, lossless=True)))
+        columns = ", ".join(f"bit_and(`fits `[{position}])" for position in range(len(self._names)))
+        observed = judged.observe(self._observation, F.count("*").alias("rows"), F.expr(f"array({columns}) AS types"))
+        self.records = observed.drop("fits ")
+
+    def row_count(self) -> int:
+        """How many records there were."""
+        return self._observation.get["rows"]
+
+    def fitting_types(self) -> dict[str, int]:
+        """Per column, the bit set of the known types that these records fit too. One without cells tells nothing."""
+        found = zip(self._names, self._observation.get["types"], strict=True)
+        narrowed = {name: self._known.get(name, types) & types for name, types in found if types is not None}
+        return dict(self._known) | narrowed

@@ -1,49 +1,39 @@
-"""A landing folder of CSV files, each of which is read by its own header.
+"""Folders of CSV files in which every file has its own header.
 
-One call of Spark's CSV reader applies one header and one line end to all files, and silently misplaces the cells of
-files that differ. So the executors first look at each file; Spark's reader then parses the cells by position, and each
-file's header says which column a position belongs to.
+One call of Spark's CSV reader applies one header to all files, and silently misplaces the cells of files that differ.
+So the executors first look at each file; Spark then parses the cells by position, and each file's header says which
+column a position belongs to. A file of any size is shared among tasks, and its size never changes what is read from it.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import cached_property, reduce
+import logging
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from functools import reduce
+from itertools import batched
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.frames import empty_frame, small_frame
-from scoremill.operators.joins import estimated_bytes
-from scoremill.sources import csv_inspection
-from scoremill.sources.csv_inspection import SOURCE_FILE, CsvFile, column_names
-from scoremill.sources.csv_records import records_of_lines, records_of_whole_files
+from scoremill.operators import sequences
+from scoremill.session import few_listing_tasks
+from scoremill.sources import csv_records
+from scoremill.sources.csv_inspection import SOURCE_FILE, CsvFile, column_names, inspect_lines
 
-# Beyond the listing that any scan needs, only sizes and headers are collected, and of at most this many files at once.
+log = logging.getLogger(__name__)
+
+# Only names, sizes and headers are ever collected, and of at most this many files at once.
 MAX_FILES_PER_BATCH = 20_000
-# Files up to this size are inspected in one piece; larger ones line by line, by as many tasks as they have blocks.
-WHOLE_FILE_BYTES = 32 * 2**20
-# No task parses more than this, even of a file whose records span lines. Sharing such a file takes several shuffles.
-ONE_TASK_BYTES = 2**30
 # Spark would give a task only 32 small files, and each task writes a Parquet file. These are the shares used instead.
 FILES_PER_TASK = 1000
 BYTES_PER_TASK = 64 * 2**20
-
 # The parser's default buffer is far larger than most files, and is allocated anew for each.
 CSV_OPTIONS = {"escape": '"', "inputBufferSize": "32768"}
-DIALECT_OPTIONS = {
-    csv_inspection.LF: {"multiLine": True, "lineSep": "\n"},
-    csv_inspection.CRLF: {"multiLine": True, "lineSep": "\r\n"},
-    csv_inspection.RECORD_PER_LINE: {"multiLine": False},
-}
-
-
-def _only(scan: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Limit a scan to some files. Spark applies a condition on file metadata before it opens anything."""
-    # Paths are percent-encoded, so the apostrophe is the only character that is special inside a literal.
-    literals = ", ".join("'" + path.replace("'", r"\'") + "'" for path in paths)
-    return scan.where(f"path IN ({literals})")
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def _file_status() -> list[Column]:
@@ -54,125 +44,101 @@ def _file_status() -> list[Column]:
     ]
 
 
-def _as_files(findings: DataFrame) -> dict[str, CsvFile]:
-    return {row["path"]: CsvFile(**row.asDict()) for row in findings.collect()}
-
-
 class CsvFolder:
-    """The comma-separated UTF-8 files under one or several paths.
-
-    Quoted cells may hold commas, line breaks and doubled quotes; a backslash is ordinary. Lines end in LF or CRLF, and
-    empty lines are skipped. Files must be uncompressed, and put in place whole rather than written while they are read.
-    """
+    """The files under one or several paths, as of now. ``statuses`` has each ``path``, ``size`` and ``modified_ms``."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str | list[str],
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-        one_task_bytes: int = ONE_TASK_BYTES,
-    ):
+    def __init__(self, spark: SparkSession, path: str | list[str]):
         self.spark = spark
-        self.path = path
-        self.whole_file_bytes = whole_file_bytes
-        self.one_task_bytes = one_task_bytes
-        # Spark lists the whole folder for every new scan, so all batches of a load share theirs.
-        self._scans: dict[tuple[str, str], DataFrame] = {}
-
-    @cached_property
-    def paths(self) -> list[str]:
-        """All files, as of the first call. They come from Spark's file index, since a scan leaves empty files out."""
-        return sorted(path.replace(":///", ":/", 1) for path in self._whole_files.inputFiles())
-
-    def statuses(self) -> DataFrame:
-        """``path``, ``size`` and ``modified_ms`` of every file, without reading any."""
-        listed = small_frame(self.spark, zip(self.paths), "path string")
-        return listed.join(self._whole_files.drop("content"), "path", "left").fillna({"size": 0})
-
-    def inspect(self, paths: Sequence[str]) -> list[CsvFile]:
-        """Have the executors find the header, the dialect and the digest of one batch of files."""
-        if len(paths) > MAX_FILES_PER_BATCH:
-            raise ValueError(f"a batch holds at most {MAX_FILES_PER_BATCH} files")
-        found = {path: CsvFile(path) for path in paths}
-        if paths:
-            found |= _as_files(self._inspect_small(paths))
-        if large := [path for path, file in found.items() if file.size > self.whole_file_bytes]:
-            found |= _as_files(csv_inspection.inspect_lines(self._lines(large), self.one_task_bytes))
-        return list(found.values())
-
-    def read(self, files: Sequence[CsvFile]) -> DataFrame:
-        """The records of one batch of files: ``_source_file`` and untrimmed text under every name in any header.
-
-        A cell that is empty, missing from a short record or absent from its file's header is null. Cells beyond the
-        header are ignored.
-        """
-        files = [file for file in files if file.columns]
-        if not files:
-            return empty_frame(self.spark, f"{SOURCE_FILE} string")
-        by_dialect = defaultdict(list)
-        for file in files:
-            by_dialect[file.dialect].append(file)
-        scans = [self._cells(dialect, alike) for dialect, alike in by_dialect.items()]
-        records = reduce(DataFrame.union, scans).coalesce(self._tasks(len(files), sum(file.size for file in files)))
-
-        names = column_names(files)
-        if len({file.columns for file in files}) == 1:
-            positions = files[0].positions_of(names)
-        else:
-            layouts = [(file.path, file.positions_of(names)) for file in files]
-            per_file = small_frame(self.spark, layouts, "path string, positions array<int>")
-            records = records.join(F.broadcast(per_file), "path")
-            positions = [F.get("positions", index) for index in range(len(names))]
-        cells = [F.get("cells", position).alias(name) for name, position in zip(names, positions, strict=True)]
-        return records.select(*cells, F.col("path").alias(SOURCE_FILE))
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.option("recursiveFileLookup", True)
-
-    @cached_property
-    def _whole_files(self) -> DataFrame:
-        return self._reader().format("binaryFile").load(self.path).select(*_file_status(), "content")
-
-    @cached_property
-    def _all_lines(self) -> DataFrame:
-        lines = self._reader().text(self.path, lineSep="\n")
-        return lines.select(*_file_status(), "_metadata.file_block_start", F.col("value").alias("line"))
-
-    def _lines(self, paths: Sequence[str]) -> DataFrame:
-        # A retried task reads the same blocks in the same order, so it gives its lines the same positions.
-        position = F.struct("file_block_start", F.monotonically_increasing_id().alias("line_no"))
-        return _only(self._all_lines, paths).withColumn("position", position)
-
-    def _tasks(self, files: int, size: int) -> int:
-        return max(self.spark.sparkContext.defaultParallelism, files // FILES_PER_TASK, size // BYTES_PER_TASK)
-
-    def _inspect_small(self, paths: Sequence[str]) -> DataFrame:
-        """All about the small files, and just the status of the large ones."""
-        files = self._whole_files if list(paths) == self.paths else _only(self._whole_files, paths)
-        is_small = F.col("size") <= self.whole_file_bytes
-        small, large = csv_inspection.inspect_whole_files(files.where(is_small)), files.where(~is_small).drop("content")
-        likely_size = estimated_bytes(files) * len(paths) // len(self.paths)
-        return small.unionByName(large, allowMissingColumns=True).coalesce(self._tasks(len(paths), likely_size))
-
-    def _cells(self, dialect: str, files: Sequence[CsvFile]) -> DataFrame:
-        """The ``path`` and the ``cells`` by position of the records below the header of each file."""
-        paths = [file.path for file in files]
-        names = [f"cell_{index}" for index in range(max(len(file.columns) for file in files))]
-        schema = ", ".join(f"{name} string" for name in names)
-        if dialect in DIALECT_OPTIONS:
-            parsed = _only(self._scan(dialect, schema), paths)
-        else:
-            cells = F.from_csv("record", schema, CSV_OPTIONS).alias("parsed")
-            parsed = self._records(dialect, paths).select("path", cells).select("path", "parsed.*")
-        return parsed.select("path", F.array(*names).alias("cells"))
-
-    def _scan(self, dialect: str, schema: str) -> DataFrame:
-        if (dialect, schema) not in self._scans:
-            reader = self._reader().schema(schema).options(header=True, **CSV_OPTIONS, **DIALECT_OPTIONS[dialect])
-            self._scans[dialect, schema] = reader.csv(self.path).select(*_file_status(), "*")
-        return self._scans[dialect, schema]
-
-    def _records(self, dialect: str, paths: Sequence[str]) -> DataFrame:
-        if dialect == csv_inspection.SMALL_IRREGULAR:
-            return records_of_whole_files(_only(self._whole_files, paths))
-        return records_of_lines(self._lines(paths).select("path", "position", "line"))
+        scan = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(*_file_status())
+        # A scan leaves empty files out, so the names come from Spark's file index, without leaving the JVM.
+        names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+        encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+        listed = DataFrame(spark._jsparkSession.createDataset(names, encoder).toDF(), spark)
+        paths = listed.select(F.regexp_replace("value", r"^(\w+:)///", "$1/").alias("path"))
+        self.statuses = paths.join(scan, "path", "left").fillna({"size": 0})
+        self._count = names.size()
+
+    def batches(self, files: DataFrame, size: int = MAX_FILES_PER_BATCH) -> Iterator[tuple[Row, ...]]:
+        """Some rows of ``statuses`` in the order of their paths, fetched about one batch at a time."""
+        in_order = files.repartitionByRange(self._count // MAX_FILES_PER_BATCH + 1, "path").sortWithinPartitions("path")
+        return batched(in_order.toLocalIterator(), size)
+
+
+def inspect_files(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
+    """Have the executors find the header, the digest and the quoting of one batch of files."""
+    if len(paths) > MAX_FILES_PER_BATCH:
+        raise ValueError(f"a batch holds at most {MAX_FILES_PER_BATCH} files")
+    found = {path: CsvFile(path) for path in paths}
+    if paths:
+        found |= {row["path"]: CsvFile(**row.asDict()) for row in inspect_lines(_lines(spark, paths)).collect()}
+    if irregular := [file for file in found.values() if file.irregular and not file.broken]:
+        for (path,) in _lines_in_context(spark, irregular).where("NOT well_quoted").select("path").distinct().collect():
+            found[path] = replace(found[path], broken=True)
+    if unfinished := [file for file in found.values() if file.header.count('"') % 2 and not file.broken]:
+        headers = csv_records.assembled(_lines_in_context(spark, unfinished)).where("is_header")
+        found |= {path: replace(found[path], header=text) for path, text in headers.select("path", "text").collect()}
+    for path in (file.path for file in found.values() if file.broken):
+        log.warning("setting %s aside: its quoting is broken", path)
+    return list(found.values())
+
+
+def read_files(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """The records of one batch of files: ``_source_file`` and untrimmed text under every name in any header.
+
+    Files are comma-separated, uncompressed UTF-8. Quoted cells may hold commas, line breaks and doubled quotes; a
+    backslash is ordinary. Lines end in LF or CRLF, and empty lines are skipped. A cell that is empty, missing from a
+    short record or absent from its file's header is null. Cells beyond the header are ignored, and so are broken files.
+    """
+    files = [file for file in files if file.columns]
+    if not files:
+        return empty_frame(spark, f"{SOURCE_FILE} string")
+    kinds = ([file for file in files if file.irregular == irregular] for irregular in (False, True))
+    size = sum(file.size for file in files)
+    tasks = max(spark.sparkContext.defaultParallelism, len(files) // FILES_PER_TASK, size // BYTES_PER_TASK)
+    records = reduce(DataFrame.union, [_cells(spark, alike) for alike in kinds if alike]).coalesce(tasks)
+
+    names = column_names(files)
+    if len({file.columns for file in files}) == 1:
+        positions = files[0].positions_of(names)
+    else:
+        layouts = [(file.path, file.positions_of(names)) for file in files]
+        records = records.join(F.broadcast(small_frame(spark, layouts, "path string, positions array<int>")), "path")
+        positions = [F.get("positions", index) for index in range(len(names))]
+    cells = [F.get("cells", position).alias(name) for name, position in zip(names, positions, strict=True)]
+    return records.select(*cells, F.col("path").alias(SOURCE_FILE))
+
+
+def _load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """A scan of exactly these files, which lists and plans no others."""
+    literal = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(path)) for path in paths]
+    with few_listing_tasks(spark):
+        return reader.load(literal, recursiveFileLookup=True)
+
+
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    # A retried task reads the same blocks in the same order, so it gives its lines the same positions.
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_no"))
+    lines = _load(spark, spark.read.format("text").option("lineSep", "\n"), paths)
+    return lines.select(*_file_status(), position.alias("position"), F.col("value").alias("line"))
+
+
+def _lines_in_context(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    long = [(file.path,) for file in files if file.lines > sequences.HOT_GROUP_ROWS]
+    lines = _lines(spark, [file.path for file in files]).select("path", "position", "line")
+    return csv_records.in_context(lines, small_frame(spark, long, "path string") if long else None)
+
+
+def _cells(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """The ``path`` and the ``cells`` by position of the records below the header, in files of one kind."""
+    width = max(len(file.columns) for file in files)
+    schema = ", ".join(f"cell_{index} string" for index in range(width))
+    if files[0].irregular:
+        wanted = F.regexp_extract("text", rf"\A{csv_records.CELL}(?:,{csv_records.CELL}){{0,{width}}}+", 0)
+        cells = F.from_csv(wanted, schema, CSV_OPTIONS | {"maxColumns": str(width + 1)})
+        records = csv_records.assembled(_lines_in_context(spark, files)).where("NOT is_header")
+        parsed = records.select("path", cells.alias("parsed")).select("path", "parsed.*")
+    else:
+        most_cells = max(file.most_commas for file in files) + 1
+        reader = spark.read.format("csv").schema(schema).options(header=True, maxColumns=most_cells, **CSV_OPTIONS)
+        parsed = _load(spark, reader, [file.path for file in files]).select(*_file_status(), "*")
+    return parsed.selectExpr("path", f"array({schema.replace(' string', '')}) AS cells")

@@ -1,57 +1,59 @@
-"""A first look at CSV files: the header of each, a digest of its content, and the dialect in which to parse it."""
+"""What one pass over the lines of CSV files tells about each, the same however the files are split among tasks."""
 
 from __future__ import annotations
 
-import csv
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoremill.sources.csv_records import is_filled, occurrences
+
 SOURCE_FILE = "_source_file"
 FILE_STATUS = ("path", "size", "modified_ms")
-# A first record longer than this is not a header, and its file is recorded as having no columns.
-MAX_HEADER_CHARS = 65_536
-
-# Dialects that Spark's reader can parse. It splits only the last of them among tasks.
-LF, CRLF, RECORD_PER_LINE = "lf", "crlf", "record_per_line"
-# Dialects whose records ``csv_records`` has to find first.
-SMALL_IRREGULAR, LARGE_IRREGULAR = "small_irregular", "large_irregular"
 
-_FIRST_RECORD = r'\A\uFEFF?(?:\r?\n)*+((?:[^"\r\n]++|"[^"]*+")*+)'
-_QUOTED = r'"[^"]*+"'
+_HEADER_CELL = re.compile(r',(?:"((?:[^"]|"")*+)"[^,]*|([^,]*))')
 _SELF_CONTAINED_LINE = r'\A(?=[\x00-\x20]*+[^\x00-\x20])(?:[^"\r]++|"[^"\r]*+")*+\r?\z'
+# A prime and a primitive root of it, for a polynomial hash over the lines of a file.
+_PRIME, _BASE = 2**31 - 1, 48_271
 
 
 @dataclass(frozen=True)
 class CsvFile:
-    """What is known about a file before it is parsed. The defaults describe an empty file."""
+    """What is known about a file before it is parsed. The defaults describe an empty file.
+
+    An ``irregular`` file has records that are not single lines, or lines before its header. A ``broken`` one has quotes
+    that do not pair up into cells.
+    """
 
     path: str
     size: int = 0
     modified_ms: int | None = None
     digest: int | None = None
-    dialect: str = LF
+    lines: int = 0
+    most_commas: int = 0
+    irregular: bool = False
+    broken: bool = False
     header: str = ""
 
     @property
     def columns(self) -> tuple[str, ...]:
         """The header's names by position: trimmed, in lower case, and empty where a name cannot be used."""
-        return _header_names(self.header)
+        return () if self.broken or not self.header else _header_names(self.header)
 
     def positions_of(self, names: Sequence[str]) -> list[int | None]:
         """Where in a record the cell of each name is; None for a name that the header lacks."""
-        return [self.columns.index(name) if name in self.columns else None for name in names]
+        first = {name: position for position, name in reversed(list(enumerate(self.columns)))}
+        return list(map(first.get, names))
 
 
 @lru_cache(maxsize=1024)
 def _header_names(header: str) -> tuple[str, ...]:
-    try:
-        names = [name.strip().lower() for name in next(csv.reader([header]), [])]
-    except csv.Error:
-        return ()
+    cells = _HEADER_CELL.findall(f",{header.removeprefix('﻿')}")
+    names = [(quoted.replace('""', '"') or plain).strip().lower() for quoted, plain in cells]
     return tuple("" if name == SOURCE_FILE else name for name in names)
 
 
@@ -60,33 +62,41 @@ def column_names(files: Sequence[CsvFile]) -> list[str]:
     return list(dict.fromkeys(name for file in files for name in file.columns if name))
 
 
-def _header(text: Column) -> Column:
-    first_record = F.regexp_extract(F.substring(text, 1, 2 * MAX_HEADER_CHARS), _FIRST_RECORD, 1)
-    return F.when(F.length(first_record) <= MAX_HEADER_CHARS, first_record).otherwise("").alias("header")
-
+def _times_power(factor: str, exponent: str) -> Column:
+    """``factor * _BASE ** exponent`` modulo the prime, by the bits of the exponent."""
+    squares = (f"if(getbit({exponent}, {bit}) = 1Y, {pow(_BASE, 2**bit, _PRIME)}L, 1L)" for bit in range(31))
+    return F.expr(reduce(lambda product, square: f"{product} * {square} % {_PRIME}L", squares, factor))
 
-def inspect_whole_files(files: DataFrame) -> DataFrame:
-    """The fields of :class:`CsvFile`, from the status and ``content`` of small files."""
-    text = F.col("content").cast("string")
-    unquoted = F.regexp_replace(text, _QUOTED, "_")
-    has_crlf = text.contains("\r\n") & unquoted.contains("\r\n")
-    dialect = F.when(~has_crlf, LF).when(unquoted.rlike(r"(?<!\r)\n"), SMALL_IRREGULAR).otherwise(CRLF)
-    return files.select(*FILE_STATUS, F.xxhash64("content").alias("digest"), dialect.alias("dialect"), _header(text))
 
+def inspect_lines(lines: DataFrame) -> DataFrame:
+    """The fields of :class:`CsvFile`, from each ``line`` of the files and its ``position``.
 
-def inspect_lines(lines: DataFrame, one_task_bytes: int) -> DataFrame:
-    """The same from each ``line`` of large files and its ``position``. This digest ignores the order of the lines."""
-    line = F.col("line")
+    The header is the first line that is not empty, and a file counts as broken here only if a quote stays open. The
+    digest weighs each line's hash by its place, which a block knows only relative to itself until all are counted.
+    """
+    line, line_no = F.col("line"), F.col("position.line_no")
     # Parsing line by line would cut a record at an open quote or a lone CR, and skip one of only white space.
     suspect = line.contains('"') | (line < "!") | (line.contains("\r") & (F.instr(line, "\r") < F.length(line)))
-    spans_lines = F.bool_or(suspect & ~line.rlike(_SELF_CONTAINED_LINE))
-    ends_in_crlf = F.collect_set(line.endswith("\r"))
-    dialect = (
-        F.when(~spans_lines, RECORD_PER_LINE)
-        .when((F.col("size") > one_task_bytes) | (F.size(ends_in_crlf) > 1), LARGE_IRREGULAR)
-        .when(ends_in_crlf[0], CRLF)
-        .otherwise(LF)
+    hashed = lines.withColumns({"hash": F.shiftrightunsigned(F.xxhash64(line), 1), "place": line_no % (_PRIME - 1)})
+    blocks = hashed.groupBy(*FILE_STATUS, "position.file_block_start").agg(
+        F.count("*").alias("lines"),
+        F.min(line_no).alias("first_no"),
+        F.sum(F.shiftright("hash", 39)).alias("content"),
+        (F.sum(_times_power(f"hash % {_PRIME}L", "place")) % _PRIME).alias("order"),
+        F.max(occurrences(",")).alias("most_commas"),
+        F.sum(F.when(line.contains('"'), occurrences('"')).otherwise(0)).alias("quotes"),
+        F.bool_or(suspect & is_filled() & ~line.rlike(_SELF_CONTAINED_LINE)).alias("irregular"),
+        F.min_by(is_filled(), line_no).alias("starts_filled"),
+        F.min_by(line, F.when(is_filled(), line_no)).alias("header"),
     )
-    return lines.where(~line.isin("", "\r")).groupBy(*FILE_STATUS).agg(
-        F.sum(F.hash(line, "size")).alias("digest"), dialect.alias("dialect"), _header(F.min_by(line, "position"))
+    lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("file_block_start")) - F.col("lines")
+    placed = blocks.withColumn("shift", F.pmod(lines_before - F.col("first_no"), F.lit(_PRIME - 1)))
+    first_header = F.min_by("header", F.when(F.isnotnull("header"), F.col("file_block_start")))
+    return placed.groupBy(*FILE_STATUS).agg(
+        F.xxhash64("size", F.sum("content"), F.sum(_times_power("`order`", "shift")) % _PRIME).alias("digest"),
+        F.sum("lines").alias("lines"),
+        F.max("most_commas").alias("most_commas"),
+        (F.bool_or("irregular") | ~F.min_by("starts_filled", "file_block_start")).alias("irregular"),
+        (F.sum("quotes") % 2 == 1).alias("broken"),
+        F.ifnull(first_header, F.lit("")).alias("header"),
     )

@@ -13,36 +13,40 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
-from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from scoremill.frames import small_frame
 from scoremill.functions.inference import TEXT_ONLY, narrowest_type_name
 from scoremill.operators.dedup import keep_first
-from scoremill.operators.profiling import fitting_column_types
-from scoremill.sources.csv_folder import MAX_FILES_PER_BATCH, CsvFolder
+from scoremill.operators.profiling import TypeProfile
+from scoremill.sources.csv_folder import MAX_FILES_PER_BATCH, CsvFolder, inspect_files, read_files
 from scoremill.sources.csv_inspection import SOURCE_FILE, CsvFile, column_names
 from scoremill.sources.tables import TYPES_NOTE, Commit, Snapshot, Table
 
 log = logging.getLogger(__name__)
 
 LEDGER = "loaded_files"
-LEDGER_SCHEMA = "path string, size bigint, modified_ms bigint, digest bigint, columns array<string>, version bigint"
+LEDGER_SCHEMA = (
+    "path string, size bigint, modified_ms bigint, digest bigint, columns array<string>, version bigint, "
+    "set_aside boolean"
+)
 FITTING_TYPES_NOTE = "fitting_types"
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load did. ``files_changed`` counts skipped files that no longer hold what was loaded from them."""
+    """What one load did. ``files_changed`` counts skipped files that no longer hold what was loaded from them.
+
+    Of the ``files_loaded``, ``files_set_aside`` gave no rows because their quoting is broken.
+    """
 
     files_loaded: int
     files_changed: int
     rows_added: int
     rows_total: int
+    files_set_aside: int = 0
 
 
 def loaded_files(snapshot: Snapshot) -> DataFrame:
@@ -65,30 +69,27 @@ def file_report(snapshot: Snapshot, **further_rows: DataFrame) -> DataFrame:
 
 def read_all(folder: CsvFolder) -> DataFrame:
     """The records of every file as text, for tables that are reloaded whole and need no ledger."""
-    batches = [folder.read(folder.inspect(paths)) for paths in batched(folder.paths, MAX_FILES_PER_BATCH)]
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), batches or [folder.read([])])
+    spark = folder.spark
+    batches = [read_files(spark, _inspected(folder, batch)) for batch in folder.batches(folder.statuses)]
+    rows = batches or [read_files(spark, [])]
+    return reduce(lambda earlier, more: earlier.unionByName(more, allowMissingColumns=True), rows)
 
 
-def _new_and_changed(snapshot: Snapshot, folder: CsvFolder) -> tuple[list[str], int]:
-    """The paths that the ledger lacks, and the number of loaded files that no longer hold what was loaded.
+def touched_files(snapshot: Snapshot, folder: CsvFolder) -> DataFrame:
+    """The files that were written since the ledger last saw them, with the ``digest`` that it has for them.
 
-    Only files that were written again are read, to compare digests.
+    A file ``is_waiting`` if its path is new, or if it was set aside and may have been mended.
     """
     status = F.struct("size", "modified_ms")
     last_loads = keep_first(loaded_files(snapshot), ["path"], [F.desc("version")])
-    files = folder.statuses().join(last_loads.select("path", "digest", status.alias("loaded")), "path", "left")
-    # A part of the folder's listing, which Spark has to hold in order to plan any scan of it.
-    touched = files.where(~status.eqNullSafe(F.col("loaded"))).select("path", "digest", F.isnull("loaded")).collect()
-    digests = {path: digest for path, digest, is_new in touched if not is_new}
-    rewritten = (file for paths in batched(digests, MAX_FILES_PER_BATCH) for file in folder.inspect(paths))
-    changed = sum(file.digest != digests[file.path] for file in rewritten)
-    return sorted(path for path, _, is_new in touched if is_new), changed
+    known = last_loads.select("path", "digest", "set_aside", status.alias("loaded"))
+    touched = folder.statuses.join(known, "path", "left").where(~status.eqNullSafe(F.col("loaded")))
+    is_waiting = F.isnull("loaded") | F.col("set_aside").eqNullSafe(True)
+    return touched.select("path", "digest", is_waiting.alias("is_waiting"))
 
 
-def _note_types(notes: dict[str, Any], records: DataFrame) -> None:
-    fitting = fitting_column_types(records, notes.get(FITTING_TYPES_NOTE, {SOURCE_FILE: TEXT_ONLY}))
-    notes[FITTING_TYPES_NOTE] = fitting
-    notes[TYPES_NOTE] = {name: narrowest_type_name(types) for name, types in fitting.items()}
+def _inspected(folder: CsvFolder, batch: Sequence[Row]) -> list[CsvFile]:
+    return inspect_files(folder.spark, [file["path"] for file in batch])
 
 
 class CsvLoader:
@@ -103,43 +104,47 @@ class CsvLoader:
         """Append the files whose path is not in the ledger, or with ``force`` all files again.
 
         The path is the identity of a file: new content under a loaded path is reported but skipped, and old content
-        under a new path is loaded.
+        under a new path is loaded. A file with broken quoting is set aside until it is written again.
         """
         snapshot = self.table.snapshot()
-        skips_loaded = LEDGER in snapshot.parts and not force
-        waiting, files_changed = _new_and_changed(snapshot, folder) if skips_loaded else (folder.paths, 0)
-        rows_added = 0
-        for paths in batched(waiting, self.files_per_commit):
-            files = folder.inspect(paths)
-            snapshot = self._created(snapshot, files)
-            with self.table.commit(snapshot) as commit:
-                rows_added += self.append_files(commit, folder, files)
-            snapshot = commit.outcome()
-        return LoadReport(len(waiting), files_changed, rows_added, self._created(snapshot, []).stored().count())
-
-    def append_files(self, commit: Commit, folder: CsvFolder, files: Sequence[CsvFile]) -> int:
+        files_loaded = files_changed = files_set_aside = rows_added = 0
+        considered = folder.statuses if force else touched_files(snapshot, folder)
+        for batch in folder.batches(considered, self.files_per_commit):
+            skipped = {file["path"]: file["digest"] for file in batch if not (force or file["is_waiting"])}
+            inspected = _inspected(folder, batch)
+            files_changed += sum(file.digest != skipped.get(file.path, file.digest) for file in inspected)
+            if files := [file for file in inspected if file.path not in skipped]:
+                with self.table.commit(snapshot) as commit:
+                    rows_added += self.append_files(commit, files)
+                snapshot = commit.outcome()
+                files_loaded += len(files)
+                files_set_aside += sum(file.broken for file in files)
+        rows_total = self.table.create(f"{SOURCE_FILE} string").snapshot().stored().count()
+        return LoadReport(files_loaded, files_changed, rows_added, rows_total, files_set_aside)
+
+    def append_files(self, commit: Commit, files: Sequence[CsvFile]) -> int:
         """Add the records of one batch of files to a commit, put the files on record, and count the records."""
-        parsed = Observation()
-        written = commit.append(folder.read(files).observe(parsed, F.count("*").alias("records")))
+        records = read_files(self.table.spark, files)
+        known = commit.notes.get(FITTING_TYPES_NOTE, {SOURCE_FILE: TEXT_ONLY})
+        profile = TypeProfile(records, known if self.infer_types else dict.fromkeys(records.columns, TEXT_ONLY))
+        commit.append(profile.records)
         if self.infer_types:
-            _note_types(commit.notes, written)
+            commit.notes[FITTING_TYPES_NOTE] = fitting = profile.fitting_types()
+            commit.notes[TYPES_NOTE] = {name: narrowest_type_name(types) for name, types in fitting.items()}
+        if not commit.base.version:
+            # A missing table first appears empty, with the columns and types that these records have shown.
+            with self.table.commit(commit.base) as creation:
+                creation.declare(records.schema)
+                creation.notes.update(commit.notes)
+            commit.rebase(creation.outcome())
         self.record_files(commit, files)
-        log.info("wrote %d records of %d files for %s", parsed.get["records"], len(files), self.table.path)
-        return parsed.get["records"]
+        log.info("wrote %d records of %d files for %s", profile.row_count(), len(files), self.table.path)
+        return profile.row_count()
 
     def record_files(self, commit: Commit, files: Sequence[CsvFile]) -> None:
         """Add files to the ledger."""
         entries = [
-            (file.path, file.size, file.modified_ms, file.digest, column_names([file]), commit.version)
+            (file.path, file.size, file.modified_ms, file.digest, column_names([file]), commit.version, file.broken)
             for file in files
         ]
         commit.append(small_frame(self.table.spark, entries, LEDGER_SCHEMA).coalesce(1), LEDGER)
-
-    def _created(self, snapshot: Snapshot, files: Sequence[CsvFile]) -> Snapshot:
-        """The table as it is, or else created without rows and with the columns of the files."""
-        if snapshot.version:
-            return snapshot
-        columns = [StructField(name, StringType()) for name in (*column_names(files), SOURCE_FILE)]
-        with self.table.commit(snapshot) as commit:
-            commit.declare(StructType(columns))
-        return commit.outcome()

@@ -1,45 +1,50 @@
-"""Finding the records of those CSV files that Spark's reader cannot read exactly, or not in parallel.
+"""The records of CSV files in which a line is not always a record, put together from their lines.
 
-Both functions give ``path`` and the text of each ``record`` below the header, ready for ``from_csv``.
+Spark's reader would give such a file to one task and accept only one kind of line end in it. A line starts inside a
+cell exactly if an odd number of quotes precedes it, and that running count can be shared among any number of tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.functions.text import matches
 from scoremill.operators.sequences import LookBack
 
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_QUOTED = rf"\uFEFF?{_CELL}(?:,{_CELL})*+\r?"
+CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def records_of_whole_files(files: DataFrame) -> DataFrame:
-    """Cut the ``content`` of small files at every LF or CRLF outside quotes. The reader takes only one kind."""
-    texts = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 0)
-    records = files.select("path", F.posexplode(texts).alias("record_no", "record"))
-    return records.where(F.col("record_no") > 0).drop("record_no")
+def occurrences(character: str) -> Column:
+    """How often an ASCII character is in the ``line``."""
+    return F.octet_length("line") - F.octet_length(F.replace("line", F.lit(character)))
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """Put records together from each ``line`` and its ``position``. The reader would give a whole file to one task.
+def is_filled() -> Column:
+    """Whether the ``line`` is more than a line end."""
+    return ~F.col("line").isin("", "\r")
 
-    A line starts inside a cell if an odd number of quotes precedes it. One stray quote would therefore shift all later
-    records, so a line that is not well quoted stops the job.
-    """
-    line, inside = F.col("line"), F.col("quotes_before") % 2 == 1
-    quotes = F.regexp_count(line, F.lit('"'))
-    continued = (F.col("quotes_before") + quotes) % 2 == 1
-    well_quoted = matches(F.concat_ws("", F.when(inside, '"'), line, F.when(continued, '"')), _WELL_QUOTED)
-    complaint = F.raise_error(F.concat(F.lit("broken quoting in "), "path"))
 
-    counted = LookBack(["path"], ["position"], sums={"quotes_before": quotes}).in_ranges(lines)
-    marked = counted.where(inside | ~line.isin("", "\r")).select(
-        "path", "position", line, F.when(well_quoted, ~continued).otherwise(complaint).cast("int").alias("ends_record")
+def in_context(lines: DataFrame, long_files: DataFrame | None) -> DataFrame:
+    """The lines of records, each with a ``record`` key, whether it is ``well_quoted``, and whether it ``is_first``."""
+    flips = occurrences('"') % 2
+    before = LookBack(["path"], ["position"], sums={"flips": flips, "filled": is_filled().cast("int")})
+    inside, continued = F.col("flips") % 2 == 1, (F.col("flips") + flips) % 2 == 1
+    closed = F.concat_ws("", F.when(inside, '"'), "line", F.when(continued, '"'))
+    spanning = inside | continued
+    return before.apply(lines, long_files).where(inside | is_filled()).select(
+        "path",
+        "position",
+        "line",
+        F.struct(F.when(spanning, F.shiftright("flips", 1)), F.when(~spanning, F.col("position"))).alias("record"),
+        matches(closed, rf"﻿?{CELL}(?:,{CELL})*+\r?").alias("well_quoted"),
+        (F.col("filled") == 0).alias("is_first"),
+    )
+
+
+def assembled(lines: DataFrame) -> DataFrame:
+    """From :func:`in_context` of well quoted files, the ``text`` of each record and whether it ``is_header``."""
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("position", "line")))["line"], "\n")
+    return lines.groupBy("path", "record").agg(
+        F.regexp_replace(joined, r"\r\z", "").alias("text"), F.bool_or("is_first").alias("is_header")
     )
-    numbered = LookBack(["path"], ["position"], sums={"record_no": F.col("ends_record")}).in_ranges(marked)
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("position", line)))["line"], "\n")
-    records = numbered.where(F.col("record_no") > 0).groupBy("path", "record_no").agg(joined.alias("record"))
-    return records.select("path", F.regexp_replace("record", r"\r\z", "").alias("record"))

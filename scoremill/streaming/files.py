@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from scoremill.operators.joins import without_keys
-from scoremill.session import temporary_setting
-from scoremill.sources.csv_folder import MAX_FILES_PER_BATCH, CsvFolder
+from scoremill.session import few_listing_tasks
+from scoremill.sources.csv_folder import MAX_FILES_PER_BATCH, inspect_files
 from scoremill.sources.csv_inspection import SOURCE_FILE
 from scoremill.sources.csv_loader import CsvLoader, loaded_files
 from scoremill.sources.tables import Commit, Table
@@ -15,7 +15,6 @@ from scoremill.streaming.sinks import drain
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark's default is to ignore a file that is a week older than the newest, as a copied file may well be.
 _ANY_AGE = "36500d"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def ingest_files(table: Table, watched_folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> None:
@@ -32,10 +31,8 @@ def ingest_files(table: Table, watched_folder: str, files_per_batch: int = MAX_F
     )
 
     def append(commit: Commit, batch: DataFrame) -> None:
-        folder = CsvFolder(spark, watched_folder)
         unloaded = without_keys(batch, loaded_files(commit.base), ["path"]).collect()
-        CsvLoader(table).append_files(commit, folder, folder.inspect(sorted(file["path"] for file in unloaded)))
+        CsvLoader(table).append_files(commit, inspect_files(spark, sorted(file["path"] for file in unloaded)))
 
-    # By default Spark starts one task per file of a micro-batch merely to look up its size.
-    with temporary_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+    with few_listing_tasks(spark):
         drain(files.selectExpr("_metadata.file_path AS path"), table.create(f"{SOURCE_FILE} string"), append)

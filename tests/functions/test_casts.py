@@ -71,5 +71,5 @@ def test_a_cell_gets_the_narrowest_type_that_fits(assert_maps):
 
 
 def test_digits_that_a_number_would_lose_stay_text(assert_maps):
-    codes = ["007", "1" * 25, *TEXT]
+    codes = ["007", str(2**63), "1" * 25, *TEXT]
     assert_maps(_narrowest(lossless=True), NARROWEST_TYPES | dict.fromkeys(codes, "string"))

@@ -1,5 +1,5 @@
 from scoremill.functions.inference import narrowest_type_name
-from scoremill.operators.profiling import fitting_column_types
+from scoremill.operators.profiling import TypeProfile
 
 # Per column: its usual cell, the one cell that comes last, and the outcome.
 COLUMNS = {
@@ -14,6 +14,12 @@ COLUMNS = {
 }
 
 
+def _fitting(records, known):
+    profile = TypeProfile(records, known)
+    assert profile.records.collect() == records.collect()
+    return profile.fitting_types()
+
+
 def _names(fitting):
     return {column: narrowest_type_name(types) for column, types in fitting.items()}
 
@@ -21,12 +27,12 @@ def _names(fitting):
 def test_a_single_late_cell_decides_the_type(frame):
     usual, last, types = zip(*COLUMNS.values(), strict=True)
     rows = frame(", ".join(f"{name} string" for name in COLUMNS), *[usual] * 2000, last)
-    assert _names(fitting_column_types(rows, {})) == dict(zip(COLUMNS, types, strict=True))
+    assert _names(_fitting(rows, {})) == dict(zip(COLUMNS, types, strict=True))
 
 
 def test_later_records_can_only_widen_a_type(frame):
     schema = "a string, b string, c string"
-    known = fitting_column_types(frame(schema, ("5000000000", "1", None)), {})
+    known = _fitting(frame(schema, ("5000000000", "1", None)), {})
     assert _names(known) == {"a": "bigint", "b": "int"}
-    later = fitting_column_types(frame(schema, ("1", "true", "1")), known)
+    later = _fitting(frame(schema, ("1", "true", "1")), known)
     assert _names(later) == {"a": "bigint", "b": "string", "c": "int"}

@@ -5,18 +5,14 @@ import io
 import random
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from scoremill.sources.csv_folder import CsvFolder
+from scoremill.sources.csv_folder import CsvFolder, inspect_files, read_files
 from scoremill.sources.csv_inspection import SOURCE_FILE
 from scoremill.sources.csv_loader import read_all
 from tests.awkward import EXPORT_CELLS, export_text, write_files
 from tests.rows import bag
 
-AS_IF_LARGE = {"whole_file_bytes": 0}
-AS_IF_HUGE = {"whole_file_bytes": 0, "one_task_bytes": 0}
-
 
 def _by_the_standard_library(files, names):
     for file_name, text in files.items():
@@ -30,11 +26,10 @@ def _cells(folder, names):
     return read_all(folder).select(F.substring_index(SOURCE_FILE, "/", -1), *names)
 
 
-@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["small files", "huge files"])
-def test_every_file_is_read_by_its_own_header_and_line_ends(spark, tmp_path, limits):
+def test_every_file_is_read_by_its_own_header_and_line_ends(spark, tmp_path, any_size):
     chance = random.Random(0)
     files = {f"{number}.csv": export_text(chance) for number in range(400)}
-    folder = CsvFolder(spark, write_files(tmp_path, files), **limits)
+    folder = CsvFolder(spark, write_files(tmp_path, files))
     assert bag(_cells(folder, EXPORT_CELLS)) == bag(_by_the_standard_library(files, EXPORT_CELLS))
 
 
@@ -47,7 +42,7 @@ def test_long_files_come_back_as_they_were_written(spark, tmp_path, line_end):
     assert bag(rows.select("a", "b")) == bag((a or None, b or None) for a, b in records)
 
 
-def test_large_files_give_the_same_records(spark, tmp_path):
+def test_files_of_any_size_give_the_same_records(spark, tmp_path, any_size):
     files = {
         "plain.csv": '\na,b\n1,"x, ""y"""\n\n2\n3,4,5',
         "crlf.csv": "B,A\r\n1,2\r\n\r\n3,\r\n",
@@ -59,26 +54,32 @@ def test_large_files_give_the_same_records(spark, tmp_path):
         "only_crlf.csv": 'a,b\r\n1,"x\r\ny"\r\n',
         "blank_cell.csv": "a,b\n \n1,2\n",
     }
-    folder = CsvFolder(spark, write_files(tmp_path, files), **AS_IF_LARGE)
+    folder = CsvFolder(spark, write_files(tmp_path, files))
     assert bag(_cells(folder, "ab")) == bag(_by_the_standard_library(files, "ab"))
 
 
 @pytest.mark.parametrize("note", ["a, b", 'many\n\n"lines"\r\n' * 5])
-def test_a_huge_file_is_shared_among_tasks_even_if_its_records_span_lines(spark, tmp_path, setting, note):
-    setting("spark.sql.files.maxPartitionBytes", "4k")
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_a_huge_file_is_shared_among_tasks_even_if_its_records_span_lines(spark, tmp_path, as_if_huge, note):
     records, text = [(str(number), note) for number in range(2000)], io.StringIO()
     csv.writer(text).writerows([("id", "note"), *records])
-    rows = read_all(CsvFolder(spark, write_files(tmp_path, {"huge.csv": text.getvalue()}), **AS_IF_HUGE))
+    rows = read_all(CsvFolder(spark, write_files(tmp_path, {"huge.csv": text.getvalue()})))
     read = rows.select("id", "note", F.spark_partition_id()).collect()
     assert bag(row[:2] for row in read) == bag(records)
     assert len({task for *_, task in read}) >= min(4, spark.sparkContext.defaultParallelism)
 
 
-def test_a_stray_quote_in_a_huge_file_is_an_error_and_not_a_silent_shift(spark, tmp_path):
-    folder = CsvFolder(spark, write_files(tmp_path, {"nails.csv": 'id,size\n1,5"\n2,3\n3,6"\n'}), **AS_IF_HUGE)
-    with pytest.raises(PySparkException, match="broken quoting in .*nails.csv"):
-        read_all(folder).collect()
+def test_no_header_is_too_wide_or_too_late_and_no_record_too_long(spark, tmp_path, any_size):
+    long_name = "n" * 140_000
+    files = {
+        "wide.csv": f"{long_name},a\nx,1\n",
+        "late.csv": "\n" * 140_000 + "a\n2\n",
+        "surplus.csv": "a\n3" + ",x" * 21_000,
+        "surplus_with_break.csv": 'a\n4,"x\ny"' + ",x" * 21_000,
+        "header_with_break.csv": '"two\nlines",A\nx,5\n',
+    }
+    rows = read_all(CsvFolder(spark, write_files(tmp_path, files)))
+    assert set(rows.columns) == {"a", long_name, "two\nlines", SOURCE_FILE}
+    assert bag(rows.select("a")) == bag(zip("12345"))
 
 
 @pytest.mark.parametrize("broken", ['a,b\n"never closed,1\n2,3\n', '"a,b\n1,2\n', "a,a, b,\n1,2,3,4\n", "\x00\x01"])
@@ -94,8 +95,16 @@ def test_odd_names_of_files_and_columns(spark, tmp_path):
     assert bag(rows.drop(SOURCE_FILE)) == bag([("1", "2", "3")])
 
 
-@pytest.mark.parametrize("limits", [{}, AS_IF_LARGE, AS_IF_HUGE])
-def test_files_outside_the_batch_are_not_opened(spark, tmp_path, limits):
-    files = {"wanted.csv": 'a\n"x\ny"\n', "unreadable.csv.gz": "not compressed at all"}
-    folder = CsvFolder(spark, write_files(tmp_path, files), **limits)
-    assert bag(folder.read(folder.inspect(folder.paths[1:])).select("a")) == bag([("x\ny",)])
+@pytest.mark.parametrize("cell", ["x", "x\ny"])
+def test_files_outside_the_batch_are_neither_opened_nor_planned(spark, tmp_path, any_size, cell):
+    folder = write_files(tmp_path, {"wanted.csv": f'a\n"{cell}"\n', "unreadable.csv.gz": "not compressed at all"})
+    rows = read_files(spark, inspect_files(spark, [f"file:{folder}/wanted.csv"]))
+    assert bag(rows.select("a")) == bag([(cell,)])
+    assert not [path for path in rows.inputFiles() if "unreadable" in path]
+
+
+def test_the_listing_is_fetched_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("scoremill.sources.csv_folder.MAX_FILES_PER_BATCH", 3)
+    folder = CsvFolder(spark, write_files(tmp_path, {f"{number}.csv": "a" * (number % 2) for number in range(8)}))
+    batches = [[file["path"][-5] for file in batch] for batch in folder.batches(folder.statuses, 3)]
+    assert batches == [list("012"), list("345"), list("67")]

@@ -20,7 +20,7 @@ def table(namespace):
 @pytest.fixture
 def land(spark, tmp_path):
     """Puts files into a landing folder and opens it anew."""
-    return lambda files, **limits: CsvFolder(spark, write_files(tmp_path / "landing", files), **limits)
+    return lambda files: CsvFolder(spark, write_files(tmp_path / "landing", files))
 
 
 def test_only_paths_that_were_never_loaded_are_loaded(table, land):
@@ -40,13 +40,13 @@ def test_a_compacted_table_still_knows_its_files_and_types(table, land):
     assert sorted(values(table.read().select("id"))) == [1, 2, 3]
 
 
-@pytest.mark.parametrize("limits", [{}, {"whole_file_bytes": 0}], ids=["small files", "large files"])
-def test_a_changed_file_is_reported_and_loaded_only_by_force(table, land, tmp_path, limits):
+def test_a_changed_file_is_reported_and_loaded_only_by_force(table, land, tmp_path, any_size):
     loader = CsvLoader(table)
-    loader.load(land({"changed.csv": "id\n1\n", "same.csv": "id\n2\n"}, **limits))
-    folder = land({"changed.csv": "id\n3\n", "same.csv": "id\n2\n"}, **limits)
+    loader.load(land({"changed.csv": "id\n1\n", "same.csv": "id\n2\n"}))
+    land({"changed.csv": "id\n3\n", "same.csv": "id\n2\n"})
     for file in (tmp_path / "landing").iterdir():
         os.utime(file, (0, 0))
+    folder = land({})
     assert loader.load(folder) == LoadReport(0, 1, 0, 2)
     assert loader.load(folder, force=True) == LoadReport(2, 0, 2, 4)
     assert sorted(values(table.read().select("id"))) == ["1", "2", "2", "3"]
@@ -77,3 +77,40 @@ def test_a_stopped_load_shows_nothing_unfinished_and_resumes(table, land, commit
 
     assert CsvLoader(table).load(land({})).files_loaded == 3 - commits_before_the_stop
     assert bag(file_report(table.snapshot()).select("row_count", "times_loaded")) == bag([(2, 1)] * 3)
+
+
+def test_the_digest_sees_any_change_of_order_and_no_change_of_blocks(table, land, tmp_path, request):
+    lines = ["id", "a", "b", "b", "a", "", *map(str, range(9000))]
+    changes = {"same": lines, "mirrored": ["id", *"baab", *lines[5:]], "gap": [*lines[:5], "0", "", *lines[7:]]}
+    changes["swapped"] = ["id", lines[-1], *lines[2:-1], "a"]
+    CsvLoader(table).load(land(dict.fromkeys(changes, "\n".join(lines))))
+    request.getfixturevalue("as_if_huge")
+    land({name: "\n".join(text) for name, text in changes.items()})
+    for file in (tmp_path / "landing").iterdir():
+        os.utime(file, (0, 0))
+    assert CsvLoader(table).load(land({})).files_changed == 3
+
+
+@pytest.mark.parametrize("broken", ['id,size\r\n1,5"\n2,3\r\n3,6"\n', 'id\n"never closed\n2\n'])
+def test_a_broken_file_is_set_aside_until_it_is_mended(table, land, any_size, broken):
+    loader = CsvLoader(table)
+    assert loader.load(land({"broken.csv": broken, "sound.csv": "id\n9\n"})) == LoadReport(2, 0, 1, 1, 1)
+    assert loader.load(land({})) == LoadReport(0, 0, 0, 1)
+    assert loader.load(land({"broken.csv": "id\n1\n"})) == LoadReport(1, 0, 1, 2)
+
+
+def test_the_empty_table_already_has_the_inferred_types(table, land, monkeypatch):
+    monkeypatch.setattr(CsvLoader, "record_files", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        CsvLoader(table, infer_types=True).load(land({"a.csv": "id,share\n1,0.5\n"}))
+    assert table.read().drop(SOURCE_FILE).dtypes == [("id", "int"), ("share", "double")]
+    assert table.read().isEmpty()
+
+
+def test_no_number_loses_a_digit(table, land):
+    rows = [
+        ("9999999999999999991", "9007199254740993", "0.1234567890123456789", "9007199254740993", "0.30000000000000004"),
+        ("9999999999999999992", "1.5", "1.5", "1", "9007199254740992"),
+    ]
+    CsvLoader(table, infer_types=True).load(land({"a.csv": "\n".join(["a,b,c,d,e", *map(",".join, rows)])}))
+    assert bag(table.read().drop(SOURCE_FILE)) == bag((*row[:3], int(row[3]), float(row[4])) for row in rows)
