@@ -3,6 +3,7 @@
 from scoremill.reader import Reader
 from scoremill.session import build_session
 from scoremill.sources.namespace import Namespace
+from scoremill.sql_guard import AccessDeniedError
 
-__all__ = ["Namespace", "Reader", "build_session"]
-__version__ = "0.1.0"
+__all__ = ["AccessDeniedError", "Namespace", "Reader", "build_session"]
+__version__ = "0.2.0"

@@ -7,8 +7,6 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoremill.functions.text import matches
-
 # Tags that classify a column as personal data.
 EMAIL_TAG = "class.email_address"
 PHONE_TAG = "class.phone_number"
@@ -19,9 +17,13 @@ MASK_LEVELS = ("none", "partial", "full")
 
 HIDDEN = "***"
 
-_EMAIL_SHAPE = r"[^@\s]++@[^@\s.]++\.[^@\s]++"
-_SSN_SHAPE = "[0-9]{3}-[0-9]{2}-[0-9]{4}"
-_PHONE_SHAPE = r"\+(?:[ ()-]*+[0-9]){7,15}"
+# What each kind of personal data looks like, anywhere in a text. Numbers must not be part of a longer code or a date.
+_ALONE = r"(?:^|[^0-9A-Za-z.+-])(?:{})(?:[^0-9A-Za-z-]|$)"
+SHAPES = {
+    EMAIL_TAG: r"[^@\s]@[^@\s.]+\.[^@\s]",
+    PHONE_TAG: _ALONE.format(r"\+(?:[ ()-]*[0-9]){7,15}|(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}"),
+    SSN_TAG: _ALONE.format("[0-9]{3}-[0-9]{2}-[0-9]{4}"),
+}
 
 
 def mask_email(address: Column) -> Column:
@@ -50,20 +52,21 @@ def most_revealing_level(level: Column) -> Column:
     return F.coalesce(*[F.when(F.bool_or(level == name), name) for name in lenient], F.lit(strictest))
 
 
-# The mask of each tag. Where a column carries several tags, the one listed first decides.
-MASKS: dict[str, Callable[[Column], Column]] = {EMAIL_TAG: mask_email, PHONE_TAG: mask_digits, SSN_TAG: mask_digits}
+def hide(_: Column) -> Column:
+    """Show nothing of a value, not even whether there is one."""
+    return F.lit(HIDDEN)
+
+
+MASK_FUNCTIONS: dict[str, Callable[[Column], Column]] = {"email": mask_email, "digits": mask_digits, "hidden": hide}
+# The mask of each classifying tag. Where a column carries several tags, the one listed first decides.
+MASKS = {EMAIL_TAG: "email", PHONE_TAG: "digits", SSN_TAG: "digits"}
 
 
-def masked_by_tags(value: Column, tags: Collection[str]) -> Column:
-    """The value under the mask that its tags call for; unchanged if none of them has one."""
-    return next((mask(value) for tag, mask in MASKS.items() if tag in tags), value)
+def mask_of_tags(tags: Collection[str]) -> str | None:
+    """The name of the mask that some tags call for, if any does."""
+    return next((mask for tag, mask in MASKS.items() if tag in tags), None)
 
 
-def suggested_tag(value: Column) -> Column:
-    """The tag of the kind of personal data that a value looks like, or null."""
-    text = F.trim(value)
-    return (
-        F.when(text.contains("@"), F.when(matches(text, _EMAIL_SHAPE), EMAIL_TAG))
-        .when(matches(text, _SSN_SHAPE), SSN_TAG)
-        .when(matches(text, _PHONE_SHAPE), PHONE_TAG)
-    )
+def suggested_tags(value: Column) -> Column:
+    """The tags of all kinds of personal data that a text seems to hold."""
+    return F.array_compact(F.array(*[F.when(value.rlike(shape), tag) for tag, shape in SHAPES.items()]))

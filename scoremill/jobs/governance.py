@@ -6,8 +6,8 @@ be put in place before the table has any rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,15 +15,27 @@ from pyspark.sql import functions as F
 
 from scoremill import schemas
 from scoremill.frames import small_frame
-from scoremill.functions.masks import EMAIL_TAG, MASKS
-from scoremill.jobs.policy import policy_table, register_principal
+from scoremill.functions.masks import EMAIL_TAG, MASK_FUNCTIONS, MASKS
+from scoremill.jobs.grants import Grant, grant, to_read
+from scoremill.jobs.policy import register_principal
 from scoremill.operators.access import WILDCARD
 from scoremill.plans import tags
+from scoremill.plans.privileges import ANYONE, MODIFY
+from scoremill.plans.visibility import RULE_SETS
 from scoremill.sources.namespace import Namespace
 from scoremill.sources.tables import Table
 
 TAG_REGISTRY = "tag_registry"
 CERTIFICATION_TAG = "system.certification_status"
+# What anyone may read: these hold no personal data, or show it only through the user dimension's filter and masks.
+OPEN_OBJECTS = (
+    "dim_user",
+    "dim_question",
+    "v_attempt_enriched",
+    "v_domain_summary",
+    "v_region_summary",
+    "v_hard_questions",
+)
 
 
 class Tag(NamedTuple):
@@ -38,33 +50,93 @@ class Tag(NamedTuple):
 USER_DIMENSION_TAGS = (Tag("dim_user", "email", EMAIL_TAG), Tag("dim_user", None, CERTIFICATION_TAG, "certified"))
 
 
+class MaskPolicy(NamedTuple):
+    """One of ``MASK_FUNCTIONS`` for every column with a ``tag``, or for one ``column`` of one ``table``."""
+
+    name: str
+    mask: str
+    tag: str | None = None
+    table: str | None = None
+    column: str | None = None
+
+
 @dataclass(frozen=True)
 class Protections:
-    """The region column of each filtered table, and the tags whose columns are masked throughout the schema."""
+    """What governs the tables of a namespace.
+
+    ``region_filters`` names the region column of each filtered table, and ``rule_sets`` one of ``RULE_SETS`` for those
+    not under plain policy rows. ``masked_tags`` are classifying tags whose usual masks apply after ``mask_policies``.
+    """
 
     region_filters: dict[str, str] = field(default_factory=dict)
     masked_tags: list[str] = field(default_factory=list)
+    rule_sets: dict[str, str] = field(default_factory=dict)
+    mask_policies: list[MaskPolicy] = field(default_factory=list)
+
+    def all_mask_policies(self) -> list[MaskPolicy]:
+        """The named policies in the order of their creation, and then one for each masked tag."""
+        return [*self.mask_policies, *(MaskPolicy(tag, MASKS[tag], tag) for tag in MASKS if tag in self.masked_tags)]
+
+
+def governing_policies(
+    policies: Sequence[MaskPolicy], table: str, rows: DataFrame, column_tags: Mapping[str, Collection[str]]
+) -> dict[str, MaskPolicy]:
+    """For each text column of a table the first policy that matches it, if any does."""
+    return {
+        column: policy
+        for policy in reversed(policies)
+        for column in tags.text_columns(rows)
+        if policy.tag in column_tags.get(column, ()) or (policy.table, policy.column) == (table, column)
+    }
+
+
+def _from_entry(entry: dict) -> Protections:
+    return Protections(**entry | {"mask_policies": [MaskPolicy(*fields) for fields in entry.get("mask_policies", [])]})
 
 
 def protections(namespace: Namespace) -> Protections:
     """What is in force now."""
-    _, entry = namespace.journal("protections").latest()
-    return Protections(**entry)
+    return _from_entry(namespace.journal("protections").latest()[1])
 
 
-def protect(namespace: Namespace, more: Protections) -> None:
-    """Put further filters and masks in force."""
-    if unknown := set(more.masked_tags) - set(MASKS):
-        raise ValueError(f"there is no mask for {sorted(unknown)}")
-    policy_table(namespace)
-    tag_registry(namespace)
+def _change_protections(namespace: Namespace, change: Callable[[Protections], Protections]) -> None:
     journal = namespace.journal("protections")
     version, entry = journal.latest()
-    current = Protections(**entry)
-    masked_tags = sorted({*current.masked_tags, *more.masked_tags})
-    merged = Protections(current.region_filters | more.region_filters, masked_tags)
-    if merged != current:
-        journal.publish(version + 1, vars(merged))
+    if (changed := change(_from_entry(entry))) != _from_entry(entry):
+        journal.publish(version + 1, vars(changed))
+
+
+def protect(namespace: Namespace, more: Protections) -> None:
+    """Put further filters and masks in force. A table's rule set or a policy of the same name is replaced."""
+    masks = {policy.mask for policy in more.mask_policies}
+    if unknown := (set(more.masked_tags) - set(MASKS)) | (masks - set(MASK_FUNCTIONS)):
+        raise ValueError(f"there is no mask for {sorted(unknown)}")
+    if unknown := set(more.rule_sets.values()) - set(RULE_SETS):
+        raise ValueError(f"there is no rule set {sorted(unknown)}")
+    if any(not bool(policy.table) == bool(policy.column) != bool(policy.tag) for policy in more.mask_policies):
+        raise ValueError("a mask policy is bound either to a tag or to a table and a column")
+
+    def merged(current: Protections) -> Protections:
+        return Protections(
+            current.region_filters | more.region_filters,
+            sorted({*current.masked_tags, *more.masked_tags}),
+            current.rule_sets | more.rule_sets,
+            list({policy.name: policy for policy in (*current.mask_policies, *more.mask_policies)}.values()),
+        )
+
+    _change_protections(namespace, merged)
+
+
+def drop_mask_policy(namespace: Namespace, name: str) -> None:
+    """Take a named policy out of force, so that the next one that matches governs its columns."""
+
+    def without_it(current: Protections) -> Protections:
+        remaining = [policy for policy in current.mask_policies if policy.name != name]
+        if remaining == current.mask_policies:
+            raise LookupError(f"there is no mask policy {name}")
+        return replace(current, mask_policies=remaining)
+
+    _change_protections(namespace, without_it)
 
 
 def tag_registry(namespace: Namespace) -> Table:
@@ -105,7 +177,8 @@ def protect_user_dimension(namespace: Namespace) -> None:
 
 
 def set_up_governance(namespace: Namespace, steward: str) -> DataFrame:
-    """Protect the user dimension, give the steward full access, and list the columns that are now masked."""
+    """Protect the user dimension, open the governed objects, give the steward all, and list the masked columns."""
     protect_user_dimension(namespace)
+    grant(namespace, [*to_read(ANYONE, *OPEN_OBJECTS), *to_read(steward), Grant(steward, MODIFY)])
     register_principal(namespace, steward, pii_access=True, allowed_region=WILDCARD)
     return tags.columns_tagged(namespace_tags(namespace), EMAIL_TAG)

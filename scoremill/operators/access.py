@@ -11,7 +11,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.functions.masks import masked_by_tags
+from scoremill.functions.masks import MASK_FUNCTIONS, mask_of_tags
 from scoremill.functions.text import column_named
 from scoremill.operators.joins import join_lookup, join_null_safe, with_keys
 
@@ -74,28 +74,36 @@ def rows_matching_rules(rows: DataFrame, rules: DataFrame, attributes: Sequence[
 class Rights:
     """What the policy allows one viewer, looked up once and then applied to any number of tables.
 
-    A bounded list of the viewer's regions is collected, with those that decide the wildcard and the right to personal
-    data first. If that is all of them they become a plain filter, which reaches the scan; otherwise they are joined.
+    The wildcard and the right to personal data are aggregated over all the viewer's rows. Their regions become a plain
+    filter, which reaches the scan, if they fit into a bounded list; otherwise they are joined.
     """
 
     def __init__(self, policy: DataFrame, viewer: str, max_listed_regions: int = MAX_LISTED_REGIONS):
-        region = F.col("allowed_region")
-        self._grants = policy_of(policy, [viewer]).groupBy(region).agg(F.bool_or("pii_access").alias("pii_access"))
-        leading = self._grants.orderBy((region == WILDCARD).desc(), F.desc("pii_access")).take(max_listed_regions + 1)
-        self.pii_access = any(grant["pii_access"] for grant in leading)
-        self._regions = [grant["allowed_region"] for grant in leading]
-        self._all_listed = len(leading) <= max_listed_regions
+        self.policy = policy_of(policy, [viewer])
+        with_total = self.policy.withColumn("everywhere", F.col("allowed_region") == WILDCARD).rollup("allowed_region")
+        grants = with_total.agg(
+            F.grouping_id().alias("is_total"), *[F.bool_or(name).alias(name) for name in ("pii_access", "everywhere")]
+        )
+        listed = grants.orderBy(F.desc("is_total")).take(max_listed_regions + 2)
+        self.pii_access = any(grant["pii_access"] for grant in listed if grant["is_total"])
+        self._everywhere = any(grant["everywhere"] for grant in listed if grant["is_total"])
+        self._regions = [grant["allowed_region"] for grant in listed if not grant["is_total"]]
+        self._all_listed = len(self._regions) <= max_listed_regions
 
     def visible(self, rows: DataFrame, region: str = "region") -> DataFrame:
         """The rows of the viewer's regions. A null region needs the wildcard, and no policy row means no rows."""
-        if WILDCARD in self._regions:
+        if self._everywhere:
             return rows
         if self._all_listed:
             return rows.where(F.col(region).isin(self._regions))
-        return with_keys(rows, self._grants.select(F.col("allowed_region").alias(region)), [region])
+        return with_keys(rows, self.policy.select(F.col("allowed_region").alias(region)), [region])
 
-    def shown(self, rows: DataFrame, column_tags: Mapping[str, Collection[str]]) -> DataFrame:
-        """The rows with each column masked by its tags, unless the viewer may see personal data."""
-        if self.pii_access:
+    def masked(self, rows: DataFrame, masks: Mapping[str, str]) -> DataFrame:
+        """The rows with columns under the named masks, unless the viewer may see personal data."""
+        if self.pii_access or not masks:
             return rows
-        return rows.withColumns({name: masked_by_tags(column_named(name), tags) for name, tags in column_tags.items()})
+        return rows.withColumns({name: MASK_FUNCTIONS[mask](column_named(name)) for name, mask in masks.items()})
+
+    def shown(self, rows: DataFrame, column_tags: Mapping[str, Collection[str]]) -> DataFrame:
+        """Like :meth:`masked`, with the masks that the columns' tags call for."""
+        return self.masked(rows, {name: mask for name, tags in column_tags.items() if (mask := mask_of_tags(tags))})

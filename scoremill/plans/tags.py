@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from scoremill.functions.masks import MASKS, suggested_tag
+from scoremill.functions.masks import MASKS, suggested_tags
+from scoremill.functions.text import column_named
 from scoremill.operators.dedup import keep_first
 
 TAG_KEY = ("catalog_name", "schema_name", "table_name", "column_name", "tag_name")
@@ -60,23 +62,38 @@ def sensitive_tables(tags: DataFrame) -> DataFrame:
     return personal.select(F.concat_ws(".", "catalog_name", "schema_name", "table_name").alias("full_name")).distinct()
 
 
+def _nested_texts(name: str, values: Column, kind: DataType) -> Iterator[tuple[str, Column]]:
+    """The dotted name and the array of values of every text field in an array of ``values`` of some type."""
+    if isinstance(kind, StringType):
+        yield name, values
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield from _nested_texts(f"{name}.{field.name}", values[field.name], field.dataType)
+    elif isinstance(kind, ArrayType):
+        yield from _nested_texts(name, F.flatten(F.array_compact(values)), kind.elementType)
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        yield from _nested_texts(name, F.transform(values, lambda pairs: F.map_entries(pairs)), ArrayType(entry))
+
+
+def _text_cells(table: str, rows: DataFrame) -> DataFrame:
+    fields = (_nested_texts(field.name, F.array(column_named(field.name)), field.dataType) for field in rows.schema)
+    by_name = F.create_map(*chain.from_iterable((F.lit(name), values) for name, values in chain(*fields)))
+    columns = rows.select(F.explode(by_name.cast("map<string, array<string>>")).alias("column_name", "cells"))
+    return columns.select(F.lit(table).alias("table_name"), "column_name", F.explode("cells").alias("cell"))
+
+
 def personal_data_columns(tables: Mapping[str, DataFrame], tags: DataFrame) -> DataFrame:
-    """Text columns with values that look like personal data, and whether they carry the tag that would mask them.
+    """Text columns, nested ones too, that seem to hold personal data, and whether they carry the tag for it.
 
     A tag-driven policy protects only what has been tagged, so a row with ``is_tagged`` false is a possible leak.
     """
     column = ["table_name", "column_name"]
-    cells = reduce(
-        DataFrame.union,
-        (
-            rows.unpivot(F.lit(name).alias("table_name"), text_columns(rows), "column_name", "cell")
-            for name, rows in tables.items()
-            if text_columns(rows)
-        ),
-    )
-    kinds = cells.dropna().withColumn("kind", suggested_tag(F.col("cell"))).groupBy(*column).agg(
+    cells = reduce(DataFrame.union, (_text_cells(name, rows) for name, rows in tables.items()))
+    counts = [(F.lit(tag), F.count_if(F.array_contains("kinds", tag))) for tag in MASKS]
+    kinds = cells.dropna().withColumn("kinds", suggested_tags(F.col("cell"))).groupBy(*column).agg(
         F.count("*").alias("filled"),
-        F.create_map(*chain(*[(F.lit(tag), F.count_if(F.col("kind") == tag)) for tag in MASKS])).alias("by_tag"),
+        F.create_map(*chain.from_iterable(counts)).alias("by_tag"),
     )
     found = kinds.select(*column, F.explode("by_tag").alias("tag_name", "matching"), "filled").where("matching > 0")
     tagged = tags.select(*column, "tag_name", F.lit(True).alias("is_tagged")).distinct()

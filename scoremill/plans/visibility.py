@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.functions.masks import email_at_level, most_revealing_level, shown_email
-from scoremill.operators.access import WILDCARD, region_grants, rows_matching_rules, rows_per_viewer, scopes_of
+from scoremill.operators.access import WILDCARD, Rights, region_grants, rows_matching_rules, rows_per_viewer, scopes_of
 from scoremill.operators.graph import shortest_paths, shortest_paths_from
 from scoremill.operators.joins import join_lookup
 
@@ -48,17 +48,41 @@ def memberships(group_members: DataFrame, members: Sequence[str] | None = None)
     return paths.select(F.col("source").alias("member_name"), F.col("target").alias("group_name"), "depth")
 
 
-def policy_from_groups(group_members: DataFrame, viewers: Sequence[str] | None = None) -> DataFrame:
-    """The policy rows that membership in account groups amounts to, so that the same filter and masks apply."""
+def policy_of_memberships(members: DataFrame) -> DataFrame:
+    """The policy rows that some :func:`memberships` amount to, so that the same filter and masks apply."""
     group = F.col("group_name")
     region = F.when(group.startswith(REGION_GROUP_PREFIX), F.substr(group, F.lit(len(REGION_GROUP_PREFIX) + 1)))
-    return memberships(group_members, viewers).select(
+    return members.select(
         F.col("member_name").alias("principal"),
         (group == PII_GROUP).alias("pii_access"),
         region.alias("allowed_region"),
     )
 
 
+class RoleRights(Rights):
+    """Rows are visible as in :func:`users_by_role`, so the table also needs a ``department``."""
+
+    def visible(self, rows: DataFrame, region: str = "region") -> DataFrame:
+        attributes = rows.select(F.struct("*").alias("row"), F.col(region).alias("region"), "department")
+        return users_by_role(attributes, self.policy).select("row.*")
+
+
+class LevelRights(Rights):
+    """The viewer's most revealing ``mask_level`` decides: values are clear, under their masks, or all hidden."""
+
+    def __init__(self, policy: DataFrame, viewer: str):
+        super().__init__(policy, viewer)
+        (self._level,) = self.policy.select(most_revealing_level(F.col("mask_level"))).first()
+        self.pii_access = self._level == "none"
+
+    def masked(self, rows: DataFrame, masks: Mapping[str, str]) -> DataFrame:
+        return super().masked(rows, dict.fromkeys(masks, "hidden") if self._level == "full" else masks)
+
+
+# The ways to govern a stored table. Under "groups" the policy rows are those that group memberships amount to.
+RULE_SETS = {"policy": Rights, "groups": Rights, "roles": RoleRights, "levels": LevelRights}
+
+
 def entitlement_matrix(users: DataFrame, entitlements: DataFrame) -> DataFrame:
     """Which users each entitled staff member may see, and how each address appears to them."""
     seen = governed_users(users, entitlements.withColumnRenamed("principal_email", "principal"))

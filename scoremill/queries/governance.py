@@ -8,25 +8,32 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoremill import schemas
 from scoremill.frames import empty_frame
 from scoremill.functions.masks import EMAIL_TAG, MASKS
 from scoremill.jobs import governance
+from scoremill.jobs.grants import grant, to_read
 from scoremill.jobs.policy import update_principal
 from scoremill.jobs.views import VIEWS, publish_views
 from scoremill.operators.access import Rights, policy_of, rows_per_viewer
 from scoremill.plans import accuracy, gold, silver, tags, visibility
 from scoremill.queries.inputs import ANALYST, COACH, STEWARD, STEWARD_REGION, VIEWERS, Inputs, scratch_namespace
 from scoremill.reader import Reader
-from scoremill.sources.namespace import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace
+from scoremill.sources.namespace import DEFAULT_CATALOG, DEFAULT_SCHEMA
 
-TABLES_ABOUT_PEOPLE = ("raw_users", "app_attempts", "raw_access_control", "access_policy", "group_members")
+REGION_REPORT = """
+    SELECT :viewer AS viewer, region, email, count(*) AS attempts, count_if(is_correct) AS correct
+    FROM v_attempt_enriched
+    GROUP BY region, email
+    HAVING count(*) >= :min_attempts
+"""
 
 
 def _extract_tags(inputs: Inputs) -> DataFrame:
     return tags.in_schema(inputs["tag_assignments"], DEFAULT_CATALOG, DEFAULT_SCHEMA)
 
 
-def _with_published_views(inputs: Inputs) -> Namespace:
+def _reader_of_views(inputs: Inputs, viewer: str) -> Reader:
     namespace = scratch_namespace(
         inputs.spark,
         fact_attempt=inputs.fact(session_details=True),
@@ -37,7 +44,8 @@ def _with_published_views(inputs: Inputs) -> Namespace:
     )
     governance.protect_user_dimension(namespace)
     publish_views(namespace, list(VIEWS))
-    return namespace
+    grant(namespace, to_read(viewer, *VIEWS))
+    return Reader(namespace, viewer)
 
 
 def governed_users(spark: SparkSession, data_dir: str, *, viewers: Sequence[str] = VIEWERS) -> DataFrame:
@@ -63,7 +71,8 @@ def multi_attribute_filter(spark: SparkSession, data_dir: str, *, viewers: Seque
 def group_governed_users(spark: SparkSession, data_dir: str, *, viewers: Sequence[str] = VIEWERS) -> DataFrame:
     """The user dimension as each viewer reads it when account groups, direct or nested, grant the rights."""
     inputs = Inputs(spark, data_dir)
-    shown = visibility.governed_users(inputs.users(), visibility.policy_from_groups(inputs["group_members"], VIEWERS))
+    policy = visibility.policy_of_memberships(visibility.memberships(inputs["group_members"], viewers))
+    shown = visibility.governed_users(inputs.users(), policy)
     return shown.select("viewer", "user_id", "display_name", "email", "region")
 
 
@@ -143,9 +152,9 @@ def multi_pii_masks(spark: SparkSession, data_dir: str, *, viewer: str = ANALYST
 
 
 def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of the tables about people that seem to hold personal data, and whether a tag protects them."""
+    """The columns and nested fields of all tables that seem to hold personal data, and whether a tag protects them."""
     inputs = Inputs(spark, data_dir)
-    return tags.personal_data_columns({name: inputs[name] for name in TABLES_ABOUT_PEOPLE}, _extract_tags(inputs))
+    return tags.personal_data_columns({name: inputs[name] for name in schemas.BY_TABLE}, _extract_tags(inputs))
 
 
 def governance_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,21 +178,19 @@ def governance_after_rebuild(spark: SparkSession, data_dir: str, *, viewer: str
     namespace, users = scratch_namespace(spark, access_policy=inputs["access_policy"]), inputs.users()
     dimension = namespace.table("dim_user").create(users.schema)
     governance.protect_user_dimension(namespace)
+    grant(namespace, to_read(viewer, "dim_user"))
     dimension.replace(users)
     return Reader(namespace, viewer).read("dim_user").groupBy("region", "email").agg(F.count("*").alias("user_rows"))
 
 
 def analysis_views_build(spark: SparkSession, data_dir: str, *, viewer: str = ANALYST) -> DataFrame:
     """Publish the analysis views over stored tables, and count through them the attempts of each source."""
-    attempts = Reader(_with_published_views(Inputs(spark, data_dir)), viewer).read("v_all_attempts")
+    attempts = _reader_of_views(Inputs(spark, data_dir), viewer).read("v_all_attempts")
     return attempts.groupBy("source").agg(F.count("*").alias("attempts"))
 
 
-def governed_sql_report(spark: SparkSession, data_dir: str, *, viewer: str = ANALYST) -> DataFrame:
-    """The viewer's own SQL over the published views, counting by visible region and address as it is shown."""
-    query = """
-        SELECT :viewer AS viewer, region, email, count(*) AS attempts, count_if(is_correct) AS correct
-        FROM v_attempt_enriched
-        GROUP BY region, email
-    """
-    return Reader(_with_published_views(Inputs(spark, data_dir)), viewer).sql(query)
+def governed_sql_report(
+    spark: SparkSession, data_dir: str, *, viewer: str = ANALYST, query: str = REGION_REPORT, min_attempts: int = 1
+) -> DataFrame:
+    """The viewer's own SQL over the published views; by default, counts by visible region and address as shown."""
+    return _reader_of_views(Inputs(spark, data_dir), viewer).sql(query, min_attempts=min_attempts)

@@ -1,5 +1,6 @@
 """What the queries of ``governance`` return, in plain SQL."""
 
+from scoremill.functions.masks import SHAPES
 from scoremill.queries.inputs import ANALYST, COACH, STEWARD_REGION, VIEWERS
 from scoremill.queries.layers_sql import (
     ACCURACY,
@@ -10,7 +11,7 @@ from scoremill.queries.layers_sql import (
     SILVER_USERS_SQL,
 )
 
-_TEXT_COLUMNS = {
+TEXT_COLUMNS = {
     "raw_users": ["display_name", "email", "region", "department", "backup_email", "phone", "ssn"],
     "app_attempts": ["attempt_id", "principal", "session_id", "mode", "domain"],
     "raw_access_control": ["principal_email", "allowed_region"],
@@ -18,7 +19,7 @@ _TEXT_COLUMNS = {
 _SCHEMA_TAGS = "(FROM tag_assignments WHERE catalog_name = 'learn_prod' AND schema_name = 'study')"
 
 
-def _masked(address: str) -> str:
+def masked(address: str) -> str:
     return f"'***@' || string_split({address}, '@')[2]"
 
 
@@ -27,16 +28,16 @@ def _starred(number: str) -> str:
     return f"regexp_replace(left({number}, length({number}) - length({last_four})), '[0-9]', '*', 'g') || {last_four}"
 
 
-def _sees_pii(viewer: str, policy: str = "access_policy") -> str:
+def sees_pii(viewer: str, policy: str = "access_policy") -> str:
     return f"EXISTS (FROM {policy} p WHERE p.principal = {viewer} AND p.pii_access)"
 
 
-def _has_tag(table: str, column: str, *tags: str) -> str:
+def has_tag(table: str, column: str, *tags: str) -> str:
     wanted = f"table_name = '{table}' AND column_name = '{column}' AND list_contains({list(tags)}, tag_name)"
     return f"EXISTS (FROM {_SCHEMA_TAGS} WHERE {wanted})"
 
 
-def _visible_users(policy: str, rule: str = "true") -> str:
+def visible_users(policy: str, rule: str = "true") -> str:
     return f"""
     SELECT DISTINCT p.principal AS viewer, u.*
     FROM ({SILVER_USERS_SQL}) u JOIN {policy} p ON p.allowed_region IN ('ALL', u.region) AND {rule}
@@ -44,28 +45,28 @@ def _visible_users(policy: str, rule: str = "true") -> str:
 
 
 def _governed_users(policy: str) -> str:
-    email = f"CASE WHEN {_sees_pii('viewer', policy)} THEN email ELSE {_masked('email')} END"
-    return f"SELECT * REPLACE ({email} AS email) FROM ({_visible_users(policy)})"
+    email = f"CASE WHEN {sees_pii('viewer', policy)} THEN email ELSE {masked('email')} END"
+    return f"SELECT * REPLACE ({email} AS email) FROM ({visible_users(policy)})"
 
 
-_VIEWERS_POLICY = f"(FROM access_policy WHERE principal IN {VIEWERS})"
+VIEWERS_POLICY = f"(FROM access_policy WHERE principal IN {VIEWERS})"
 
-GOVERNED_USERS_SQL = _governed_users(_VIEWERS_POLICY)
+GOVERNED_USERS_SQL = _governed_users(VIEWERS_POLICY)
 
 MASK_LEVELS_SQL = f"""
 SELECT viewer, user_id, region, mask_level,
-       CASE mask_level WHEN 'none' THEN email WHEN 'partial' THEN {_masked("email")} ELSE '***' END AS email
-FROM ({_visible_users(_VIEWERS_POLICY)})
+       CASE mask_level WHEN 'none' THEN email WHEN 'partial' THEN {masked("email")} ELSE '***' END AS email
+FROM ({visible_users(VIEWERS_POLICY)})
 JOIN (SELECT principal AS viewer,
              ['none', 'partial', 'full'][min(CASE mask_level WHEN 'none' THEN 1 WHEN 'partial' THEN 2 ELSE 3 END)]
                  AS mask_level
       FROM access_policy GROUP BY principal) USING (viewer)
 """
 
-_ROLE_RULE = "p.job_role IN ('admin', 'trainer') AND (p.department IS NULL OR p.department IN ('ALL', u.department))"
+ROLE_RULE = "p.job_role IN ('admin', 'trainer') AND (p.department IS NULL OR p.department IN ('ALL', u.department))"
 
 MULTI_ATTRIBUTE_FILTER_SQL = f"""
-SELECT viewer, user_id, display_name, region, department FROM ({_visible_users(_VIEWERS_POLICY, _ROLE_RULE)})
+SELECT viewer, user_id, display_name, region, department FROM ({visible_users(VIEWERS_POLICY, ROLE_RULE)})
 """
 
 NESTED_GROUP_MEMBERSHIP_SQL = """
@@ -83,7 +84,7 @@ GROUP_GOVERNED_USERS_SQL = f"""
 WITH belongs AS (SELECT member_name AS viewer, list(group_name) AS names FROM ({NESTED_GROUP_MEMBERSHIP_SQL})
                  WHERE member_name IN {VIEWERS} GROUP BY ALL)
 SELECT viewer, user_id, display_name,
-       CASE WHEN list_contains(names, 'pii_readers') THEN email ELSE {_masked("email")} END AS email, region
+       CASE WHEN list_contains(names, 'pii_readers') THEN email ELSE {masked("email")} END AS email, region
 FROM ({SILVER_USERS_SQL})
 JOIN belongs ON list_contains(names, 'region_ALL') OR list_contains(names, 'region_' || region)
 """
@@ -140,47 +141,60 @@ ORDER BY table_name, column_name
 
 _TAGGED_VALUES = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS cell FROM {table} "
-    f"WHERE {_has_tag(table, column, 'class.email_address')}"
-    for table, columns in _TEXT_COLUMNS.items()
+    f"WHERE {has_tag(table, column, 'class.email_address')}"
+    for table, columns in TEXT_COLUMNS.items()
     for column in columns
 )
 
 TAG_POLICY_MASKS_SQL = f"""
 SELECT viewer, table_name, column_name, shown_value, count(*) AS row_count
-FROM (SELECT *, CASE WHEN {_sees_pii("viewer")} THEN cell ELSE {_masked("cell")} END AS shown_value
+FROM (SELECT *, CASE WHEN {sees_pii("viewer")} THEN cell ELSE {masked("cell")} END AS shown_value
       FROM (SELECT unnest(['{ANALYST}', '{COACH}']) AS viewer, * FROM ({_TAGGED_VALUES})))
 GROUP BY ALL
 """
 
 _SHOWN_BY_TAG = ", ".join(
-    f"""CASE WHEN {_sees_pii(repr(ANALYST))} THEN u.{column}
-             WHEN {_has_tag("raw_users", column, "class.email_address")} THEN {_masked(f"u.{column}")}
-             WHEN {_has_tag("raw_users", column, "class.phone_number", "class.ssn")} THEN {_starred(f"u.{column}")}
+    f"""CASE WHEN {sees_pii(repr(ANALYST))} THEN u.{column}
+             WHEN {has_tag("raw_users", column, "class.email_address")} THEN {masked(f"u.{column}")}
+             WHEN {has_tag("raw_users", column, "class.phone_number", "class.ssn")} THEN {_starred(f"u.{column}")}
              ELSE u.{column} END AS {column}"""
-    for column in _TEXT_COLUMNS["raw_users"]
+    for column in TEXT_COLUMNS["raw_users"]
 )
 
 MULTI_PII_MASKS_SQL = f"SELECT * REPLACE ({_SHOWN_BY_TAG}) FROM raw_users u"
 
-_SCANNED_COLUMNS = _TEXT_COLUMNS | {
+_SCANNED_COLUMNS = TEXT_COLUMNS | {
+    "raw_attempts": ["session_id", "mode"],
+    "raw_questions": ["domain", "question", "options_json", "explanation", "concept"],
+    "export_files": ["file_path", "csv_text"],
+    "app_submissions": ["session_id", "headers.header_name", "headers.header_value"],
+    "app_saves": ["attempt_id"],
     "access_policy": ["principal", "allowed_region", "mask_level", "job_role", "department"],
+    "policy_changes": ["change_type", "principal", "allowed_region"],
     "group_members": ["group_name", "member_name"],
+    "tag_assignments": ["catalog_name", "schema_name", "table_name", "column_name", "tag_name", "tag_value"],
+    "audit_log": [
+        "user_identity.email",
+        "user_identity.subject_kind",
+        "action_name",
+        "request_params.full_name_arg",
+        "request_params.client",
+    ],
 }
 _SCANNED_VALUES = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, '{column}' AS column_name, trim({column}, ' ') AS cell FROM {table}"
+    f"SELECT {column.replace('headers', 'unnest(headers)')} AS cell, '{table}' AS table_name, '{column}' AS column_name"
+    f" FROM {table}"
     for table, columns in _SCANNED_COLUMNS.items()
     for column in columns
 )
+_KINDS = ", ".join(f"CASE WHEN regexp_matches(cell, '{shape}') THEN '{tag}' END" for tag, shape in SHAPES.items())
 
-PERSONAL_DATA_SCAN_SQL = rf"""
+PERSONAL_DATA_SCAN_SQL = f"""
 SELECT table_name, column_name, tag_name, count(*) AS matching, filled,
        EXISTS (FROM {_SCHEMA_TAGS} t WHERE t.table_name = c.table_name AND t.column_name = c.column_name
                                        AND t.tag_name = c.tag_name) AS is_tagged
-FROM (SELECT *, count(cell) OVER (PARTITION BY table_name, column_name) AS filled,
-             CASE WHEN regexp_full_match(cell, '[^@\s]+@[^@\s.]+\.[^@\s]+') THEN 'class.email_address'
-                  WHEN regexp_full_match(cell, '\d{{3}}-\d{{2}}-\d{{4}}') THEN 'class.ssn'
-                  WHEN regexp_full_match(cell, '\+([ ()-]*\d){{7,15}}') THEN 'class.phone_number' END AS tag_name
-      FROM ({_SCANNED_VALUES})) c
+FROM (SELECT table_name, column_name, filled, unnest([{_KINDS}]) AS tag_name
+      FROM (SELECT *, count(cell) OVER (PARTITION BY table_name, column_name) AS filled FROM ({_SCANNED_VALUES}))) c
 WHERE tag_name IS NOT NULL GROUP BY table_name, column_name, tag_name, filled
 """
 
@@ -188,7 +202,7 @@ GOVERNANCE_SETUP_SQL = f"""
 WITH users AS ({SILVER_USERS_SQL})
 SELECT 'full' AS phase, user_id, display_name, email, region FROM users
 UNION ALL
-SELECT 'restricted', user_id, display_name, {_masked("email")}, region FROM users WHERE region = '{STEWARD_REGION}'
+SELECT 'restricted', user_id, display_name, {masked("email")}, region FROM users WHERE region = '{STEWARD_REGION}'
 """
 
 GOVERNANCE_AFTER_REBUILD_SQL = f"""

@@ -1,19 +1,25 @@
-"""How people read a namespace: every table and view passes through the viewer's row filter and masks."""
+"""How people use a namespace: only what they were granted, and all of it through their row filters and masks."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Hashable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.jobs.governance import namespace_tags, protections
-from scoremill.jobs.policy import POLICY_TABLE
+from scoremill.jobs.governance import MaskPolicy, Protections, governing_policies, protections, tag_registry
+from scoremill.jobs.grants import grant_table, group_table
+from scoremill.jobs.policy import policy_table
 from scoremill.jobs.views import PLANS, published_views
 from scoremill.operators.access import Rights
-from scoremill.plans.tags import masking_tags
+from scoremill.operators.joins import with_keys
+from scoremill.plans import visibility
+from scoremill.plans.privileges import ANYONE, MODIFY, SELECT, USE_CATALOG, USE_SCHEMA
+from scoremill.plans.tags import in_schema, masking_tags
 from scoremill.sources.namespace import NAME_PATTERN, Namespace
+from scoremill.sources.tables import Snapshot, Table
+from scoremill.sql_guard import AccessDeniedError, confined_query
 
 
 def session_user(namespace: Namespace) -> str:
@@ -22,39 +28,75 @@ def session_user(namespace: Namespace) -> str:
 
 
 class Reader:
-    """One viewer's access to a namespace. Data, policy, tags and views are looked up anew on every read.
+    """One viewer's access to a namespace. Every call obeys the grants, groups, policy, tags and views of that moment.
 
-    This governs those who read through it. Keeping people away from the files is up to the file system.
+    This governs those who go through it. Keeping people away from the files is up to the file system.
     """
 
     def __init__(self, namespace: Namespace, viewer: str | None = None):
         self.namespace = namespace
         self.viewer = session_user(namespace) if viewer is None else viewer
+        self._lookups: dict[Hashable, tuple[list[int], Any]] = {}
 
     def read(self, name: str) -> DataFrame:
-        """A table or view as the viewer may see it."""
+        """A table or view as the viewer may see it. A view needs no grant on the tables under it."""
+        self._require(SELECT, name)
         return self._objects([name])[name]
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table on which the viewer holds ``MODIFY``."""
+        self._require(MODIFY, name)
+        self.namespace.table(name).append(rows)
+
     def sql(self, query: str, /, **parameters: Any) -> DataFrame:
-        """Run a SELECT over the namespace's tables and views.
+        """Run a query over the tables and views that the viewer may read; any other statement or source is refused.
 
         ``:name`` markers take their values from ``parameters``, and ``:viewer`` is the viewer. The objects are bound
         for this query alone, so readers can share a session without seeing each other's rows.
         """
-        spark, values = self.namespace.spark, {"viewer": self.viewer} | parameters
         words = set(NAME_PATTERN.findall(query.lower()))
         known = [*self.namespace.table_names(), *published_views(self.namespace)]
-        objects = self._objects([name for name in known if name in words])
-        if not objects:
-            return spark.sql(query, args=values)
-        bindings = ", ".join(f"{name} AS (SELECT * FROM {{object_{name}}})" for name in objects)
-        body = query.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-        frames = {f"object_{name}": rows for name, rows in objects.items()}
-        return spark.sql(f"WITH {bindings} (\n{body}\n)", args=values, **frames)
-
-    def _objects(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        objects = self._objects([name for name in known if name in words and self.holds(SELECT, name)])
+        return confined_query(self.namespace.spark, query, objects, {"viewer": self.viewer} | parameters)
+
+    def holds(self, privilege: str, name: str) -> bool:
+        """Whether the viewer can use a privilege on a table or view."""
+        tables = [grant_table(self.namespace), group_table(self.namespace)]
+        held = self._looked_up("privileges", tables, self._privileges)
+        may_enter = held >= {(USE_CATALOG, None), (USE_SCHEMA, None)}
+        return may_enter and not held.isdisjoint({(privilege, None), (privilege, name)})
+
+    def mask_policies(self, name: str) -> dict[str, MaskPolicy]:
+        """The policy that governs each masked column of a table, whether or not the viewer sees it clear."""
+        self._require(SELECT, name)
+        return self._mask_policies(protections(self.namespace), name, self.namespace.read(name))
+
+    def _require(self, privilege: str, name: str) -> None:
+        if not self.holds(privilege, name):
+            raise AccessDeniedError(f"{self.viewer} has no {privilege} on {name}")
+
+    def _looked_up[Value](self, what: Hashable, tables: Sequence[Table], find: Callable[..., Value]) -> Value:
+        """What ``find`` makes of the tables' snapshots, worked out again only when one of the tables has changed."""
+        snapshots = [table.snapshot() for table in tables]
+        versions = [snapshot.version for snapshot in snapshots]
+        if what not in self._lookups or self._lookups[what][0] != versions:
+            self._lookups[what] = versions, find(*snapshots)
+        return self._lookups[what][1]
+
+    def _groups(self) -> DataFrame:
+        table = group_table(self.namespace)
+        return self._looked_up("groups", [table], lambda members: visibility.memberships(members.read(), [self.viewer]))
+
+    def _privileges(self, grants: Snapshot, members: Snapshot) -> set[tuple[str, str | None]]:
+        """At most two rows are collected for each object that a grant names."""
+        held = grants.read().where(F.col("grantee").isin(self.viewer, ANYONE))
+        if members.folders():
+            held = held.union(with_keys(grants.read(), self._groups().selectExpr("group_name AS grantee"), ["grantee"]))
+        return set(map(tuple, held.select("privilege", "object_name").distinct().collect()))
+
+    def _objects(self, names: Collection[str]) -> dict[str, DataFrame]:
         """Tables and views over one version of each table. Views are built on governed tables, so they cannot leak."""
-        views = published_views(self.namespace)
+        views, rules = published_views(self.namespace), protections(self.namespace)
 
         def tables_under(name: str) -> set[str]:
             return set().union(*map(tables_under, views[name].inputs)) if name in views else {name}
@@ -62,15 +104,33 @@ class Reader:
         def build(name: str) -> DataFrame:
             return PLANS[views[name].plan](*map(build, views[name].inputs)) if name in views else tables[name]
 
-        tables = self._governed({name: self.namespace.read(name) for name in set().union(*map(tables_under, names))})
+        tables = {name: self._governed(rules, name) for name in set().union(*map(tables_under, names))}
         return {name: build(name) for name in names}
 
-    def _governed(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        rules = protections(self.namespace)
-        tagged = masking_tags(namespace_tags(self.namespace), tables, rules.masked_tags) if rules.masked_tags else {}
-        filtered = tables.keys() & rules.region_filters.keys()
-        if not filtered and not tagged:
-            return tables
-        rights = Rights(self.namespace.read(POLICY_TABLE), self.viewer)
-        visible = tables | {name: rights.visible(tables[name], rules.region_filters[name]) for name in filtered}
-        return visible | {name: rights.shown(visible[name], column_tags) for name, column_tags in tagged.items()}
+    def _governed(self, rules: Protections, name: str) -> DataFrame:
+        rows = self.namespace.read(name)
+        masks = {column: policy.mask for column, policy in self._mask_policies(rules, name, rows).items()}
+        if not masks and name not in rules.region_filters:
+            return rows
+        rights = self._rights(rules.rule_sets.get(name, "policy"))
+        visible = rights.visible(rows, rules.region_filters[name]) if name in rules.region_filters else rows
+        return rights.masked(visible, masks)
+
+    def _mask_policies(self, rules: Protections, name: str, rows: DataFrame) -> dict[str, MaskPolicy]:
+        namespace, policies = self.namespace, rules.all_mask_policies()
+        wanted = [policy.tag for policy in policies if policy.tag]
+
+        def column_tags(registry: Snapshot) -> dict[str, set[str]]:
+            tags = in_schema(registry.read(), namespace.catalog, namespace.schema)
+            return masking_tags(tags, {name: rows}, wanted).get(name, {})
+
+        tagged = self._looked_up((name, *rows.dtypes, *wanted), [tag_registry(namespace)], column_tags)
+        return governing_policies(policies, name, rows, tagged)
+
+    def _rights(self, rule_set: str) -> Rights:
+        if rule_set == "groups":
+            source, policy = group_table(self.namespace), lambda _: visibility.policy_of_memberships(self._groups())
+        else:
+            source, policy = policy_table(self.namespace), Snapshot.read
+        kind = visibility.RULE_SETS[rule_set]
+        return self._looked_up(("rights", rule_set), [source], lambda snapshot: kind(policy(snapshot), self.viewer))

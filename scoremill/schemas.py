@@ -22,6 +22,7 @@ APP_ATTEMPTS = (
     "attempt_id string, principal string, session_id string, mode string, question_id bigint, domain string, "
     "is_correct int, answered_at timestamp"
 )
+APP_SAVES = "save_id bigint, attempt_id string, saved_at timestamp"
 ACCESS_POLICY = (
     "principal string, pii_access boolean, allowed_region string, mask_level string, job_role string, "
     "department string"
@@ -48,6 +49,7 @@ BY_TABLE = {
     "export_files": EXPORT_FILES,
     "app_submissions": APP_SUBMISSIONS,
     "app_attempts": APP_ATTEMPTS,
+    "app_saves": APP_SAVES,
     "access_policy": ACCESS_POLICY,
     "policy_changes": POLICY_CHANGES,
     "group_members": GROUP_MEMBERS,

@@ -233,7 +233,16 @@ def _governance_tables(chance: random.Random) -> dict[str, Rows]:
 def awkward_tables(seed: int) -> dict[str, Rows]:
     """The rows of every input table. The seed fixes them."""
     chance = random.Random(seed)
-    return _feeds(chance) | _app_tables(chance) | _governance_tables(chance)
+    tables = _feeds(chance) | _app_tables(chance) | _governance_tables(chance)
+    saves = _draw(chance, 200, attempt_id=list(map(str, range(170))), saved_at=MOMENTS)
+    privileged = _draw(chance, 14, group_name=["everyone", "everyone", "hq_stewards"], member_name=GROUPS + PRINCIPALS)
+    tags = tables["tag_assignments"]
+    own_tags = [tag | {"tag_name": "pii", "assignment_id": -1 - tag["assignment_id"]} for tag in tags[:30]]
+    return tables | {
+        "app_saves": _numbered(chance, "save_id", saves),
+        "group_members": tables["group_members"] + privileged,
+        "tag_assignments": tags + own_tags,
+    }
 
 
 def write_extracts(folder: Path, tables: Mapping[str, Rows]) -> str:

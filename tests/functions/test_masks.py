@@ -26,8 +26,8 @@ def test_an_unknown_level_hides_everything(assert_maps):
 
 
 def test_the_address_mask_wins_over_other_tags(assert_maps):
-    assert_maps(lambda text: masks.masked_by_tags(text, [masks.SSN_TAG, masks.EMAIL_TAG]), {"1@23456": "***@23456"})
-    assert_maps(lambda text: masks.masked_by_tags(text, ["owner"]), {"1@23456": "1@23456"})
+    assert_maps(masks.MASK_FUNCTIONS[masks.mask_of_tags([masks.SSN_TAG, masks.EMAIL_TAG])], {"1@23456": "***@23456"})
+    assert masks.mask_of_tags(["owner"]) is None
 
 
 def test_values_suggest_the_tag_of_their_kind(assert_maps):
@@ -35,8 +35,11 @@ def test_values_suggest_the_tag_of_their_kind(assert_maps):
         " a@x.test ": masks.EMAIL_TAG,
         "000-00-0000": masks.SSN_TAG,
         "+00 (12) 345-678": masks.PHONE_TAG,
-        "meet @ noon": None,
-        "2025-03-01": None,
-        "5000000000": None,
+        "call (000) 555-0100.": masks.PHONE_TAG,
+        "write to a@x.test or ring 000.555.0100": f"{masks.EMAIL_TAG} {masks.PHONE_TAG}",
+        "meet @ noon": "",
+        "2025-03-01": "",
+        "5000000000": "",
+        "00000000-1111-2222-3333-444444444444": "",
     }
-    assert_maps(masks.suggested_tag, expected)
+    assert_maps(lambda text: F.array_join(masks.suggested_tags(text), " "), expected)

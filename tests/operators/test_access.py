@@ -63,3 +63,10 @@ def test_conditions_met_by_different_rules_do_not_combine(frame):
     )
     for_a = [("north", "sales", "a"), ("south", "care", "a"), ("south", "care", "a")]
     assert bag(visible) == bag(for_a + [(*place, "b") for place in places[1:]])
+
+
+@pytest.mark.parametrize("others", [MAX_LISTED_REGIONS - 1, MAX_LISTED_REGIONS, MAX_LISTED_REGIONS + 5])
+def test_a_right_on_a_row_without_a_region_holds_beside_any_number_of_regions(frame, users, others):
+    rows = [("a", False, f"r{number}") for number in range(others - 1)] + [("a", False, "south"), ("a", True, None)]
+    rights = Rights(frame("principal string, pii_access boolean, allowed_region string", *rows), "a")
+    assert bag(rights.shown(rights.visible(users), {"email": [EMAIL_TAG]})) == bag([("a@x.test", "south")])

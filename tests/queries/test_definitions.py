@@ -3,6 +3,8 @@
 import pytest
 
 from scoremill.queries import (
+    access,
+    access_sql,
     data_quality,
     data_quality_sql,
     governance,
@@ -22,6 +24,7 @@ DEFINED = (
     defined_queries(layers, layers_sql)
     | defined_queries(reports, reports_sql)
     | defined_queries(governance, governance_sql)
+    | defined_queries(access, access_sql)
     | defined_queries(policy, policy_sql)
     | defined_queries(quiz, quiz_sql)
     | defined_queries(data_quality, data_quality_sql)

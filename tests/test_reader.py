@@ -2,10 +2,12 @@
 
 import pytest
 
-from scoremill import Reader, schemas
+from scoremill import AccessDeniedError, Reader, schemas
 from scoremill.functions.masks import EMAIL_TAG, PHONE_TAG
-from scoremill.jobs import governance, policy
+from scoremill.jobs import governance, grants, policy
 from scoremill.jobs.app import answer_table
+from scoremill.jobs.governance import MaskPolicy, Protections
+from scoremill.jobs.grants import Grant
 from scoremill.jobs.views import publish_views
 from scoremill.reader import session_user
 from tests.rows import bag, executed_plan, values
@@ -22,6 +24,7 @@ def coach(frame, namespace):
     namespace.table("dim_user").replace(frame(USERS, ANN, BO))
     governance.set_up_governance(namespace, STEWARD)
     policy.register_principal(namespace, "coach", pii_access=False, allowed_region="north")
+    grants.grant(namespace, grants.to_read("coach", "contacts", "tag_registry", "v_all_attempts"))
     return Reader(namespace, "coach")
 
 
@@ -88,3 +91,86 @@ def test_sql_sees_only_governed_rows_and_binds_its_values(spark, coach):
     assert values(coach.sql(own_clauses, text="'; --")) == ["coach'; --{}"]
     assert values(coach.sql("SELECT :viewer")) == ["coach"]
     assert not spark.catalog.listTables()
+
+
+def test_sql_reaches_nothing_but_granted_objects(spark, frame, namespace, coach):
+    secret = namespace.table("secret").replace(frame(USERS, ANN)).read()
+    files = f"parquet.`{secret.inputFiles()[0]}`"
+    secret.createGlobalTempView("shared")
+    secret.createTempView("private")
+    attempts = [
+        "SELECT * FROM secret",
+        "SELECT * FROM private",
+        "SELECT * FROM global_temp.shared",
+        "SELECT (SELECT max(email) FROM global_temp.shared) FROM dim_user",
+        f"WITH dim_user AS (SELECT * FROM {files}) SELECT * FROM dim_user",
+        f"SELECT * FROM IDENTIFIER('{files}')",
+        "SELECT TRANSFORM(1) USING 'true' FROM dim_user",
+        "SELECT IDENTIFIER('ref' || 'lect')('java.lang.System', 'getProperty', 'user.dir')",
+        "SET spark.sql.shuffle.partitions = 1",
+        "INSERT INTO dim_user SELECT * FROM dim_user",
+        "DROP VIEW private",
+    ]
+    try:
+        for query in attempts:
+            with pytest.raises(AccessDeniedError):
+                coach.sql(query)
+        assert values(coach.sql("SELECT 'secret' AS secret FROM dim_user, range(1), VALUES (1)")) == ["secret"]
+        assert type(spark).getActiveSession() is spark
+    finally:
+        spark.catalog.dropGlobalTempView("shared")
+        spark.catalog.dropTempView("private")
+
+
+def test_grants_come_through_groups_outlast_rebuilds_and_can_be_revoked(frame, namespace):
+    namespace.table("notes").replace(frame(USERS, ANN))
+    grants.group_table(namespace).append(frame(schemas.GROUP_MEMBERS, ("team", "cy"), ("staff", "team")))
+    entry, reader = Grant("team", "USE SCHEMA"), Reader(namespace, "cy")
+    for _ in range(2):
+        grants.grant(namespace, [Grant("staff", "USE CATALOG"), entry, Grant("cy", "SELECT", "notes")])
+    assert namespace.read(grants.GRANT_TABLE).count() == 3
+    with pytest.raises(AccessDeniedError, match="MODIFY"):
+        reader.append("notes", frame(USERS, BO))
+    assert bag(reader.read("notes")) == bag([ANN])
+
+    namespace.table("notes").replace(frame(USERS))
+    grants.grant(namespace, [Grant("staff", "MODIFY")])
+    reader.append("notes", frame(USERS, BO))
+    assert bag(reader.read("notes")) == bag([BO])
+    grants.revoke(namespace, [entry])
+    with pytest.raises(AccessDeniedError, match="SELECT"):
+        reader.read("notes")
+
+
+def test_each_rule_set_replaces_the_last(frame, namespace, coach):
+    namespace.table("dim_user").replace(frame(f"{USERS}, department string", (*ANN, "sales"), (*BO, "care")))
+    rows = [("coach", False, "north", "full", "learner", None), ("coach", False, "south", None, "trainer", "care")]
+    namespace.table("access_policy").replace(frame(schemas.ACCESS_POLICY, *rows))
+    grants.group_table(namespace).append(frame(schemas.GROUP_MEMBERS, ("team", "coach"), ("region_north", "team")))
+
+    def under(rule_set):
+        governance.protect(namespace, Protections(rule_sets={"dim_user": rule_set}))
+        return values(coach.sql("SELECT email FROM dim_user ORDER BY user_id"))
+
+    assert under("levels") == ["***", "***"]
+    assert under("roles") == ["***@south.test"]
+    assert under("groups") == ["***@north.test"]
+    grants.group_table(namespace).append(frame(schemas.GROUP_MEMBERS, ("pii_readers", "team")))
+    assert values(coach.read("dim_user").select("email")) == ["ann@north.test"]
+    assert under("policy") == ["***@north.test", "***@south.test"]
+
+
+def test_the_first_named_policy_that_matches_governs_a_column(namespace, coach):
+    governance.set_tags(namespace, [governance.Tag("dim_user", column, "pii") for column in ("email", "region")])
+    policies = [MaskPolicy("one", "email", table="dim_user", column="email"), MaskPolicy("own_tag", "hidden", "pii")]
+    governance.protect(namespace, Protections(mask_policies=policies))
+    assert bag(coach.read("dim_user")) == bag([(1, "***@north.test", "***")])
+    governance.protect(namespace, Protections(mask_policies=[policies[0]._replace(mask="digits", column="region")]))
+    assert bag(coach.read("dim_user")) == bag([(1, "***", "north")])
+    governance.drop_mask_policy(namespace, "one")
+    assert bag(coach.sql("SELECT * FROM dim_user")) == bag([(1, "***", "***")])
+    assert governance.protections(namespace).mask_policies == policies[1:]
+    with pytest.raises(LookupError):
+        governance.drop_mask_policy(namespace, "one")
+    with pytest.raises(ValueError, match="bound"):
+        governance.protect(namespace, Protections(mask_policies=[MaskPolicy("loose", "hidden")]))
