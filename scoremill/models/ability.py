@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from scoremill.operators.joins import join_lookup
 from scoremill.operators.tallies import tally
-from scoremill.scratch import materialize, materialize_measured
+from scoremill.scratch import Steps, materialize, temporary_steps
 
 TOLERANCE = 0.045
 MAX_PASSES = 500
@@ -78,7 +78,7 @@ def _sums_at(cells: DataFrame, estimates: DataFrame) -> DataFrame:
     return sums.join(estimates.select(*ENTITY, "estimate", "targets", "slopes"), list(ENTITY))
 
 
-def _evaluate(sums: DataFrame, previous: _Pass | None) -> _Pass:
+def _evaluate(steps: Steps, sums: DataFrame, previous: _Pass | None) -> _Pass:
     """Store each entity's next step, and measure in the same pass all that the choice of the next estimates needs."""
     kept = min(len(previous.target_means), REMEMBERED_PASSES - 1) if previous else 0
     estimate, curvature = F.col("estimate"), F.col("curvature") + 1
@@ -92,7 +92,7 @@ def _evaluate(sums: DataFrame, previous: _Pass | None) -> _Pass:
         }
     )
     products = ", ".join(f"sum(slopes[0] * get(slopes, {index}))" for index in range(REMEMBERED_PASSES))
-    state, measured = materialize_measured(
+    state, measured = steps.store_measured(
         stepped,
         objective=F.expr("sum(loss + estimate * estimate) / 2"),
         steepest=F.expr("coalesce(max(abs(slope)), 0D)"),
@@ -114,11 +114,15 @@ def fit_ability_and_difficulty(attempts: DataFrame, tolerance: float = TOLERANCE
     That bound is certain: the Hessian is the identity plus a graph Laplacian, so no estimate is further from the
     solution than the steepest slope, and the fit stops only when that is within the tolerance.
     """
-    graded = attempts.where(F.col("is_correct").isNotNull())
-    cells = materialize(tally(graded, ["user_id", "question_id"]).drop("graded"))
+    cells = tally(attempts.where(F.col("is_correct").isNotNull()), ["user_id", "question_id"]).drop("graded")
+    with temporary_steps(attempts.sparkSession) as steps:
+        return materialize(_fit(steps, steps.store(cells), tolerance))
+
+
+def _fit(steps: Steps, cells: DataFrame, tolerance: float) -> DataFrame:
     nothing = F.array().cast("array<double>")
     start = {"estimate": F.lit(0.0), "targets": nothing, "slopes": nothing}
-    best = _evaluate(_sums_per_entity(cells, F.lit(0.0)).withColumns(start), None)
+    best = _evaluate(steps, _sums_per_entity(cells, F.lit(0.0)).withColumns(start), None)
 
     setbacks = 0
     for _ in range(MAX_PASSES):
@@ -126,7 +130,7 @@ def fit_ability_and_difficulty(attempts: DataFrame, tolerance: float = TOLERANCE
             entity = F.when(F.col("is_user"), "user").otherwise("question").alias("entity")
             return best.state.select(entity, "entity_id", "attempts", "estimate")
         estimate = best.cautious_estimate(0.5**setbacks) if setbacks else best.mixed_estimate()
-        trial = _evaluate(_sums_at(cells, best.state.withColumn("estimate", estimate)), best)
+        trial = _evaluate(steps, _sums_at(cells, best.state.withColumn("estimate", estimate)), best)
         if trial.objective <= best.objective * (1 + 1e-9):
             best, setbacks = trial, 0
         else:

@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoremill.functions.identity import ANONYMOUS
+from scoremill.functions.text import normalised
 from scoremill.operators.dedup import top_per_key
 from scoremill.operators.joins import join_lookup, with_keys
 from scoremill.operators.sequences import LookBack, find_hot_groups
 from scoremill.operators.tallies import tally
+from scoremill.plans.people import linked_accounts
 from scoremill.scratch import materialize
 
 RECOMMENDATIONS = 5
@@ -24,6 +27,22 @@ LEARNER = ("actor", "source")
 PEER_GROUP = ("domain", "level")
 
 
+def by_person(attempts: DataFrame, users: DataFrame) -> DataFrame:
+    """The attempts with one ``source`` and ``actor`` for each person, and without those of anonymous app users.
+
+    Accounts that share an address, and app users who sign in with it, all become the least of those accounts.
+    """
+    person = F.col("cluster_id").cast("string").alias("person")
+    accounts = materialize(linked_accounts(users))
+    addresses = join_lookup(users.where(F.col("email").contains("@")), accounts, ["user_id"])
+    known = accounts.select(F.lit("seed").alias("source"), F.col("user_id").cast("string").alias("actor"), person)
+    known = known.union(addresses.select(F.lit("app"), "email", person).distinct())
+    named = attempts.where(F.col("actor") != ANONYMOUS).withColumn("actor", normalised("actor"))
+    source = F.when(F.isnull("person"), F.col("source")).otherwise("seed")
+    matched = join_lookup(named, known, ["source", "actor"], "left")
+    return matched.withColumns({"source": source, "actor": F.coalesce("person", "actor")}).drop("person")
+
+
 def question_history(attempts: DataFrame, questions: DataFrame) -> DataFrame:
     """A tally per learner and question that the bank files under a domain."""
     domains = questions.where(F.col("domain").isNotNull()).groupBy("question_id").agg(F.min("domain").alias("domain"))

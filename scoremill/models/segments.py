@@ -3,36 +3,38 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoremill.operators.joins import join_lookup
+from scoremill.operators.sequences import number_distinct
 from scoremill.operators.tallies import tally
-from scoremill.scratch import materialize
+from scoremill.scratch import materialize, scratch_folder
 
 SEGMENTS = 4
-# Domains are the dimensions of a profile. Their list is collected, so its length is checked first.
-MAX_DOMAINS = 10_000
 UNTRIED_STRENGTH = 0.5
 
 
-def _profiles(tallies: DataFrame, domains: list[str]) -> DataFrame:
-    strength = (F.col("correct") + 1) / (F.col("attempts") + 2)
-    # One entry per domain, so the list is bounded by MAX_DOMAINS however many attempts the learner has.
-    tried = F.map_from_entries(F.collect_list(F.struct("domain", strength))).alias("tried")
-    learners = tallies.groupBy("user_id").agg(F.sum("attempts").alias("attempts"), tried)
-    profile = F.transform(F.lit(domains), lambda domain: F.coalesce(F.col("tried")[domain], F.lit(UNTRIED_STRENGTH)))
-    return learners.select("user_id", "attempts", array_to_vector(profile).alias("features"))
+def _profiles(tallies: DataFrame, dimensions: int) -> DataFrame:
+    """Sparse vectors of each strength's distance from that of an untried domain, which keeps all distances the same."""
+    lead = (F.col("correct") + 1) / (F.col("attempts") + 2) - UNTRIED_STRENGTH
+    tried = F.sort_array(F.collect_list(F.struct(F.col("position").cast("int").alias("position"), lead.alias("lead"))))
+    parts = F.struct(F.lit(0), F.lit(dimensions), tried["position"], tried["lead"])
+    vector = parts.cast("struct<type: tinyint, size: int, indices: array<int>, values: array<double>>")
+    learners = tallies.groupBy("user_id").agg(F.sum("attempts").alias("attempts"), vector.alias("features"))
+    # SQL has no constructor for sparse vectors, but Parquet stores one as just this struct.
+    spark, folder = tallies.sparkSession, scratch_folder(tallies.sparkSession, "profiles")
+    learners.write.parquet(folder)
+    return spark.read.schema(learners.drop("features").schema.add("features", VectorUDT())).parquet(folder)
 
 
 def segment_learners(fact: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """Each learner's ``segment``. A strength is ``(correct + 1) / (attempts + 2)``, so few attempts say little."""
     tallies = materialize(tally(fact.dropna(subset=["domain", "is_correct"]), ["user_id", "domain"]))
-    domains = sorted(row["domain"] for row in tallies.select("domain").distinct().take(MAX_DOMAINS + 1))
-    if len(domains) > MAX_DOMAINS:
-        raise ValueError(f"profiles over more than {MAX_DOMAINS} domains are not supported")
-    if not domains:
+    domains, dimensions = number_distinct(tallies, "domain", "position")
+    if not dimensions:
         return tallies.select("user_id", "attempts", F.lit(0).alias("segment"))
-    profiles = materialize(_profiles(tallies, domains))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(profiles)
+    profiles = _profiles(join_lookup(tallies, domains, ["domain"]), dimensions)
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row", predictionCol="segment").fit(profiles)
     return model.transform(profiles).select("user_id", "attempts", "segment")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.models.ability import fit_ability_and_difficulty
 from scoremill.models.domains import suggest_domains
-from scoremill.models.practice import recommend_questions
+from scoremill.models.practice import by_person, recommend_questions
 from scoremill.models.prediction import predict_later_attempts
 from scoremill.models.segments import segment_learners
 from scoremill.queries.inputs import Inputs
@@ -38,6 +38,6 @@ def question_domain_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_practice_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each learner, five unseen questions that learners of the same standing tend to miss."""
+    """For each person, five questions unseen in history and app that learners of the same standing tend to miss."""
     inputs = Inputs(spark, data_dir)
-    return recommend_questions(inputs.all_attempts(), inputs.questions())
+    return recommend_questions(by_person(inputs.all_attempts(), inputs.users()), inputs.questions())

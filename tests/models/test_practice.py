@@ -27,7 +27,8 @@ def _by_looking_at_every_question(history):
 
 def test_reading_only_the_top_of_each_ranking_misses_nothing(spark, data_dir):
     inputs = Inputs(spark, data_dir)
-    expected = _by_looking_at_every_question(practice.question_history(inputs.all_attempts(), inputs.questions()))
+    attempts = practice.by_person(inputs.all_attempts(), inputs.users())
+    expected = _by_looking_at_every_question(practice.question_history(attempts, inputs.questions()))
     recommended = recommend_practice_questions(spark, data_dir).select("source", "actor", "place", "question_id")
     assert bag(recommended) == bag(expected)
 
@@ -42,3 +43,14 @@ def test_recommended_questions_are_later_missed_more_often_than_others(spark, sa
         return mean(not row["is_correct"] for row in records(attempts))
 
     assert miss_rate(followed) > miss_rate(held_out) + 0.15
+
+
+def test_nobody_is_recommended_what_they_answered_under_another_name(frame):
+    # These people and their addresses are made up for the test.
+    users = frame("user_id bigint, email string", (1, "ann@x.test"), (2, "ann@x.test"), (3, "bo@x.test"))
+    answered = [("seed", "1", 10), ("seed", "2", 20), ("app", "Ann@X.test", 30), ("app", "app_user", 10)]
+    answered += [("seed", "3", question) for question in (10, 20, 30, 40)]
+    attempts = frame("source string, actor string, question_id bigint", *answered).withColumn("is_correct", F.lit(True))
+    questions = frame("question_id bigint, domain string", *[(question, "law") for question in (10, 20, 30, 40)])
+    recommended = practice.recommend_questions(practice.by_person(attempts, users), questions)
+    assert bag(recommended.select("source", "actor", "question_id")) == bag([("seed", "1", 40)])

@@ -31,3 +31,10 @@ def test_equal_profiles_share_a_segment_even_if_there_are_fewer_than_segments(fr
 
 def test_without_attempts_there_are_no_learners(spark, empty_dir):
     assert learner_segments(spark, empty_dir).isEmpty()
+
+
+def test_any_number_of_domains(spark):
+    fact = spark.range(24_000).selectExpr("id % 2 AS user_id", "string(id DIV 2) AS domain", "id % 2 = 0 AS is_correct")
+    learners = segment_learners(fact).collect()
+    assert [learner.attempts for learner in learners] == [12_000] * 2
+    assert learners[0].segment != learners[1].segment
