@@ -5,26 +5,29 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import math
 from collections.abc import Callable, Sequence
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scoremill import schemas
-from scoremill.jobs import app, daily, exports, gold, governance, incremental, maintenance, policy
-from scoremill.queries import data_quality, layers, models, quiz, reports
+from scoremill.functions.masks import MASK_FUNCTIONS
+from scoremill.jobs import app, arrival, daily, exports, gold, governance, grants, incremental, maintenance, policy
+from scoremill.jobs.sessions import open_sessions, save_sessions
+from scoremill.plans.privileges import PRIVILEGES
+from scoremill.queries import access, data_quality, layers, models, quiz, reports
 from scoremill.queries import governance as governed_reads
 from scoremill.queries import policy as policy_queries
 from scoremill.reader import Reader, session_user
 from scoremill.session import build_session
 from scoremill.sources.namespace import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace
-from scoremill.streaming import answers, audit, metrics
+from scoremill.streaming import answers, audit, metrics, pacing
 from scoremill.streaming.files import ingest_files
-from scoremill.streaming.pacing import RefreshOnChange
 
 QUERIES = {
     name: query
-    for module in (layers, reports, governed_reads, policy_queries, quiz, data_quality, models)
+    for module in (layers, reports, governed_reads, access, policy_queries, quiz, data_quality, models)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -45,7 +48,7 @@ POLICY_JOBS = {
     "replay": policy.replay_changes,
 }
 # The tables that other systems write to, and jobs only read or amend.
-FED_TABLES = (app.ANSWER_TABLE, audit.AUDIT_TABLE, policy.POLICY_TABLE)
+FED_TABLES = (app.ANSWER_TABLE, audit.AUDIT_TABLE, policy.POLICY_TABLE, grants.GROUP_TABLE)
 
 Options = argparse.Namespace
 Job = Callable[[Namespace, Options], object]
@@ -56,12 +59,19 @@ def _rows_like(table: str, namespace: Namespace, options: Options) -> DataFrame:
     return namespace.spark.read.schema(schemas.BY_TABLE[table]).parquet(options.parquet)
 
 
+def _run_settings(namespace: Namespace, options: Options) -> daily.RunSettings:
+    return daily.RunSettings(options.csv_folder, options.steward or session_user(namespace), options.steward_region)
+
+
 def _run_daily(namespace: Namespace, options: Options) -> DataFrame:
-    steward = options.steward or session_user(namespace)
-    daily.run_daily(namespace, daily.RunSettings(options.csv_folder, steward, options.steward_region))
+    daily.run_daily(namespace, _run_settings(namespace, options))
     return daily.run_report(namespace)
 
 
+def _run_cycle(namespace: Namespace, options: Options) -> str:
+    return "ran the daily job" if arrival.run_cycle(namespace, _run_settings(namespace, options)) else "no new files"
+
+
 def _repair(namespace: Namespace, _: Options) -> DataFrame:
     daily.repair_run(namespace)
     return daily.run_report(namespace)
@@ -81,7 +91,7 @@ def _append(namespace: Namespace, options: Options) -> None:
 
 
 def _open_sessions(namespace: Namespace, options: Options) -> DataFrame:
-    return app.open_sessions(namespace, namespace.spark.read.parquet(options.parquet), options.occasion)
+    return open_sessions(namespace, namespace.spark.read.parquet(options.parquet), options.occasion)
 
 
 def _submit(namespace: Namespace, options: Options) -> None:
@@ -102,10 +112,24 @@ def _tag(namespace: Namespace, options: Options) -> None:
 
 
 def _protect(namespace: Namespace, options: Options) -> governance.Protections:
-    governance.protect(namespace, governance.Protections(dict(options.filter), options.mask))
+    governance.protect(namespace, governance.Protections(dict(options.filter), options.mask, dict(options.rules)))
     return governance.protections(namespace)
 
 
+def _create_mask(namespace: Namespace, options: Options) -> None:
+    mask = governance.MaskPolicy(options.name, options.mask, options.tag, *options.column or ())
+    governance.protect(namespace, governance.Protections(mask_policies=[mask]))
+
+
+def _change_privileges(namespace: Namespace, options: Options) -> DataFrame:
+    options.change(namespace, [grants.Grant(options.grantee, privilege, options.on) for privilege in options.privilege])
+    return namespace.read(grants.GRANT_TABLE)
+
+
+def _watch(namespace: Namespace, options: Options) -> None:
+    pacing.RefreshOnChange(namespace, options.apart, options.quiet, options.max_wait).watch(stop=Event())
+
+
 def _name_and_value(text: str) -> tuple[str, str]:
     name, equals_sign, value = text.partition("=")
     if not equals_sign:
@@ -114,10 +138,13 @@ def _name_and_value(text: str) -> tuple[str, str]:
 
 
 def _add_batch_jobs(add: AddJob) -> None:
-    command = add("daily", "run the daily job, from CSV feeds to governed views", _run_daily)
-    command.add_argument("csv_folder", help="holds users, questions, attempts and access_control as NAME.csv or NAME/")
-    command.add_argument("--steward", help="the principal to give full access (default: the Spark user)")
-    command.add_argument("--steward-region", help="leave the steward limited to this region, with addresses masked")
+    for command in (
+        add("daily", "run the daily job, from CSV feeds to governed views", _run_daily),
+        add("cycle", "run the daily job if files have arrived, and refresh the live metric", _run_cycle),
+    ):
+        command.add_argument("csv_folder", help="holds each of the four feeds as NAME.csv or NAME/")
+        command.add_argument("--steward", help="the principal to give full access (default: the Spark user)")
+        command.add_argument("--steward-region", help="leave the steward limited to this region, with addresses masked")
     add("repair", "resume the latest daily run at the task that failed", _repair)
     add("status", "show the tasks of the latest daily run", lambda namespace, _: daily.task_states(namespace))
     command = add("merge", "merge one delivery of attempts into silver and update the aggregate", _merge)
@@ -152,6 +179,11 @@ def _add_live_jobs(add: AddJob) -> None:
     command = add("open-sessions", "draw a session of questions for each of some learners", _open_sessions)
     command.add_argument("parquet", help="rows with a column principal")
     command.add_argument("occasion", help="any text; the same one gives the same sessions")
+    add(
+        "save-sessions",
+        "grade and save opened sessions",
+        lambda namespace, options: save_sessions(namespace, namespace.spark.read.parquet(options.parquet)),
+    ).add_argument("parquet", help="rows with visit_id, slot, selected and submitted_at")
     add("submit", "hand in choices for the stream answer-loop to grade", _submit).add_argument("parquet")
     add("grade", "grade a batch of submissions at once and save the new answers", _grade).add_argument("parquet")
     command = add("append", "add rows to a table that is fed from outside", _append)
@@ -162,11 +194,10 @@ def _add_live_jobs(add: AddJob) -> None:
         "let a streaming job take all that is waiting, then stop",
         lambda namespace, options: STREAMS[options.job](namespace),
     ).add_argument("job", choices=STREAMS)
-    add(
-        "watch",
-        "keep refreshing the live metric as answers are saved",
-        lambda namespace, _: RefreshOnChange(namespace).watch(stop=Event()),
-    )
+    command = add("watch", "keep refreshing the live metric as answers are saved", _watch)
+    command.add_argument("--apart", type=float, default=pacing.MIN_SECONDS_BETWEEN_REFRESHES, metavar="SECONDS")
+    command.add_argument("--quiet", type=float, default=pacing.QUIET_SECONDS, metavar="SECONDS")
+    command.add_argument("--max-wait", type=float, default=math.inf, metavar="SECONDS", help="longest wait for quiet")
 
 
 def _add_governance_jobs(add: AddJob) -> None:
@@ -189,6 +220,24 @@ def _add_governance_jobs(add: AddJob) -> None:
     command = add("protect", "put row filters and masks in force, and show all that are", _protect)
     command.add_argument("--filter", action="append", default=[], type=_name_and_value, metavar="TABLE=REGION_COLUMN")
     command.add_argument("--mask", action="append", default=[], metavar="TAG")
+    command.add_argument("--rules", action="append", default=[], type=_name_and_value, metavar="TABLE=RULE_SET")
+    command = add("create-mask", "create or replace a named mask policy", _create_mask)
+    command.add_argument("name")
+    command.add_argument("mask", choices=MASK_FUNCTIONS)
+    binding = command.add_mutually_exclusive_group(required=True)
+    binding.add_argument("--tag")
+    binding.add_argument("--column", type=_name_and_value, metavar="TABLE=COLUMN")
+    add(
+        "drop-mask",
+        "drop a named mask policy",
+        lambda namespace, options: governance.drop_mask_policy(namespace, options.name),
+    ).add_argument("name")
+    for name, change in (("allow", grants.grant), ("revoke", grants.revoke)):
+        command = add(name, f"{change.__name__} privileges, and show all that are in force", _change_privileges)
+        command.set_defaults(change=change)
+        command.add_argument("grantee", help="a principal, a group, or * for anyone")
+        command.add_argument("privilege", nargs="+", choices=PRIVILEGES)
+        command.add_argument("--on", metavar="OBJECT", help="default: the whole namespace")
 
 
 def _add_table_jobs(add: AddJob) -> None:

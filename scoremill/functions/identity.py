@@ -15,6 +15,7 @@ IDENTITY_HEADERS = (
     "x-forwarded-user",
 )
 ANONYMOUS = "app_user"
+SESSION_ID_DIGITS = 12
 
 
 def request_principal(headers: Column) -> Column:
@@ -27,9 +28,9 @@ def request_principal(headers: Column) -> Column:
     return F.coalesce(*map(first_value, IDENTITY_HEADERS), F.lit(ANONYMOUS))
 
 
-def new_session_id(principal: Column, occasion: str) -> Column:
-    """An id that follows from who practises on which occasion, so that opening a session again gives the same one."""
-    return F.concat(F.lit("app-"), F.left(F.sha2(F.to_json(F.array(principal, F.lit(occasion))), 256), F.lit(32)))
+def session_id_for(visit: Column, attempt: int) -> Column:
+    """A proposal for the id of a visit's session. Each attempt gives another, and a retried task the same."""
+    return F.concat(F.lit("app-"), F.left(F.sha2(F.concat(F.lit(f"{attempt}:"), visit), 256), F.lit(SESSION_ID_DIGITS)))
 
 
 def answer_id(session_id: Column, question_id: Column) -> Column:

@@ -104,6 +104,12 @@ def repair_run(namespace: Namespace, tasks: Mapping[str, Task] = TASKS) -> None:
             journal.update(tasks=states)
 
 
+def is_unfinished(namespace: Namespace) -> bool:
+    """Whether the latest run has a task that has not succeeded."""
+    _, record = namespace.journal(RUN_RECORD).latest()
+    return any(state["outcome"] != "succeeded" for state in record.get("tasks", {}).values())
+
+
 def task_states(namespace: Namespace) -> DataFrame:
     """How often each task of the latest run was started, and how it ended."""
     _, record = namespace.journal(RUN_RECORD).latest()

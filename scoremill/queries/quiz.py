@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoremill.jobs.app import grade_and_save
+from scoremill.jobs.app import answer_table, grade_and_save, submit
+from scoremill.jobs.sessions import open_visits, save_sessions
 from scoremill.plans import grading
 from scoremill.queries.inputs import Inputs, scratch_namespace
+from scoremill.streaming.answers import grade_submissions
 
 
 def viewer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +56,21 @@ def app_grade_and_save(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     namespace = scratch_namespace(spark, app_attempts=inputs["app_attempts"])
     return grade_and_save(namespace, inputs["app_submissions"], inputs["raw_questions"])
+
+
+def app_session_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open a new session for every visit, draw its questions, grade the visit's choices by slot and save them."""
+    inputs = Inputs(spark, data_dir)
+    namespace = scratch_namespace(spark, app_attempts=inputs["app_attempts"], questions_app=inputs["raw_questions"])
+    visits = grading.with_principal(inputs["app_submissions"]).withColumnRenamed("session_id", "visit_id")
+    open_visits(namespace, visits)
+    return save_sessions(namespace, visits)
+
+
+def app_submit_and_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand in all choices, stamping those without a time with the present one, and let the stream grade them."""
+    inputs = Inputs(spark, data_dir)
+    namespace = scratch_namespace(spark, questions_app=inputs["raw_questions"])
+    submit(namespace, inputs["app_submissions"])
+    grade_submissions(namespace)
+    return answer_table(namespace).read()

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import time
+from collections.abc import Iterator
 from threading import Event
 
 from scoremill.jobs.app import answer_table
 from scoremill.sources.namespace import Namespace
 from scoremill.streaming.metrics import refresh_live_metrics
 
+log = logging.getLogger(__name__)
+
 MIN_SECONDS_BETWEEN_REFRESHES = 60
 QUIET_SECONDS = 30
 POLL_SECONDS = 5
 
 
 class RefreshOnChange:
-    """Watches the version of the answer table, which costs one folder listing and no Spark job.
+    """Watches the version of the answer table, which takes no Spark job.
 
-    The last refresh is on record in the namespace. After a restart the pace is kept, and a pending change merely waits
-    out its quiet period again.
+    A table that is saved to all the time is never quiet. With ``max_wait_seconds``, a change waits no longer than that
+    for quiet. The last refresh is on record in the namespace. After a restart the pace is kept, and a pending change
+    merely waits out its quiet period again.
     """
 
     def __init__(
@@ -27,12 +32,15 @@ class RefreshOnChange:
         namespace: Namespace,
         min_seconds_between: float = MIN_SECONDS_BETWEEN_REFRESHES,
         quiet_seconds: float = QUIET_SECONDS,
+        max_wait_seconds: float = math.inf,
     ):
         self.namespace = namespace
         self.min_seconds_between = min_seconds_between
         self.quiet_seconds = quiet_seconds
+        self.max_wait_seconds = max_wait_seconds
         self._seen_version: int | None = None
         self._changed_at = -math.inf
+        self._pending_since = math.inf
 
     def poll(self, now: float) -> bool:
         """Refresh if a change is due at ``now``, in seconds since the epoch; say whether it was."""
@@ -41,18 +49,25 @@ class RefreshOnChange:
             self._seen_version, self._changed_at = version, now
         record = self.namespace.journal("metric_refreshes")
         _, last = record.latest()
-        due = (
-            version != last.get("answer_version")
-            and now - self._changed_at >= self.quiet_seconds
-            and now - last.get("refreshed_at", -math.inf) >= self.min_seconds_between
-        )
+        if version == last.get("answer_version"):
+            return False
+        self._pending_since = min(self._pending_since, now)
+        settled = now - self._changed_at >= self.quiet_seconds or now - self._pending_since >= self.max_wait_seconds
+        due = settled and now - last.get("refreshed_at", -math.inf) >= self.min_seconds_between
         if due:
             refresh_live_metrics(self.namespace)
             record.update(answer_version=version, refreshed_at=now)
+            self._pending_since = math.inf
         return due
 
-    def watch(self, stop: Event, poll_seconds: float = POLL_SECONDS) -> None:
-        """Poll until ``stop`` is set."""
+    def refreshes(self, stop: Event, poll_seconds: float = POLL_SECONDS) -> Iterator[float]:
+        """Poll by the real clock until ``stop`` is set, and yield the time at which each refresh began."""
         while not stop.is_set():
-            self.poll(time.time())
+            if self.poll(now := time.time()):
+                yield now
             stop.wait(poll_seconds)
+
+    def watch(self, stop: Event, poll_seconds: float = POLL_SECONDS) -> None:
+        """Keep refreshing until ``stop`` is set."""
+        for began in self.refreshes(stop, poll_seconds):
+            log.info("refreshed the live metric in %.1f seconds", time.time() - began)

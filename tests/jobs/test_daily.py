@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from scoremill import Reader, schemas
-from scoremill.jobs import daily
+from scoremill import AccessDeniedError, Reader, schemas
+from scoremill.jobs import arrival, daily
 from scoremill.jobs.gold import build_dimensions
 from tests.awkward import write_files
 from tests.rows import bag
@@ -41,7 +41,8 @@ def test_a_repair_resumes_at_the_failed_task(namespace, csv_folder):
     earlier = [(task, 1, "succeeded") for task in ("setup", "bronze", "silver")]
     later = [("gold", 1, "failed"), ("governance", 0, "skipped"), ("views", 0, "skipped")]
     assert bag(daily.task_states(namespace)) == bag(earlier + later)
-    assert Reader(namespace, "stranger").read("dim_user").isEmpty()
+    with pytest.raises(AccessDeniedError):
+        Reader(namespace, "stranger").read("dim_user")
     versions = _versions(namespace, "bronze", "silver")
 
     daily.repair_run(namespace)
@@ -65,5 +66,31 @@ def test_catalogs_share_neither_tables_nor_load_records_nor_policies(frame, name
     daily.run_daily(namespace, daily.RunSettings(csv_folder, STEWARD))
 
     assert Reader(namespace, STEWARD).read("v_all_attempts").count() == 6
-    assert Reader(development, STEWARD).read("v_all_attempts").count() == 5
+    assert Reader(development, "developer").read("v_all_attempts").count() == 5
     assert [Reader(catalog, "developer").read("dim_user").count() for catalog in (development, namespace)] == [2, 0]
+
+
+def test_a_guest_gets_no_personal_data_from_any_layer_or_file(namespace, csv_folder):
+    daily.run_daily(namespace, daily.RunSettings(csv_folder, STEWARD))
+    guest = Reader(namespace, "guest")
+    assert guest.read("dim_user").isEmpty() and guest.sql("SELECT email FROM v_attempt_enriched").isEmpty()
+    for name in ("bronze_users", "silver_users", "access_policy", "app_attempts", "v_all_attempts"):
+        with pytest.raises(AccessDeniedError):
+            guest.read(name)
+    for source in ("bronze_users", f"parquet.`{namespace.table('dim_user').path}/v0000000001/rows`"):
+        with pytest.raises(AccessDeniedError):
+            guest.sql(f"SELECT email FROM {source}")
+
+
+def test_the_job_starts_only_for_new_files_or_after_a_failure(frame, namespace, csv_folder):
+    settings = daily.RunSettings(csv_folder, STEWARD)
+    with pytest.raises(daily.TaskFailedError):
+        arrival.run_on_arrival(namespace, settings, daily.TASKS | {"silver": lambda *_: 1 / 0})
+    assert arrival.run_cycle(namespace, settings)
+    assert bag(namespace.read("live_domain_accuracy")) == bag(DOMAIN_SUMMARY)
+    namespace.table("app_attempts").append(frame(schemas.APP_ATTEMPTS, answer("a")))
+    assert not arrival.run_cycle(namespace, settings)
+    assert ("optics", 4, 3, 75.0) in bag(namespace.read("live_domain_accuracy"))
+    history = namespace.read(arrival.RUN_HISTORY).where("seconds > 0").select("run_no", "outcome", "new_files")
+    assert bag(history) == bag([(1, "failed", 4), (2, "succeeded", 0)])
+    assert bag(arrival.files_of_runs(namespace).select("run_no")) == bag([(1,)] * 4)

@@ -37,7 +37,8 @@ def parquet(frame, tmp_path_factory):
     return write
 
 
-def test_batch_commands(run, parquet, namespace, tmp_path):
+def test_batch_commands(run, parquet, namespace, csv_folder, tmp_path):
+    assert "no new files" in run(f"cycle {csv_folder}")
     assert run("status").count("succeeded") == 6
     assert "fact_attempt" in run("repair")
     landing = write_files(tmp_path / "landing", {"a.csv": "attempt_id,user_id,question_id\n8,1,10\n"})
@@ -71,11 +72,19 @@ def test_live_commands(run, parquet, namespace, csv_folder):
 def test_governance_commands(run, parquet):
     as_coach = "sql 'SELECT email FROM silver_users WHERE user_id >= :least' --param least=1 --viewer coach"
     run("grant coach north")
+    assert "silver_users" in run("allow coach SELECT --on silver_users")
     run("tag silver_users class.email_address --column email")
     run("protect --filter silver_users=region")
     assert [line.strip("|") for line in run(as_coach).split() if "@" in line] == ["***@north.test"]
     run(f"policy replay {parquet('policy_changes', (1, minute(0), 'update', 'coach', True, 'south'))}")
     assert [line.strip("|") for line in run(as_coach).split() if "@" in line] == ["bo@south.test"]
+    run("protect --rules silver_users=levels")
+    run("create-mask names hidden --column silver_users=display_name")
+    assert "Bo" not in run("sql 'SELECT * FROM silver_users' --viewer coach")
+    run("drop-mask names")
+    run("revoke coach SELECT --on silver_users")
+    with pytest.raises(scoremill.AccessDeniedError):
+        run(as_coach)
 
 
 def test_a_query_runs_in_a_process_of_its_own(sample_dir, tmp_path):
