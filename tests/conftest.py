@@ -63,6 +63,8 @@ def csv_folder(tmp_path: Path) -> str:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample extracts")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
