@@ -17,12 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.llm.columns import or_empty, packed_row, row_key, unpacked
-from scoremill.operators.joins import join_lookup
+from scoremill.operators.joins import join_lookup, likely_among
 from scoremill.scratch import materialize, temporary_steps
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
-# The filter has at most this many rows of 64 bits, which bounds the one broadcast whatever the benchmark's size.
-FILTER_CELLS = 2**21
 
 
 @dataclass(frozen=True)
@@ -90,7 +88,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> Data
             _surroundings(family).alias("item_words"),
         )
         items = steps.store(items)
-        likely = _likely_among(_seeds(docs.select(row_key("text"), _hashed_words()), family), items)
+        likely = likely_among(_seeds(docs.select(row_key("text"), _hashed_words()), family), items, "seed")
         hits = likely.select("seed", "key", "at", _surroundings(family).alias("words")).join(items, "seed")
         spans = _verified(hits, family).groupBy("key", "item_id", "diagonal")
         merged = spans.agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"))
@@ -123,14 +121,6 @@ def _surroundings(family: SeedFamily) -> Column:
     return F.array(*map(_word, range(-family.reach, family.window)))
 
 
-def _likely_among(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All seeds that are wanted and few others: each sets or tests three bits in one cell of a Bloom filter."""
-    cell = F.pmod("seed", F.lit(FILTER_CELLS)).alias("cell")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(seed, {shift}) & 63))" for shift in (40, 46, 52)))
-    bloom = wanted.groupBy(cell).agg(F.bit_or(bits).alias("bits"))
-    return seeds.select("*", cell).join(F.broadcast(bloom), "cell").where(F.col("bits").bitwiseAND(bits) == bits)
-
-
 def _verified(hits: DataFrame, family: SeedFamily) -> DataFrame:
     """The hits that lie in an overlap, with the span of all overlaps around each."""
     agreements = [F.col("words")[at] == F.col("item_words")[at] for at in range(family.reach + family.window)]
