@@ -31,7 +31,8 @@ def strip_furniture(page: Node) -> None:
             # Some sites wrap the whole page in a form, or in a class such as "has-sidebar".
             tags = {inner.tag for inner in node.walk()} if node.tag in CONTAINERS else set()
             return not ("main" in tags or ("h1" in tags and 2 * _chars(node.texts()) > _chars(page.texts())))
-        if len(node.children) < 2 or node.tag in ("article", "main"):
+        # A lone link is a menu in a division of its own, but part of the text in a paragraph or a cell.
+        if len(node.children) < (1 if node.tag == "div" else 2) or node.tag in ("article", "main"):
             return False
         if node.children[0].tag in HEADINGS - {"h1"} and BOX_TITLE.fullmatch(_joined(node.children[0].texts())):
             return True

@@ -34,6 +34,8 @@ FURNITURE_WORDS = frozenset(
     " navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing sidebar"
     " signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Beside one of these, "header" means the place of the headline.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # As in browsers, elements nested deeper than this lose their place in the tree but not their text.
 MAX_DEPTH = 128
 # Of many siblings with one tag, a model keeps this many at either end; the rest of a page's get a common slot.
@@ -164,9 +166,10 @@ class _TreeBuilder(HTMLParser):
 def _describe(attrs: tuple[tuple[str, str | None], ...]) -> tuple[str, frozenset[str], bool]:
     """An element's class without digits, its words that mark furniture, and whether it is hidden."""
     given = {key: value or "" for key, value in attrs}
-    named = _NAME_WORD.findall(" ".join(given.get(key, "") for key in ("class", "id", "role")))
+    named = {word.lower() for key in ("class", "id", "role") for word in _NAME_WORD.findall(given.get(key, ""))}
     hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
-    return " ".join(_NAME_WORD.findall(given.get("class", ""))), FURNITURE_WORDS & set(map(str.lower, named)), hidden
+    cues = FURNITURE_WORDS & (named - {"header"} if named & ARTICLE_WORDS else named)
+    return " ".join(_NAME_WORD.findall(given.get("class", ""))), cues, hidden
 
 
 def to_model(root: Node) -> str:

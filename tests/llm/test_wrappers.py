@@ -96,6 +96,7 @@ def test_odd_pages(table):
         ("<form><div class=has-sidebar><h1>Title</h1><p>body</div></form>", "Title\n\nbody"),
         ("<div><h1>Title</h1></div><div><p>first<p>second</div><div>other</div>", "Title\n\nfirst\n\nsecond"),
         ("<pre>x = 1 <span class=comment># why</span></pre>", "x = 1 # why"),
+        ("<div><div class=post-header><h1>Title</h1></div><p>body<div><a href=x>Next</a></div></div>", "Title\n\nbody"),
         ("<div>advert</div><article></article>", ""),
     ],
 )
