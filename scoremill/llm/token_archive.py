@@ -16,6 +16,7 @@ the order of their ids.
 
 from __future__ import annotations
 
+import logging
 import os
 import struct
 import zlib
@@ -39,6 +40,8 @@ from scoremill.llm.workers import Batches, by_text_bytes, even_runs, map_batches
 from scoremill.operators.sequences import LookBack
 from scoremill.scratch import materialize, temporary_steps
 
+log = logging.getLogger(__name__)
+
 MAGIC = b"RANS"
 VERSION = 1
 BLOCK_TOKENS = 2**20
@@ -66,6 +69,7 @@ def write_token_archive(
     """
     spark = docs.sparkSession
     target = files.new_output_folder(spark, folder)
+    log.info("writing token files to %s", target)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     order = [F.col("doc_id"), F.xxhash64("text")]
