@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.operators.joins import join_lookup, with_keys
-from scoremill.scratch import materialize_measured
+from scoremill.scratch import materialize, materialize_measured, temporary_steps
 
 # How far a search from given nodes walks edge by edge before it resolves the rest by doubling.
 WALKED_STEPS = 16
@@ -91,7 +91,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     downward = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("source"), F.least("source", "target").alias("target")
     )
-    stars, measured = materialize_measured(downward.distinct(), moved=F.count("*"))
-    while measured["moved"]:
-        stars, measured = materialize_measured(_small_star(_large_star(stars)), moved=F.count_if("moved"))
-    return stars.select(F.col("source").alias("node"), F.col("target").alias("root"))
+    with temporary_steps(edges.sparkSession) as steps:
+        stars, measured = steps.store_measured(downward.distinct(), moved=F.count("*"))
+        while measured["moved"]:
+            stars, measured = steps.store_measured(_small_star(_large_star(stars)), moved=F.count_if("moved"))
+        return materialize(stars.select(F.col("source").alias("node"), F.col("target").alias("root")))

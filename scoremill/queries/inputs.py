@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoremill.plans import gold, silver
 from scoremill.session import side_by_side
@@ -38,13 +39,17 @@ class Inputs:
         """Cleaned questions."""
         return silver.clean_questions(self["raw_questions"])
 
+    def question_versions(self) -> DataFrame:
+        """Cleaned questions with a digest in place of each wording, which is all it takes to count them."""
+        return silver.clean_questions(self["raw_questions"].withColumn("question", F.sha1("question")))
+
     def attempts(self, session_details: bool = False) -> DataFrame:
         """Cleaned attempts."""
         return silver.clean_attempts(self["raw_attempts"], session_details)
 
     def fact(self, session_details: bool = False) -> DataFrame:
         """Cleaned attempts with their question's domain."""
-        return gold.attempt_fact(self.attempts(session_details), self.questions())
+        return gold.attempt_fact(self.attempts(session_details), self.question_versions())
 
     def all_attempts(self, session_details: bool = False) -> DataFrame:
         """The fact and the app's answers in one shape."""
@@ -52,7 +57,7 @@ class Inputs:
 
     def history_tallies(self) -> DataFrame:
         """The fact shrunk to tallies by question and domain."""
-        return gold.history_tallies(self.attempts(), self.questions())
+        return gold.history_tallies(self.attempts(), self.question_versions())
 
     def all_tallies(self) -> DataFrame:
         """All attempts shrunk to tallies by source, question and domain."""
