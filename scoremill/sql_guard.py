@@ -44,8 +44,6 @@ def confined_query(
         if error.getCondition() in UNKNOWN_NAME:
             raise AccessDeniedError(f"the query names what the viewer may not use: {error.getMessage()}") from error
         raise
-    finally:
-        _make_active(spark)
     if SCRIPT_STEP in plan.treeString() or not set(_sources(plan)) <= HARMLESS_SOURCES:
         raise AccessDeniedError("a query may read only the tables and views of its namespace")
     return _bound(spark, query, objects, values)
@@ -61,13 +59,6 @@ def _bound(spark: SparkSession, query: str, objects: Mapping[str, DataFrame], va
     return spark.sql(f"WITH {bindings} (\n{body.replace('{', '{{').replace('}', '}}')}\n)", args=dict(values), **frames)
 
 
-def _make_active(spark: SparkSession) -> None:
-    """A new session makes itself the default one, which the trial session must not remain."""
-    SparkSession._instantiatedSession = SparkSession._activeSession = spark
-    spark._jvm.SparkSession.setDefaultSession(spark._jsparkSession)
-    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-
-
 def _sources(plan) -> Iterator[str]:
     subqueries = plan.subqueriesAll()
     for part in [plan, *map(subqueries.apply, range(subqueries.size()))]:
