@@ -4,8 +4,9 @@ Let two sets be ordered alike and overlap in ``o`` shingles or more. Cut ``o - m
 prefixes that remain still share ``m``. Each set chooses its ``m`` by estimated cost; a pair is verified only if its
 prefixes share as many shingles as the lesser of the two choices.
 
-Equal sets are joined once. A large group of near copies is not expanded into its pairs either: sets are first matched
-with one leader for each shingle, which connects such a group, and then only with sets in other components.
+Sets that are equal, or equal but for shingles that no other has, are joined once. Other large groups of near copies are
+not expanded into their pairs either: sets are first matched with one leader for each shingle, which connects most of
+such a group, and then only with sets in other components.
 """
 
 from __future__ import annotations

@@ -44,6 +44,9 @@ def shingle_sets(steps: Steps, docs: DataFrame, similarity: Similarity) -> DataF
     A set with too many shingles of its own to reach the threshold with any other has nothing more. The others have a
     ``digest``; their ``shared`` shingles, by ascending number of documents; that number for the ``rarest`` of all; and
     how many ``matches`` they demand in their prefix.
+
+    Sets of one size that differ only in shingles of their own overlap every other set alike. If they also link with
+    each other they have the same digest, so that one of them can stand for all.
     """
     corpus = store_corpus(steps, docs, row_key("text"), similarity.block_bytes)
     frequencies, _ = count_grams(steps, corpus, partial(_tally, width=similarity.shingle_words), ["documents"])
@@ -100,9 +103,13 @@ def _profile(batches: Batches, similarity: Similarity) -> Batches:
         n_shared = np.bincount(documents[partners > 0], minlength=len(sizes))
         starts, overlaps = offsets_of(sizes)[:-1], -(-sizes * similarity.percent // 100)
         linkable = (sizes > 0) & (n_shared >= overlaps)
+        # Most partners have about a set's own size, which takes a greater overlap and so a shorter prefix.
+        peer_overlaps = -(-2 * sizes * similarity.percent // (100 + similarity.percent))
+        matches = cheapest_matches(partners, starts, sizes, peer_overlaps, similarity.max_matches)
+        telling = np.where(n_shared >= peer_overlaps, n_shared, sizes)
         digests = [
-            xxhash.xxh3_128_digest(tokens[start : start + size]) if wanted else None
-            for start, size, wanted in zip(starts, sizes, linkable, strict=True)
+            xxhash.xxh3_128_digest(tokens[end - length : end], seed=int(size)) if wanted else None
+            for end, length, size, wanted in zip(starts + sizes, telling, sizes, linkable, strict=True)
         ]
         shared = tokens[linkable[documents] & (partners > 0)]
         yield pa.record_batch(
@@ -112,6 +119,6 @@ def _profile(batches: Batches, similarity: Similarity) -> Batches:
                 "digest": pa.array(digests, pa.binary()),
                 "shared": pa.ListArray.from_arrays(offsets_of(n_shared * linkable).astype(np.int32), shared),
                 "rarest": np.append(partners, 0)[starts] + 1,
-                "matches": cheapest_matches(partners, starts, sizes, overlaps, similarity.max_matches),
+                "matches": np.minimum(matches, overlaps),
             }
         )

@@ -61,6 +61,17 @@ def test_near_copies_and_shared_templates_are_not_expanded_into_pairs(table, mon
     assert sum(met) < 20 * len(rows)
 
 
+def test_copies_with_words_of_their_own_are_joined_once_for_each_place(table, monkeypatch):
+    words = prose(1, 120).split()
+    places = [(5 + n % 20 * 5,) for n in range(300)] + [(5, 50), (6, 52), (7, 52, 92), (7, 52, 92)]
+    texts = [" ".join(f"#{n}" if at in own else word for at, word in enumerate(words)) for n, own in enumerate(places)]
+    rows = [(n, text, "web") for n, text in enumerate(texts)]
+    joined, roots = [], prefix_join._roots
+    monkeypatch.setattr(prefix_join, "_roots", lambda *given: joined.append(given[1].count()) or roots(*given))
+    assert bag(jaccard_components(table(rows), Similarity(3, 90))) == bag(brute_force(rows, 3, 90))
+    assert joined == [24]
+
+
 def test_prefixes_grow_only_where_that_saves_work():
     unique, even, rising = [0] * 11 + [5] * 89, [50] * 100, [1] * 11 + [10_000] * 89
     sizes = np.full(3, 100)
