@@ -45,7 +45,7 @@ def _file_status() -> list[Column]:
 
 
 class CsvFolder:
-    """The files under one or several paths, as of now. ``statuses`` has each ``path``, ``size`` and ``modified_ms``."""
+    """The files under one or several paths as of now: their ``paths``, and as ``statuses`` with size and time too."""
 
     def __init__(self, spark: SparkSession, path: str | list[str]):
         self.spark = spark
@@ -54,12 +54,12 @@ class CsvFolder:
         names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
         encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
         listed = DataFrame(spark._jsparkSession.createDataset(names, encoder).toDF(), spark)
-        paths = listed.select(F.regexp_replace("value", r"^(\w+:)///", "$1/").alias("path"))
-        self.statuses = paths.join(scan, "path", "left").fillna({"size": 0})
+        self.paths = listed.select(F.regexp_replace("value", r"^(\w+:)///", "$1/").alias("path"))
+        self.statuses = self.paths.join(scan, "path", "left").fillna({"size": 0})
         self._count = names.size()
 
     def batches(self, files: DataFrame, size: int = MAX_FILES_PER_BATCH) -> Iterator[tuple[Row, ...]]:
-        """Some rows of ``statuses`` in the order of their paths, fetched about one batch at a time."""
+        """Rows about some of the files, in the order of ``path`` and fetched about one batch at a time."""
         in_order = files.repartitionByRange(self._count // MAX_FILES_PER_BATCH + 1, "path").sortWithinPartitions("path")
         return batched(in_order.toLocalIterator(), size)
 

@@ -70,7 +70,7 @@ def file_report(snapshot: Snapshot, **further_rows: DataFrame) -> DataFrame:
 def read_all(folder: CsvFolder) -> DataFrame:
     """The records of every file as text, for tables that are reloaded whole and need no ledger."""
     spark = folder.spark
-    batches = [read_files(spark, _inspected(folder, batch)) for batch in folder.batches(folder.statuses)]
+    batches = [read_files(spark, _inspected(folder, batch)) for batch in folder.batches(folder.paths)]
     rows = batches or [read_files(spark, [])]
     return reduce(lambda earlier, more: earlier.unionByName(more, allowMissingColumns=True), rows)
 
@@ -108,9 +108,10 @@ class CsvLoader:
         """
         snapshot = self.table.snapshot()
         files_loaded = files_changed = files_set_aside = rows_added = 0
-        considered = folder.statuses if force else touched_files(snapshot, folder)
+        takes_all = force or LEDGER not in snapshot.parts
+        considered = folder.paths if takes_all else touched_files(snapshot, folder)
         for batch in folder.batches(considered, self.files_per_commit):
-            skipped = {file["path"]: file["digest"] for file in batch if not (force or file["is_waiting"])}
+            skipped = {file["path"]: file["digest"] for file in batch if not (takes_all or file["is_waiting"])}
             inspected = _inspected(folder, batch)
             files_changed += sum(file.digest != skipped.get(file.path, file.digest) for file in inspected)
             if files := [file for file in inspected if file.path not in skipped]:
