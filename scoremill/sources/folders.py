@@ -60,12 +60,16 @@ class Folder:
             self._files.delete(self._at(name), True)
 
     def rename_if_free(self, subfolder: str, new_name: str) -> bool:
-        """Rename a subfolder, or answer false if somebody else has taken the new name."""
+        """Rename a subfolder, or leave it where it is and answer false if somebody else has taken the new name."""
         renamed = not self.exists(new_name) and self._files.rename(self._at(subfolder), self._at(new_name))
         if not self.exists(new_name):
             raise OSError(f"cannot rename {subfolder} in {self.path}")
         # Renaming onto a folder that appeared in the meantime succeeds too, by moving the subfolder inside it.
-        return renamed and not self.exists(f"{new_name}/{subfolder}")
+        if renamed and self.exists(f"{new_name}/{subfolder}"):
+            if not self._files.rename(self._at(f"{new_name}/{subfolder}"), self._at(subfolder)):
+                raise OSError(f"cannot move {subfolder} back out of {new_name} in {self.path}")
+            return False
+        return renamed
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

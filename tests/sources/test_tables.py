@@ -75,12 +75,15 @@ def test_upserts_and_deletes_behave_like_a_dictionary(frame, table):
         assert len(table.snapshot().folders()) <= 3
 
 
-def test_an_append_that_loses_the_race_does_not_write_its_rows_again(spark, table, monkeypatch):
+@pytest.mark.parametrize("noticed_in_time", [True, False])
+def test_an_append_that_loses_the_race_does_not_write_its_rows_again(spark, table, monkeypatch, noticed_in_time):
     stale = table.create("id bigint").snapshot()
     table.append(spark.range(1))
     snapshots = iter([stale, table.snapshot()])
     with monkeypatch.context() as patch:
         patch.setattr(table, "snapshot", lambda: next(snapshots))
+        first_answer, exists = iter([noticed_in_time]), table.journal.folder.exists
+        patch.setattr(table.journal.folder, "exists", lambda name: next(first_answer, True) and exists(name))
         table.append(spark.range(1, 2))
     assert sorted(values(table.read())) == [0, 1]
     assert not table.journal.folder.matching("_draft-*")
