@@ -8,7 +8,9 @@ occurrence, and a long text needs no more memory than its ids. Any other kind of
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from array import array
+from functools import lru_cache, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,10 @@ from tokenizers import Tokenizer
 
 from scoremill.llm.workers import joined_bytes, split_bytes
 
-# Pieces are remembered from batch to batch. Beyond this many bytes, the later and so rarer half is forgotten.
-MEMORY_BYTES = 24 * 2**20
-PIECES_PER_CALL = 4096
-_IDS = pa.list_(pa.uint32())
+# The short pieces that a worker meets first, which are the common ones, are remembered from batch to batch.
+REMEMBERED_PIECES = 1_300_000
+MAX_REMEMBERED_BYTES = 32
+PIECES_PER_CALL = 256
 _WHITE = b" \t\n\v\f\r"
 # The other control characters that may count as white space, and the first bytes of Unicode's spaces in UTF-8.
 _MAYBE_WHITE = b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
@@ -34,9 +36,10 @@ class BatchTokenizer:
     """Encodes without adding special tokens, and without any truncation or padding that the definition asks for."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
         settings = json.loads(definition)
         added = [token["content"].encode() for token in settings["added_tokens"]]
         self._cuts_texts = _is_plain_byte_level(settings)
@@ -44,7 +47,7 @@ class BatchTokenizer:
         self._solid = ~_byte_class(_WHITE + _MAYBE_WHITE + b"".join(token[:1] for token in added))
         self._alphanumeric = _byte_class({byte for byte in range(128) if chr(byte).isalnum()})
         self._punctuation = _byte_class(set(_PUNCTUATION) - set(b"".join(added)))
-        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets of the texts among them."""
@@ -54,8 +57,8 @@ class BatchTokenizer:
             self._mark_boundaries(data, text_offsets, is_cut)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        ids = self._ids_of(split_bytes(data, cuts))
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        ids, offsets = joined_bytes(self._ids_of(split_bytes(data, cuts)))
+        return ids.view(np.uint32), offsets[np.searchsorted(cuts, text_offsets)] // 4
 
     def _mark_boundaries(self, data: np.ndarray, text_offsets: np.ndarray, is_cut: np.ndarray) -> None:
         """The last white space before a word starts a piece, alone unless it is a blank; so does a mark after one."""
@@ -67,20 +70,20 @@ class BatchTokenizer:
         marks = np.flatnonzero(self._punctuation[data])
         is_cut[marks[self._alphanumeric[data[marks - 1]]]] = True
 
-    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
-        while self._pieces.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            half = len(self._pieces) // 2
-            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
-        n_known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        ids = [self._ids]
-        for start in range(n_known, len(coded.dictionary), PIECES_PER_CALL):
-            new = coded.dictionary.slice(start, PIECES_PER_CALL).to_numpy(zero_copy_only=False)
-            texts = [piece.decode(errors="replace") for piece in new]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        self._pieces, self._ids = coded.dictionary, pa.concat_arrays(ids)
-        return self._ids.take(coded.indices[n_known:])
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """For each piece its ids as one binary."""
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self._known.get, distinct))
+        for places in batched([place for place, known in enumerate(ids) if known is None], PIECES_PER_CALL):
+            texts = [distinct[place].decode(errors="replace") for place in places]
+            for place, encoding in zip(places, self._encode(texts), strict=True):
+                ids[place] = array("I", encoding.ids).tobytes()
+                if len(distinct[place]) <= MAX_REMEMBERED_BYTES:
+                    self._known[distinct[place]] = ids[place]
+        while len(self._known) > REMEMBERED_PIECES:
+            self._known.popitem()
+        return pa.array(ids, pa.large_binary()).take(coded.indices)
 
 
 @lru_cache(maxsize=1)

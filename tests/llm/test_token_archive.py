@@ -44,7 +44,7 @@ def test_pieces_encode_like_whole_texts(tokenizers, texts):
 
 
 def test_forgetting_pieces_changes_nothing(tokenizers, monkeypatch):
-    monkeypatch.setattr("scoremill.llm.tokenizing.MEMORY_BYTES", 500)
+    monkeypatch.setattr("scoremill.llm.tokenizing.REMEMBERED_PIECES", 50)
     library, batched = tokenizers
     for text in (prose(seed, 300) for seed in range(4)):
         assert batched.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
