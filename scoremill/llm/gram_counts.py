@@ -5,6 +5,7 @@ up what it gets and answers each block with the totals, in the order in which th
 n-gram is, it travels once per block, and the table of all counts is never held in one place.
 
 N-grams are told apart by 64-bit hashes: among ten trillion distinct ones, one in two million shares another's count.
+The high bits of a hash only choose its shard, so just the low ones are sent.
 """
 
 from __future__ import annotations
@@ -28,22 +29,24 @@ SHARD_GRAMS = 1_000_000
 
 
 def count_grams(
-    steps: Steps, corpus: Corpus, tally: Callable[[WordBlock], Tally], names: Sequence[str]
+    steps: Steps, corpus: Corpus, tally: Callable[[WordBlock], Tally], names: Sequence[str], hash_bytes: int = 6
 ) -> tuple[DataFrame, dict[str, int]]:
     """Add up the named counts of ``tally`` over all blocks.
 
     Returns ``totals`` for each ``block_id`` with any n-gram, to be read by :func:`totals_of`, and under each name how
-    many distinct n-grams have a count above zero.
+    many distinct n-grams have a count above zero. With six ``hash_bytes`` one n-gram in 300 million is counted together
+    with another of its shard; with four, one in four thousand.
     """
     tasks = int(corpus.blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_shards = corpus.n_words // SHARD_GRAMS + 1
     counts = ", ".join(f"{name} binary" for name in names)
     distinct = ", ".join(f"distinct_{name} bigint" for name in names)
-    questions = map_batches(
-        corpus.blocks, _ask, f"block_id bigint, shard int, hashes binary, {counts}", tally=tally, n_shards=n_shards
-    )
+    schema = f"block_id bigint, shard int, hashes binary, {counts}"
+    questions = map_batches(corpus.blocks, _ask, schema, tally=tally, n_shards=n_shards, hash_bytes=hash_bytes)
     shards = questions.repartitionById(min(tasks, n_shards), "shard").groupBy("shard")
-    answers = shards.applyInArrow(_answer, f"block_id bigint, shard int, {counts}, {distinct}")
+    answers = shards.applyInArrow(
+        lambda asked: _answer(asked, hash_bytes), f"block_id bigint, shard int, {counts}, {distinct}"
+    )
     by_block = answers.groupBy("block_id").agg(
         F.sort_array(F.collect_list(F.struct("shard", *names))).alias("totals"),
         *[F.sum(f"distinct_{name}").alias(name) for name in names],
@@ -59,27 +62,29 @@ def totals_of(totals: pa.ListScalar, name: str) -> np.ndarray:
     return from_varints(joined_bytes(totals.values.field(name))[0])
 
 
-def _ask(batches: Batches, tally: Callable[[WordBlock], Tally], n_shards: int) -> Batches:
+def _ask(batches: Batches, tally: Callable[[WordBlock], Tally], n_shards: int, hash_bytes: int) -> Batches:
     for row in single_rows(batches):
         hashes, counts = tally(WordBlock.from_row(row))
         shards = ((hashes >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int32)
         cuts = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(hashes))
+        low_bytes = hashes.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :hash_bytes]
         columns = {
             "block_id": np.full(len(cuts) - 1, row["block_id"][0].as_py(), np.int64),
             "shard": shards[cuts[:-1]],
-            "hashes": split_bytes(hashes.astype("<u8", copy=False).view(np.uint8), 8 * cuts),
+            "hashes": split_bytes(low_bytes.ravel(), hash_bytes * cuts),
         }
         yield pa.record_batch(columns | {name: _in_packets(values, cuts) for name, values in counts.items()})
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    hashes, offsets = joined_bytes(questions["hashes"])
-    distinct, which = np.unique(hashes.view("<u8"), return_inverse=True)
+def _answer(questions: pa.Table, hash_bytes: int) -> pa.Table:
+    low_bytes, offsets = joined_bytes(questions["hashes"])
+    hashes = np.pad(low_bytes.reshape(-1, hash_bytes), [(0, 0), (0, 8 - hash_bytes)]).ravel().view("<u8")
+    distinct, which = np.unique(hashes, return_inverse=True)
     columns = {"block_id": questions["block_id"], "shard": questions["shard"]}
     for name in questions.drop_columns(["block_id", "shard", "hashes"]).column_names:
         totals = np.zeros(len(distinct), np.int64)
         np.add.at(totals, which, from_varints(joined_bytes(questions[name])[0]))
-        columns[name] = _in_packets(totals[which], offsets // 8)
+        columns[name] = _in_packets(totals[which], offsets // hash_bytes)
         columns[f"distinct_{name}"] = np.pad([np.count_nonzero(totals)], (0, len(questions) - 1))
     return pa.table(columns)
 

@@ -49,7 +49,9 @@ def shingle_sets(steps: Steps, docs: DataFrame, similarity: Similarity) -> DataF
     each other they have the same digest, so that one of them can stand for all.
     """
     corpus = store_corpus(steps, docs, row_key("text"), similarity.block_bytes)
-    frequencies, _ = count_grams(steps, corpus, partial(_tally, width=similarity.shingle_words), ["documents"])
+    # A frequency that is too high costs a little time and never a link, so short hashes are enough to count by.
+    tally = partial(_tally, width=similarity.shingle_words)
+    frequencies, _ = count_grams(steps, corpus, tally, ["documents"], hash_bytes=4)
     key_type = corpus.blocks.schema["labels"].dataType.elementType.simpleString()
     schema = f"key {key_type}, size bigint, digest binary, shared array<bigint>, rarest bigint, matches bigint"
     return map_batches(corpus.blocks.join(frequencies, "block_id", "left"), _profile, schema, similarity=similarity)
