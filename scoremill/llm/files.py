@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -11,6 +11,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoremill.llm.workers import map_records
+from scoremill.scratch import Steps, materialize
 from scoremill.sources.folders import Folder
 
 WRITE_BUFFER_BYTES = 2**20
@@ -28,13 +30,30 @@ def new_output_folder(spark: SparkSession, path: str) -> str:
 
 
 @contextmanager
-def published(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears under its name only once it is whole, so a task that is run again does no harm."""
+def drafted(folder: str) -> Iterator[tuple[pa.NativeFile, str]]:
+    """A new hidden file to write, and its name for :func:`publish`."""
     store, path = FileSystem.from_uri(folder)
-    hidden = f"{path}/.{uuid.uuid4().hex}.partial"
-    with store.open_output_stream(hidden, compression=None, buffer_size=WRITE_BUFFER_BYTES) as file:
+    draft = f".{uuid.uuid4().hex}.draft"
+    with store.open_output_stream(f"{path}/{draft}", compression=None, buffer_size=WRITE_BUFFER_BYTES) as file:
+        yield file, draft
+
+
+def publish(steps: Steps, drafts: DataFrame, folder: str) -> DataFrame:
+    """Run the tasks behind ``drafts``, and then give the ``draft`` of each row its ``name``.
+
+    Spark keeps the rows of just one attempt at each task. So the file of an attempt that lost its executor, and may
+    have seen only part of its input, stays hidden however late it is finished.
+    """
+    schema = drafts.drop("draft").schema.simpleString()
+    return materialize(map_records(steps.store(drafts), _renamed, schema, folder=folder))
+
+
+def _renamed(drafts: Iterable[dict], folder: str) -> Iterator[dict]:
+    store, path = FileSystem.from_uri(folder)
+    for file in drafts:
+        if not store.get_file_info(f"{path}/{file['name']}").is_file:
+            store.move(f"{path}/{file['draft']}", f"{path}/{file['name']}")
         yield file
-    store.move(hidden, f"{path}/{name}")
 
 
 def opened(uri: str) -> pa.NativeFile:

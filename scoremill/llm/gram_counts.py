@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.llm.word_blocks import Corpus, WordBlock, from_varints, single_rows, to_varints
-from scoremill.llm.workers import Batches, joined_bytes, map_batches, split_bytes
+from scoremill.llm.word_blocks import Corpus, WordBlock, from_varints, to_varints
+from scoremill.llm.workers import Batches, joined_bytes, map_batches, single_rows, split_bytes
 from scoremill.scratch import Steps
 
 # A block's distinct hashes in ascending order, and under each name a count for every one of them.

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.llm.gram_counts import Tally, count_grams, totals_of
-from scoremill.llm.word_blocks import BLOCK_TEXT_BYTES, WordBlock, single_rows, store_corpus
-from scoremill.llm.workers import Batches, map_batches
+from scoremill.llm.word_blocks import BLOCK_TEXT_BYTES, WordBlock, store_corpus
+from scoremill.llm.workers import Batches, map_batches, single_rows
 from scoremill.scratch import materialize, temporary_steps
 
 # "training" counts cover all training documents, "retained" ones those that were not deleted.

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from scoremill.llm.columns import row_key
 from scoremill.llm.gram_counts import Tally, count_grams, totals_of
-from scoremill.llm.word_blocks import BLOCK_TEXT_BYTES, WordBlock, single_rows, store_corpus
-from scoremill.llm.workers import Batches, map_batches, offsets_of
+from scoremill.llm.word_blocks import BLOCK_TEXT_BYTES, WordBlock, store_corpus
+from scoremill.llm.workers import Batches, map_batches, offsets_of, single_rows
 from scoremill.scratch import Steps
 
 # Verifying a pair costs about as much as joining one row for every so many shingles of the set.

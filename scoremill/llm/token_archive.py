@@ -35,8 +35,16 @@ from scoremill.llm import files
 from scoremill.llm.columns import or_empty
 from scoremill.llm.rans import FrequencyTable
 from scoremill.llm.tokenizing import tokenizer_for
-from scoremill.llm.word_blocks import single_rows
-from scoremill.llm.workers import Batches, by_text_bytes, even_runs, map_batches, map_records, offsets_of, split_bytes
+from scoremill.llm.workers import (
+    Batches,
+    by_text_bytes,
+    even_runs,
+    map_batches,
+    map_records,
+    offsets_of,
+    single_rows,
+    split_bytes,
+)
 from scoremill.operators.sequences import LookBack
 from scoremill.scratch import materialize, temporary_steps
 
@@ -81,11 +89,11 @@ def write_token_archive(
         written = map_batches(
             blocks.select("block_id", "documents", "ids"),
             _write_files,
-            "name string, n_blocks bigint, n_tokens bigint, n_bytes bigint",
+            "draft string, name string, n_blocks bigint, n_tokens bigint, n_bytes bigint",
             folder=target,
             table=_shared_table(blocks),
         )
-        return materialize(written)
+        return files.publish(steps, written, target)
 
 
 def read_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +149,7 @@ def _write_files(batches: Batches, folder: str, table: FrequencyTable) -> Batche
     for _, run in groupby(numbered, key=lambda block: block[0] - block[1]):
         first = next(run)
         name, checkpoints = f"tokens-{first[0]:016x}.rans", []
-        with files.published(folder, name) as file:
+        with files.drafted(folder) as (file, draft):
             file.write(_HEADER.pack(MAGIC, VERSION, len(packed_table), zlib.crc32(packed_table)) + packed_table)
             for _, _, row in chain([first], run):
                 ids = np.frombuffer(row["ids"][0].as_py(), "<u4")
@@ -151,7 +159,7 @@ def _write_files(batches: Batches, folder: str, table: FrequencyTable) -> Batche
             directory = b"".join(_CHECKPOINT.pack(*checkpoint) for checkpoint in checkpoints)
             file.write(directory + _TRAILER.pack(len(checkpoints), zlib.crc32(directory), MAGIC))
             sizes = {"n_blocks": len(checkpoints), "n_tokens": sum(n for *_, n in checkpoints), "n_bytes": file.tell()}
-        yield pa.RecordBatch.from_pylist([{"name": name} | sizes])
+        yield pa.RecordBatch.from_pylist([{"draft": draft, "name": name} | sizes])
 
 
 def _encoded_block(table: FrequencyTable, documents: bytes, ids: np.ndarray) -> bytes:

@@ -72,12 +72,12 @@ def write_packages(
         written = map_records(
             keyed.join(revisits, "key", "left").drop("key"),
             _write_package,
-            "name string, n_members bigint, n_bytes bigint",
+            "draft string, name string, n_members bigint, n_bytes bigint",
             folder=target,
             date=(captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
             member_bytes=member_bytes,
         )
-        return materialize(written)
+        return files.publish(steps, written, target)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +140,7 @@ def _write_package(pages: Iterable[dict], folder: str, date: str, member_bytes:
     if not (first := next(records, None)):
         return
     name, resources = f"pages-{TaskContext.get().partitionId():06}.wacz", []
-    with files.published(folder, name) as file:
+    with files.drafted(folder) as (file, draft):
         with zipfile.ZipFile(file, "w") as package:
             for number, leading in enumerate(chain([first], records)):
                 filename, lines = f"data-{number:05}.warc.gz", []
@@ -150,7 +150,7 @@ def _write_package(pages: Iterable[dict], folder: str, date: str, member_bytes:
             manifest = {"profile": "data-package", "wacz_version": "1.1.1", "created": date, "resources": resources}
             _add_member(package, "datapackage.json", [json.dumps(manifest).encode()])
         n_bytes = file.tell()
-    yield {"name": name, "n_members": len(resources) + 1, "n_bytes": n_bytes}
+    yield {"draft": draft, "name": name, "n_members": len(resources) + 1, "n_bytes": n_bytes}
 
 
 def _indexed(records: Iterable[warc.Record], filename: str, lines: list[str], limit: int) -> Iterator[bytes]:

@@ -89,11 +89,6 @@ def store_corpus(steps: Steps, docs: DataFrame, label: Column, block_bytes: int
     return Corpus(stored, measured["n_words"] or 0)
 
 
-def single_rows(batches: Batches) -> Batches:
-    """One batch for each row, for work that takes a block at a time."""
-    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
-
-
 def _to_blocks(batches: Batches, block_bytes: int) -> Batches:
     for batch in by_text_bytes(batches, block_bytes):
         split = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"]))
