@@ -17,6 +17,8 @@ from scoremill.operators.joins import join_lookup, join_null_safe, with_keys
 
 WILDCARD = "ALL"
 MAX_LISTED_REGIONS = 1000
+# Half of all lookups are for the wildcard. Rows are spread by their first column over this many copies of each grant.
+SCOPE_SALTS = 64
 
 
 def policy_of(policy: DataFrame, viewers: Sequence[str]) -> DataFrame:
@@ -52,8 +54,10 @@ def region_grants(policy: DataFrame, **rights: Column) -> DataFrame:
 
 def rows_per_viewer(rows: DataFrame, policy: DataFrame, **rights: Column) -> DataFrame:
     """Each row once for every principal of ``policy`` who may see its ``region``, with that viewer's rights."""
-    scoped = rows.select("*", scopes_of(F.col("region")).alias("scope"))
-    return join_lookup(scoped, region_grants(policy, **rights), ["scope"]).drop("scope", "all_regions")
+    salt = F.pmod(F.hash(rows.columns[0]), F.lit(SCOPE_SALTS)).alias("salt")
+    scoped = rows.select("*", salt, scopes_of(F.col("region")).alias("scope"))
+    grants = region_grants(policy, **rights).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SCOPE_SALTS - 1))))
+    return join_lookup(scoped, grants, ["scope", "salt"]).drop("scope", "salt", "all_regions")
 
 
 def rows_matching_rules(rows: DataFrame, rules: DataFrame, attributes: Sequence[str]) -> DataFrame:
