@@ -47,7 +47,7 @@ def run(spark, tmp_path_factory):
     names = {table: as_struct(schemas.BY_TABLE[table]).names for table in TABLES}
     named = {table: [dict(zip(names[table], row, strict=False)) for row in rows] for table, rows in TABLES.items()}
     folder = write_extracts(tmp_path_factory.mktemp("by_hand"), named)
-    return lambda query, **options: query(spark, folder, **options)
+    return lambda query, /, **options: query(spark, folder, **options)
 
 
 def test_learning_curve_and_review_queue(run):
