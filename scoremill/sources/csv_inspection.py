@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,9 +63,12 @@ def column_names(files: Sequence[CsvFile]) -> list[str]:
 
 
 def _times_power(factor: str, exponent: str) -> Column:
-    """``factor * _BASE ** exponent`` modulo the prime, by the bits of the exponent."""
-    squares = (f"if(getbit({exponent}, {bit}) = 1Y, {pow(_BASE, 2**bit, _PRIME)}L, 1L)" for bit in range(31))
-    return F.expr(reduce(lambda product, square: f"{product} * {square} % {_PRIME}L", squares, factor))
+    """``factor * _BASE ** exponent`` modulo the prime, from a table of powers for each byte of the exponent."""
+    for shift in range(0, 32, 8):
+        powers = ",".join(str(pow(_BASE, byte << shift, _PRIME)) for byte in range(256))
+        table = f"CAST(split('{powers}', ',') AS array<bigint>)"
+        factor = f"{factor} * {table}[int(shiftright({exponent}, {shift}) & 255)] % {_PRIME}L"
+    return F.expr(factor)
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
