@@ -96,6 +96,11 @@ def test_rights_and_their_use(run):
     assert bag(people) == bag([(VIEWER, "agg_domain_accuracy", "SELECT")])
 
 
+def test_the_published_view_obeys_each_rule_set(run):
+    seen = [(rule_set, VIEWER, "north", "***@north.test", 4, 1) for rule_set in ("groups", "roles", "levels")]
+    assert bag(run(access.stored_rule_sets, viewers=[VIEWER, "idle"])) == bag(seen)
+
+
 @pytest.mark.parametrize("name", FOR_VIEWERS)
 def test_only_the_viewers_asked_for_are_reported(run, name):
     rows = records(run(FOR_VIEWERS[name], viewers=[VIEWER]))

@@ -1,3 +1,4 @@
+import math
 from threading import Event
 
 import pytest
@@ -60,6 +61,15 @@ def test_refreshes_wait_for_quiet_and_keep_apart(namespace, save, monkeypatch, s
     assert refreshes == refreshed_at
 
 
+@pytest.mark.parametrize(("max_wait", "refreshed_at"), [(math.inf, []), (100, [100, 220])])
+def test_steady_traffic_is_refreshed_only_with_a_longest_wait(namespace, save, monkeypatch, max_wait, refreshed_at):
+    monkeypatch.setattr(pacing, "refresh_live_metrics", lambda _: None)
+    watcher = pacing.RefreshOnChange(namespace, max_wait_seconds=max_wait)
+    for second in range(0, 240, 20):
+        save(answer(str(second)))
+        assert watcher.poll(second) == (second in refreshed_at)
+
+
 def test_watching_goes_on_until_it_is_stopped(namespace, monkeypatch):
     stop = Event()
     monkeypatch.setattr(pacing, "refresh_live_metrics", lambda _: stop.set())
