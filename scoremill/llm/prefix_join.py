@@ -89,17 +89,17 @@ def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
     """A row for each shared ``shingle`` of the longest prefix that a set can need, and how many are ``remaining``."""
     length = F.size("shared") - _ceiling(F.col("size") * percent, 100) + F.col("matches")
     prefixes = sets.withColumn("n_shared", F.size("shared")).select(
-        "node", "size", "n_shared", "matches", "rarest", F.posexplode(F.slice("shared", 1, length.cast("int")))
+        "node", "size", "n_shared", "matches", "typical", F.posexplode(F.slice("shared", 1, length.cast("int")))
     )
     remaining = F.col("n_shared") - F.col("pos") - 1
-    return prefixes.withColumn("remaining", remaining).select(F.col("col").alias("shingle"), "rarest", *_POSTING)
+    return prefixes.withColumn("remaining", remaining).select(F.col("col").alias("shingle"), "typical", *_POSTING)
 
 
 def _with_leaders(postings: DataFrame) -> DataFrame:
     """The postings of shingles that have several, each with that of the most typical set among them as ``leader``."""
-    typical = F.max(F.struct("rarest", F.struct(*_POSTING).alias("posting")))["posting"]
+    typical = F.max(F.struct("typical", F.struct(*_POSTING).alias("posting")))["posting"]
     lists = postings.groupBy("shingle").agg(typical.alias("leader"), F.count("*").alias("n_postings"))
-    return join_lookup(postings.drop("rarest"), lists.where(F.col("n_postings") > 1).drop("n_postings"), ["shingle"])
+    return join_lookup(postings.drop("typical"), lists.where(F.col("n_postings") > 1).drop("n_postings"), ["shingle"])
 
 
 def _unsettled(postings: DataFrame) -> DataFrame:

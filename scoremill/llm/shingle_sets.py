@@ -42,8 +42,8 @@ def shingle_sets(steps: Steps, docs: DataFrame, similarity: Similarity) -> DataF
     """For each row of ``docs`` its ``key`` and the ``size`` of its set.
 
     A set with too many shingles of its own to reach the threshold with any other has nothing more. The others have a
-    ``digest``; their ``shared`` shingles, by ascending number of documents; that number for the ``rarest`` of all; and
-    how many ``matches`` they demand in their prefix.
+    ``digest``; their ``shared`` shingles, by ascending number of documents; how ``typical`` they are, as the mean
+    logarithm of that number over their prefix; and how many ``matches`` they demand in it.
 
     Sets of one size that differ only in shingles of their own overlap every other set alike. If they also link with
     each other they have the same digest, so that one of them can stand for all.
@@ -53,7 +53,7 @@ def shingle_sets(steps: Steps, docs: DataFrame, similarity: Similarity) -> DataF
     tally = partial(_tally, width=similarity.shingle_words)
     frequencies, _ = count_grams(steps, corpus, tally, ["documents"], hash_bytes=4)
     key_type = corpus.blocks.schema["labels"].dataType.elementType.simpleString()
-    schema = f"key {key_type}, size bigint, digest binary, shared array<bigint>, rarest bigint, matches bigint"
+    schema = f"key {key_type}, size bigint, digest binary, shared array<bigint>, typical double, matches bigint"
     return map_batches(corpus.blocks.join(frequencies, "block_id", "left"), _profile, schema, similarity=similarity)
 
 
@@ -113,6 +113,7 @@ def _profile(batches: Batches, similarity: Similarity) -> Batches:
             xxhash.xxh3_128_digest(tokens[end - length : end], seed=int(size)) if wanted else None
             for end, length, size, wanted in zip(starts + sizes, telling, sizes, linkable, strict=True)
         ]
+        log_sums, prefix_sizes = np.append(0, np.log1p(partners).cumsum()), np.minimum(sizes - peer_overlaps + 1, sizes)
         shared = tokens[linkable[documents] & (partners > 0)]
         yield pa.record_batch(
             {
@@ -120,7 +121,7 @@ def _profile(batches: Batches, similarity: Similarity) -> Batches:
                 "size": sizes,
                 "digest": pa.array(digests, pa.binary()),
                 "shared": pa.ListArray.from_arrays(offsets_of(n_shared * linkable).astype(np.int32), shared),
-                "rarest": np.append(partners, 0)[starts] + 1,
+                "typical": (log_sums[starts + prefix_sizes] - log_sums[starts]) / np.maximum(prefix_sizes, 1),
                 "matches": np.minimum(matches, overlaps),
             }
         )
