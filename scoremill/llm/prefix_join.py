@@ -6,11 +6,14 @@ prefixes share as many shingles as the lesser of the two choices.
 
 Sets that are equal, or equal but for shingles that no other has, are joined once. Other large groups of near copies are
 not expanded into their pairs either: sets are first matched with one leader for each shingle, which connects most of
-such a group, and then only with sets in other components.
+such a group, and then only with sets in other components. Long lists of postings are taken in growing parts until they
+have been joined whole, so a set that links with many others joins their component before it has met them all.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +24,9 @@ from scoremill.operators.joins import join_lookup
 from scoremill.scratch import Steps, materialize, temporary_steps
 
 # A shingle's postings for one set size are joined in tiles of about this many, each of which may go to another task.
-TILE_POSTINGS = 256
+TILE_POSTINGS = 32
+# Each pass takes this many times more tiles of a list than the pass before it.
+TILE_GROWTH = 32
 _POSTING = ("node", "size", "n_shared", "matches", "remaining")
 
 
@@ -67,10 +72,15 @@ def _roots(steps: Steps, sets: DataFrame, percent: int) -> DataFrame:
     with_leader = postings.select(F.struct(*_POSTING).alias("one"), F.col("leader").alias("other"))
     roots = component_roots(_verified(steps.store(_candidates(with_leader, percent)), sets, percent))
 
-    unsettled = steps.store(_unsettled(_with_component(postings.drop("leader"), roots)))
-    candidates = steps.store(_candidates(_across_components(unsettled, percent), percent))
-    bridges, found = steps.store_measured(_verified(candidates, sets, percent), links=F.count("*"))
-    return component_roots(bridges.union(roots)) if found["links"] else roots
+    for power in count():
+        postings = steps.store(_unsettled(_with_component(postings.select("shingle", *_POSTING), roots)))
+        visits, longest = steps.store_measured(_visits(postings, percent), tiles=F.max("tiles"))
+        candidates = steps.store(_candidates(_across_components(visits, postings, TILE_GROWTH**power), percent))
+        bridges, found = steps.store_measured(_verified(candidates, sets, percent), links=F.count("*"))
+        if found["links"]:
+            roots = component_roots(bridges.union(roots))
+        if (longest["tiles"] or 0) <= TILE_GROWTH**power:
+            return roots
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -112,26 +122,37 @@ def _unsettled(postings: DataFrame) -> DataFrame:
     return spanning.select(*postings.columns, (F.col("component") != F.col("largest")).alias("outsider"))
 
 
-def _across_components(postings: DataFrame, percent: int) -> DataFrame:
-    """Pairs of postings of one shingle from different components; one of the two is always an outsider.
+def _placed_posting() -> Column:
+    return F.struct(*_POSTING, "component", "outsider")
 
-    A shingle's postings are listed by set size. An outsider visits only the lists in which some posting lies early
-    enough in its set to count, so sets that share nothing but a common template are never paired.
-    """
-    posting = F.struct(*_POSTING, "component", "outsider")
-    lists = postings.groupBy("shingle", F.col("size").alias("list_size")).agg(
-        F.max(_reach(posting, F.col("matches"))).alias("list_reach"),
+
+def _lists(postings: DataFrame) -> DataFrame:
+    """A shingle's postings are listed by the size of their sets."""
+    return postings.groupBy("shingle", F.col("size").alias("list_size")).agg(
+        F.max(_reach(_placed_posting(), F.col("matches"))).alias("list_reach"),
         _ceiling(F.count("*"), TILE_POSTINGS).alias("tiles"),
     )
+
+
+def _visits(postings: DataFrame, percent: int) -> DataFrame:
+    """Each outsider as ``one``, with the lists of its shingle in which some posting lies early enough to count.
+
+    So sets that share nothing but a common template are never paired.
+    """
     needed = _needed_overlap(F.col("size"), F.col("list_size"), percent)
-    visits = join_lookup(postings.where("outsider"), lists, ["shingle"])
-    visits = visits.where(needed <= F.least(_reach(posting, F.col("matches")), "list_reach")).select(
-        "shingle", "list_size", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), posting.alias("one")
-    )
-    listed = join_lookup(postings.withColumn("list_size", F.col("size")), lists, ["shingle", "list_size"]).select(
-        "shingle", "list_size", F.pmod(F.xxhash64("node"), "tiles").alias("tile"), posting.alias("other")
-    )
-    met = visits.join(listed, ["shingle", "list_size", "tile"])
+    visits = join_lookup(postings.where("outsider"), _lists(postings), ["shingle"])
+    worthwhile = visits.where(needed <= F.least(_reach(_placed_posting(), F.col("matches")), "list_reach"))
+    return worthwhile.select("shingle", "list_size", "tiles", _placed_posting().alias("one"))
+
+
+def _across_components(visits: DataFrame, postings: DataFrame, tiles: int) -> DataFrame:
+    """Each visitor with every ``other`` posting from another component in the first ``tiles`` of the list."""
+    # A set has the same place in all its lists, so that a pair's matches come in the same pass.
+    place = F.pmod(F.xxhash64("node"), F.lit(2**32)) / 2**32
+    listed = join_lookup(postings.withColumn("list_size", F.col("size")), _lists(postings), ["shingle", "list_size"])
+    tiled = listed.withColumns({"tile": F.floor(place * F.col("tiles")), "other": _placed_posting()})
+    visited = visits.withColumn("tile", F.explode(F.sequence(F.lit(0), F.least("tiles", F.lit(tiles)) - 1)))
+    met = visited.join(tiled.select("shingle", "list_size", "tile", "other"), ["shingle", "list_size", "tile"])
     return met.where(~F.col("other.outsider") | (F.col("one.component") < F.col("other.component")))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -51,11 +51,26 @@ def test_components_match_brute_force(table, monkeypatch, width, percent):
     assert bag(found) == bag(brute_force(rows, width, percent))
 
 
-def test_near_copies_and_shared_templates_are_not_expanded_into_pairs(table, monkeypatch):
+@pytest.fixture
+def met(monkeypatch) -> list[int]:
+    """How many pairs of postings each pass of the join makes."""
+    pairs, counted = [], prefix_join._candidates
+    monkeypatch.setattr(prefix_join, "_candidates", lambda rows, at: pairs.append(rows.count()) or counted(rows, at))
+    return pairs
+
+
+def test_a_group_that_its_leader_does_not_connect_is_not_expanded_either(table, monkeypatch, met):
+    monkeypatch.setattr(prefix_join, "TILE_POSTINGS", 8)
+    endings = [" ".join(pair) for pair in permutations(map(str, range(30)), 2)]
+    rows = [(n, f"{prose(1, 60)} {ending}", "web") for n, ending in enumerate(endings)]
+    rows += [(1000 + n, " ".join(prose(1, 60).split()[n : n + 5]), "web") for n in range(0, 60, 5)]
+    assert bag(jaccard_components(table(rows), Similarity(1, 85))) == bag(brute_force(rows, 1, 85))
+    assert sum(met) < len(endings) ** 2 / 2
+
+
+def test_near_copies_and_shared_templates_are_not_expanded_into_pairs(table, met):
     rows = [(n, f"{prose(1, 100)} copy{n}", "web") for n in range(600)]
     rows += [(n, f"{prose(2, 100)} {prose(n, 8)}", "web") for n in range(600, 1200)]
-    met, counted = [], prefix_join._candidates
-    monkeypatch.setattr(prefix_join, "_candidates", lambda pairs, at: met.append(pairs.count()) or counted(pairs, at))
     found = jaccard_components(table(rows), Similarity(3, 90)).select("doc_id", "component_id")
     assert bag(found) == bag((n, n if n >= 600 else 0) for n in range(1200))
     assert sum(met) < 20 * len(rows)
