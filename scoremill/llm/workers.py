@@ -50,7 +50,14 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, work: Callable[..., Batches], schema: str | StructType, **arguments) -> DataFrame:
     """Run ``work(batches, **arguments)`` over the Arrow batches of each partition."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(partial(work, **arguments), schema)
+    return rows.mapInArrow(partial(_then_release, partial(work, **arguments)), schema)
+
+
+def _then_release(work: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """A worker outlives its task, and its allocators would keep the task's peak memory from the executor."""
+    yield from work(batches)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_records(rows: DataFrame, work: Callable[..., Iterable[dict]], schema: str, **arguments) -> DataFrame:
