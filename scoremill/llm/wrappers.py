@@ -40,20 +40,20 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, min_share: float = 0.8
         aligned = map_records(hosted.join(models, "host"), _filled_slots, _FILLED_SLOTS)
         distinct = steps.store(aligned.groupBy("host", "page").agg(F.min("texts").alias("texts")))
 
-        texts = distinct.select("host", F.inline("texts")).groupBy("host", "slot", "digest")
-        counted = texts.agg(F.count("*").alias("n"), F.min("holder").alias("holder"), F.sum("chars").alias("chars"))
-        shares = join_lookup(counted, distinct.groupBy("host").agg(F.count("*").alias("n_pages")), ["host"])
-        constant = (F.col("n") >= min_pages) & (F.col("n") >= min_share * F.col("n_pages"))
-        slots = shares.groupBy("host", "holder").agg(
-            F.collect_list(F.when(constant, F.array("slot", "digest"))).alias("template"),
-            F.sum(F.when(~constant, F.col("chars"))).alias("varying"),
+        texts = distinct.select("host", F.inline("texts"))
+        counted = texts.groupBy("host", "slot", "digest").agg(
+            F.count("*").alias("n"), F.min("holder").alias("holder"), F.sum("chars").alias("chars")
         )
-        templates = F.collect_list(F.when(F.size("template") > 0, F.col("template")))
-        learned = slots.groupBy("host").agg(
-            F.sort_array(F.flatten(templates)).alias("template"),
-            F.max(F.struct("varying", "holder"))["holder"].alias("content_slot"),
-        )
-        return materialize(models.join(learned, "host", "left"))
+        host_sizes = distinct.groupBy("host").agg(F.count("*").alias("n_pages"))
+        repeated = join_lookup(counted.where(F.col("n") >= min_pages), host_sizes, ["host"])
+        constant = steps.store(repeated.where(F.col("n") >= min_share * F.col("n_pages")))
+        template = F.sort_array(F.collect_list(F.array("slot", "digest"))).alias("template")
+
+        varying = texts.select("host", "holder", "chars").union(constant.select("host", "holder", -F.col("chars")))
+        slots = varying.groupBy("host", "holder").agg(F.sum("chars").alias("chars"))
+        content = slots.groupBy("host").agg(F.max(F.struct("chars", "holder"))["holder"].alias("content_slot"))
+        with_template = models.join(constant.groupBy("host").agg(template), "host", "left")
+        return materialize(with_template.join(content, "host", "left"))
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
