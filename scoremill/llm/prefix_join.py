@@ -4,14 +4,16 @@ Let two sets be ordered alike and overlap in ``o`` shingles or more. Cut ``o - m
 prefixes that remain still share ``m``. Each set chooses its ``m`` by estimated cost; a pair is verified only if its
 prefixes share as many shingles as the lesser of the two choices.
 
-Sets that are equal, or equal but for shingles that no other has, are joined once. Other large groups of near copies are
-not expanded into their pairs either: sets are first matched with one leader for each shingle, which connects most of
-such a group, and then only with sets in other components. Long lists of postings are taken in growing parts until they
-have been joined whole, so a set that links with many others joins their component before it has met them all.
+Sets that are equal, or equal but for shingles that no other has, form a class and are joined once. Where only the
+components are wanted, other large groups of near copies are not expanded into their pairs either: sets are first
+matched with one leader for each shingle, which connects most of such a group, and then only with sets in other
+components. Long lists of postings are taken in growing parts until they have been joined whole, so a set that links
+with many others joins their component before it has met them all.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +30,20 @@ TILE_POSTINGS = 32
 # Each pass takes this many times more tiles of a list than the pass before it.
 TILE_GROWTH = 32
 _POSTING = ("node", "size", "n_shared", "matches", "remaining")
+_ENDS = ("source", "target")
+
+
+@dataclass(frozen=True)
+class Links:
+    """All links of a corpus, by classes of documents that link with each other and overlap every other one alike.
+
+    ``members`` has for each input row its ``n_shingles``, the least id of its class as ``representative``, and as
+    ``n_links`` how many other rows it links with. ``pairs`` has one row for each two linked classes: the lesser
+    ``representative``, the ``other`` one, and the sizes ``n_common`` and ``n_either`` behind their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
 
 
 def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -42,6 +58,24 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     return grouped.select("key.doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id"))
 
 
+def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
+    """Every link behind :func:`jaccard_components`, whose rules for texts, nulls and repeated rows hold here too.
+
+    Copies cost no pairs, but a group of differing near copies has as many as it has links. A null or empty text is a
+    class of its own. Classes stay apart even where null or repeated ids give them the same representative.
+    """
+    with temporary_steps(docs.sparkSession) as steps:
+        rows, sets = _stored_sets(steps, docs, similarity)
+        sizes = rows.groupBy("digest").agg(F.min("key.doc_id").alias("id"), F.count("*").alias("n_members"))
+        classes = steps.store(sizes.join(sets.select("digest", "node"), "digest"))
+        links = _all_links(steps, sets, similarity.percent)
+        for end in _ENDS:
+            named = classes.select(F.col("node").alias(end), F.struct("id", "n_members").alias(f"{end}_class"))
+            links = links.join(named, end)
+        links = steps.store(links)
+        return Links(materialize(_members(rows, classes, links)), materialize(_pairs(links)))
+
+
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each component of :func:`jaccard_components`, one row with the least id, with all its columns."""
     first = _grouped(docs, similarity).where(F.col("key") == F.col("first")).select("key", "size").distinct()
@@ -50,13 +84,47 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return unpacked(rows.withColumn("repeat", repeat).where((F.col("repeat") == 1) | (F.col("size") == 0)))
 
 
+def _stored_sets(steps: Steps, docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The set of every row, and as a numbered ``node`` one set of each class that may link."""
+    with temporary_steps(docs.sparkSession) as counting:
+        rows = steps.store(shingle_sets(counting, docs, similarity), bulky=True)
+    distinct = rows.dropna(subset="digest").drop("key").dropDuplicates(["digest"])
+    return rows, steps.store(distinct.withColumn("node", F.monotonically_increasing_id()), bulky=True)
+
+
+def _all_links(steps: Steps, sets: DataFrame, percent: int) -> DataFrame:
+    """With every set in a component of its own, no pair is passed over."""
+    apart = steps.store(_prefix_postings(sets, percent).drop("typical").withColumn("component", F.col("node")))
+    postings = steps.store(_unsettled(apart))
+    visits, longest = steps.store_measured(_visits(postings, percent), tiles=F.max("tiles"))
+    met = _across_components(visits, postings, longest["tiles"] or 1)
+    return _verified(steps.store(_candidates(met, percent)), sets, percent)
+
+
+def _members(rows: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
+    reached = (
+        classes.select("node", (F.col("n_members") - 1).alias("n_links"))
+        .union(links.select("source", "target_class.n_members"))
+        .union(links.select("target", "source_class.n_members"))
+    )
+    degrees = classes.join(reached.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node")
+    by_digest = degrees.select("digest", F.col("id").alias("representative"), "n_links")
+    described = rows.select("key.doc_id", F.col("size").alias("n_shingles"), "digest")
+    linked = join_lookup(described, by_digest, ["digest"])
+    alone = described.where(F.isnull("digest")).withColumns({"representative": F.col("doc_id"), "n_links": F.lit(0)})
+    return linked.unionByName(alone).drop("digest")
+
+
+def _pairs(links: DataFrame) -> DataFrame:
+    ids = F.array_sort(F.array("source_class.id", "target_class.id"))
+    similarity = (F.col("n_common") / F.col("n_either")).alias("similarity")
+    return links.select(ids[0].alias("representative"), ids[1].alias("other"), "n_common", "n_either", similarity)
+
+
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key`` and ``size``, and the ``first`` key of its component."""
     with temporary_steps(docs.sparkSession) as steps:
-        with temporary_steps(docs.sparkSession) as counting:
-            rows = steps.store(shingle_sets(counting, docs, similarity), bulky=True)
-        distinct = rows.dropna(subset="digest").drop("key").dropDuplicates(["digest"])
-        sets = steps.store(distinct.withColumn("node", F.monotonically_increasing_id()), bulky=True)
+        rows, sets = _stored_sets(steps, docs, similarity)
         components = _with_component(sets.select("digest", "node"), _roots(steps, sets, similarity.percent))
 
         members = join_lookup(rows.select("key", "size", "digest"), components, ["digest"])
@@ -70,13 +138,13 @@ def _roots(steps: Steps, sets: DataFrame, percent: int) -> DataFrame:
     """The ``root`` of each ``node`` that links lead from to a lesser one."""
     postings = steps.store(_with_leaders(_prefix_postings(sets, percent)))
     with_leader = postings.select(F.struct(*_POSTING).alias("one"), F.col("leader").alias("other"))
-    roots = component_roots(_verified(steps.store(_candidates(with_leader, percent)), sets, percent))
+    roots = component_roots(_verified(steps.store(_candidates(with_leader, percent)), sets, percent).select(*_ENDS))
 
     for power in count():
         postings = steps.store(_unsettled(_with_component(postings.select("shingle", *_POSTING), roots)))
         visits, longest = steps.store_measured(_visits(postings, percent), tiles=F.max("tiles"))
         candidates = steps.store(_candidates(_across_components(visits, postings, TILE_GROWTH**power), percent))
-        bridges, found = steps.store_measured(_verified(candidates, sets, percent), links=F.count("*"))
+        bridges, found = steps.store_measured(_verified(candidates, sets, percent).select(*_ENDS), links=F.count("*"))
         if found["links"]:
             roots = component_roots(bridges.union(roots))
         if (longest["tiles"] or 0) <= TILE_GROWTH**power:
@@ -176,10 +244,11 @@ def _candidates(met: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The candidates whose whole sets reach the threshold."""
-    for end in ("source", "target"):
+    """The candidates whose whole sets reach the threshold, with the sizes of their intersection and union."""
+    for end in _ENDS:
         whole = sets.select(F.col("node").alias(end), F.struct("size", "shared").alias(f"{end}_set"))
         candidates = candidates.join(whole, end)
     overlap = F.size(F.array_intersect("source_set.shared", "target_set.shared"))
-    needed = _needed_overlap(F.col("source_set.size"), F.col("target_set.size"), percent)
-    return candidates.where(overlap >= needed).select("source", "target")
+    size, other_size = F.col("source_set.size"), F.col("target_set.size")
+    links = candidates.where(overlap >= _needed_overlap(size, other_size, percent))
+    return links.select(*_ENDS, overlap.alias("n_common"), (size + other_size - overlap).alias("n_either"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations, permutations
+from collections import Counter, defaultdict
+from itertools import chain, combinations, permutations, product
 
 import numpy as np
 import pytest
 
 from scoremill.llm import prefix_join
-from scoremill.llm.prefix_join import drop_near_copies, jaccard_components
+from scoremill.llm.prefix_join import drop_near_copies, jaccard_components, jaccard_links
 from scoremill.llm.shingle_sets import Similarity, cheapest_matches
 from tests.llm.corpus import ASCII_LOWER, odd_documents, prose, split_words
 from tests.rows import bag
@@ -29,16 +30,27 @@ def families(seed: int) -> list[tuple]:
     return [(n, text, "web") for n, text in enumerate(texts)]
 
 
-def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
+def sets_of(rows: list[tuple], width: int) -> list[set]:
     sets = []
     for _, text, _ in rows:
         words = split_words((text or "").translate(ASCII_LOWER))
         sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))})
-    group = [{n} for n in range(len(rows))]
-    for (one, own), (other, theirs) in combinations(enumerate(sets), 2):
-        if (common := len(own & theirs)) and 100 * common >= percent * (len(own) + len(theirs) - common):
-            for member in (merged := group[one] | group[other]):
-                group[member] = merged
+    return sets
+
+
+def linked_rows(sets: list[set], percent: int) -> list[tuple[int, int]]:
+    return [
+        (one, other)
+        for (one, own), (other, theirs) in combinations(enumerate(sets), 2)
+        if (common := len(own & theirs)) and 100 * common >= percent * (len(own) + len(theirs) - common)
+    ]
+
+
+def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
+    sets, group = sets_of(rows, width), [{n} for n in range(len(rows))]
+    for one, other in linked_rows(sets, percent):
+        for member in (merged := group[one] | group[other]):
+            group[member] = merged
     least = [min((rows[n][0] for n in members if rows[n][0] is not None), default=None) for members in group]
     return [(row[0], len(own), first) for row, own, first in zip(rows, sets, least, strict=True)]
 
@@ -51,6 +63,35 @@ def test_components_match_brute_force(table, monkeypatch, width, percent):
     assert bag(found) == bag(brute_force(rows, width, percent))
 
 
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
+def test_classes_and_their_pairs_expand_to_every_link(table, monkeypatch, width, percent):
+    monkeypatch.setattr(prefix_join, "TILE_POSTINGS", 3)
+    rows = families(width)
+    sets, links = sets_of(rows, width), jaccard_links(table(rows), Similarity(width, percent, block_bytes=20_000))
+    classes = defaultdict(list)
+    for member in links.members.collect():
+        classes[member.representative].append(member.doc_id)
+    assert all(least == min(members) for least, members in classes.items())
+
+    expanded = [pair for members in classes.values() for pair in combinations(members, 2)]
+    for pair in links.pairs.collect():
+        assert pair.representative < pair.other
+        for one, other in product(classes[pair.representative], classes[pair.other]):
+            common, either = len(sets[one] & sets[other]), len(sets[one] | sets[other])
+            assert (pair.n_common, pair.n_either, pair.similarity) == (common, either, common / either)
+            expanded.append((one, other))
+    assert bag(tuple(sorted(pair)) for pair in expanded) == bag(linked_rows(sets, percent))
+
+
+def test_links_of_odd_rows_and_of_many_copies_are_counted_without_pairs(table):
+    rows = odd_documents() + [(n, f"{prose(9007, 40)} copy{n}", "web") for n in range(300)]
+    sets, links = sets_of(rows, 5), jaccard_links(table(rows))
+    degrees = Counter(chain.from_iterable(linked_rows(sets, 80)))
+    expected = [(row[0], len(sets[n]), degrees[n]) for n, row in enumerate(rows)]
+    assert bag(links.members.drop("representative")) == bag(expected)
+    assert bag(links.pairs) == bag([(0, 9007, 36, 37, 36 / 37)])
+
+
 @pytest.fixture
 def met(monkeypatch) -> list[int]:
     """How many pairs of postings each pass of the join makes."""
@@ -103,3 +144,5 @@ def test_one_row_of_each_group_stays(table):
 
 def test_empty_table(table):
     assert not bag(jaccard_components(table([])))
+    links = jaccard_links(table([]))
+    assert not bag(links.members) and not bag(links.pairs)
