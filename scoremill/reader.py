@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Hashable, Sequence
+from collections.abc import Callable, Collection, Hashable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scoremill.jobs.governance import MaskPolicy, Protections, governing_policies, protections, tag_registry
 from scoremill.jobs.grants import grant_table, group_table
 from scoremill.jobs.policy import policy_table
-from scoremill.jobs.views import PLANS, published_views
+from scoremill.jobs.views import PLANS, View, published_views
 from scoremill.operators.access import Rights
 from scoremill.operators.joins import with_keys
 from scoremill.plans import visibility
@@ -27,6 +27,10 @@ def session_user(namespace: Namespace) -> str:
     return namespace.spark.range(1).select(F.current_user()).first()[0]
 
 
+def _tables_under(name: str, views: Mapping[str, View]) -> set[str]:
+    return set().union(*(_tables_under(source, views) for source in views[name].inputs)) if name in views else {name}
+
+
 class Reader:
     """One viewer's access to a namespace. Every call obeys the grants, groups, policy, tags and views of that moment.
 
@@ -41,7 +45,7 @@ class Reader:
     def read(self, name: str) -> DataFrame:
         """A table or view as the viewer may see it. A view needs no grant on the tables under it."""
         self._require(SELECT, name)
-        return self._objects([name])[name]
+        return self._objects([name], published_views(self.namespace), protections(self.namespace))[name]
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table on which the viewer holds ``MODIFY``."""
@@ -55,9 +59,11 @@ class Reader:
         for this query alone, so readers can share a session without seeing each other's rows.
         """
         words = set(NAME_PATTERN.findall(query.lower()))
-        known = [*self.namespace.table_names(), *published_views(self.namespace)]
-        objects = self._objects([name for name in known if name in words and self.holds(SELECT, name)])
-        return confined_query(self.namespace.spark, query, objects, {"viewer": self.viewer} | parameters)
+        views, rules = published_views(self.namespace), protections(self.namespace)
+        known = [*self.namespace.table_names(), *views]
+        objects = self._objects([name for name in known if name in words and self.holds(SELECT, name)], views, rules)
+        filtered = [name for name in objects if not _tables_under(name, views).isdisjoint(rules.region_filters)]
+        return confined_query(self.namespace.spark, query, objects, {"viewer": self.viewer} | parameters, filtered)
 
     def holds(self, privilege: str, name: str) -> bool:
         """Whether the viewer can use a privilege on a table or view."""
@@ -94,17 +100,14 @@ class Reader:
             held = held.union(with_keys(grants.read(), self._groups().selectExpr("group_name AS grantee"), ["grantee"]))
         return set(map(tuple, held.select("privilege", "object_name").distinct().collect()))
 
-    def _objects(self, names: Collection[str]) -> dict[str, DataFrame]:
+    def _objects(self, names: Collection[str], views: Mapping[str, View], rules: Protections) -> dict[str, DataFrame]:
         """Tables and views over one version of each table. Views are built on governed tables, so they cannot leak."""
-        views, rules = published_views(self.namespace), protections(self.namespace)
-
-        def tables_under(name: str) -> set[str]:
-            return set().union(*map(tables_under, views[name].inputs)) if name in views else {name}
 
         def build(name: str) -> DataFrame:
             return PLANS[views[name].plan](*map(build, views[name].inputs)) if name in views else tables[name]
 
-        tables = {name: self._governed(rules, name) for name in set().union(*map(tables_under, names))}
+        needed = {table for name in names for table in _tables_under(name, views)}
+        tables = {name: self._governed(rules, name) for name in needed}
         return {name: build(name) for name in names}
 
     def _governed(self, rules: Protections, name: str) -> DataFrame:

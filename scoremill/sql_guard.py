@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from typing import Any
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoremill.frames import empty_frame
 
@@ -16,6 +17,12 @@ HARMLESS_SOURCES = {"CTERelationRef", "LocalRelation", "OneRowRelation", "Range"
 REFLECTING_FUNCTIONS = ("java_method", "reflect", "try_reflect")
 SCRIPT_STEP = "ScriptTransformation"
 UNKNOWN_NAME = ("ROUTINE_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNRESOLVED_ROUTINE")
+# Spark's expressions that raise no error whatever the row, and so tell nothing about rows that are filtered out later.
+INFALLIBLE = frozenset(
+    "And AttributeReference BloomFilterMightContain Coalesce Contains EndsWith EqualNullSafe EqualTo GreaterThan"
+    " GreaterThanOrEqual Greatest In InSet IsNotNull IsNull Least LessThan LessThanOrEqual Literal Not Or"
+    " ScalarSubquery StartsWith XxHash64".split()
+)
 
 
 class AccessDeniedError(PermissionError):
@@ -23,12 +30,19 @@ class AccessDeniedError(PermissionError):
 
 
 def confined_query(
-    spark: SparkSession, query: str, objects: Mapping[str, DataFrame], values: Mapping[str, Any]
+    spark: SparkSession,
+    query: str,
+    objects: Mapping[str, DataFrame],
+    values: Mapping[str, Any],
+    filtered: Collection[str],
 ) -> DataFrame:
     """The result of one query in which only ``objects`` have names, with ``values`` for its ``:name`` markers.
 
     Spark first analyses it in a session of its own, which has no temporary views, cannot name files and knows the
     objects only as empty stand-ins. Whatever that plan still reads is therefore not one of them.
+
+    The ``filtered`` objects hide rows. Spark may test a condition before such a filter, where a failing cast would
+    quote a hidden value. So unless all conditions are ``INFALLIBLE``, they are kept out of those objects.
     """
     trial = spark.newSession()
     trial.conf.set("spark.sql.runSQLOnFiles", "false")
@@ -46,7 +60,15 @@ def confined_query(
         raise
     if SCRIPT_STEP in plan.treeString() or not set(_sources(plan)) <= HARMLESS_SOURCES:
         raise AccessDeniedError("a query may read only the tables and views of its namespace")
-    return _bound(spark, query, objects, values)
+    result = _bound(spark, query, objects, values)
+    if not filtered or set(_condition_parts(result._jdf.queryExecution().optimizedPlan())) <= INFALLIBLE:
+        return result
+    return _bound(spark, query, {**objects, **{name: _fenced(objects[name]) for name in filtered}}, values)
+
+
+def _fenced(rows: DataFrame) -> DataFrame:
+    """The same rows. The optimizer moves no condition past one that is not deterministic."""
+    return rows.where(F.spark_partition_id() >= 0)
 
 
 def _bound(spark: SparkSession, query: str, objects: Mapping[str, DataFrame], values: Mapping[str, Any]) -> DataFrame:
@@ -59,8 +81,26 @@ def _bound(spark: SparkSession, query: str, objects: Mapping[str, DataFrame], va
     return spark.sql(f"WITH {bindings} (\n{body.replace('{', '{{').replace('}', '}}')}\n)", args=dict(values), **frames)
 
 
+def _items(sequence) -> list:
+    return [sequence.apply(index) for index in range(sequence.size())]
+
+
+def _descendants(roots: list) -> Iterator:
+    pending = list(roots)
+    while pending:
+        yield (node := pending.pop())
+        pending += _items(node.children())
+
+
+def _with_subqueries(plan) -> list:
+    return [plan, *_items(plan.subqueriesAll())]
+
+
 def _sources(plan) -> Iterator[str]:
-    subqueries = plan.subqueriesAll()
-    for part in [plan, *map(subqueries.apply, range(subqueries.size()))]:
-        leaves = part.collectLeaves()
-        yield from (leaves.apply(index).nodeName() for index in range(leaves.size()))
+    return (leaf.nodeName() for part in _with_subqueries(plan) for leaf in _items(part.collectLeaves()))
+
+
+def _condition_parts(plan) -> Iterator[str]:
+    for step in _descendants(_with_subqueries(plan)):
+        if step.nodeName() in ("Filter", "Join"):
+            yield from (part.nodeName() for part in _descendants(_items(step.expressions())))

@@ -122,6 +122,31 @@ def test_sql_reaches_nothing_but_granted_objects(spark, frame, namespace, coach)
         spark.catalog.dropTempView("private")
 
 
+@pytest.mark.parametrize("rule_set", ["policy", "roles"])
+def test_a_condition_that_can_fail_never_meets_a_hidden_row(frame, namespace, coach, rule_set):
+    users = frame(f"{USERS}, department string, display_name string", (*ANN, "sales", "7"), (*BO, "care", "Bo"))
+    fact = "attempt_id bigint, user_id bigint, question_id bigint, domain string, is_correct boolean, mode string"
+    attempts = [(10, 1, 5, "law", True, "1", None), (20, 2, 5, "law", False, "drill", None)]
+    namespace.table("dim_user").replace(users)
+    namespace.table("fact_attempt").replace(frame(f"{fact}, answered_at timestamp", *attempts))
+    trainer = ("coach", False, "north", None, "trainer", None)
+    namespace.table("access_policy").replace(frame(schemas.ACCESS_POLICY, trainer))
+    governance.protect(namespace, Protections(rule_sets={"dim_user": rule_set}))
+    publish_views(namespace, ["v_attempt_enriched"])
+    # Each of these fails on Bo's rows alone, mostly with the hidden value in its message.
+    probes = [
+        "SELECT user_id FROM dim_user WHERE CAST(display_name AS int) = 7",
+        "SELECT user_id FROM v_attempt_enriched WHERE CAST(mode AS int) = 1",
+        "SELECT user_id FROM (SELECT *, 1 / int(is_correct) AS odds FROM v_attempt_enriched) WHERE odds > 0",
+        "SELECT user_id FROM v_attempt_enriched JOIN range(2) ON id = CAST(mode AS int)",
+        "SELECT (SELECT max(user_id) FROM v_attempt_enriched WHERE assert_true(is_correct, mode) IS NULL)",
+    ]
+    for query in probes:
+        assert values(coach.sql(query)) == [1]
+    plain = coach.sql("SELECT 1 / user_id FROM v_attempt_enriched WHERE attempt_id = 10")
+    assert "EqualTo(attempt_id,10)" in executed_plan(plain)
+
+
 def test_grants_come_through_groups_outlast_rebuilds_and_can_be_revoked(frame, namespace):
     namespace.table("notes").replace(frame(USERS, ANN))
     grants.group_table(namespace).append(frame(schemas.GROUP_MEMBERS, ("team", "cy"), ("staff", "team")))
