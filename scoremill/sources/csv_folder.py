@@ -72,7 +72,7 @@ def inspect_files(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
     if paths:
         found |= {row["path"]: CsvFile(**row.asDict()) for row in inspect_lines(_lines(spark, paths)).collect()}
     if irregular := [file for file in found.values() if file.irregular and not file.broken]:
-        for (path,) in _lines_in_context(spark, irregular).where("NOT well_quoted").select("path").distinct().collect():
+        for (path,) in csv_records.misquoted_files(*_lines_and_long_files(spark, irregular)).collect():
             found[path] = replace(found[path], broken=True)
     if unfinished := [file for file in found.values() if file.header.count('"') % 2 and not file.broken]:
         headers = csv_records.assembled(_lines_in_context(spark, unfinished)).where("is_header")
@@ -122,10 +122,14 @@ def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.select(*_file_status(), position.alias("position"), F.col("value").alias("line"))
 
 
-def _lines_in_context(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+def _lines_and_long_files(spark: SparkSession, files: Sequence[CsvFile]) -> tuple[DataFrame, DataFrame | None]:
     long = [(file.path,) for file in files if file.lines > sequences.HOT_GROUP_ROWS]
     lines = _lines(spark, [file.path for file in files]).select("path", "position", "line")
-    return csv_records.in_context(lines, small_frame(spark, long, "path string") if long else None)
+    return lines, small_frame(spark, long, "path string") if long else None
+
+
+def _lines_in_context(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    return csv_records.in_context(*_lines_and_long_files(spark, files))
 
 
 def _cells(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:

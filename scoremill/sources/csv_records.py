@@ -25,19 +25,36 @@ def is_filled() -> Column:
     return ~F.col("line").isin("", "\r")
 
 
+def misquoted_files(lines: DataFrame, long_files: DataFrame | None) -> DataFrame:
+    """The ``path`` of each file with a quote that neither opens nor closes a cell, nor is doubled inside one.
+
+    Each line with quotes is judged both as starting inside a cell and outside, so that no text has to be shuffled.
+    """
+    flip = occurrences('"') % 2
+
+    def is_sound(opening: str) -> Column:
+        closed = F.concat_ws("", F.lit(opening), "line", F.when(flip != len(opening), '"'))
+        return matches(closed, rf"﻿?{CELL}(?:,{CELL})*+\r?")
+
+    judged = lines.where(F.col("line").contains('"')).select(
+        "path", "position", flip.alias("flip"), is_sound('"').alias("inside"), is_sound("").alias("outside")
+    )
+    placed = LookBack(["path"], ["position"], sums={"flips": F.col("flip")}).apply(judged, long_files)
+    sound = F.when(F.col("flips") % 2 == 1, F.col("inside")).otherwise(F.col("outside"))
+    return placed.where(~sound).select("path").distinct()
+
+
 def in_context(lines: DataFrame, long_files: DataFrame | None) -> DataFrame:
-    """The lines of records, each with a ``record`` key, whether it is ``well_quoted``, and whether it ``is_first``."""
+    """The lines of records, each with a ``record`` key and whether it ``is_first``."""
     flips = occurrences('"') % 2
     before = LookBack(["path"], ["position"], sums={"flips": flips, "filled": is_filled().cast("int")})
     inside, continued = F.col("flips") % 2 == 1, (F.col("flips") + flips) % 2 == 1
-    closed = F.concat_ws("", F.when(inside, '"'), "line", F.when(continued, '"'))
     spanning = inside | continued
     return before.apply(lines, long_files).where(inside | is_filled()).select(
         "path",
         "position",
         "line",
         F.struct(F.when(spanning, F.shiftright("flips", 1)), F.when(~spanning, F.col("position"))).alias("record"),
-        matches(closed, rf"﻿?{CELL}(?:,{CELL})*+\r?").alias("well_quoted"),
         (F.col("filled") == 0).alias("is_first"),
     )
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +89,17 @@ def test_a_broken_file_does_not_affect_the_others(spark, tmp_path, broken):
     assert [row for row in bag(_cells(folder, "ab")).elements() if row[0] == "sound.csv"] == [("sound.csv", "2", "1")]
 
 
+def test_quoting_across_lines_is_judged_just_as_for_the_whole_text(spark, tmp_path, any_size):
+    chance, pieces = random.Random(0), ['"', '""', ',"', '",', '"\n', '\n"', "x", ",", "\n", "\r\n"]
+    files = {f"{number}.csv": 'a,b\n1,"x\ny"\n' + "".join(chance.choices(pieces, k=6)) for number in range(150)}
+    cell = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
+    broken = {name for name, text in files.items() if not re.fullmatch(rf"{cell}(?:(?:,|\r?\n){cell})*", text)}
+    assert len(broken) < len(files) and any(files[name].count('"') % 2 == 0 for name in broken)
+    folder = write_files(tmp_path, files)
+    inspected = inspect_files(spark, [f"file:{folder}/{name}" for name in files])
+    assert {file.path.rpartition("/")[2] for file in inspected if file.broken} == broken
+
+
 def test_odd_names_of_files_and_columns(spark, tmp_path):
     files = {"it's 50% [new]/é+.csv": "\ufeffid,a.b,`c`\n1,2,3\n", "_hidden.csv": "id\n9\n"}
     rows = read_all(CsvFolder(spark, write_files(tmp_path, files)))
