@@ -4,6 +4,10 @@ The mix is a sequence of slots of equally many words. Slot ``i`` goes to the sou
 the point ``i / golden ratio mod 1`` falls, so every stretch of the mix, and not only the whole, has each source within
 a few slots of its share. The k-th slot of a source takes the k-th block of that source's shuffled documents.
 
+The points alone would give a source a few blocks too many or too few, and a rare source often none. So a slot is
+skipped if its source has less than a block left to give, and what a source still lacks after the last point follows in
+closing slots, of which its last may be partial. The size of a block thus decides only the order of the words.
+
 Sources are ranked and summed in ranges, so there may be any number of them and one may hold most of the corpus.
 """
 
@@ -35,7 +39,8 @@ class Mix:
     """``pieces`` says which words fill each ``slot``: ``n_words`` from ``first_word`` on of a document, at ``offset``.
 
     ``documents`` has, for each input row, its ``size`` and ``source_size``, its source's ``target``, the words
-    ``taken`` from it, and its ``copies``: the epochs that take at least half of it.
+    ``taken`` from it, and its ``copies``: the epochs that take at least half of it. The words taken from a source add
+    up to its target, rounded to a whole word, and to at least one if the target is positive.
     """
 
     pieces: DataFrame
@@ -69,12 +74,12 @@ def plan_mix(
     sizes, corpus = materialize_measured(
         sized.withColumn("row_id", F.monotonically_increasing_id()), words=F.sum("size")
     )
-    sources, mix = materialize_measured(
-        _with_targets(sizes, weights, budget_share * (corpus["words"] or 0), max_epochs), words=F.sum("target")
-    )
+    targets = _with_targets(sizes, weights, budget_share * (corpus["words"] or 0), max_epochs)
+    quota = F.greatest(F.round("target"), F.signum("target")).cast("bigint")
+    sources, mix = materialize_measured(targets.withColumn("quota", quota), words=F.sum("target"))
     mix_words = mix["words"] or 0.0
     block_words = block_words or min(BLOCK_WORDS, max(1, round(mix_words) // MIN_SLOTS))
-    slots = _ranked_slots(sources, mix_words, round(mix_words) // block_words)
+    slots = _slots(sources, mix_words, block_words)
     members = join_null_safe(sizes, sources, ["source"])
     pieces = materialize(_blocks(members, max_epochs, block_words, seed).join(slots, ["source_id", "block"]))
 
@@ -115,6 +120,21 @@ def _with_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epoch
         level, known_exhausted = (budget - (given or 0)) / open_weight, n_exhausted
 
 
+def _slots(sources: DataFrame, mix_words: float, block_words: int) -> DataFrame:
+    """A ``slot`` for every ``block`` of each source's ``quota``: by the points where they serve it, else after them."""
+    n_points = round(mix_words) // block_words
+    ranked = _ranked_slots(sources, mix_words, n_points)
+    offered = join_lookup(ranked, sources.select("source_id", "quota"), ["source_id"])
+    scheduled = materialize(offered.where((F.col("block") + 1) * block_words <= F.col("quota")).drop("quota"))
+
+    counts = scheduled.groupBy("source_id").agg(F.count("*").alias("served"))
+    served, last = F.zeroifnull("served"), F.floor((F.col("quota") - 1) / block_words)
+    short = sources.join(counts, "source_id", "left").where(served <= last)
+    missing = short.select("source_id", "source", F.posexplode(F.sequence(served, last)).alias("turn", "block"))
+    closing = LookBack([], ["turn", "source"], sums={"rank": F.lit(1)}).in_ranges(missing)
+    return scheduled.unionByName(closing.select("source_id", "block", (F.col("rank") + n_points).alias("slot")))
+
+
 def _ranked_slots(sources: DataFrame, mix_words: float, n_slots: int) -> DataFrame:
     """Each ``slot`` with the ``source_id`` that its point falls to, and its rank there as ``block``."""
     width = F.round(F.col("target") * (INTERVAL_PARTS / max(round(mix_words), 1))).cast("bigint")
@@ -135,17 +155,20 @@ def _ranked_slots(sources: DataFrame, mix_words: float, n_slots: int) -> DataFra
 
 
 def _blocks(members: DataFrame, max_epochs: int, block_words: int, seed: int) -> DataFrame:
-    """Line up each source's documents, shuffled anew for every epoch, and cut the line into equal blocks."""
-    size, start = F.col("size"), F.col("start")
-    readings = members.where((size > 0) & (F.col("target") > 0)).select(
-        "source_id", "source", "key", "row_id", "size", F.explode(F.lit(list(range(max_epochs)))).alias("epoch")
+    """Line up each source's documents, shuffled anew for every epoch, and cut its quota into blocks."""
+    size, start, quota = F.col("size"), F.col("start"), F.col("quota")
+    epoch = F.explode(F.lit(list(range(max_epochs)))).alias("epoch")
+    readings = members.where((size > 0) & (quota > 0)).select(
+        "source_id", "source", "key", "row_id", "size", "quota", epoch
     )
     shuffled = readings.withColumn("draw", F.xxhash64("key", "epoch", F.lit(seed)))
     lined_up = LookBack(["source_id"], ["epoch", "draw", "row_id"], sums={"start": size}).in_ranges(shuffled)
-    spanned = F.sequence(F.floor(start / block_words), F.floor((start + size - 1) / block_words))
+    stop = F.least(start + size, quota)
+    spanned = F.sequence(F.floor(start / block_words), F.floor((stop - 1) / block_words))
     block_start = F.col("block") * block_words
-    first, end = F.greatest(start, block_start), F.least(start + size, block_start + block_words)
-    return lined_up.withColumn("block", F.explode(spanned)).select(
+    first, end = F.greatest(start, block_start), F.least(stop, block_start + block_words)
+    wanted = lined_up.where(start < quota)
+    return wanted.withColumn("block", F.explode(spanned)).select(
         "source_id",
         "block",
         "source",

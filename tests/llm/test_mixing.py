@@ -35,21 +35,42 @@ def test_excess_is_shared_until_no_source_is_above_its_limit(mix):
         assert (row["source_size"], row["target"]) == pytest.approx((SIZES[row["source"]], TARGETS[row["source"]]))
         assert row["taken"] <= 3 * row["size"]
         taken[row["source"]] += row["taken"]
-    assert dict(taken) == pytest.approx(TARGETS, abs=3 * BLOCK)
+    assert dict(taken) == {source: round(target) for source, target in TARGETS.items()}
 
 
 def test_slots_follow_the_golden_ratio_and_hold_equal_blocks(mix):
     pieces, filled = records(mix.pieces), Counter()
     order = [None, "A", "b", "é"]
     bounds = list(accumulate(TARGETS[source] / 10_000 for source in order))
+    n_points, left, expected = 10_000 // BLOCK, {source: round(TARGETS[source]) for source in order}, {}
+    for slot in range(n_points):
+        source = order[bisect_right(bounds, slot * INVERSE_GOLDEN_RATIO % 1)]
+        if left[source] >= BLOCK:
+            expected[slot, source] = BLOCK
+            left[source] -= BLOCK
+    assert len(expected) >= 995
+    turns = range(0, max(left.values()), BLOCK)
+    closing = [(source, min(BLOCK, left[source] - at)) for at in turns for source in order if left[source] > at]
+    expected |= {(slot, source): n_words for slot, (source, n_words) in enumerate(closing, n_points)}
     for piece in pieces:
-        assert piece["source"] == order[bisect_right(bounds, piece["slot"] * INVERSE_GOLDEN_RATIO % 1)]
-        filled[piece["slot"]] += piece["n_words"]
-    assert set(filled.values()) == {BLOCK} and len(filled) >= 995
+        filled[piece["slot"], piece["source"]] += piece["n_words"]
+    assert dict(filled) == expected
     used = [(p["doc_id"], p["epoch"], p["first_word"] + at) for p in pieces for at in range(p["n_words"])]
     assert len(used) == len(set(used))
 
 
+@pytest.mark.parametrize("block_words", [1024, 100_000])
+def test_sources_smaller_than_a_block_get_their_whole_target(table, block_words):
+    # Of 22,000 words, twenty sources of one document give 300 each, and "web" the other 16,000.
+    docs = table([(n, prose(n, 100), f"rare{n}" if n < 20 else "web") for n in range(220)])
+    mix, taken = mix_of(docs, block_words=block_words), Counter()
+    for row in records(mix.documents):
+        taken[row["source"]] += row["taken"]
+    assert dict(taken) == {f"rare{n}": 300 for n in range(20)} | {"web": 16_000}
+    copies = Counter(row["source"] for row in records(mixed_documents(docs, mix)))
+    assert dict(copies) == {f"rare{n}": 3 for n in range(20)} | {"web": 160}
+
+
 def test_the_seed_decides_and_not_the_order_of_rows(mix, table):
     assert bag(mix_of(table(reversed(ROWS)).repartition(5), block_words=BLOCK).pieces) == bag(mix.pieces)
     assert bag(mix_of(table(ROWS), block_words=BLOCK, seed=1).pieces) != bag(mix.pieces)
