@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.frames import small_frame
@@ -107,6 +110,24 @@ NOTICE_SUBJECTS = ("", "This work is", "This project is", "This file is")
 NOTICE_VERBS = ("licensed under", "released under", "distributed under")
 ARTICLES = ("", "the", "a")
 
+# Copies of a long licence often leave out the advice on applying it, and some also the line that ends its terms.
+OPTIONAL_ENDING = re.compile(
+    r"^\s*(?:END OF TERMS AND CONDITIONS|(?:APPENDIX|Appendix|ADDENDUM): How to|How to Apply These Terms)", re.MULTILINE
+)
+
+
+def long_licenses() -> list[tuple[str, str]]:
+    """The identifier and text of each file in ``license_texts``, entire and without each optional ending.
+
+    A file is named after its identifier, which an underscore and a label follow for a further edition.
+    """
+    found = []
+    for file in sorted((files("scoremill.llm") / "license_texts").iterdir(), key=lambda file: file.name):
+        identifier, text = file.name.removesuffix(".txt").partition("_")[0], file.read_text(encoding="utf-8")
+        ends = [ending.start() for ending in OPTIONAL_ENDING.finditer(text)]
+        found += [(identifier, text[:end]) for end in (*ends, len(text))]
+    return found
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Each ``license`` with every ``text`` that stands for it: in full, with a title, as a notice or as an SPDX tag."""
@@ -124,5 +145,6 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         for verb in NOTICE_VERBS
         for article in ARTICLES
     ]
-    tags = [(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in dict(TEXTS) | NAMES]
-    return small_frame(spark, TEXTS + titled + notices + tags, "license string, text string")
+    texts = TEXTS + long_licenses()
+    tags = [(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in dict(texts) | NAMES]
+    return small_frame(spark, texts + titled + notices + tags, "license string, text string")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import textwrap
+from importlib.resources import files
 
 from scoremill.llm import known_licenses as known
 from scoremill.llm.license_digests import scan_licenses
@@ -31,6 +32,25 @@ def test_variants_of_known_licences(table):
     assert bag(found.drop("digest")) == bag(expected)
 
 
+def test_long_licences_as_whole_documents(table):
+    names = "Apache-2.0 GPL-2.0-only GPL-3.0-only LGPL-2.1-only LGPL-3.0-only MPL-2.0 CC0-1.0 CC-BY-SA-4.0".split()
+    texts = {name: (files("scoremill.llm") / f"license_texts/{name}.txt").read_text("utf-8") for name in names}
+    apache, end = texts["Apache-2.0"], "END OF TERMS AND CONDITIONS"
+    # The holder and the changed wording are made up for the test.
+    cases = [
+        *texts.items(),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2019 Ann Example").replace("\n", "\r\n")),
+        ("Apache-2.0", apache.partition(end)[0]),
+        ("Apache-2.0", apache.partition(end)[0] + end),
+        ("GPL-3.0-only", texts["GPL-3.0-only"].partition(end)[0] + end),
+        (None, texts["LGPL-3.0-only"].replace("You may", "You may not")),
+    ]
+    docs = table([(n, text, "web") for n, (_, text) in enumerate(cases)])
+    for (name, _), row in zip(cases, scan_licenses(docs).orderBy("doc_id").collect(), strict=True):
+        assert row.is_license_text == row.has_license == (name is not None)
+        assert name is None or name in row.licenses.split(",")
+
+
 def test_own_catalogue_and_odd_rows(table):
     entries = [("A", "one"), ("B", "One."), ("B", "One."), ("Empty", ""), ("Null", None), (None, prose(9007, 40))]
     found = scan_licenses(table(odd_documents()), table(entries, "license string, text string"))
