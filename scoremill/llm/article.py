@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator, Set
+from dataclasses import dataclass
 
 from scoremill.llm.dom import HEADINGS, TEXT, Node
 
@@ -23,37 +24,66 @@ BOX_TITLE = re.compile(
 )
 
 
+@dataclass(slots=True)
+class _Contents:
+    """What lies at or below an element."""
+
+    has_h1: bool
+    has_main: bool
+    n_texts: int = 0
+    chars: int = 0
+    link_chars: int = 0
+
+
+def _contents(root: Node) -> dict[Node, _Contents]:
+    """The contents of every element, added up in one pass so that depth costs no more than length."""
+    found = {}
+    for node in reversed([node for node in root.walk() if node.tag != TEXT]):
+        found[node] = own = _Contents(node.tag == "h1", node.tag == "main")
+        for child in node.children:
+            below = found.get(child) or _Contents(False, False, 1, len(child.text), child.link_chars)
+            own.has_h1 |= below.has_h1
+            own.has_main |= below.has_main
+            own.n_texts += below.n_texts
+            own.chars += below.chars
+            own.link_chars += below.link_chars
+    return found
+
+
 def strip_furniture(page: Node) -> None:
     """Remove what is marked as furniture or titled like it, and lists of links."""
+    contents = _contents(page)
+    chars_left = contents[page].chars
 
     def is_furniture(node: Node) -> bool:
+        held = contents[node]
         if node.furniture:
             # Some sites wrap the whole page in a form, or in a class such as "has-sidebar".
-            tags = {inner.tag for inner in node.walk()} if node.tag in CONTAINERS else set()
-            return not ("main" in tags or ("h1" in tags and 2 * _chars(node.texts()) > _chars(page.texts())))
+            return not (node.tag in CONTAINERS and (held.has_main or (held.has_h1 and 2 * held.chars > chars_left)))
         # A lone link is a menu in a division of its own, but part of the text in a paragraph or a cell.
         if len(node.children) < (1 if node.tag == "div" else 2) or node.tag in ("article", "main"):
             return False
         if node.children[0].tag in HEADINGS - {"h1"} and BOX_TITLE.fullmatch(_joined(node.children[0].texts())):
             return True
-        return _is_links(node.texts()) and not any(inner.tag in ("h1", "main") for inner in node.walk())
+        return held.link_chars > MAX_LINK_SHARE * held.chars and not (held.has_h1 or held.has_main)
 
     for node in page.walk():
-        if node.children:
-            node.children = [child for child in node.children if not is_furniture(child)]
+        if removed := {child for child in node.children if child.tag != TEXT and is_furniture(child)}:
+            node.children = [child for child in node.children if child not in removed]
+            chars_left -= sum(contents[child].chars for child in removed)
 
 
-def holders(node: Node, holder: Node | None = None) -> Iterator[tuple[Node, Node]]:
+def holders(root: Node) -> Iterator[tuple[Node, Node]]:
     """Each text with the article element around it, or else with the innermost container that holds several."""
-    if holder is None or node.tag == "article":
-        holder = node
-    elif node.tag in CONTAINERS and holder.tag != "article" and len(node.texts()) > 1:
-        holder = node
-    for child in node.children:
-        if child.tag == TEXT:
-            yield child, holder
-        else:
-            yield from holders(child, holder)
+    contents, pending = _contents(root), [(root, root)]
+    while pending:
+        node, holder = pending.pop()
+        if node.tag == TEXT:
+            yield node, holder
+            continue
+        if node.tag == "article" or (node.tag in CONTAINERS and holder.tag != "article" and contents[node].n_texts > 1):
+            holder = node
+        pending += [(child, holder) for child in reversed(node.children)]
 
 
 def article_text(page: Node, template: Set[tuple[int, int]], content_slot: int | None) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -36,8 +36,8 @@ FURNITURE_WORDS = frozenset(
 )
 # Beside one of these, "header" means the place of the headline.
 ARTICLE_WORDS = frozenset("article entry post story".split())
-# As in browsers, elements nested deeper than this lose their place in the tree but not their text.
-MAX_DEPTH = 128
+# A model has this many levels. A page's tree has all of its own, and the deeper ones get slots named after their path.
+MODEL_DEPTH = 128
 # Of many siblings with one tag, a model keeps this many at either end; the rest of a page's get a common slot.
 MODEL_SIBLINGS = 12
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -89,7 +89,10 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.root = Node("body")
         # For each open element: its tag, the block that its text goes to, and whether that text is unseen or a link.
-        self._open: list[tuple[str, Node, bool, bool]] = [("", self.root, False, False)]
+        # Then the depths of the innermost visible block, and of the innermost element that bounds implied ends.
+        self._open: list[tuple[str, Node, bool, bool, int, int]] = [("", self.root, False, False, 0, 0)]
+        # Where each tag is open, so that no tag costs a search through all open elements.
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._run: list[str] = []
         self._link_chars = 0
         self._after_break = False
@@ -106,29 +109,28 @@ class _TreeBuilder(HTMLParser):
         is_block = tag in BLOCKS
         if is_block:
             self._end_implied(tag)
-        _, block, unseen, in_link = self._open[-1]
+        _, block, unseen, in_link, block_depth, bound = self._open[-1]
         unseen = unseen or hidden or tag in UNSEEN or (bool(cues) and not is_block and not self._inside("pre", "code"))
+        depth = len(self._open)
         if is_block and not unseen:
             self.end_block()
-        if len(self._open) >= MAX_DEPTH + (tag in UNSEEN):
-            return
-        if is_block and not unseen:
             cues |= FURNITURE_TAGS & {tag}
             # An article's own header holds its headline.
             furniture = bool(cues) and not (cues == {"header"} and (tag in HEADINGS or self._inside("article", "main")))
             block.children.append(block := Node(tag, name, furniture=furniture))
-        self._open.append((tag, block, unseen, in_link or (tag == "a" and any(key == "href" for key, _ in attrs))))
+            block_depth = depth
+        in_link = in_link or (tag == "a" and any(key == "href" for key, _ in attrs))
+        self._open.append((tag, block, unseen, in_link, block_depth, depth if is_block or tag in UNSEEN else bound))
+        self._depths[tag].append(depth)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            other = self._open[depth][0]
-            if other == tag or (other in HEADINGS and tag in HEADINGS):
-                return self._close(depth)
-            if other in BLOCKS and tag not in BLOCKS and not self._open[depth][2]:
-                return
+        depth = max(map(self._innermost, HEADINGS)) if tag in HEADINGS else self._innermost(tag)
+        # The end of an inline element does not reach out of a visible block.
+        if depth > (0 if tag in BLOCKS else self._open[-1][4]):
+            self._close(depth)
 
     def handle_data(self, data: str) -> None:
-        _, _, unseen, in_link = self._open[-1]
+        _, _, unseen, in_link, _, _ = self._open[-1]
         if not unseen:
             self._run.append(data)
             self._link_chars += len(data.strip()) if in_link else 0
@@ -145,21 +147,24 @@ class _TreeBuilder(HTMLParser):
                 self._open[-1][1].children.append(Node(TEXT, "", digest_of(text), [], text, self._link_chars))
             self._run, self._link_chars, self._after_break = [], 0, False
 
+    def _innermost(self, tag: str) -> int:
+        return depths[-1] if (depths := self._depths.get(tag)) else 0
+
     def _inside(self, *tags: str) -> bool:
-        return any(entry[0] in tags for entry in self._open)
+        return any(map(self._depths.get, tags))
 
     def _end_implied(self, tag: str) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
+        while depth := self._open[-1][5]:
             other = self._open[depth][0]
-            if other == "p" or other in IMPLIED_ENDS.get(tag, ()):
-                self._close(depth)
-            elif other in BLOCKS or other in UNSEEN:
+            if other != "p" and other not in IMPLIED_ENDS.get(tag, ()):
                 return
+            self._close(depth)
 
     def _close(self, depth: int) -> None:
         if self._open[-1][1] is not self._open[depth - 1][1]:
             self.end_block()
-        del self._open[depth:]
+        while len(self._open) > depth:
+            self._depths[self._open.pop()[0]].pop()
 
 
 @lru_cache(maxsize=4096)
@@ -173,18 +178,18 @@ def _describe(attrs: tuple[tuple[str, str | None], ...]) -> tuple[str, frozenset
 
 
 def to_model(root: Node) -> str:
-    """A page's tree as JSON, with digests in place of texts and with long runs of siblings shortened."""
+    """A tree's upper levels as JSON, with digests in place of texts and with long runs of siblings shortened."""
 
-    def pruned(node: Node) -> list:
+    def pruned(node: Node, depth: int) -> list:
         before, after, kept = Counter(), Counter(child.tag for child in node.children), []
-        for child in node.children:
+        for child in node.children if depth < MODEL_DEPTH else ():
             after[child.tag] -= 1
             if min(before[child.tag], after[child.tag]) < MODEL_SIBLINGS:
-                kept.append(pruned(child))
+                kept.append(pruned(child, depth + 1))
             before[child.tag] += 1
         return [node.tag, node.name, node.digest, kept]
 
-    return json.dumps(pruned(root), separators=(",", ":"))
+    return json.dumps(pruned(root, 0), separators=(",", ":"))
 
 
 @lru_cache(maxsize=1024)
@@ -202,14 +207,13 @@ def from_model(model: str) -> Node:
 
 def align(page: Node, model: Node) -> None:
     """Give each node of a page the slot of its match in the model, or else one named after its parent's and itself."""
-
-    def place(node: Node, slot: int, matches: tuple) -> None:
+    pending = [(page, model.slot, simple_tree_matching(page, model)[1])]
+    while pending:
+        node, slot, matches = pending.pop()
         node.slot = slot
-        partners = {child: (partner.slot, below) for child, partner, below in matches}
+        partners = {child: (child, partner.slot, below) for child, partner, below in matches}
         for child in node.children:
-            place(child, *partners.get(child) or (digest_of(f"{slot}/{child.tag}.{child.name}"), ()))
-
-    place(page, model.slot, simple_tree_matching(page, model)[1])
+            pending.append(partners.get(child) or (child, digest_of(f"{slot}/{child.tag}.{child.name}"), ()))
 
 
 def simple_tree_matching(node: Node, other: Node) -> tuple[int, tuple]:

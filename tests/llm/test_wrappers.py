@@ -104,6 +104,27 @@ def test_single_pages(html, text):
     assert alone(html) == text
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<span>", "<font>"])
+@pytest.mark.parametrize("depth", [126, 200, 20_000])
+def test_markup_counts_at_any_depth(opening, depth):
+    page = (
+        "<nav>menu</nav><div>teaser</div><article><h1>Title</h1><div class=advert><div>buy</div>now</div>"
+        "<p>body<p hidden>no</p><ul><li><a href=a>A</a><li><a href=b>B</a></ul></article><footer>imprint</footer>"
+    )
+    assert alone(opening * depth + page) == "Title\n\nbody"
+
+
+def test_deep_end_tags_close_their_own_elements():
+    assert alone(f"<article><div class=advert>{'<div>' * 200}buy{'</div>' * 200}now</div><p>body") == "body"
+
+
+def test_templates_are_learned_below_the_depth_of_the_model(table):
+    rows = [(n, f"https://plain.example/{n}", "<div>" * 2000 + unlabelled_page(n)) for n in range(4, 40, 4)]
+    rows += [(n, f"https://rich.example/{n}", "<div>" * 2000 + labelled_page(n)) for n in range(40, 45)]
+    found = extracted(table(rows, PAGES)).select("page_id", "text")
+    assert bag(found) == bag((n, "\n\n".join(story(n))) for n, _, _ in rows)
+
+
 def test_simple_tree_matching_keeps_order_and_ancestry():
     one = dom.parse("<ul><li></li><li></li></ul><div><p></p></div><table></table>")
     other = dom.parse("<div><p></p></div><ul><li></li><li></li><li></li></ul><section><table></table></section>")
