@@ -4,44 +4,55 @@ Raw accuracy flatters a learner who met easy questions and blames a question tha
 chance of a correct answer is ``1 / (1 + exp(difficulty - ability))``, and the fit minimises the log loss plus half the
 sum of all squared estimates.
 
-The estimates are a table throughout. One pass joins them to the answers and gives every learner and question its own
-Newton step. The next estimates mix the steps of recent passes so that their slopes cancel best (Anderson acceleration),
-for which only a few inner products are collected.
+One pass gives every learner and question its own Newton step. The next estimates mix the steps of recent passes so that
+their slopes cancel best (Anderson acceleration), for which only a few inner products are collected.
+
+The answers are dealt once into a square grid of tiles, by learner and by question, and the estimates with their recent
+steps into blocks. Both stay in their partitions. A pass shuffles only each estimate to those tiles of its row or column
+that need it, and two sums back, so a hot learner or question is shared among tasks and costs no more than any other.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Callable
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.operators.joins import join_lookup
+from scoremill.models import ability_tiles
+from scoremill.models.ability_tiles import Block
 from scoremill.operators.tallies import tally
 from scoremill.scratch import Steps, materialize, temporary_steps
 
 TOLERANCE = 0.045
 MAX_PASSES = 500
 REMEMBERED_PASSES = 16
-# Both sides of an answer step at once, so each takes less than its full Newton step, and never a huge one.
-STEP_SHARE = 0.8
-MAX_NEWTON_STEP = 2.0
-ENTITY = ("is_user", "entity_id")
+# A cell is the answers of one learner to one question. Tiles are cut smaller, down to a limit, to keep all cores busy.
+CELLS_PER_TILE = 2_000_000
+MIN_CELLS_PER_TILE = 50_000
+# Blocks are stored this often, which bounds their lineage and the work that a lost executor repeats.
+PASSES_PER_STORE = 10
+BLOCK_SCHEMA = "block int, entity_id array<bigint>, attempts array<bigint>, estimate array<double>"
 
 
 @dataclass(frozen=True)
 class _Pass:
-    """Evaluated estimates. ``state`` keeps, newest first, where each remembered step led and the slope it began at."""
+    """Evaluated estimates. ``blocks`` keep, newest first, where each remembered step led and the slope it began at."""
 
-    state: DataFrame
+    blocks: RDD
     objective: float
     steepest_slope: float
     slope_products: np.ndarray
     target_means: np.ndarray
 
-    def mixed_estimate(self) -> Column:
-        """The mix of remembered steps with the least slope, moved so that all estimates average zero.
+    def mixed_move(self) -> Callable[[Block], Block]:
+        """To the mix of remembered steps with the least slope, moved so that all estimates average zero.
 
         Moving every estimate alike changes no chance, so only the prior decides it: steps would get there very slowly.
         """
@@ -49,63 +60,58 @@ class _Pass:
         correlations = self.slope_products / np.outer(scale, scale) + 1e-8 * np.eye(len(scale))
         weights = np.linalg.solve(correlations, 1 / scale) / scale
         weights /= weights.sum()
-        terms = " + ".join(f"{weight!r}D * targets[{index}]" for index, weight in enumerate(weights.tolist()))
-        return F.expr(terms) - float(weights @ self.target_means)
-
-    def cautious_estimate(self, share: float) -> Column:
-        """Part of the newest step alone, which lowers the objective once it is short enough."""
-        return F.col("estimate") + share * (F.col("targets")[0] - F.col("estimate"))
-
-
-def _sums_per_entity(cells: DataFrame, advantage: Column) -> DataFrame:
-    """Per learner and question: attempts, loss, expected minus actual correct answers, and the loss's curvature."""
-    attempts, correct = F.col("attempts"), F.col("correct")
-    chance = 1 / (1 + F.exp(-advantage))
-    loss = attempts * (F.greatest(advantage, F.lit(0.0)) + F.log1p(F.exp(-F.abs(advantage)))) - correct * advantage
-    terms = {"loss": loss, "surplus": attempts * chance - correct, "curvature": attempts * chance * (1 - chance)}
-    both_ids = F.posexplode(F.array("user_id", "question_id")).alias("side", "entity_id")
-    sides = cells.withColumns(terms).select("*", both_ids)
-    return sides.groupBy((F.col("side") == 0).alias("is_user"), "entity_id").agg(
-        *[F.sum(name).alias(name) for name in ("attempts", *terms)]
-    )
-
-
-def _sums_at(cells: DataFrame, estimates: DataFrame) -> DataFrame:
-    abilities = estimates.where("is_user").selectExpr("entity_id AS user_id", "estimate AS ability")
-    difficulties = estimates.where("NOT is_user").selectExpr("entity_id AS question_id", "estimate AS difficulty")
-    paired = join_lookup(join_lookup(cells, difficulties, ["question_id"]), abilities, ["user_id"])
-    sums = _sums_per_entity(paired, F.col("ability") - F.col("difficulty"))
-    return sums.join(estimates.select(*ENTITY, "estimate", "targets", "slopes"), list(ENTITY))
-
-
-def _evaluate(steps: Steps, sums: DataFrame, previous: _Pass | None) -> _Pass:
-    """Store each entity's next step, and measure in the same pass all that the choice of the next estimates needs."""
-    kept = min(len(previous.target_means), REMEMBERED_PASSES - 1) if previous else 0
-    estimate, curvature = F.col("estimate"), F.col("curvature") + 1
-    slope = F.when(F.col("is_user"), F.col("surplus")).otherwise(-F.col("surplus")) + estimate
-    step = STEP_SHARE * F.greatest(F.least(slope / curvature, F.lit(MAX_NEWTON_STEP)), F.lit(-MAX_NEWTON_STEP))
-    stepped = sums.withColumns(
-        {
-            "slope": slope,
-            "targets": F.array_prepend(F.slice("targets", 1, kept), estimate - step),
-            "slopes": F.array_prepend(F.slice("slopes", 1, kept), slope / F.sqrt(curvature)),
-        }
-    )
-    products = ", ".join(f"sum(slopes[0] * get(slopes, {index}))" for index in range(REMEMBERED_PASSES))
-    state, measured = steps.store_measured(
-        stepped,
-        objective=F.expr("sum(loss + estimate * estimate) / 2"),
-        steepest=F.expr("coalesce(max(abs(slope)), 0D)"),
-        products=F.expr(f"array({products})"),
-        target_mean=F.expr("avg(targets[0])"),
-    )
+        shift = -float(weights @ self.target_means)
+        return partial(ability_tiles.moved, own_weight=0.0, target_weights=weights.tolist(), shift=shift)
+
+
+def _cautious_move(share: float) -> Callable[[Block], Block]:
+    """Part of the newest step alone, which lowers the objective once it is short enough."""
+    return partial(ability_tiles.moved, own_weight=1 - share, target_weights=[share])
+
+
+def _cached(caches: ExitStack, pairs: RDD) -> RDD:
+    caches.callback(pairs.unpersist)
+    return pairs.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _tiles(steps: Steps, cells: DataFrame) -> RDD:
+    """A partition for each tile. Learners fall into as many blocks; so do questions, whose blocks are negative."""
+    cells, found = steps.store_measured(cells, count=F.count("*"))
+    for_all_cores = min(cells.sparkSession.sparkContext.defaultParallelism, found["count"] // MIN_CELLS_PER_TILE)
+    side = math.ceil(math.sqrt(max(1, for_all_cores, found["count"] / CELLS_PER_TILE)))
+
+    def block(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(side**2)).cast("int")
+
+    placed = cells.withColumns({"user_block": block("user_id"), "question_block": -1 - block("question_id")})
+    placed = placed.withColumn("tile", block("user_id") % side * side + block("question_id") % side)
+    tiles = placed.groupBy("tile").applyInArrow(ability_tiles.packed, ability_tiles.TILE_SCHEMA)
+    return steps.store(tiles, bulky=True).rdd.map(ability_tiles.unpacked).partitionBy(side**2)
+
+
+def _stepped(tiles: RDD, blocks: RDD) -> RDD:
+    """One pass. Only the messages are shuffled, since tiles and blocks already have the partitioning of the groups."""
+    count = tiles.getNumPartitions()
+    estimates = blocks.flatMap(ability_tiles.estimates).partitionBy(count)
+    sums = tiles.cogroup(estimates, count).flatMap(ability_tiles.sums).partitionBy(count)
+    step = partial(ability_tiles.stepped, kept=REMEMBERED_PASSES - 1)
+    return blocks.cogroup(sums, count).mapPartitions(step, preservesPartitioning=True)
+
+
+def _evaluate(blocks: RDD, previous: _Pass | None) -> _Pass:
+    """Run a pass, and collect all that the choice of the next estimates needs."""
+    measured = np.array([row for _, row in sorted(blocks.mapValues(ability_tiles.measures).collect())])
+    if not len(measured):
+        return _Pass(blocks, 0.0, 0.0, np.empty((0, 0)), np.empty(0))
+    entities, objective, target_sum, *products = measured[:, 1:].sum(axis=0)
+    kept = len(products) - 1
     slope_products = np.empty((kept + 1, kept + 1))
-    slope_products[0, :] = slope_products[:, 0] = measured["products"][: kept + 1]
-    target_means = [measured["target_mean"]]
+    slope_products[0, :] = slope_products[:, 0] = products
+    target_means = [target_sum / entities]
     if previous:
         slope_products[1:, 1:] = previous.slope_products[:kept, :kept]
         target_means.extend(previous.target_means[:kept])
-    return _Pass(state, measured["objective"], measured["steepest"], slope_products, np.array(target_means))
+    return _Pass(blocks, objective, measured[:, 0].max(), slope_products, np.array(target_means))
 
 
 def fit_ability_and_difficulty(attempts: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -114,25 +120,34 @@ def fit_ability_and_difficulty(attempts: DataFrame, tolerance: float = TOLERANCE
     That bound is certain: the Hessian is the identity plus a graph Laplacian, so no estimate is further from the
     solution than the steepest slope, and the fit stops only when that is within the tolerance.
     """
-    cells = tally(attempts.where(F.col("is_correct").isNotNull()), ["user_id", "question_id"]).drop("graded")
-    with temporary_steps(attempts.sparkSession) as steps:
-        return materialize(_fit(steps, steps.store(cells), tolerance))
+    spark, keys = attempts.sparkSession, ["user_id", "question_id"]
+    cells = tally(attempts.dropna(subset=[*keys, "is_correct"]), keys).drop("graded")
+    with temporary_steps(spark) as steps, ExitStack() as caches:
+        blocks = _fit(steps, caches, _cached(caches, _tiles(steps, cells)), tolerance)
+        fitted = spark.createDataFrame(blocks.map(ability_tiles.listed), BLOCK_SCHEMA, verifySchema=False)
+        entity = F.when(F.col("block") >= 0, "user").otherwise("question").alias("entity")
+        return materialize(fitted.select(entity, F.inline(F.arrays_zip("entity_id", "attempts", "estimate"))))
 
 
-def _fit(steps: Steps, cells: DataFrame, tolerance: float) -> DataFrame:
-    nothing = F.array().cast("array<double>")
-    start = {"estimate": F.lit(0.0), "targets": nothing, "slopes": nothing}
-    best = _evaluate(steps, _sums_per_entity(cells, F.lit(0.0)).withColumns(start), None)
+def _fit(steps: Steps, caches: ExitStack, tiles: RDD, tolerance: float) -> RDD:
+    count = tiles.getNumPartitions()
+    start = tiles.flatMap(ability_tiles.members).groupByKey(count).mapValues(ability_tiles.new_block)
+    best = _evaluate(_cached(caches, _stepped(tiles, start)), None)
 
-    setbacks = 0
+    setbacks = advances = 0
     for _ in range(MAX_PASSES):
         if best.steepest_slope <= tolerance:
-            entity = F.when(F.col("is_user"), "user").otherwise("question").alias("entity")
-            return best.state.select(entity, "entity_id", "attempts", "estimate")
-        estimate = best.cautious_estimate(0.5**setbacks) if setbacks else best.mixed_estimate()
-        trial = _evaluate(steps, _sums_at(cells, best.state.withColumn("estimate", estimate)), best)
+            return best.blocks
+        if advances == PASSES_PER_STORE:
+            stored = _cached(caches, steps.store_records(best.blocks).partitionBy(count))
+            best.blocks.unpersist()
+            best, advances = replace(best, blocks=stored), 0
+        move = _cautious_move(0.5**setbacks) if setbacks else best.mixed_move()
+        trial = _evaluate(_cached(caches, _stepped(tiles, best.blocks.mapValues(move))), best)
         if trial.objective <= best.objective * (1 + 1e-9):
-            best, setbacks = trial, 0
+            best.blocks.unpersist()
+            best, setbacks, advances = trial, 0, advances + 1
         else:
+            trial.blocks.unpersist()
             setbacks += 1
     raise ArithmeticError(f"estimates are only known to within {best.steepest_slope:.3f} after {MAX_PASSES} passes")

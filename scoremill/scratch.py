@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from scoremill.session import temporary_setting
@@ -83,6 +84,12 @@ class Steps:
         options = BULKY_ROW_OPTIONS if bulky else None
         return write_measured(rows, f"{self._folder}/{uuid.uuid4().hex}", options, **measures)
 
+    def store_records(self, records: RDD) -> RDD:
+        """Like :meth:`store`, for large Python objects."""
+        folder = f"{self._folder}/{uuid.uuid4().hex}"
+        records.saveAsPickleFile(folder, batchSize=1)
+        return records.context.pickleFile(folder)
+
 
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[Steps]:

@@ -3,10 +3,12 @@ import random
 import numpy as np
 import pytest
 
+from scoremill.models import ability
 from scoremill.models.ability import TOLERANCE, fit_ability_and_difficulty
 from scoremill.queries.layers_sql import SILVER_ATTEMPTS_SQL
 from scoremill.queries.models import ability_difficulty_fit
 from tests.definitions import evaluate
+from tests.effort import effort
 from tests.rows import bag
 
 _CHANCE = random.Random(0)
@@ -60,3 +62,22 @@ def test_hard_shapes(frame, shape):
 def test_the_fit_of_the_extracts(spark, data_dir):
     attempts = evaluate(f"SELECT user_id, question_id, is_correct FROM ({SILVER_ATTEMPTS_SQL})", data_dir).to_pylist()
     _assert_close_to_the_solution(ability_difficulty_fit(spark, data_dir), [tuple(row.values()) for row in attempts])
+
+
+def test_answers_cut_into_many_tiles_give_the_same_solution(frame, monkeypatch):
+    monkeypatch.setattr(ability, "CELLS_PER_TILE", 1000)
+    monkeypatch.setattr(ability, "PASSES_PER_STORE", 3)
+    attempts = frame("user_id bigint, question_id bigint, is_correct boolean", *SHAPES["a kiosk"])
+    _assert_close_to_the_solution(fit_ability_and_difficulty(attempts), SHAPES["a kiosk"])
+
+
+def test_passes_do_not_shuffle_the_answers_again(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    answers = 40_000
+    attempts = spark.range(answers).selectExpr(
+        "id % 200 AS user_id", "id DIV 200 AS question_id", "pmod(hash(id), 300) < id % 200 + 50 AS is_correct"
+    )
+    with effort(spark) as spent:
+        fit = fit_ability_and_difficulty(attempts)
+    assert fit.count() == 400
+    assert answers <= spent.shuffled_rows < 3 * answers
