@@ -10,17 +10,18 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
 from functools import reduce
 from itertools import batched
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.frames import empty_frame, small_frame
 from scoremill.operators import sequences
-from scoremill.session import few_listing_tasks
+from scoremill.session import few_listing_tasks, temporary_setting
 from scoremill.sources import csv_records
 from scoremill.sources.csv_inspection import SOURCE_FILE, CsvFile, column_names, inspect_lines
 
@@ -31,6 +32,8 @@ MAX_FILES_PER_BATCH = 20_000
 # Spark would give a task only 32 small files, and each task writes a Parquet file. These are the shares used instead.
 FILES_PER_TASK = 1000
 BYTES_PER_TASK = 64 * 2**20
+# File systems that tell a file's size at once. On others, such as object stores, the executors share the waiting.
+QUICK_FILE_SYSTEMS = ("file", "hdfs", "viewfs")
 # The parser's default buffer is far larger than most files, and is allocated anew for each.
 CSV_OPTIONS = {"escape": '"', "inputBufferSize": "32768"}
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -63,6 +66,12 @@ class CsvFolder:
         in_order = files.repartitionByRange(self._count // MAX_FILES_PER_BATCH + 1, "path").sortWithinPartitions("path")
         return batched(in_order.toLocalIterator(), size)
 
+    def packed_scans(self) -> AbstractContextManager[None]:
+        """Inside the block, a task that scans small files takes up to ``FILES_PER_TASK`` of them."""
+        if self._count <= FILES_PER_TASK:
+            return nullcontext()
+        return temporary_setting(self.spark, "spark.sql.files.openCostInBytes", BYTES_PER_TASK // FILES_PER_TASK)
+
 
 def inspect_files(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
     """Have the executors find the header, the digest and the quoting of one batch of files."""
@@ -109,9 +118,17 @@ def read_files(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
 
 
 def _load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-    """A scan of exactly these files, which lists and plans no others."""
+    """A scan of exactly these files, which lists and plans no others.
+
+    Spark checks that each path exists, and would then run a job that sends back a bulky status of each, for every scan.
+    """
     literal = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(path)) for path in paths]
-    with few_listing_tasks(spark):
+    if all(urlsplit(path).scheme in QUICK_FILE_SYSTEMS for path in paths):
+        threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+        listing = temporary_setting(spark, threshold, MAX_FILES_PER_BATCH)
+    else:
+        listing = few_listing_tasks(spark)
+    with listing:
         return reader.load(literal, recursiveFileLookup=True)
 
 

@@ -9,6 +9,7 @@ from scoremill.sources.csv_folder import CsvFolder
 from scoremill.sources.csv_inspection import SOURCE_FILE
 from scoremill.sources.csv_loader import CsvLoader, LoadReport, file_report, loaded_files
 from tests.awkward import write_files
+from tests.effort import effort
 from tests.rows import bag, values
 
 
@@ -114,3 +115,14 @@ def test_no_number_loses_a_digit(table, land):
     ]
     CsvLoader(table, infer_types=True).load(land({"a.csv": "\n".join(["a,b,c,d,e", *map(",".join, rows)])}))
     assert bag(table.read().drop(SOURCE_FILE)) == bag((*row[:3], int(row[3]), float(row[4])) for row in rows)
+
+
+def test_a_forced_load_collects_little_for_each_further_file(spark, table, land, tmp_path):
+    def collected_bytes(files):
+        folder = land({f"{number}.csv": f"id\n{number}\n" for number in range(files)})
+        with effort(spark) as spent:
+            assert CsvLoader(table).load(folder, force=True).rows_added == files
+        return spent.collected_bytes
+
+    few, many = collected_bytes(200), collected_bytes(1200)
+    assert (many - few) / 1000 < len(str(tmp_path)) + 150
