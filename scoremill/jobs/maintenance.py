@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.frames import empty_frame, small_frame
-from scoremill.operators.joins import input_bytes
-from scoremill.operators.layout import clustered
+from scoremill.operators.layout import clustered, ranges_to_sort
 from scoremill.sources.journal import ANY_VERSION
 from scoremill.sources.namespace import Namespace
 from scoremill.sources.tables import APPENDED, PARTITION, ROWS, Table
@@ -22,7 +21,6 @@ log = logging.getLogger(__name__)
 
 CLUSTERING_NOTE = "clustering_columns"
 ROWS_PER_FILE = 8_000_000
-INPUT_BYTES_PER_FILE = 128 * 2**20
 # Even a small table is cut into a few files, so that a selective read has something to skip.
 MIN_FILES = 4
 
@@ -38,8 +36,11 @@ class ReclusterReport:
 
 
 def replace_clustered(table: Table, rows: DataFrame, columns: Sequence[str]) -> None:
-    """Replace a table with files that hold consecutive ranges of ``columns``."""
-    files = max(MIN_FILES, math.ceil(input_bytes(rows) / INPUT_BYTES_PER_FILE))
+    """Replace a table with files that hold consecutive ranges of ``columns``.
+
+    The rows are counted first, since the size of compressed input says little about the memory that sorting it takes.
+    """
+    files = max(MIN_FILES, ranges_to_sort(rows, rows.count()))
     table.replace(clustered(rows, columns, files), **{CLUSTERING_NOTE: list(columns)})
 
 

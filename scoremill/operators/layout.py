@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
+
+# What one task sorts, in bytes of memory. There a row takes several times as much as in a Parquet file.
+SORT_BYTES_PER_RANGE = 128 * 2**20
+# Memory for a row's header and sort pointers, for a value of fixed width, and for a short text.
+ROW_BYTES, FIXED_BYTES, TEXT_BYTES = 32, 8, 32
+
+
+def ranges_to_sort(rows: DataFrame, count: int) -> int:
+    """Into how many ranges ``count`` such rows must be cut for a task to sort each in memory."""
+    fixed = (BooleanType, DatetimeType, NumericType)
+    width = ROW_BYTES + sum(FIXED_BYTES if isinstance(field.dataType, fixed) else TEXT_BYTES for field in rows.schema)
+    return math.ceil(count * width / SORT_BYTES_PER_RANGE)
 
 
 def clustered(

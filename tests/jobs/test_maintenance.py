@@ -3,6 +3,7 @@ from itertools import pairwise
 from pyspark.sql import functions as F
 
 from scoremill.jobs import maintenance
+from scoremill.operators import layout
 from scoremill.queries.layers import fact_file_ranges
 from scoremill.queries.layers_sql import FACT_ATTEMPT_SQL
 from tests.definitions import evaluate
@@ -67,3 +68,16 @@ def test_only_earlier_rebuilds_are_superseded(spark, namespace):
     for change in (table.append, table.replace, table.replace, table.append):
         change(spark.range(1))
     assert maintenance.superseded_folders(table) == [f"{table.path}/v0000000002/rows"]
+
+
+def _rows_that_compress_well(spark):
+    """A few megabytes as Parquet, but over 600 MB in a sort."""
+    return spark.range(1_600_000).select("id", *[F.lit(0).alias(f"zero_{number}") for number in range(50)])
+
+
+def test_a_clustered_table_is_cut_by_what_its_rows_take_in_memory(spark, namespace):
+    table = namespace.table("wide")
+    maintenance.replace_clustered(table, _rows_that_compress_well(spark), ["id"])
+    sizes = [file["row_count"] for file in records(maintenance.file_ranges(table, ["id"]))]
+    assert sum(sizes) == 1_600_000
+    assert max(sizes) * 51 * 8 < layout.SORT_BYTES_PER_RANGE
