@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 
 from scoremill.jobs import maintenance
 from scoremill.operators import layout
-from scoremill.queries.layers import fact_file_ranges
-from scoremill.queries.layers_sql import FACT_ATTEMPT_SQL
-from tests.definitions import evaluate
+from scoremill.queries.layers import fact_file_ranges, fact_with_app_answers
+from scoremill.queries.layers_sql import FACT_ATTEMPT_SQL, FACT_WITH_APP_ANSWERS_SQL
+from tests.definitions import assert_matches_definition, evaluate
 from tests.rows import bag, records
 
 CLUSTERING = ("domain", "user_id")
@@ -81,3 +81,11 @@ def test_a_clustered_table_is_cut_by_what_its_rows_take_in_memory(spark, namespa
     sizes = [file["row_count"] for file in records(maintenance.file_ranges(table, ["id"]))]
     assert sum(sizes) == 1_600_000
     assert max(sizes) * 51 * 8 < layout.SORT_BYTES_PER_RANGE
+
+
+def test_the_extended_fact_gets_as_many_files_as_its_rows_need(spark, awkward_dir, monkeypatch):
+    rows = evaluate(FACT_WITH_APP_ANSWERS_SQL, awkward_dir).num_rows
+    monkeypatch.setattr(layout, "SORT_BYTES_PER_RANGE", rows * 20)
+    fact = fact_with_app_answers(spark, awkward_dir)
+    assert len(fact.inputFiles()) > 2 * maintenance.MIN_FILES
+    assert_matches_definition(fact, FACT_WITH_APP_ANSWERS_SQL, awkward_dir)
