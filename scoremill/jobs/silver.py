@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ class Cleaning(NamedTuple):
 CLEANINGS = {
     "users": Cleaning(silver.clean_users, silver.USER_TYPES, ["user_id"]),
     "questions": Cleaning(silver.clean_questions, silver.QUESTION_TYPES, ["question_id"]),
-    "attempts": Cleaning(silver.clean_attempts, silver.ATTEMPT_TYPES, silver.ATTEMPT_KEYS),
+    "attempts": Cleaning(partial(silver.clean_attempts, rare_repeats=True), silver.ATTEMPT_TYPES, silver.ATTEMPT_KEYS),
     "access_control": Cleaning(silver.clean_access_control, silver.ACCESS_CONTROL_TYPES, ["principal_email"]),
 }
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoremill.operators.joins import is_worth_splitting, split_off_repeats
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str = "place"
@@ -22,3 +24,11 @@ def top_per_key(
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One whole row per key: the first in ``order``. Plain names sort ascending with nulls first."""
     return top_per_key(rows, keys, order, 1, rank="_place").drop("_place")
+
+
+def drop_rare_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The same rows as :func:`keep_first`. The input is read three times, but only repeated keys' rows are shuffled."""
+    if not is_worth_splitting(rows):
+        return keep_first(rows, keys, order)
+    ((single, repeated),) = split_off_repeats([rows], keys)
+    return single.union(keep_first(repeated, keys, order))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A table of at most this estimated size is cheaper to join whole than to narrow first.
 SMALL_TABLE_BYTES = 32 * 2**20
+# Input of at most this size is shuffled whole sooner than searched for its repeated keys.
+SHUFFLED_WHOLE_BYTES = 4 * 2**20
 # Up to this many keys of an increment are collected and handed to the scan.
 MAX_LISTED_KEYS = 2000
 # A Bloom filter has at most this many rows of 64 bits, which bounds its broadcast whatever the number of keys.
@@ -48,13 +51,41 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
 
 
-def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose key occurs in ``wanted`` and few others, by a Bloom filter that is applied without a shuffle."""
+def _bloom_filter(wanted: DataFrame, key: str) -> tuple[DataFrame, Column, Column]:
+    """The filter's rows, the condition that finds a key's row among them, and whether that row lets the key pass."""
     cell = F.pmod(F.xxhash64(key), F.lit(FILTER_CELLS))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (40, 46, 52)))
     bloom = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    return F.broadcast(bloom), cell == F.col("_cell"), F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key occurs in ``wanted`` and few others, by a Bloom filter that is applied without a shuffle."""
+    bloom, in_cell, passes = _bloom_filter(wanted, key)
+    return rows.join(bloom, in_cell & passes, "left_semi")
+
+
+def is_worth_splitting(*tables: DataFrame) -> bool:
+    """Whether the tables are large enough to repay the further reads of :func:`split_off_repeats`."""
+    return sum(map(input_bytes, tables)) > SHUFFLED_WHOLE_BYTES
+
+
+def split_off_repeats(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[tuple[DataFrame, DataFrame]]:
+    """Each table in two parts: rows whose key is on no other row of any of the tables, and the rest.
+
+    The rest has every row of every repeated key, null keys too, and few others. Only keys are shuffled to find it, so
+    where repeats are rare, most rows can go past the window or join that settles them. Key types must agree.
+    """
+    packed = F.struct(*keys).alias("_key")
+    all_keys = reduce(DataFrame.union, (rows.select(*keys) for rows in tables))
+    repeated = all_keys.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    bloom, in_cell, passes = _bloom_filter(repeated.select(packed), "_key")
+
+    def parts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        probed = rows.select("*", packed).join(bloom, in_cell, "left")
+        return probed.where(~passes).drop("_key", *bloom.columns), probed.where(passes).drop("_key", *bloom.columns)
+
+    return list(map(parts, tables))
 
 
 def narrowed_to(stored: DataFrame, increment: DataFrame, key: str) -> DataFrame:

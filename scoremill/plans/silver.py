@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.casts import conform
 from scoremill.functions.text import normalised
-from scoremill.operators.dedup import keep_first
+from scoremill.operators.dedup import drop_rare_repeats, keep_first
 
 USER_TYPES = {
     "user_id": "bigint",
@@ -62,12 +62,19 @@ def clean_access_control(bronze: DataFrame) -> DataFrame:
     return entitlements.withColumns(cleaned).distinct()
 
 
-def clean_attempts(bronze: DataFrame, session_details: bool = True) -> DataFrame:
+def clean_attempts(bronze: DataFrame, session_details: bool = True, rare_repeats: bool = False) -> DataFrame:
     """One row per attempt id, chosen by ``ATTEMPT_PRECEDENCE`` among the rows that have all three ids.
 
     The session details break ties last and so never decide any other column. Metrics that do not show them turn them
-    off, which keeps the only two text columns out of the scan and the shuffle.
+    off, which keeps the only two text columns out of the scan and the shuffle. Jobs that store whole rows ask for
+    ``rare_repeats`` instead: the result is the same, but attempts that were delivered once are not shuffled.
     """
     types = {name: kind for name, kind in ATTEMPT_TYPES.items() if session_details or name not in SESSION_DETAILS}
     attempts = _with_filled(conform(bronze, types), ATTEMPT_KEYS)
-    return keep_first(attempts, ["attempt_id"], [name for name in ATTEMPT_PRECEDENCE if name in types])
+    first_of_each = drop_rare_repeats if rare_repeats else keep_first
+    return first_of_each(attempts, ["attempt_id"], [name for name in ATTEMPT_PRECEDENCE if name in types])
+
+
+def typed_attempts(bronze: DataFrame) -> DataFrame:
+    """Every copy of every attempt that has all three ids."""
+    return _with_filled(conform(bronze, ATTEMPT_TYPES), ATTEMPT_KEYS)

@@ -43,9 +43,9 @@ class Inputs:
         """Cleaned questions with a digest in place of each wording, which is all it takes to count them."""
         return silver.clean_questions(self["raw_questions"].withColumn("question", F.sha1("question")))
 
-    def attempts(self, session_details: bool = False) -> DataFrame:
+    def attempts(self, session_details: bool = False, rare_repeats: bool = False) -> DataFrame:
         """Cleaned attempts."""
-        return silver.clean_attempts(self["raw_attempts"], session_details)
+        return silver.clean_attempts(self["raw_attempts"], session_details, rare_repeats)
 
     def fact(self, session_details: bool = False) -> DataFrame:
         """Cleaned attempts with their question's domain."""

@@ -51,21 +51,22 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the attempt fact, clustered by domain and user, and read it back."""
     inputs, namespace = Inputs(spark, data_dir), scratch_namespace(spark)
-    build_fact(namespace, inputs.attempts(session_details=True), inputs.questions())
+    build_fact(namespace, inputs.attempts(session_details=True, rare_repeats=True), inputs.questions())
     return namespace.read("fact_attempt")
 
 
 def fact_file_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the attempt fact and list the domains and users that each file spans, which is what reads can skip by."""
     inputs, namespace = Inputs(spark, data_dir), scratch_namespace(spark)
-    build_fact(namespace, inputs.attempts(session_details=True), inputs.questions())
+    build_fact(namespace, inputs.attempts(session_details=True, rare_repeats=True), inputs.questions())
     return file_ranges(namespace.table("fact_attempt"), gold.FACT_CLUSTERING)
 
 
 def fact_with_app_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact over history and app answers, both with the domain of the bank, and read it back."""
     inputs, namespace = Inputs(spark, data_dir), scratch_namespace(spark)
-    build_extended_fact(namespace, inputs.attempts(session_details=True), inputs["app_attempts"], inputs.questions())
+    attempts = inputs.attempts(session_details=True, rare_repeats=True)
+    build_extended_fact(namespace, attempts, inputs["app_attempts"], inputs.questions())
     return namespace.read("fact_attempt_extended")
 
 
