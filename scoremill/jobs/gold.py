@@ -6,19 +6,26 @@ from pyspark.sql import DataFrame
 
 from scoremill.jobs.maintenance import replace_clustered
 from scoremill.jobs.views import publish_views
+from scoremill.operators.joins import broadcast_if_bounded
 from scoremill.plans import gold
 from scoremill.session import side_by_side
 from scoremill.sources.namespace import Namespace
 
 
+def question_domains(questions: DataFrame) -> DataFrame:
+    """All that a fact needs of the questions. If that fits in memory, attempts get their domain without a shuffle."""
+    return broadcast_if_bounded(questions.select("question_id", "domain"))
+
+
 def build_fact(namespace: Namespace, attempts: DataFrame, questions: DataFrame) -> None:
     """Replace ``fact_attempt``, laid out for reads by domain and user."""
-    replace_clustered(namespace.table("fact_attempt"), gold.attempt_fact(attempts, questions), gold.FACT_CLUSTERING)
+    rows = gold.attempt_fact(attempts, question_domains(questions))
+    replace_clustered(namespace.table("fact_attempt"), rows, gold.FACT_CLUSTERING)
 
 
 def build_extended_fact(namespace: Namespace, attempts: DataFrame, answers: DataFrame, questions: DataFrame) -> None:
     """Replace ``fact_attempt_extended``, the fact over history and app answers together."""
-    rows = gold.extended_fact(attempts, answers, questions)
+    rows = gold.extended_fact(attempts, answers, question_domains(questions))
     replace_clustered(namespace.table("fact_attempt_extended"), rows, gold.FACT_CLUSTERING)
 
 

@@ -17,6 +17,9 @@ SHUFFLED_WHOLE_BYTES = 4 * 2**20
 MAX_LISTED_KEYS = 2000
 # A Bloom filter has at most this many rows of 64 bits, which bounds its broadcast whatever the number of keys.
 FILTER_CELLS = 2**21
+# A lookup of known size is broadcast up to this many bytes of memory, and up to this share of the application's heap.
+MAX_BROADCAST_BYTES = 192 * 2**20
+MAX_BROADCAST_HEAP_SHARE = 0.1
 _SHUFFLING_STEP = re.compile(r"^[ :+-]*(Aggregate|Deduplicate|Distinct|Join|Repartition\w*|Window) ", re.MULTILINE)
 
 
@@ -51,6 +54,24 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def broadcast_if_bounded(lookup: DataFrame) -> DataFrame:
+    """Measure a lookup and mark it for broadcast if it fits, unless the session has turned broadcasts off.
+
+    Spark judges a few narrow columns by the size of their whole files, and would shuffle a far larger table instead.
+    """
+    threshold = _broadcast_threshold(lookup)
+    if threshold < 0 or estimated_bytes(lookup) <= threshold:
+        return lookup
+    widths = [16 + F.zeroifnull(F.octet_length(name)) if kind == "string" else 8 for name, kind in lookup.dtypes]
+    (size,) = lookup.select(F.zeroifnull(F.sum(sum(widths, F.lit(16))))).first()
+    heap = lookup.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return F.broadcast(lookup) if size <= min(MAX_BROADCAST_BYTES, heap * MAX_BROADCAST_HEAP_SHARE) else lookup
+
+
 def _bloom_filter(wanted: DataFrame, key: str) -> tuple[DataFrame, Column, Column]:
     """The filter's rows, the condition that finds a key's row among them, and whether that row lets the key pass."""
     cell = F.pmod(F.xxhash64(key), F.lit(FILTER_CELLS))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from scoremill.jobs.gold import build_fact
 from scoremill.jobs.silver import build_silver
 from scoremill.operators import joins
 from scoremill.plans import silver
@@ -44,3 +45,15 @@ def test_splitting_off_repeats_keeps_the_same_attempts(spark, awkward_dir, monke
     monkeypatch.setattr(joins, "FILTER_CELLS", cells)
     bronze = Inputs(spark, awkward_dir)["raw_attempts"]
     assert bag(silver.clean_attempts(bronze, rare_repeats=True)) == bag(silver.clean_attempts(bronze))
+
+
+@pytest.mark.parametrize("fits", [True, False], ids=["domains fit in memory", "domains do not fit"])
+def test_the_fact_is_shuffled_once_if_the_domains_fit(spark, namespace, history, setting, monkeypatch, fits):
+    setting("spark.sql.autoBroadcastJoinThreshold", "1")
+    if not fits:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    questions = spark.range(50).selectExpr("id AS question_id", "string(id % 5) AS domain")
+    with effort(spark) as spent:
+        build_fact(namespace, history, questions)
+    assert bag(namespace.read("fact_attempt").groupBy("domain").count()) == bag((d, ATTEMPTS // 5) for d in "01234")
+    assert (spent.shuffled_rows < 1.1 * ATTEMPTS) == fits
