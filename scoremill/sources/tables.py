@@ -37,6 +37,8 @@ PARTITION = "_partition"
 MAX_PARTITIONS = 2**14
 MAX_PUBLISH_TRIES = 100
 MAX_BYTES_PER_MICRO_BATCH = 16 * 2**30
+# Rebuilds and merges write history again and again, and old versions stay until they are expired.
+FILE_OPTIONS = {"compression": "zstd"}
 
 
 class MissingTableError(LookupError):
@@ -180,16 +182,15 @@ class Commit:
         a rebuild, the first upsert divides the whole table. Columns named with a leading underscore are not stored.
         """
         flagged = rows.withColumn("_deleted", F.lit(False) if delete_where is None else delete_where.eqNullSafe(True))
-        changes, found = write_measured(
-            _in_partitions(flagged, partition), self._drafted(ROWS + APPENDED), touched=F.collect_set(PARTITION)
-        )
+        placed, folder = _in_partitions(flagged, partition), self._drafted(ROWS + APPENDED)
+        changes, found = write_measured(placed, folder, FILE_OPTIONS, touched=F.collect_set(PARTITION))
         columns = [name for name in rows.columns if not name.startswith("_")]
         self.declare(rows.select(columns).schema)
         outdated, self._parts[ROWS]["runs"] = _split_runs(self._parts[ROWS]["runs"], found["touched"])
         stored = self.outcome().scan(_expanded(outdated))
         kept = join_null_safe(_in_partitions(stored, partition), changes.select(*keys), keys, "left_anti")
         merged = kept.unionByName(changes.where("NOT _deleted").select(*columns, PARTITION), allowMissingColumns=True)
-        merged.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(self._drafted(ROWS))
+        merged.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(self._drafted(ROWS), **FILE_OPTIONS)
         for folder in self.base.table.journal.folder.matching(f"{self._draft}/{_partition_folder('*')}"):
             self._parts[ROWS]["runs"].append([self.version, self.version, folder.partition("/")[2]])
 
@@ -218,7 +219,7 @@ class Commit:
     def _write(self, rows: DataFrame, part: str, folder: str) -> DataFrame:
         self._add_folder(rows.schema, part, folder)
         lookup = self.notes.get(LOOKUP_NOTE)
-        options = {f"parquet.bloom.filter.enabled#{lookup}": "true"} if lookup else None
+        options = FILE_OPTIONS | ({f"parquet.bloom.filter.enabled#{lookup}": "true"} if lookup else {})
         return write_measured(rows, self._drafted(folder), options)[0]
 
 

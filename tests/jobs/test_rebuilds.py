@@ -57,3 +57,8 @@ def test_the_fact_is_shuffled_once_if_the_domains_fit(spark, namespace, history,
         build_fact(namespace, history, questions)
     assert bag(namespace.read("fact_attempt").groupBy("domain").count()) == bag((d, ATTEMPTS // 5) for d in "01234")
     assert (spent.shuffled_rows < 1.1 * ATTEMPTS) == fits
+
+
+def test_a_stored_table_takes_less_room_than_plain_parquet(spark, history, tmp_path):
+    history.write.parquet(plain := str(tmp_path / "plain"))
+    assert joins.input_bytes(history) < 0.7 * joins.input_bytes(spark.read.parquet(plain))
