@@ -20,6 +20,8 @@ FILTER_CELLS = 2**21
 # A lookup of known size is broadcast up to this many bytes of memory, and up to this share of the application's heap.
 MAX_BROADCAST_BYTES = 192 * 2**20
 MAX_BROADCAST_HEAP_SHARE = 0.1
+# A hash table cannot spill, so a lookup is hashed only if a shuffle partition gets at most this much of its files.
+MAX_HASHED_BYTES = 16 * 2**20
 _SHUFFLING_STEP = re.compile(r"^[ :+-]*(Aggregate|Deduplicate|Distinct|Join|Repartition\w*|Window) ", re.MULTILINE)
 
 
@@ -72,6 +74,17 @@ def broadcast_if_bounded(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size <= min(MAX_BROADCAST_BYTES, heap * MAX_BROADCAST_HEAP_SHARE) else lookup
 
 
+def hashed_if_bounded(lookup: DataFrame) -> DataFrame:
+    """Have each task of a join hash its share of a lookup that is too large to broadcast, if such a share is small.
+
+    The other side then streams past instead of being sorted, so a hot key takes no memory.
+    """
+    partitions = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if estimated_bytes(lookup) <= _broadcast_threshold(lookup) or input_bytes(lookup) > partitions * MAX_HASHED_BYTES:
+        return lookup
+    return lookup.hint("shuffle_hash")
+
+
 def _bloom_filter(wanted: DataFrame, key: str) -> tuple[DataFrame, Column, Column]:
     """The filter's rows, the condition that finds a key's row among them, and whether that row lets the key pass."""
     cell = F.pmod(F.xxhash64(key), F.lit(FILTER_CELLS))

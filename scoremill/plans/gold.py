@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.operators.joins import join_lookup
+from scoremill.operators.joins import hashed_if_bounded, join_lookup
 from scoremill.operators.tallies import single_tallies, tally, with_accuracy
 
 # The two sources of attempts: the delivered answer history and the live app.
@@ -39,7 +39,7 @@ def user_domain_accuracy(fact: DataFrame) -> DataFrame:
 
 def enriched_attempts(fact: DataFrame, users: DataFrame) -> DataFrame:
     """Attempts with the details of their user. Given governed users, their filter and masks carry over."""
-    paired = join_lookup(fact, users.select("user_id", *USER_DETAILS), ["user_id"])
+    paired = join_lookup(fact, hashed_if_bounded(users.select("user_id", *USER_DETAILS)), ["user_id"])
     return paired.select(
         "attempt_id", "user_id", *USER_DETAILS, "question_id", "domain", "is_correct", "mode", "answered_at"
     )

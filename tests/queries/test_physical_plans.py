@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from scoremill.plans import gold
 from scoremill.queries import data_quality, governance, layers, policy, quiz, reports
+from scoremill.queries.inputs import Inputs
+from tests.rows import executed_plan
 
 UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BroadcastExchange|SinglePartition|EvalPython"
 
@@ -54,3 +57,13 @@ def test_the_audit_filter_reaches_the_scan_and_unused_fields_are_not_read(plan_o
     plan = plan_of(policy.audit_pii_reads)
     assert "EqualTo(action_name,getTable)" in plan
     assert "subject_kind" not in plan
+
+
+def test_attempts_meet_their_users_without_being_sorted(spark, awkward_dir, namespace, setting):
+    inputs = Inputs(spark, awkward_dir)
+    fact = namespace.table("fact_attempt").append(inputs.fact(session_details=True)).read()
+    users = namespace.table("dim_user").append(inputs.users()).read()
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "0")
+    plan = executed_plan(gold.enriched_attempts(fact, users).select("user_id", "email"))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
