@@ -48,11 +48,13 @@ def recluster(table: Table, columns: Sequence[str], rows_per_file: int = ROWS_PE
     """Rewrite a table that grew by appends into clustered files of similar size, without changing its rows.
 
     Readers see the old layout until the new one is complete. If rows are appended meanwhile, the rewrite fails rather
-    than lose them. The table's side tables are compacted too.
+    than lose them. The table's side tables are compacted too. A file gets fewer than ``rows_per_file`` rows where one
+    task could not sort that many in memory.
     """
     with table.commit() as commit:
         rows = commit.base.stored()
-        files = max(MIN_FILES, math.ceil(rows.count() / rows_per_file))
+        count = rows.count()
+        files = max(MIN_FILES, math.ceil(count / rows_per_file), ranges_to_sort(rows, count))
         # Identical rows are told apart by where they lie.
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         commit.replace(clustered(rows, columns, files, tie_breaker=place))

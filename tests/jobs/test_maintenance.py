@@ -89,3 +89,10 @@ def test_the_extended_fact_gets_as_many_files_as_its_rows_need(spark, awkward_di
     fact = fact_with_app_answers(spark, awkward_dir)
     assert len(fact.inputFiles()) > 2 * maintenance.MIN_FILES
     assert_matches_definition(fact, FACT_WITH_APP_ANSWERS_SQL, awkward_dir)
+
+
+def test_reclustering_gives_no_task_more_than_it_can_sort_in_memory(spark, namespace):
+    table = namespace.table("wide")
+    table.append(_rows_that_compress_well(spark))
+    assert maintenance.recluster(table, ["id"]).files_after == 6
+    assert table.read().count() == 1_600_000
