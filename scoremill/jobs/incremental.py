@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.casts import conform
 from scoremill.functions.ratios import percentage
+from scoremill.operators.joins import is_worth_splitting, split_off_repeats
 from scoremill.operators.keyed import beside_stored, new_or_preceding
 from scoremill.operators.tallies import COUNTS, roll_up, single_tallies, tally, weighted
 from scoremill.plans.gold import with_domain
-from scoremill.plans.silver import ATTEMPT_PRECEDENCE, ATTEMPT_TYPES, clean_attempts
+from scoremill.plans.silver import ATTEMPT_PRECEDENCE, ATTEMPT_TYPES, clean_attempts, typed_attempts
 from scoremill.sources.namespace import Namespace
 from scoremill.sources.tables import Snapshot
 
@@ -55,13 +56,20 @@ def deliveries(attempts: DataFrame, cut_offs: Sequence[date]) -> Iterator[tuple[
         yield batch_no, from_start.where(day < end) if end else from_start
 
 
+def _candidates(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    """The cleaned delivery beside the stored rows. An attempt that is new and came once needs no window and no join."""
+    if not is_worth_splitting(delivery, stored):
+        return beside_stored(clean_attempts(delivery), stored, ["attempt_id"])
+    (new, contested), (_, rivals) = split_off_repeats([typed_attempts(delivery), stored], ["attempt_id"])
+    return beside_stored(clean_attempts(contested), rivals, ["attempt_id"]).unionByName(new, allowMissingColumns=True)
+
+
 def merge_attempts(namespace: Namespace, delivery: DataFrame, batch_no: int) -> None:
     """Insert new attempts, and replace a stored one where the delivery has a copy that takes precedence over it."""
     with namespace.table("silver_attempts").create(MERGED_ATTEMPTS).commit() as commit:
         ids = conform(delivery, {"attempt_id": ATTEMPT_TYPES["attempt_id"]})
         nearby = commit.base.partitions_of(ids.dropna(), _attempt_range())
-        candidates = beside_stored(clean_attempts(delivery), nearby, ["attempt_id"])
-        winners = candidates.where(new_or_preceding(ATTEMPT_PRECEDENCE))
+        winners = _candidates(delivery, nearby).where(new_or_preceding(ATTEMPT_PRECEDENCE))
         replaced = F.when(F.isnotnull("stored"), F.struct(*[f"stored.{name}" for name in COUNTED_COLUMNS]))
         changes = winners.select(*ATTEMPT_TYPES, F.lit(batch_no).alias("batch_no"), replaced.alias("replaced"))
         commit.upsert(changes, ["attempt_id"], _attempt_range())

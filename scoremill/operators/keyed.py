@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.operators.joins import join_lookup, join_null_safe, without_keys
+from scoremill.operators.joins import is_worth_splitting, join_lookup, join_null_safe, split_off_repeats, without_keys
 
 
 def update_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,6 +27,15 @@ def replace_keys(rows: DataFrame, replacements: DataFrame, keys: Sequence[str])
     return without_keys(rows, replacements, keys).unionByName(replacements, allowMissingColumns=True)
 
 
+def unchanged_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key, null or not, has no change. Those that no change comes near are not shuffled."""
+    changed = changes.select(*keys)
+    if not is_worth_splitting(stored):
+        return join_null_safe(stored, changed, keys, "left_anti")
+    (untouched, contested), (_, rivals) = split_off_repeats([stored, changed], keys)
+    return untouched.union(join_null_safe(contested, rivals, keys, "left_anti"))
+
+
 def beside_stored(increment: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The increment with the stored row of the same key as struct ``stored``, which is null for a new key."""
     return join_null_safe(increment, stored.select(*keys, F.struct("*").alias("stored")), keys, "left")

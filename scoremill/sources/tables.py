@@ -20,9 +20,9 @@ from pyspark.sql.types import StructField, StructType
 
 from scoremill.frames import as_struct, empty_frame
 from scoremill.functions.casts import conform
-from scoremill.operators.joins import join_null_safe
+from scoremill.operators.keyed import unchanged_rows
 from scoremill.scratch import write_measured
-from scoremill.session import few_listing_tasks
+from scoremill.session import few_listing_tasks, temporary_setting
 from scoremill.sources.journal import ANY_VERSION, ConcurrentChangeError, Journal, new_draft, version_folder
 
 ROWS = "rows"
@@ -188,9 +188,12 @@ class Commit:
         self.declare(rows.select(columns).schema)
         outdated, self._parts[ROWS]["runs"] = _split_runs(self._parts[ROWS]["runs"], found["touched"])
         stored = self.outcome().scan(_expanded(outdated))
-        kept = join_null_safe(_in_partitions(stored, partition), changes.select(*keys), keys, "left_anti")
+        kept = unchanged_rows(_in_partitions(stored, partition), changes, keys)
         merged = kept.unionByName(changes.where("NOT _deleted").select(*columns, PARTITION), allowMissingColumns=True)
-        merged.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(self._drafted(ROWS), **FILE_OPTIONS)
+        # What one task has read of a partition cannot be split among writers, and each writer sorts its share.
+        with temporary_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes", "16m"):
+            writer = merged.hint("rebalance", PARTITION).write.partitionBy(PARTITION)
+            writer.parquet(self._drafted(ROWS), **FILE_OPTIONS)
         for folder in self.base.table.journal.folder.matching(f"{self._draft}/{_partition_folder('*')}"):
             self._parts[ROWS]["runs"].append([self.version, self.version, folder.partition("/")[2]])
 

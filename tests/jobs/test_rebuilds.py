@@ -1,13 +1,16 @@
-"""Rebuilds of a long history move little of it. The attempts are made up for the tests."""
+"""Rebuilds and merges of a long history move little of it. The attempts are made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from scoremill.jobs.gold import build_fact
+from scoremill.jobs.incremental import merge_attempts
 from scoremill.jobs.silver import build_silver
 from scoremill.operators import joins
 from scoremill.plans import silver
+from scoremill.queries import layers, layers_sql
 from scoremill.queries.inputs import Inputs
+from tests.definitions import assert_matches_definition
 from tests.effort import effort
 from tests.rows import bag
 
@@ -62,3 +65,20 @@ def test_the_fact_is_shuffled_once_if_the_domains_fit(spark, namespace, history,
 def test_a_stored_table_takes_less_room_than_plain_parquet(spark, history, tmp_path):
     history.write.parquet(plain := str(tmp_path / "plain"))
     assert joins.input_bytes(history) < 0.7 * joins.input_bytes(spark.read.parquet(plain))
+
+
+def test_a_merge_shuffles_stored_attempts_only_to_write_them(spark, namespace, history, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "1")
+    with effort(spark) as one_shuffle:
+        history.repartition("attempt_id").write.format("noop").mode("append").save()
+    merge_attempts(namespace, history, 1)
+    with effort(spark) as spent:
+        merge_attempts(namespace, _corrections(history), 2)
+    assert bag(namespace.read("silver_attempts").groupBy("batch_no").count()) == bag([(1, ATTEMPTS - 1000), (2, 1000)])
+    assert spent.shuffled_bytes < 1.5 * one_shuffle.shuffled_bytes
+
+
+def test_merges_that_split_off_repeats_give_the_same_aggregate(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "SHUFFLED_WHOLE_BYTES", 0)
+    states = layers.agg_accuracy_incremental(spark, awkward_dir)
+    assert_matches_definition(states, layers_sql.AGG_ACCURACY_INCREMENTAL_SQL, awkward_dir)
