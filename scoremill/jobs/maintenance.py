@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.frames import empty_frame, small_frame
 from scoremill.operators.layout import clustered, ranges_to_sort
+from scoremill.session import temporary_setting
 from scoremill.sources.journal import ANY_VERSION
 from scoremill.sources.namespace import Namespace
 from scoremill.sources.tables import APPENDED, PARTITION, ROWS, Table
@@ -23,6 +25,8 @@ CLUSTERING_NOTE = "clustering_columns"
 ROWS_PER_FILE = 8_000_000
 # Even a small table is cut into a few files, so that a selective read has something to skip.
 MIN_FILES = 4
+# What one task reads of the files whose rows it deals into ranges.
+SCAN_BYTES_PER_TASK = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -35,13 +39,20 @@ class ReclusterReport:
     files_after: int
 
 
+def _short_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """A task that deals rows into hundreds of ranges keeps all that it has read in memory, so it must read little."""
+    allowed = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return temporary_setting(spark, "spark.sql.files.maxPartitionBytes", min(allowed, SCAN_BYTES_PER_TASK))
+
+
 def replace_clustered(table: Table, rows: DataFrame, columns: Sequence[str]) -> None:
     """Replace a table with files that hold consecutive ranges of ``columns``.
 
     The rows are counted first, since the size of compressed input says little about the memory that sorting it takes.
     """
-    files = max(MIN_FILES, ranges_to_sort(rows, rows.count()))
-    table.replace(clustered(rows, columns, files), **{CLUSTERING_NOTE: list(columns)})
+    with _short_scans(table.spark):
+        files = max(MIN_FILES, ranges_to_sort(rows, rows.count()))
+        table.replace(clustered(rows, columns, files), **{CLUSTERING_NOTE: list(columns)})
 
 
 def recluster(table: Table, columns: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> ReclusterReport:
@@ -57,7 +68,8 @@ def recluster(table: Table, columns: Sequence[str], rows_per_file: int = ROWS_PE
         files = max(MIN_FILES, math.ceil(count / rows_per_file), ranges_to_sort(rows, count))
         # Identical rows are told apart by where they lie.
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        commit.replace(clustered(rows, columns, files, tie_breaker=place))
+        with _short_scans(table.spark):
+            commit.replace(clustered(rows, columns, files, tie_breaker=place))
         commit.notes[CLUSTERING_NOTE] = list(columns)
         for name in commit.base.parts.keys() - {ROWS}:
             commit.replace(commit.base.side_table(name, commit.base.schema(name)).hint("rebalance"), name)

@@ -27,7 +27,7 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 
 def drop_rare_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The same rows as :func:`keep_first`. The input is read three times, but only repeated keys' rows are shuffled."""
+    """The same rows as :func:`keep_first`. The input is read repeatedly, but only repeated keys' rows are shuffled."""
     if not is_worth_splitting(rows):
         return keep_first(rows, keys, order)
     ((single, repeated),) = split_off_repeats([rows], keys)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from functools import reduce
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 SMALL_TABLE_BYTES = 32 * 2**20
 # Input of at most this size is shuffled whole sooner than searched for its repeated keys.
 SHUFFLED_WHOLE_BYTES = 4 * 2**20
+# About this many distinct keys are counted in the memory of one task, and this many of them are probed beforehand.
+KEYS_PER_TASK, PROBES_PER_TASK = 400_000, 20
 # Up to this many keys of an increment are collected and handed to the scan.
 MAX_LISTED_KEYS = 2000
 # A Bloom filter has at most this many rows of 64 bits, which bounds its broadcast whatever the number of keys.
@@ -64,14 +67,16 @@ def broadcast_if_bounded(lookup: DataFrame) -> DataFrame:
     """Measure a lookup and mark it for broadcast if it fits, unless the session has turned broadcasts off.
 
     Spark judges a few narrow columns by the size of their whole files, and would shuffle a far larger table instead.
+    A lookup that is not broadcast is left to :func:`hashed_if_bounded`, so that the larger table need not be sorted.
     """
     threshold = _broadcast_threshold(lookup)
     if threshold < 0 or estimated_bytes(lookup) <= threshold:
-        return lookup
+        return hashed_if_bounded(lookup)
     widths = [16 + F.zeroifnull(F.octet_length(name)) if kind == "string" else 8 for name, kind in lookup.dtypes]
     (size,) = lookup.select(F.zeroifnull(F.sum(sum(widths, F.lit(16))))).first()
     heap = lookup.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return F.broadcast(lookup) if size <= min(MAX_BROADCAST_BYTES, heap * MAX_BROADCAST_HEAP_SHARE) else lookup
+    fits = size <= min(MAX_BROADCAST_BYTES, heap * MAX_BROADCAST_HEAP_SHARE)
+    return F.broadcast(lookup) if fits else hashed_if_bounded(lookup)
 
 
 def hashed_if_bounded(lookup: DataFrame) -> DataFrame:
@@ -104,6 +109,22 @@ def is_worth_splitting(*tables: DataFrame) -> bool:
     return sum(map(input_bytes, tables)) > SHUFFLED_WHOLE_BYTES
 
 
+def _repeated_keys(all_keys: DataFrame) -> DataFrame:
+    """Exactly the keys that occur more than once, counted by as many tasks as their number calls for.
+
+    A plain grouping would hold in one task all keys of a file split, and then all that compress into a shuffle
+    partition. So keys are dealt out before they are counted. Only hot ones are counted first, lest all their copies go
+    to one task. A probe tells how many tasks it takes and which keys are hot; it has no bearing on the result.
+    """
+    keys, digest = all_keys.columns, F.xxhash64(*all_keys.columns)
+    probed = all_keys.sample(PROBES_PER_TASK / KEYS_PER_TASK, seed=0).groupBy(digest.alias("digest")).count()
+    distinct, hot = probed.select(F.count("*"), F.collect_list(F.when(F.col("count") > 1, F.col("digest")))).first()
+    tasks = max(all_keys.sparkSession.sparkContext.defaultParallelism, math.ceil(distinct / PROBES_PER_TASK))
+    shares = all_keys.where(~digest.isin(hot)).repartition(tasks, *keys), all_keys.where(digest.isin(hot))
+    counts = (share.groupBy(*keys).agg(F.count("*").alias("_rows")) for share in shares)
+    return reduce(DataFrame.union, counts).where("_rows > 1").drop("_rows")
+
+
 def split_off_repeats(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[tuple[DataFrame, DataFrame]]:
     """Each table in two parts: rows whose key is on no other row of any of the tables, and the rest.
 
@@ -111,8 +132,7 @@ def split_off_repeats(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[
     where repeats are rare, most rows can go past the window or join that settles them. Key types must agree.
     """
     packed = F.struct(*keys).alias("_key")
-    all_keys = reduce(DataFrame.union, (rows.select(*keys) for rows in tables))
-    repeated = all_keys.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    repeated = _repeated_keys(reduce(DataFrame.union, (rows.select(*keys) for rows in tables)))
     bloom, in_cell, passes = _bloom_filter(repeated.select(packed), "_key")
 
     def parts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

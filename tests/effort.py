@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Effort:
-    """Sums over all stages, known once the block has ended."""
+    """Sums over all stages and the most that one task took, known once the block has ended."""
 
     tasks: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     collected_bytes: int = 0
+    most_memory_bytes: int = 0
+    most_shuffled_rows: int = 0
 
 
 @contextmanager
@@ -28,6 +30,9 @@ def effort(spark: SparkSession) -> Iterator[Effort]:
         context.listenerBus().waitUntilEmpty()
         return set(tracker.getJobIdsForGroup())
 
+    gateway = spark.sparkContext._gateway
+    top_quantile = gateway.new_array(gateway.jvm.double, 1)
+    top_quantile[0] = 1.0
     spent, earlier = Effort(), jobs()
     yield spent
     for number in {number for job in jobs() - earlier for number in tracker.getJobInfo(job).stageIds}:
@@ -37,3 +42,8 @@ def effort(spark: SparkSession) -> Iterator[Effort]:
             spent.shuffled_rows += stage.shuffleWriteRecords()
             spent.shuffled_bytes += stage.shuffleWriteBytes()
             spent.collected_bytes += stage.resultSize()
+            summary = context.statusStore().taskSummary(number, stage.attemptId(), top_quantile)
+            if summary.isDefined():
+                memory, rows = summary.get().peakExecutionMemory(), summary.get().shuffleWriteMetrics().writeRecords()
+                spent.most_memory_bytes = max(spent.most_memory_bytes, int(memory.head()))
+                spent.most_shuffled_rows = max(spent.most_shuffled_rows, int(rows.head()))

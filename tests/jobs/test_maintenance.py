@@ -7,6 +7,7 @@ from scoremill.operators import layout
 from scoremill.queries.layers import fact_file_ranges, fact_with_app_answers
 from scoremill.queries.layers_sql import FACT_ATTEMPT_SQL, FACT_WITH_APP_ANSWERS_SQL
 from tests.definitions import assert_matches_definition, evaluate
+from tests.effort import effort
 from tests.rows import bag, records
 
 CLUSTERING = ("domain", "user_id")
@@ -96,3 +97,16 @@ def test_reclustering_gives_no_task_more_than_it_can_sort_in_memory(spark, names
     table.append(_rows_that_compress_well(spark))
     assert maintenance.recluster(table, ["id"]).files_after == 6
     assert table.read().count() == 1_600_000
+
+
+def test_no_task_deals_a_whole_large_file_into_ranges(spark, namespace, setting, tmp_path):
+    rows = spark.range(0, 400_000, 1, 1).selectExpr("id", "sha2(string(id), 512) AS text")
+    rows.write.option("parquet.block.size", 2**20).parquet(path := str(tmp_path / "large"), compression="none")
+    # As with a long history, the file is not split merely to keep idle cores busy.
+    setting("spark.sql.files.openCostInBytes", "128m")
+    table, split = namespace.table("clustered"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with effort(spark) as spent:
+        maintenance.replace_clustered(table, spark.read.parquet(path), ["id"])
+    assert 0 < spent.most_shuffled_rows < 150_000
+    assert table.read().count() == 400_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split

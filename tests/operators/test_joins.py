@@ -5,6 +5,7 @@ from scoremill.operators import joins
 from scoremill.operators.dedup import keep_first
 from scoremill.operators.keyed import beside_stored, new_or_preceding, replace_keys, update_keys
 from scoremill.scratch import materialize
+from tests.effort import effort
 from tests.rows import bag, executed_plan, values
 
 
@@ -66,3 +67,34 @@ def test_only_new_or_strictly_earlier_rows_win_a_merge(frame):
     increment = [("earlier", 4), ("equal", 5), ("later", 6), ("untimed", None), (None, 6), ("new", 9)]
     winners = beside_stored(frame("key string, at int", *increment), stored, ["key"]).where(new_or_preceding(["at"]))
     assert sorted(values(winners.select("key"))) == ["earlier", "new", "untimed"]
+
+
+def test_no_task_holds_all_keys_to_find_the_repeated_ones(spark):
+    rows = spark.range(0, 6_000_000, 1, 1).union(spark.range(3))
+    with effort(spark) as spent:
+        ((_, repeated),) = joins.split_off_repeats([rows], ["id"])
+        assert sorted(values(repeated)) == [0, 0, 1, 1, 2, 2]
+    assert 0 < spent.most_memory_bytes < 300 * 2**20
+
+
+@pytest.mark.parametrize("hot", [7, None])
+def test_a_hot_key_is_found_repeated_without_shuffling_its_copies(spark, hot):
+    copies = spark.range(500_000).select(F.lit(hot).cast("bigint").alias("id"))
+    rows = spark.range(100, 1100).union(spark.range(100, 101)).union(copies)
+    with effort(spark) as spent:
+        ((single, repeated),) = joins.split_off_repeats([rows], ["id"])
+        assert bag(repeated.groupBy("id").count()) == bag([(hot, 500_000), (100, 2)])
+    assert spent.shuffled_rows < 2000
+    assert sorted(values(single)) == list(range(101, 1100))
+
+
+@pytest.mark.parametrize("threshold", ["1", "-1"], ids=["too large", "broadcasts off"])
+def test_a_lookup_that_is_not_broadcast_is_joined_without_a_sort(
+    a_third_on_one_key, spark, setting, monkeypatch, threshold
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
+    setting("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "0")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    lookup = joins.broadcast_if_bounded(spark.range(50).selectExpr("id AS key", "string(id % 5) AS domain"))
+    plan = executed_plan(joins.join_lookup(a_third_on_one_key, lookup, ["key"]))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
