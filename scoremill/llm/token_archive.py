@@ -82,12 +82,12 @@ def write_token_archive(
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     order = [F.col("doc_id"), F.xxhash64("text")]
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = "documents binary, ids binary, symbols array<int>, counts array<bigint>"
+    schema = "documents binary, ids binary, id_type string, symbols array<int>, counts array<bigint>"
     tokenized = map_batches(in_order, _tokenize, schema, definition=definition, end_id=end_id, limit=block_tokens)
     with temporary_steps(spark) as steps:
         blocks = steps.store(tokenized.withColumn("block_id", F.monotonically_increasing_id()), bulky=True)
         written = map_batches(
-            blocks.select("block_id", "documents", "ids"),
+            blocks.select("block_id", "documents", "ids", "id_type"),
             _write_files,
             "draft string, name string, n_blocks bigint, n_tokens bigint, n_bytes bigint",
             folder=target,
@@ -128,11 +128,13 @@ def _tokenize(batches: Batches, definition: Broadcast, end_id: int, limit: int)
         documents["has_id"] = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
         documents["length"] = np.diff(offsets)
         for run in even_runs(np.diff(offsets), limit):
-            own = ids[offsets[run.start] : offsets[run.stop]].astype("<u4", copy=False)
+            own = ids[offsets[run.start] : offsets[run.stop]]
             counts = np.bincount(own)
             symbols = np.flatnonzero(counts).astype(np.int32)
-            block = {"documents": documents[run].tobytes(), "ids": own.tobytes(), "symbols": symbols}
-            yield pa.RecordBatch.from_pylist([block | {"counts": counts[symbols]}])
+            # Blocks are stored until the table is known, and each of their bytes is compressed and copied on the way.
+            narrow = own.astype(np.min_scalar_type(symbols[-1]))
+            block = {"documents": documents[run].tobytes(), "ids": narrow.tobytes(), "id_type": narrow.dtype.str}
+            yield pa.RecordBatch.from_pylist([block | {"symbols": symbols, "counts": counts[symbols]}])
 
 
 def _shared_table(blocks: DataFrame) -> FrequencyTable:
@@ -152,7 +154,7 @@ def _write_files(batches: Batches, folder: str, table: FrequencyTable) -> Batche
         with files.drafted(folder) as (file, draft):
             file.write(_HEADER.pack(MAGIC, VERSION, len(packed_table), zlib.crc32(packed_table)) + packed_table)
             for _, _, row in chain([first], run):
-                ids = np.frombuffer(row["ids"][0].as_py(), "<u4")
+                ids = np.frombuffer(row["ids"][0].as_buffer(), row["id_type"][0].as_py()).astype("<u4")
                 block = _encoded_block(table, row["documents"][0].as_py(), ids)
                 checkpoints.append((file.tell(), len(block), len(ids)))
                 file.write(block)

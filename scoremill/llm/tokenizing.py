@@ -2,34 +2,47 @@
 
 Byte-level BPE never merges across the boundaries of its split pattern. So texts are cut at places that are sure to be
 such boundaries, and the library encodes each distinct piece once. That is many times faster than encoding every
-occurrence, and a long text needs no more memory than its ids. Any other kind of tokenizer gets the texts whole.
+occurrence, and a long text needs no more memory than its ids. The library spends as long on setting up a text as on
+encoding a word, so it gets pieces strung together wherever they meet at such a boundary again. Any other kind of
+tokenizer gets the texts whole.
 """
 
 from __future__ import annotations
 
 import json
+import string
 from array import array
 from functools import lru_cache, partial
-from itertools import batched
+from itertools import batched, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from scoremill.llm.workers import joined_bytes, split_bytes
+from scoremill.llm.workers import joined_bytes, offsets_of, split_bytes
 
 # The short pieces that a worker meets first, which are the common ones, are remembered from batch to batch.
 REMEMBERED_PIECES = 1_300_000
 MAX_REMEMBERED_BYTES = 32
-PIECES_PER_CALL = 256
-_WHITE = b" \t\n\v\f\r"
+PIECES_PER_TEXT = 64
+TEXTS_PER_CALL = 32
 # The other control characters that may count as white space, and the first bytes of Unicode's spaces in UTF-8.
 _MAYBE_WHITE = b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
-_PUNCTUATION = b".,;:!?)\""
+# The kinds of bytes. Those before _UNSURE are white space, and those after it are solid.
+_BLANK, _BREAK, _UNSURE, _ALPHANUMERIC, _MARK, _OTHER = range(6)
 
 
-def _byte_class(members: bytes | set[int]) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
+def _byte_kinds(added: list[bytes]) -> bytes:
+    """A table for ``bytes.translate`` by which no cut falls into an added token or the white space before it."""
+    kinds = np.full(256, _OTHER, np.uint8)
+    kinds[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
+    kinds[list(set(string.punctuation.encode()).difference(*added))] = _MARK
+    kinds[list(_MAYBE_WHITE + b"".join(token[:1] for token in added))] = _UNSURE
+    kinds[list(b"\t\n\v\f\r")] = _BREAK
+    kinds[ord(" ")] = _BLANK
+    return kinds.tobytes()
 
 
 class BatchTokenizer:
@@ -41,12 +54,9 @@ class BatchTokenizer:
         tokenizer.no_padding()
         self._encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
         settings = json.loads(definition)
-        added = [token["content"].encode() for token in settings["added_tokens"]]
         self._cuts_texts = _is_plain_byte_level(settings)
-        self._white = _byte_class(_WHITE)
-        self._solid = ~_byte_class(_WHITE + _MAYBE_WHITE + b"".join(token[:1] for token in added))
-        self._alphanumeric = _byte_class({byte for byte in range(128) if chr(byte).isalnum()})
-        self._punctuation = _byte_class(set(_PUNCTUATION) - set(b"".join(added)))
+        self._kinds = _byte_kinds([token["content"].encode() for token in settings["added_tokens"]])
+        self._token_bytes = _token_bytes(tokenizer) if self._cuts_texts else None
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,28 +72,56 @@ class BatchTokenizer:
 
     def _mark_boundaries(self, data: np.ndarray, text_offsets: np.ndarray, is_cut: np.ndarray) -> None:
         """The last white space before a word starts a piece, alone unless it is a blank; so does a mark after one."""
+        kinds = self._kinds_of(data)
         last_white = np.zeros_like(is_cut)
-        last_white[:-2] = self._white[data[:-1]] & self._solid[data[1:]]
+        np.logical_and(kinds[:-1] < _UNSURE, kinds[1:] > _UNSURE, out=last_white[:-2])
         last_white[text_offsets - 1] = False
         is_cut |= last_white
-        is_cut[1:] |= last_white[:-1] & (data != ord(" "))
-        marks = np.flatnonzero(self._punctuation[data])
-        is_cut[marks[self._alphanumeric[data[marks - 1]]]] = True
+        is_cut[1:] |= last_white[:-1] & (kinds == _BREAK)
+        is_cut[1:-1] |= (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _MARK)
+
+    def _kinds_of(self, data: np.ndarray) -> np.ndarray:
+        return np.frombuffer(bytearray(data).translate(self._kinds), np.uint8)
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         """For each piece its ids as one binary."""
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, distinct))
-        for places in batched([place for place, known in enumerate(ids) if known is None], PIECES_PER_CALL):
-            texts = [distinct[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._encode(texts), strict=True):
-                ids[place] = array("I", encoding.ids).tobytes()
-                if len(distinct[place]) <= MAX_REMEMBERED_BYTES:
-                    self._known[distinct[place]] = ids[place]
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        is_new = known.is_null().to_numpy(zero_copy_only=False)
+        new = distinct[is_new].tolist()
+        ids, offsets = self._encode_apart(new) if self._token_bytes is None else self._encode_together(new)
+        encoded = split_bytes(ids.view(np.uint8), ids.itemsize * offsets).cast(known.type)
+        self._remember(new, encoded)
+        places = np.arange(len(known))
+        places[is_new] = len(known) + np.arange(len(new))
+        return pa.concat_arrays([known, encoded]).take(places).take(coded.indices)
+
+    def _remember(self, pieces: list[bytes], ids: pa.Array) -> None:
+        if len(self._known) < REMEMBERED_PIECES:
+            is_short = [len(piece) <= MAX_REMEMBERED_BYTES for piece in pieces]
+            self._known.update(compress(zip(pieces, ids.to_numpy(zero_copy_only=False), strict=True), is_short))
         while len(self._known) > REMEMBERED_PIECES:
             self._known.popitem()
-        return pa.array(ids, pa.large_binary()).take(coded.indices)
+
+    def _encode_apart(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and offsets as in :meth:`encode`, straight from the library."""
+        ids, offsets = array("I"), [0]
+        for some in batched(texts, TEXTS_PER_CALL):
+            for encoding in self._encode([text.decode(errors="replace") for text in some]):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return np.frombuffer(ids, np.uint32), np.array(offsets)
+
+    def _encode_together(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The same from fewer texts. A piece that opens with a blank and a solid byte may follow any other."""
+        data, offsets = joined_bytes(_well_formed(pieces))
+        first, second = (self._kinds_of(np.pad(data, (0, 2))[offsets[:-1] + at]) for at in (0, 1))
+        follows = (first == _BLANK) & (second > _UNSURE) & (np.diff(offsets) > 1)
+        follows[::PIECES_PER_TEXT] = False
+        content, bounds = data.tobytes(), [*offsets[:-1][~follows].tolist(), len(data)]
+        ids, _ = self._encode_apart([content[start:end] for start, end in pairwise(bounds)])
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
 
 @lru_cache(maxsize=1)
@@ -92,6 +130,29 @@ def tokenizer_for(definition: str) -> BatchTokenizer:
     return BatchTokenizer(definition)
 
 
+def _well_formed(pieces: list[bytes]) -> pa.Array:
+    """The pieces as the library will see them, with the replacement character for whatever is not UTF-8."""
+    try:
+        return pa.array(pieces, pa.large_binary()).cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return pa.array([piece.decode(errors="replace") for piece in pieces], pa.large_string())
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id of a byte-level tokenizer stands for, or None if its ids do not tell that."""
+    model, vocabulary = tokenizer.model, tokenizer.get_vocab(with_added_tokens=False)
+    if not isinstance(model, BPE) or model.continuing_subword_prefix or model.end_of_word_suffix:
+        return None
+    if not vocabulary.keys() >= set(ByteLevel.alphabet()):
+        return None
+    spelled = [(number, len(token)) for token, number in vocabulary.items()]
+    added = [(number, len(token.content.encode())) for number, token in tokenizer.get_added_tokens_decoder().items()]
+    numbers, lengths = np.array(spelled + added).T
+    table = np.zeros(numbers.max() + 1, np.int64)
+    table[numbers] = lengths
+    return table if np.array_equal(table[numbers], lengths) else None
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     return (

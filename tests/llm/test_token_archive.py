@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+import string
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,29 @@ def tokenizers(request) -> tuple[Tokenizer, BatchTokenizer]:
     return Tokenizer.from_str(definition), BatchTokenizer(definition)
 
 
+@pytest.fixture(scope="module")
+def definition() -> str:
+    return Path(token_archive.default_tokenizer()).read_text(encoding="utf-8")
+
+
+def encoded(batched: BatchTokenizer, texts: list[str] | list[bytes]) -> list[list[int]]:
+    ids, offsets = batched.encode(pa.array(texts))
+    return [part.tolist() for part in np.split(ids, offsets[1:-1])]
+
+
+def encoded_whole(definition: str, texts: list[str]) -> list[list[int]]:
+    library = Tokenizer.from_str(definition)
+    return [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def given_to_the_library(definition: str, text: str) -> list[str]:
+    batched, given = BatchTokenizer(definition), []
+    encode = batched._encode
+    batched._encode = lambda texts: given.extend(texts) or encode(texts)
+    assert encoded(batched, [text]) == encoded_whole(definition, [text])
+    return given
+
+
 def written(docs, folder: Path) -> str:
     token_archive.write_token_archive(docs, str(folder), token_archive.default_tokenizer(), 2, block_tokens=500)
     return str(folder)
@@ -50,6 +76,68 @@ def test_forgetting_pieces_changes_nothing(tokenizers, monkeypatch):
         assert batched.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_reach_the_library_in_few_short_texts(definition):
+    text = " ".join(map("".join, product("abcdefgh", repeat=4)))
+    given = given_to_the_library(definition, text)
+    assert len(given) < 100
+    assert max(map(len, given)) < 1000
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows(definition):
+    given = given_to_the_library(definition, "".join(f" word{mark}" for mark in ".,-/'(=_*#"))
+    assert "".join(given).count("word") == 1
+
+
+def test_every_mark_encodes_like_in_the_whole_text(definition):
+    around = ["", " ", "\n", " a", "7", "s", "ll", "é", "'", " ", "<|endoftext|>"]
+    texts = list(map("".join, product(around, string.punctuation, around)))
+    texts += ["".join(texts), " ".join(texts)]
+    assert encoded(BatchTokenizer(definition), texts) == encoded_whole(definition, texts)
+
+
+@pytest.mark.parametrize(
+    ("model", "missing", "added"),
+    [
+        ({}, "q", "<s>"),
+        ({"end_of_word_suffix": "s"}, None, "<s>"),
+        ({"continuing_subword_prefix": "s"}, None, "<s>"),
+        ({}, None, "é"),
+        ({}, None, "a-漢"),
+    ],
+)
+def test_tokens_that_do_not_spell_their_bytes(definition, model, missing, added):
+    changed = json.loads(definition) | {"added_tokens": []}
+    tokens = [token for token in changed["model"]["vocab"] if len(token) < 3 and token != missing]
+    changed["model"] |= model | {"vocab": {token: n for n, token in enumerate(tokens)}, "merges": []}
+    library = Tokenizer.from_str(json.dumps(changed))
+    library.add_tokens([added])
+    texts = [" quiet café q", " to <s> a-漢 b-漢", " end q to"]
+    assert encoded(BatchTokenizer(library.to_str()), texts) == encoded_whole(library.to_str(), texts)
+
+
+def test_broken_characters_do_not_shift_other_texts(definition):
+    # These texts are made up and corrupted on purpose: the first two hold the halves of one character.
+    texts = [b" one caf\xc3", b"\xa9 two three", b" four five"]
+    repaired = [text.decode(errors="replace") for text in texts]
+    assert encoded(BatchTokenizer(definition), texts) == encoded_whole(definition, repaired)
+
+
+def test_waiting_blocks_take_two_bytes_an_id(definition):
+    batch = pa.record_batch({"doc_id": [1], "text": [prose(1, 300)]})
+    (block,) = token_archive._tokenize([batch], SimpleNamespace(value=definition), 2, token_archive.BLOCK_TOKENS)
+    assert len(block["ids"][0].as_py()) == 2 * sum(block["counts"][0].as_py())
+
+
+@pytest.mark.parametrize("end_id", [255, 65_536])
+def test_ids_of_any_width_read_back(spark, table, tmp_path, definition, end_id):
+    texts = ["", "a", prose(1, 20)]
+    docs = table([(n, text, "web") for n, text in enumerate(texts)])
+    token_archive.write_token_archive(docs, str(tmp_path), token_archive.default_tokenizer(), end_id, block_tokens=1)
+    found = records(token_archive.read_token_archive(spark, str(tmp_path)).orderBy("start"))
+    expected = [[*ids, end_id] for ids in encoded_whole(definition, texts)]
+    assert [np.frombuffer(row["ids"], "<u4").tolist() for row in found] == expected
+
+
 @pytest.mark.parametrize(("n_symbols", "alphabet"), [(1, 1), (700, 1), (255, 2), (257, 300), (600_001, 70_000)])
 def test_rans_round_trip_comes_close_to_the_entropy(n_symbols, alphabet):
     symbols = (np.random.default_rng(1).zipf(1.3, n_symbols) % alphabet).astype(np.uint32)
