@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -29,15 +30,17 @@ def run_on_arrival(
 ) -> bool:
     """Run the daily job if a feed has new files, or if the last run did not finish; say whether it ran.
 
-    Every run goes on record in ``run_history``, also one that fails.
+    Tables that are still current are not rebuilt. Every run goes on record in ``run_history``, also one that fails.
     """
     waiting = reduce(DataFrame.union, (_waiting(namespace, settings.csv_folder, feed) for feed in FEEDS))
-    files, found = materialize_measured(waiting, count=F.count("*"))
+    files, found = materialize_measured(waiting, count=F.count("*"), feeds=F.collect_set("feed"))
     if not found["count"] and not daily.is_unfinished(namespace):
         return False
+    # A feed without any files still waits for its empty table.
+    feeds = [feed for feed in FEEDS if feed in found["feeds"] or not namespace.table(f"bronze_{feed}").exists()]
     started_at, began, outcome = datetime.now(UTC), time.monotonic(), "failed"
     try:
-        daily.run_daily(namespace, settings, tasks)
+        daily.run_daily(namespace, replace(settings, waiting_feeds=feeds), tasks)
         outcome = "succeeded"
     finally:
         with namespace.table(RUN_HISTORY).commit() as commit:

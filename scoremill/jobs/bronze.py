@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from scoremill.session import side_by_side
 from scoremill.sources.csv_folder import CsvFolder
 from scoremill.sources.csv_loader import CsvLoader, LoadReport
@@ -19,11 +21,11 @@ def feed_files(namespace: Namespace, csv_folder: str, feed: str) -> CsvFolder:
     return CsvFolder(namespace.spark, [f"{csv_folder}/{name}" for name in present])
 
 
-def load_bronze(namespace: Namespace, csv_folder: str) -> dict[str, LoadReport]:
+def load_bronze(namespace: Namespace, csv_folder: str, feeds: Iterable[str] = FEEDS) -> dict[str, LoadReport]:
     """Append the files that were not loaded before, and report per table. A second run adds nothing."""
 
     def load(feed: str) -> tuple[str, LoadReport]:
         name = f"bronze_{feed}"
         return name, CsvLoader(namespace.table(name), infer_types=True).load(feed_files(namespace, csv_folder, feed))
 
-    return dict(side_by_side(namespace.spark, load, FEEDS))
+    return dict(side_by_side(namespace.spark, load, feeds))

@@ -7,7 +7,7 @@ stored too, so any process can pick a failed run up at the task that failed.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from scoremill.frames import small_frame
 from scoremill.jobs.app import answer_table
 from scoremill.jobs.bronze import FEEDS, load_bronze
-from scoremill.jobs.gold import build_gold
+from scoremill.jobs.gold import DIMENSION_SOURCES, build_gold
 from scoremill.jobs.governance import protect_user_dimension, set_up_governance
-from scoremill.jobs.maintenance import row_counts
+from scoremill.jobs.maintenance import rebuilding, row_counts
 from scoremill.jobs.policy import policy_table, update_principal
-from scoremill.jobs.silver import build_silver, read_bronze
+from scoremill.jobs.silver import SILVER_SOURCES, build_silver, read_bronze
 from scoremill.jobs.views import publish_views
 from scoremill.sources.namespace import Namespace
 
@@ -30,11 +30,21 @@ RUN_RECORD = "daily_run"
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Where the feeds are and who runs the job. With ``steward_region`` the steward ends limited to that region."""
+    """Where the feeds are and who runs the job. With ``steward_region`` the steward ends limited to that region.
+
+    A run that files have started names the ``waiting_feeds`` and only catches up: it loads no other feed, leaves silver
+    tables and dimensions that are current as they are, and keeps the fact's tallies by domain for the live metric.
+    """
 
     csv_folder: str
     steward: str
     steward_region: str | None = None
+    waiting_feeds: Sequence[str] | None = None
+
+    @property
+    def catches_up(self) -> bool:
+        """Whether the run only brings the tables up to date, instead of replacing them all."""
+        return self.waiting_feeds is not None
 
 
 Task = Callable[[Namespace, RunSettings], object]
@@ -47,6 +57,20 @@ def _set_up(namespace: Namespace, _: RunSettings) -> None:
     protect_user_dimension(namespace)
 
 
+def _bronze(namespace: Namespace, settings: RunSettings) -> None:
+    load_bronze(namespace, settings.csv_folder, settings.waiting_feeds if settings.catches_up else FEEDS)
+
+
+def _silver(namespace: Namespace, settings: RunSettings) -> None:
+    with rebuilding(namespace, SILVER_SOURCES, keep_current=settings.catches_up) as tables:
+        build_silver(namespace, read_bronze(namespace, [name.removeprefix("silver_") for name in tables]))
+
+
+def _gold(namespace: Namespace, settings: RunSettings) -> None:
+    with rebuilding(namespace, DIMENSION_SOURCES, keep_current=settings.catches_up) as dimensions:
+        build_gold(namespace, dimensions, tally_by=["domain"] if settings.catches_up else [])
+
+
 def _govern(namespace: Namespace, settings: RunSettings) -> None:
     set_up_governance(namespace, settings.steward)
     if settings.steward_region:
@@ -55,9 +79,9 @@ def _govern(namespace: Namespace, settings: RunSettings) -> None:
 
 TASKS: dict[str, Task] = {
     "setup": _set_up,
-    "bronze": lambda namespace, settings: load_bronze(namespace, settings.csv_folder),
-    "silver": lambda namespace, _: build_silver(namespace, read_bronze(namespace)),
-    "gold": lambda namespace, _: build_gold(namespace),
+    "bronze": _bronze,
+    "silver": _silver,
+    "gold": _gold,
     "governance": _govern,
     "views": lambda namespace, _: publish_views(namespace),
 }

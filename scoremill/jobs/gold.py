@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame
 
 from scoremill.jobs.maintenance import replace_clustered
@@ -11,16 +15,18 @@ from scoremill.plans import gold
 from scoremill.session import side_by_side
 from scoremill.sources.namespace import Namespace
 
+DIMENSION_SOURCES = {"dim_user": ["silver_users"], "dim_question": ["silver_questions"]}
+
 
 def question_domains(questions: DataFrame) -> DataFrame:
     """All that a fact needs of the questions. If that fits in memory, attempts get their domain without a shuffle."""
     return broadcast_if_bounded(questions.select("question_id", "domain"))
 
 
-def build_fact(namespace: Namespace, attempts: DataFrame, questions: DataFrame) -> None:
-    """Replace ``fact_attempt``, laid out for reads by domain and user."""
+def build_fact(namespace: Namespace, attempts: DataFrame, questions: DataFrame, tally_by: Sequence[str] = ()) -> None:
+    """Replace ``fact_attempt``, laid out for reads by domain and user. With ``tally_by`` its tallies are kept too."""
     rows = gold.attempt_fact(attempts, question_domains(questions))
-    replace_clustered(namespace.table("fact_attempt"), rows, gold.FACT_CLUSTERING)
+    replace_clustered(namespace.table("fact_attempt"), rows, gold.FACT_CLUSTERING, tally_by)
 
 
 def build_extended_fact(namespace: Namespace, attempts: DataFrame, answers: DataFrame, questions: DataFrame) -> None:
@@ -29,19 +35,23 @@ def build_extended_fact(namespace: Namespace, attempts: DataFrame, answers: Data
     replace_clustered(namespace.table("fact_attempt_extended"), rows, gold.FACT_CLUSTERING)
 
 
-def build_fact_and_aggregate(namespace: Namespace) -> None:
+def build_fact_and_aggregate(namespace: Namespace, tally_by: Sequence[str] = ()) -> None:
     """Replace the fact from the stored silver tables, and the user-by-domain aggregate from the stored fact."""
-    build_fact(namespace, namespace.read("silver_attempts"), namespace.read("silver_questions"))
+    build_fact(namespace, namespace.read("silver_attempts"), namespace.read("silver_questions"), tally_by)
     namespace.table("agg_domain_accuracy").replace(gold.user_domain_accuracy(namespace.read("fact_attempt")))
 
 
-def build_dimensions(namespace: Namespace) -> None:
-    """Replace both dimensions. Their filters, tags and masks are kept apart from the data and stay in force."""
-    namespace.table("dim_user").replace(namespace.read("silver_users"))
-    namespace.table("dim_question").replace(namespace.read("silver_questions"))
+def build_dimensions(namespace: Namespace, names: Iterable[str] = DIMENSION_SOURCES) -> None:
+    """Replace the dimensions. Their filters, tags and masks are kept apart from the data and stay in force."""
+    for name in names:
+        (source,) = DIMENSION_SOURCES[name]
+        namespace.table(name).replace(namespace.read(source))
 
 
-def build_gold(namespace: Namespace) -> None:
+def build_gold(
+    namespace: Namespace, dimensions: Iterable[str] = DIMENSION_SOURCES, tally_by: Sequence[str] = ()
+) -> None:
     """Replace dimensions, fact and aggregate, and publish the view of attempts with user details."""
-    side_by_side(namespace.spark, lambda build: build(namespace), [build_dimensions, build_fact_and_aggregate])
+    builds = [partial(build_dimensions, namespace, dimensions), partial(build_fact_and_aggregate, namespace, tally_by)]
+    side_by_side(namespace.spark, call, builds)
     publish_views(namespace, ["v_attempt_enriched"])

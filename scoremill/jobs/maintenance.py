@@ -1,27 +1,31 @@
-"""Looking after stored tables: clustered layout, compaction and an inventory."""
+"""Looking after stored tables: rebuilds, clustered layout, compaction and an inventory."""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.frames import empty_frame, small_frame
 from scoremill.operators.layout import clustered, ranges_to_sort
+from scoremill.operators.tallies import tally
 from scoremill.session import temporary_setting
 from scoremill.sources.journal import ANY_VERSION
 from scoremill.sources.namespace import Namespace
-from scoremill.sources.tables import APPENDED, PARTITION, ROWS, Table
+from scoremill.sources.tables import APPENDED, PARTITION, ROWS, Commit, Snapshot, Table
 
 log = logging.getLogger(__name__)
 
+REBUILD_RECORD = "rebuilds"
 CLUSTERING_NOTE = "clustering_columns"
+TALLIES = "tallies"
+TALLIES_NOTE = "tallied"
 ROWS_PER_FILE = 8_000_000
 # Even a small table is cut into a few files, so that a selective read has something to skip.
 MIN_FILES = 4
@@ -39,20 +43,53 @@ class ReclusterReport:
     files_after: int
 
 
+@contextmanager
+def rebuilding(namespace: Namespace, sources: Mapping[str, Sequence[str]], keep_current: bool) -> Iterator[list[str]]:
+    """Name the tables that the block must replace, and put on record which versions of their ``sources`` they hold.
+
+    With ``keep_current``, a table is left out if neither it nor a source has changed since it was last replaced.
+    Versions are read before the block, so a change by another writer meanwhile makes the table due again.
+    """
+    journal = namespace.journal(REBUILD_RECORD)
+    _, built = journal.latest()
+    versions = {
+        name: {table: namespace.table(table).snapshot().version for table in (name, *sources[name])} for name in sources
+    }
+    due = [name for name in sources if not keep_current or built.get(name) != versions[name]]
+    yield due
+    journal.update(**{name: versions[name] | {name: versions[name][name] + 1} for name in due})
+
+
 def _short_scans(spark: SparkSession) -> AbstractContextManager[None]:
     """A task that deals rows into hundreds of ranges keeps all that it has read in memory, so it must read little."""
     allowed = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     return temporary_setting(spark, "spark.sql.files.maxPartitionBytes", min(allowed, SCAN_BYTES_PER_TASK))
 
 
-def replace_clustered(table: Table, rows: DataFrame, columns: Sequence[str]) -> None:
+def _count_by_tallying(commit: Commit, rows: DataFrame, keys: Sequence[str]) -> int:
+    total = Observation()
+    commit.replace(tally(rows, keys).observe(total, F.zeroifnull(F.sum("attempts")).alias("rows")), TALLIES)
+    commit.notes[TALLIES_NOTE] = {"version": commit.version, "keys": list(keys)}
+    return total.get["rows"]
+
+
+def table_tallies(snapshot: Snapshot, keys: Sequence[str]) -> DataFrame:
+    """One tally per group of a table's attempts. Those of its last rebuild serve as long as it has not changed."""
+    if snapshot.notes.get(TALLIES_NOTE) == {"version": snapshot.version, "keys": list(keys)}:
+        return snapshot.side_table(TALLIES, snapshot.schema(TALLIES))
+    return tally(snapshot.read(), keys)
+
+
+def replace_clustered(table: Table, rows: DataFrame, columns: Sequence[str], tally_by: Sequence[str] = ()) -> None:
     """Replace a table with files that hold consecutive ranges of ``columns``.
 
     The rows are counted first, since the size of compressed input says little about the memory that sorting it takes.
+    With ``tally_by``, that same pass tallies them for :func:`table_tallies`.
     """
-    with _short_scans(table.spark):
-        files = max(MIN_FILES, ranges_to_sort(rows, rows.count()))
-        table.replace(clustered(rows, columns, files), **{CLUSTERING_NOTE: list(columns)})
+    with _short_scans(table.spark), table.commit() as commit:
+        count = _count_by_tallying(commit, rows, tally_by) if tally_by else rows.count()
+        commit.replace(clustered(rows, columns, max(MIN_FILES, ranges_to_sort(rows, count))))
+        commit.notes[CLUSTERING_NOTE] = list(columns)
 
 
 def recluster(table: Table, columns: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> ReclusterReport:

@@ -31,6 +31,12 @@ CLEANINGS = {
     "attempts": Cleaning(partial(silver.clean_attempts, rare_repeats=True), silver.ATTEMPT_TYPES, silver.ATTEMPT_KEYS),
     "access_control": Cleaning(silver.clean_access_control, silver.ACCESS_CONTROL_TYPES, ["principal_email"]),
 }
+SILVER_SOURCES = {
+    "silver_users": ["bronze_users"],
+    "silver_questions": ["bronze_questions"],
+    "silver_attempts": ["bronze_attempts", TYPED_EXPORTS],
+    "silver_access_control": ["bronze_access_control"],
+}
 
 
 def read_bronze(namespace: Namespace, feeds: Iterable[str] = CLEANINGS) -> dict[str, DataFrame]:

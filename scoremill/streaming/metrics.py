@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from scoremill.functions.text import normalised
 from scoremill.functions.times import utc_day_number
 from scoremill.jobs.app import answer_table
+from scoremill.jobs.maintenance import table_tallies
 from scoremill.operators.quality import passing
 from scoremill.operators.tallies import counts, roll_up, tally, with_accuracy
 from scoremill.plans.accuracy import hardest_per_domain
 from scoremill.sources.namespace import Namespace
+from scoremill.sources.tables import Snapshot
 from scoremill.streaming.answers import gate_answers, gated_table, grade_submissions, rule_totals
 from scoremill.streaming.sinks import upsert_changed_groups
 
@@ -29,12 +31,12 @@ BUCKETS = 16
 
 
 def _refresh_if_stale(namespace: Namespace, name: str, sources: Sequence[str], plan: Callable[..., DataFrame]) -> None:
-    """Recompute a table from its sources, unless none of them has changed since it was last computed."""
+    """Recompute a table from its sources' snapshots, unless none of them has changed since it was last computed."""
     snapshots = [namespace.table(source).snapshot() for source in sources]
     versions = [snapshot.version for snapshot in snapshots]
     table = namespace.table(name)
     if table.snapshot().notes.get(SOURCE_VERSIONS_NOTE) != versions:
-        table.replace(plan(*[snapshot.read() for snapshot in snapshots]), **{SOURCE_VERSIONS_NOTE: versions})
+        table.replace(plan(*snapshots), **{SOURCE_VERSIONS_NOTE: versions})
 
 
 def _bucket(key: str) -> Column:
@@ -48,9 +50,9 @@ def _valid_answers(namespace: Namespace) -> DataFrame:
 def refresh_domain_accuracy(namespace: Namespace) -> None:
     """Recompute domain accuracy over the fact and the gated answers.
 
-    Only answers gated since the last refresh are read, and the fact only if it has been rebuilt.
+    Only answers gated since the last refresh are read, and the fact only if it has changed without being tallied.
     """
-    _refresh_if_stale(namespace, "history_domain_tallies", ["fact_attempt"], lambda fact: tally(fact, ["domain"]))
+    _refresh_if_stale(namespace, "history_domain_tallies", ["fact_attempt"], lambda fact: table_tallies(fact, ["domain"]))
     gated = gated_table(namespace).snapshot()
     with namespace.table(DOMAIN_ACCURACY).commit() as commit:
         new = tally(gated.appended_since(commit.notes.get(GATED_VERSION_NOTE, 0)), ["domain"])
@@ -93,11 +95,11 @@ def update_principal_accuracy(namespace: Namespace) -> None:
 def update_hard_questions(namespace: Namespace) -> None:
     """Keep the ten hardest questions of each domain, ranking tallies per question and never the attempts again."""
 
-    def history_tallies(attempts: DataFrame) -> DataFrame:
-        return tally(attempts.where(F.col("is_correct").isNotNull()), ["question_id"])
+    def history_tallies(attempts: Snapshot) -> DataFrame:
+        return tally(attempts.read().where(F.col("is_correct").isNotNull()), ["question_id"])
 
-    def ranking(history: DataFrame, live: DataFrame, questions: DataFrame) -> DataFrame:
-        return hardest_per_domain(roll_up(history.unionByName(live), ["question_id"]), questions)
+    def ranking(history: Snapshot, live: Snapshot, questions: Snapshot) -> DataFrame:
+        return hardest_per_domain(roll_up(history.read().unionByName(live.read()), ["question_id"]), questions.read())
 
     def refresh_ranking() -> None:
         _refresh_if_stale(namespace, "history_question_tallies", ["silver_attempts"], history_tallies)

@@ -14,6 +14,7 @@ class Effort:
     """Sums over all stages and the most that one task took, known once the block has ended."""
 
     tasks: int = 0
+    read_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     collected_bytes: int = 0
@@ -39,6 +40,7 @@ def effort(spark: SparkSession) -> Iterator[Effort]:
         if tracker.getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             spent.tasks += stage.numCompleteTasks()
+            spent.read_rows += stage.inputRecords()
             spent.shuffled_rows += stage.shuffleWriteRecords()
             spent.shuffled_bytes += stage.shuffleWriteBytes()
             spent.collected_bytes += stage.resultSize()

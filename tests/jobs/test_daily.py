@@ -6,15 +6,26 @@ import pytest
 from scoremill import AccessDeniedError, Reader, schemas
 from scoremill.jobs import arrival, daily
 from scoremill.jobs.gold import build_dimensions
+from scoremill.jobs.incremental import merge_attempts
+from scoremill.jobs.silver import TYPED_EXPORTS
+from scoremill.streaming.metrics import refresh_domain_accuracy
 from tests.awkward import write_files
+from tests.effort import effort
 from tests.rows import bag
-from tests.school import DOMAIN_SUMMARY, STEWARD, answer
+from tests.school import DOMAIN_SUMMARY, FEEDS, STEWARD, answer, attempt
+
+HEADER = "attempt_id,user_id,question_id,is_correct,answered_at\n"
 
 
 def _versions(namespace, *tasks):
     return {name: namespace.table(name).snapshot().version for task in tasks for name in daily.LAYER_TABLES[task]}
 
 
+def _land_attempts(csv_folder, count):
+    lines = (f"{number},1,10,1,\n" for number in range(100, 100 + count))
+    write_files(Path(csv_folder), {"attempts/many.csv": HEADER + "".join(lines)})
+
+
 def test_runs_lead_from_the_feeds_to_governed_views_and_take_each_file_once(namespace, csv_folder):
     settings, reader = daily.RunSettings(csv_folder, STEWARD, steward_region="north"), Reader(namespace, STEWARD)
     daily.run_daily(namespace, settings)
@@ -94,3 +105,60 @@ def test_the_job_starts_only_for_new_files_or_after_a_failure(frame, namespace,
     history = namespace.read(arrival.RUN_HISTORY).where("seconds > 0").select("run_no", "outcome", "new_files")
     assert bag(history) == bag([(1, "failed", 4), (2, "succeeded", 0)])
     assert bag(arrival.files_of_runs(namespace).select("run_no")) == bag([(1,)] * 4)
+
+
+def test_a_cycle_rebuilds_only_outdated_tables_and_ends_like_a_full_run(namespace, csv_folder):
+    settings = daily.RunSettings(csv_folder, STEWARD)
+    arrival.run_cycle(namespace, settings)
+    first = _versions(namespace, "silver", "gold")
+    # Made up for the test: a correction, a repeated row, null keys and results, a null domain and a second wording.
+    attempts = "1,1,10,0,2025-02-01 10:00:00\n8,1,20,1,\n8,1,20,1,\n,1,10,1,\n9,1,,1,\n10,2,30,,\n"
+    questions = "question_id,domain,question\n30,,\n20,law,And a crime?\n,law,Lost\n"
+    write_files(Path(csv_folder), {"attempts/day-2.csv": HEADER + attempts, "questions/more.csv": questions})
+
+    arrival.run_cycle(namespace, settings)
+    second = _versions(namespace, "silver", "gold")
+    kept = {name for name in first if first[name] == second[name]}
+    assert kept == {"silver_users", "silver_access_control", "dim_user"}
+    metric = [("optics", 3, 1, 33.3), ("law", 6, 4, 66.7), (None, 1, None, None)]
+    assert bag(namespace.read("live_domain_accuracy")) == bag(metric)
+
+    contents = {name: bag(namespace.read(name)) for name in second}
+    daily.run_daily(namespace, settings)
+    assert _versions(namespace, "silver", "gold") == {name: version + 1 for name, version in second.items()}
+    assert {name: bag(namespace.read(name)) for name in second} == contents
+
+
+def test_a_cycle_rebuilds_tables_that_other_jobs_have_outdated(frame, namespace, csv_folder):
+    settings = daily.RunSettings(csv_folder, STEWARD)
+    arrival.run_on_arrival(namespace, settings)
+    merge_attempts(namespace, frame(schemas.RAW_ATTEMPTS, attempt(50, 1, 10, 1)), 1)
+    namespace.table("dim_user").replace(namespace.read("dim_user").limit(1))
+    write_files(Path(csv_folder), {"access_control/again.csv": FEEDS["access_control.csv"]})
+    arrival.run_on_arrival(namespace, settings)
+    assert [namespace.read(name).count() for name in ("dim_user", "fact_attempt")] == [2, 5]
+
+    namespace.table(TYPED_EXPORTS).replace(frame(schemas.RAW_ATTEMPTS, attempt(51, 1, 10, 1)))
+    write_files(Path(csv_folder), {"access_control/once-more.csv": FEEDS["access_control.csv"]})
+    arrival.run_on_arrival(namespace, settings)
+    assert namespace.read("fact_attempt").count() == 6
+
+
+def test_a_cycle_gives_a_feed_without_files_empty_tables(namespace, tmp_path):
+    folder = write_files(tmp_path / "feeds", {name: text for name, text in FEEDS.items() if "attempts" not in name})
+    Path(folder, "attempts").mkdir()
+    assert arrival.run_cycle(namespace, daily.RunSettings(folder, STEWARD))
+    assert all(namespace.read(name).isEmpty() for name in ("bronze_attempts", "fact_attempt", "live_domain_accuracy"))
+
+
+def test_the_live_metric_reads_the_fact_only_if_it_changed_after_the_run(spark, namespace, csv_folder):
+    _land_attempts(csv_folder, 997)
+    arrival.run_on_arrival(namespace, daily.RunSettings(csv_folder, STEWARD))
+    with effort(spark) as spent:
+        refresh_domain_accuracy(namespace)
+    assert 0 < spent.read_rows < 100
+    assert bag(namespace.read("live_domain_accuracy")) == bag([("optics", 1000, 999, 99.9), ("law", 2, 1, 50.0)])
+
+    namespace.table("fact_attempt").append(namespace.read("fact_attempt").where("domain = 'law'"))
+    refresh_domain_accuracy(namespace)
+    assert ("law", 4, 2, 50.0) in bag(namespace.read("live_domain_accuracy"))
