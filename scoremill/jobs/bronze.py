@@ -21,11 +21,13 @@ def feed_files(namespace: Namespace, csv_folder: str, feed: str) -> CsvFolder:
     return CsvFolder(namespace.spark, [f"{csv_folder}/{name}" for name in present])
 
 
-def load_bronze(namespace: Namespace, csv_folder: str, feeds: Iterable[str] = FEEDS) -> dict[str, LoadReport]:
+def load_bronze(
+    namespace: Namespace, csv_folder: str, feeds: Iterable[str] = FEEDS, count_total: bool = True
+) -> dict[str, LoadReport]:
     """Append the files that were not loaded before, and report per table. A second run adds nothing."""
 
     def load(feed: str) -> tuple[str, LoadReport]:
-        name = f"bronze_{feed}"
-        return name, CsvLoader(namespace.table(name), infer_types=True).load(feed_files(namespace, csv_folder, feed))
+        name, files = f"bronze_{feed}", feed_files(namespace, csv_folder, feed)
+        return name, CsvLoader(namespace.table(name), infer_types=True).load(files, count_total=count_total)
 
     return dict(side_by_side(namespace.spark, load, feeds))

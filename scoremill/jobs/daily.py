@@ -58,7 +58,8 @@ def _set_up(namespace: Namespace, _: RunSettings) -> None:
 
 
 def _bronze(namespace: Namespace, settings: RunSettings) -> None:
-    load_bronze(namespace, settings.csv_folder, settings.waiting_feeds if settings.catches_up else FEEDS)
+    feeds = settings.waiting_feeds if settings.catches_up else FEEDS
+    load_bronze(namespace, settings.csv_folder, feeds, count_total=False)
 
 
 def _silver(namespace: Namespace, settings: RunSettings) -> None:

@@ -39,13 +39,14 @@ FITTING_TYPES_NOTE = "fitting_types"
 class LoadReport:
     """What one load did. ``files_changed`` counts skipped files that no longer hold what was loaded from them.
 
-    Of the ``files_loaded``, ``files_set_aside`` gave no rows because their quoting is broken.
+    Of the ``files_loaded``, ``files_set_aside`` gave no rows because their quoting is broken. ``rows_total`` is None if
+    the load was told not to count it.
     """
 
     files_loaded: int
     files_changed: int
     rows_added: int
-    rows_total: int
+    rows_total: int | None
     files_set_aside: int = 0
 
 
@@ -100,11 +101,12 @@ class CsvLoader:
         self.infer_types = infer_types
         self.files_per_commit = files_per_commit
 
-    def load(self, folder: CsvFolder, force: bool = False) -> LoadReport:
+    def load(self, folder: CsvFolder, force: bool = False, count_total: bool = True) -> LoadReport:
         """Append the files whose path is not in the ledger, or with ``force`` all files again.
 
         The path is the identity of a file: new content under a loaded path is reported but skipped, and old content
-        under a new path is loaded. A file with broken quoting is set aside until it is written again.
+        under a new path is loaded. A file with broken quoting is set aside until it is written again. Counting the
+        total opens every file that the table has ever taken, so callers that do not report it turn it off.
         """
         snapshot = self.table.snapshot()
         files_loaded = files_changed = files_set_aside = rows_added = 0
@@ -121,7 +123,8 @@ class CsvLoader:
                     snapshot = commit.outcome()
                     files_loaded += len(files)
                     files_set_aside += sum(file.broken for file in files)
-        rows_total = self.table.create(f"{SOURCE_FILE} string").snapshot().stored().count()
+        self.table.create(f"{SOURCE_FILE} string")
+        rows_total = self.table.snapshot().stored().count() if count_total else None
         return LoadReport(files_loaded, files_changed, rows_added, rows_total, files_set_aside)
 
     def append_files(self, commit: Commit, files: Sequence[CsvFile]) -> int:

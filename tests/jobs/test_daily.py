@@ -5,6 +5,7 @@ import pytest
 
 from scoremill import AccessDeniedError, Reader, schemas
 from scoremill.jobs import arrival, daily
+from scoremill.jobs.bronze import load_bronze
 from scoremill.jobs.gold import build_dimensions
 from scoremill.jobs.incremental import merge_attempts
 from scoremill.jobs.silver import TYPED_EXPORTS
@@ -162,3 +163,16 @@ def test_the_live_metric_reads_the_fact_only_if_it_changed_after_the_run(spark,
     namespace.table("fact_attempt").append(namespace.read("fact_attempt").where("domain = 'law'"))
     refresh_domain_accuracy(namespace)
     assert ("law", 4, 2, 50.0) in bag(namespace.read("live_domain_accuracy"))
+
+
+def test_the_bronze_task_reads_no_rows_that_are_already_loaded(spark, namespace, csv_folder):
+    settings, only_bronze = daily.RunSettings(csv_folder, STEWARD), {"bronze": daily.TASKS["bronze"]}
+    _land_attempts(csv_folder, 989)
+    # Made up for the test: an empty file, a repeated row and a row of nulls.
+    write_files(Path(csv_folder), {"attempts/empty.csv": "", "attempts/odd.csv": HEADER + "8,1,20,,\n" * 2 + ",,,,\n"})
+    daily.run_daily(namespace, settings, only_bronze)
+    with effort(spark) as spent:
+        daily.run_daily(namespace, settings, only_bronze)
+    assert 0 < spent.read_rows < 100
+    totals = [(report.rows_added, report.rows_total) for report in load_bronze(namespace, csv_folder).values()]
+    assert totals == [(0, 4), (0, 2), (0, 1000), (0, 1)]
