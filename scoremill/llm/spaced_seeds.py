Hash spaced seeds only where a benchmark item can match

Symptom: The spaced_seeds query spent nine tenths of its CPU time in the scan that looks for benchmark passages.
Evidence: Over 0.51 GB it took 146 CPU seconds a GB (JVM 142, Python 0, GC 3); every word cost three seven-word hashes and three Bloom filter probes.
Fix: Ask the filter first for the words that all masks compare, and build the seeds only at positions that pass. The overlaps found are the same.
Effect: at 0.6 GB of input CPU 1152 -> 187 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 99 -> 11 s, peak JVM execution memory of a task 39 -> 41 MB; at 6 GB of input CPU 11518 -> 909 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 270 -> 25 s, peak JVM execution memory of a task 39 -> 41 MB; with hot keys, at 0.6 GB of input CPU 377 -> 141 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 35 -> 8 s, peak JVM execution memory of a task 39 -> 41 MB.

@@ -5,7 +5,8 @@ joined on their seeds, and each hit is verified on the words around it. The mask
 within the tolerance has a hit (Kucherov, Noé and Roytberg, "Multiseed lossless filtration", 2005).
 
 The corpus is read once. Its seeds are shuffled only if they pass a Bloom filter of fixed size, and each takes its few
-surrounding words along.
+surrounding words along. The filter is first asked for the words that all masks compare, so that most positions cost one
+short hash and one probe, however many masks there are.
 """
 
 from __future__ import annotations
@@ -46,6 +47,11 @@ class SeedFamily:
         """How many words before a seed a window around it can begin."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def core(self) -> str:
+        """The mask of the words that all masks compare. Where it has no hit, none of them has."""
+        return "".join("1" if set(bits) == {"1"} else "0" for bits in zip(*self.masks, strict=False))
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
     """One row for each alignment of a document with a benchmark item that holds an overlap.
@@ -80,15 +86,20 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> DataFrame:
     with temporary_steps(docs.sparkSession) as steps:
-        items = _seeds(benchmark.select("item_id", _hashed_words()), family).select(
+        items = _seeds(_positions(benchmark.select("item_id", _hashed_words())), family).select(
             "seed",
+            _seed(family.core).alias("core"),
             "item_id",
             F.col("at").alias("item_at"),
             F.size("words").alias("item_size"),
             _surroundings(family).alias("item_words"),
         )
         items = steps.store(items)
-        likely = likely_among(_seeds(docs.select(row_key("text"), _hashed_words()), family), items, "seed")
+        # Cores and seeds share one filter, so that executors hold a single broadcast.
+        wanted = items.select(F.explode(F.array("core", "seed")).alias("seed"))
+        cores = _positions(docs.select(row_key("text"), _hashed_words())).withColumn("seed", _seed(family.core))
+        promising = likely_among(cores, wanted, "seed").drop("seed")
+        likely = likely_among(_seeds(promising, family), wanted, "seed")
         hits = likely.select("seed", "key", "at", _surroundings(family).alias("words")).join(items, "seed")
         spans = _verified(hits, family).groupBy("key", "item_id", "diagonal")
         merged = spans.agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"))
@@ -105,15 +116,18 @@ def _word(offset: int) -> Column:
     return F.get("words", F.col("at") + offset)
 
 
-def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
-    """A row for each mask at each position ``at`` where it fits."""
+def _positions(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words"))))
 
-    def seed(mask: str) -> Column:
-        compared = [_word(offset) for offset, bit in enumerate(mask) if bit == "1"]
-        return F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(int(mask, 2)), *compared))
 
-    positions = texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words"))))
-    return positions.withColumn("seed", F.explode(F.array(*map(seed, family.masks)))).where(F.isnotnull("seed"))
+def _seed(mask: str) -> Column:
+    compared = [_word(offset) for offset, bit in enumerate(mask) if bit == "1"]
+    return F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(int(mask, 2)), *compared))
+
+
+def _seeds(positions: DataFrame, family: SeedFamily) -> DataFrame:
+    """A row for each mask at each position ``at`` where it fits."""
+    return positions.withColumn("seed", F.explode(F.array(*map(_seed, family.masks)))).where(F.isnotnull("seed"))
 
 
 def _surroundings(family: SeedFamily) -> Column:

@@ -8,7 +8,9 @@ from itertools import combinations
 
 import pytest
 
+from scoremill.llm import spaced_seeds
 from scoremill.llm.spaced_seeds import SeedFamily, drop_contaminated, find_overlaps, flag_contamination
+from scoremill.operators.joins import likely_among
 from tests.llm.corpus import odd_documents, prose
 from tests.rows import bag
 
@@ -66,3 +68,30 @@ def test_empty_tables(table):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask finds"):
         SeedFamily(masks=("1111111",))
+
+
+def test_clean_text_takes_about_one_probe_a_word(table, monkeypatch):
+    probes = []
+
+    def counting(rows, wanted, key):
+        probes.append(rows.count())
+        return likely_among(rows, wanted, key)
+
+    monkeypatch.setattr(spaced_seeds, "likely_among", counting)
+    assert not bag(find_overlaps(table([(1, prose(1, 2000), "web")]), table([(1, prose(2, 40))], ITEMS)))
+    assert 1900 < sum(probes) < 2200
+
+
+def test_swaps_under_the_core_are_found_in_rows_with_null_and_repeated_ids(table):
+    item = prose(1, 13)
+    leaky = [(None, swapped(item, (0, 1)), None), *[(1, swapped(item, (1, 4)), "web")] * 2]
+    clean = [(1, swapped(item, (0, 1, 4)), "web"), (None, None, None), (2, "", "web"), (3, "?!", "web")]
+    docs, benchmark = table(leaky + clean), table([(7, item), (7, item), (None, None)], ITEMS)
+    expected = [(row[0], True, 1, 13, 7) for row in leaky] + [(row[0], False, 0, 0, None) for row in clean]
+    assert bag(flag_contamination(docs, benchmark)) == bag(expected)
+
+
+def test_masks_need_not_have_a_word_in_common(table):
+    family, item = SeedFamily(masks=("111000", "000111"), window=6, substitutions=1), prose(1, 6)
+    docs = table([(at, swapped(item, [at]), "web") for at in range(6)])
+    assert bag(find_overlaps(docs, table([(1, item)], ITEMS), family)) == bag((at, 1, 0, 6, 0) for at in range(6))
